@@ -24,7 +24,8 @@ _EDGES = [
         2026-01-10T23:59:59 2026-01-11T00:00:00
     """.split()
 ]
-_UNREADABLE = ["", " ", "N/A", "2024", "2024-02-30", "2024-02-30T00:00:00Z", "2024-01-01T24:00:00", "1,250.00", "1e3", "7\n"]
+_UNREADABLE_TIMES = ["2024", "2024-02-30", "2024-02-30T00:00:00Z", "2024-01-01T24:00:00"]
+_UNREADABLE = ["", " ", "N/A", *_UNREADABLE_TIMES, "1,250.00", "1e3", "7\n"]
 _READABLE = {
     Kind.DATE: ["2020-02-29", " 2021-01-01 ", "1999-12-31"],
     Kind.MONEY: ["0", "0.004", "-0.004", "0.005", "-12.345", "+10", " 10.00 ", "20", "19.99", "60000", "9999999999.99"],
@@ -38,6 +39,8 @@ _TEXTS = {
     "payment_type": ["payment", "payment", "refund", "Partial REFUND", "", "adjustment"],
     "payment_method_id": ["card", "Card", " cash", ""],
 }
+_DRIFT = [{}, {}, {"Status": "x"}, {"points": 3, "tags": {"a": [1, None]}}, {"id": None}, {"id": 7}, {"note": None}]
+_STRAYS = [None, 5, [], {}, "{}"]
 
 
 def _id(random: Random, entity: str, dangling: int = 0) -> str:
@@ -102,20 +105,20 @@ def _page(random: Random, page_id: int) -> dict:
     records = []
     for _ in range(random.randrange(6)):
         record = {name: value for name, value in _record(random, entity, dangling=9).items() if random.random() < 0.93}
-        extras = [{}, {}, {"Status": "x"}, {"points": 3, "tags": {"a": [1, None]}}, {"id": None}, {"id": 7}, {"note": None}]
-        records.append(record | random.choice(extras) if random.random() < 0.93 else random.choice([None, 5, [], {}, "{}"]))
+        records.append(record | random.choice(_DRIFT) if random.random() < 0.93 else random.choice(_STRAYS))
     envelope = {
         "data": records if random.random() < 0.9 else random.choice([None, 3, {"id": "k1"}]),
         "has_more": random.choice([True] * 6 + [False, None]),
         "next_cursor": random.choice([*"abcdef", "", None]),
     }
     body = json.dumps({name: value for name, value in envelope.items() if random.random() < 0.95})
+    damaged = [body[:-9], body + "}", f"[{body}]", "null", "", None]
     return {
         "page_id": page_id,
         "entity": entity.name if random.random() < 0.92 else random.choice(["Orders", "", "gift cards/é"]),
         "request_cursor": random.choice([*"abcdef", "", None, None]),
         "http_status": random.choice([200] * 12 + [500, None]),
-        "body": body if random.random() < 0.88 else random.choice([body[:-9], body + "}", f"[{body}]", "null", "", None]),
+        "body": body if random.random() < 0.88 else random.choice(damaged),
     }
 
 
@@ -127,5 +130,5 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
     return {
         **{name: _feed(random, entity) for name, entity in ENTITIES.items()},
         "api_pages": pages + random.choices(pages, k=15),
-        "watermarks": [{"entity_name": name, "last_updated_at": mark, "last_run_at": mark} for name, mark in marks.items()],
+        "watermarks": [{"entity_name": name, "last_updated_at": at, "last_run_at": at} for name, at in marks.items()],
     }

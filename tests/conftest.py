@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         master="local[*]",
         settings={
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",

@@ -1,26 +1,29 @@
-"""Helpers for writing small feeds and for comparing Spark's results with DuckDB's."""
+"""Helpers for building small inputs and for comparing Spark's results with DuckDB's."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse import specs
 from tillhouse.sources.entities import ENTITIES
+from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.tables import Table
 
+_DELIVERY = [("run_date", pa.date32()), ("record_no", pa.int64())]
 SCHEMAS = {
     **{
-        name: pa.schema(
-            [*((column, pa.string()) for column in entity.columns), ("run_date", pa.date32()), ("record_no", pa.int64())]
-        )
+        name: pa.schema([*((column, pa.string()) for column in entity.columns), *_DELIVERY])
         for name, entity in ENTITIES.items()
     },
     "api_pages": pa.schema(
@@ -41,19 +44,26 @@ SCHEMAS = {
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame from tuples."""
+    names = StructType.fromDDL(schema).names
+    return literal_rows(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
 def write_feeds(folder: Path, **tables: list[dict]) -> str:
     """Write all ten source tables, empty unless given. Rows are numbered, and dated or given status 200, by default."""
     folder.mkdir(parents=True, exist_ok=True)
+    defaults = {"run_date": date(2024, 1, 1), "http_status": 200}
     for name, schema in SCHEMAS.items():
-        defaults = {"run_date": date(2024, 1, 1), "http_status": 200}
-        rows = [{**defaults, "record_no": n, "page_id": n, **row} for n, row in enumerate(tables.get(name, []), start=1)]
+        numbered = enumerate(tables.get(name, []), start=1)
+        rows = [{**defaults, "record_no": number, "page_id": number, **row} for number, row in numbered]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"erp_{name}.parquet")
     return str(folder)
 
 
-def connect(source: str):
+def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the source tables as views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         path = Path(source) / f"erp_{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
@@ -61,38 +71,55 @@ def connect(source: str):
     return connection
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The frame's rows, or some of their columns, as sorted tuples."""
-    return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+def connect_with(source: str, *names: str) -> duckdb.DuckDBPyConnection:
+    """Like ``connect``, with the results of the named statements as tables too."""
+    connection = connect(source)
+    for name in names:
+        connection.execute(f"CREATE TABLE {name} AS {specs.statement(name)}")
+    return connection
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows as tuples, sorted by their exact values with nulls first."""
+
+    def exact_values(row: tuple) -> list[tuple]:
+        return [(False,) if value is None or isinstance(value, float) else (True, value) for value in row]
 
+    return sorted(map(tuple, rows), key=exact_values)
 
-def in_order(rows) -> list[tuple]:
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row if not isinstance(value, float)])
 
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """A frame's rows, or some of their columns, as sorted tuples."""
+    return in_order((rows.selectExpr(*columns) if columns else rows).collect())
 
-def _same(found, expected) -> bool:
+
+def _same(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9)
     return found == expected
 
 
-def assert_equals_sql(frame: DataFrame, connection, sql: str) -> None:
+def assert_equals_sql(rows: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """The frame has the statement's columns, types and rows, in any row order."""
     described = connection.execute(f"DESCRIBE {sql}").fetchall()
-    assert frame.dtypes == [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
-    exact = [position for position, (_, kind) in enumerate(frame.dtypes) if kind != "double"]
-
-    def ordered(rows) -> list[tuple]:
-        return sorted(map(tuple, rows), key=lambda row: [(row[position] is not None, row[position]) for position in exact])
-
-    found, expected = ordered(frame.collect()), ordered(connection.execute(sql).fetchall())
+    columns = [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
+    assert rows.dtypes == columns, f"found {rows.dtypes}, expected {columns}"
+    found, expected = rows_of(rows), in_order(connection.execute(sql).fetchall())
     for found_row, expected_row in zip(found, expected):
         assert all(map(_same, found_row, expected_row)), f"found {found_row}, expected {expected_row}"
-    assert len(found) == len(expected)
+    assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
+
 
+def assert_matches_spec(rows: DataFrame, name: str, source: str) -> None:
+    """The frame is what the library's SQL of that name gives on the feeds in ``source``."""
+    assert_equals_sql(rows, connect(source), specs.statement(name))
 
-def assert_matches_spec(frame: DataFrame, name: str, source: str) -> None:
-    assert_equals_sql(frame, connect(source), specs.statement(name))
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; after a ``collect``, the one that was run."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
 
 
 @contextmanager
@@ -104,5 +131,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        for name, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def fail_writes(monkeypatch, table: str, times: int = 1) -> list[str]:
+    """Make the next writes to the table named like 'layer/table' raise. Returns the list of the failed attempts."""
+    attempts = []
+
+    def failing(write):
+        def attempt(self: Table, *arguments):
+            if self.path.endswith(f"/{table}") and len(attempts) < times:
+                attempts.append(self.path)
+                raise OSError(f"made-up outage while writing {table}")
+            return write(self, *arguments)
+
+        return attempt
+
+    for name in ("replace", "append", "upsert"):
+        monkeypatch.setattr(Table, name, failing(getattr(Table, name)))
+    return attempts

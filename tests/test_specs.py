@@ -1,5 +1,8 @@
 """Every exact query returns what its SQL states: on realistic feeds, on awkward ones, and on empty ones."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_spec
@@ -9,8 +12,27 @@ from tillhouse.catalog import named_queries
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons as futures. They run side by side, each thread with its own session and views."""
+    worker = threading.local()
+
+    def open_session() -> None:
+        worker.spark = spark.newSession()
+
+    def compare(name: str, source: str) -> None:
+        assert_matches_spec(QUERIES[name](worker.spark, source), name, source)
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5, initializer=open_session)
+    yield {
+        (case["name"], case["feeds"]): pool.submit(compare, case["name"], request.getfixturevalue(case["feeds"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("feeds", ["medium", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in specs.names()])
-def test_query_matches_its_sql(spark, request, name, feeds):
-    source = request.getfixturevalue(feeds)
-    assert_matches_spec(QUERIES[name](spark, source), name, source)
+def test_query_matches_its_sql(comparisons, name, feeds):
+    comparisons[name, feeds].result()

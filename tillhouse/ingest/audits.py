@@ -20,7 +20,8 @@ class UnbalancedLoadError(RuntimeError):
 
 def deliveries(feeds: Feeds, entities: Iterable[str] = ENTITIES) -> DataFrame:
     """The rows of several feeds, reduced to what identifies and dates them."""
-    return across_entities(lambda name: feeds.records(name).select("record_no", "id", "run_date", "changed_at"), entities)
+    columns = ("record_no", "id", "run_date", "changed_at")
+    return across_entities(lambda entity: feeds.records(entity).select(*columns), entities)
 
 
 def load_counts(delivered: DataFrame) -> DataFrame:
@@ -29,7 +30,11 @@ def load_counts(delivered: DataFrame) -> DataFrame:
         delivered.groupBy(*_RUN, "id", "record_no", F.expr("changed_at IS NULL AS is_undated"))
         .count()
         .groupBy(*_RUN, "id")
-        .agg(F.expr("sum(count) AS rows_read"), F.expr("count(*) AS records"), F.expr("count_if(is_undated) AS undated"))
+        .agg(
+            F.expr("sum(count) AS rows_read"),
+            F.expr("count(*) AS records"),
+            F.expr("count_if(is_undated) AS undated"),
+        )
     )
     # Both windows hold one row per run at most, however often an id was delivered.
     return (
@@ -49,7 +54,8 @@ def load_counts(delivered: DataFrame) -> DataFrame:
 def require_balanced(counts: DataFrame) -> None:
     """Raise unless, in every run, ids fit into records, records into rows, and the table grew by its inserts."""
     before = "lag(table_rows, 1, 0) OVER (PARTITION BY entity ORDER BY run_date)"
-    balanced = f"records BETWEEN greatest(inserted + updated, undated) AND rows_read AND table_rows = {before} + inserted"
+    fits = "records BETWEEN greatest(inserted + updated, undated) AND rows_read"
+    balanced = f"{fits} AND table_rows = {before} + inserted"
     broken = counts.selectExpr("*", f"{balanced} AS balanced").where("balanced IS NOT TRUE").first()
     if broken:
         raise UnbalancedLoadError(f"the counts of a load do not balance: {broken.asDict()}")
@@ -71,12 +77,7 @@ def late_records(delivered: DataFrame) -> DataFrame:
     # One cursor per entity and day, so the calendar bounds the broadcast.
     cursors = F.broadcast(latest_before(delivered, "entity").selectExpr(*_RUN, "seen_until AS cursor_at"))
     late = delivered.join(cursors, _RUN).where("changed_at < cursor_at").distinct()
+    kind = "CASE WHEN seen_in = 0 THEN 'new_id' WHEN seen_until >= changed_at THEN 'stale' ELSE 'missed_update' END"
     return late.join(latest_before(delivered, "id", "entity"), ["id", *_RUN]).selectExpr(
-        "entity",
-        "record_no",
-        "id",
-        "run_date",
-        "changed_at AS updated_at",
-        "cursor_at",
-        "CASE WHEN seen_in = 0 THEN 'new_id' WHEN seen_until >= changed_at THEN 'stale' ELSE 'missed_update' END AS kind",
+        "entity", "record_no", "id", "run_date", "changed_at AS updated_at", "cursor_at", f"{kind} AS kind"
     )

@@ -1,4 +1,4 @@
-"""Checking that an extract is complete, by following the paging cursors of its responses."""
+"""Checking that an extract is complete: where its chains of paging cursors end, and which requests went wrong."""
 
 from __future__ import annotations
 
@@ -54,3 +54,30 @@ def cursor_chains(responses: DataFrame) -> DataFrame:
         END AS ending""",
         "record_count",
     )
+
+
+def request_health(responses: DataFrame) -> DataFrame:
+    """Per entity: its responses by outcome, and whether retries made up for the bad ones.
+
+    A cursor is ``recovered`` if it got both bad and good responses, and ``abandoned`` if it got only bad ones, which
+    means that the rest of its chain is missing from the run.
+    """
+    outcomes = {
+        "responses": "true",
+        "good": "problem IS NULL",
+        "rate_limited": "http_status = 429",
+        "server_errors": "http_status >= 500",
+        "timeouts": "problem = 'timeout'",
+        "bad_bodies": "problem IN ('no_body', 'malformed_body')",
+    }
+    return (
+        parse_pages(distinct_pages(responses))
+        .groupBy("entity", "request_cursor")
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in outcomes.items()))
+        .groupBy("entity")
+        .agg(
+            *(F.sum(name).alias(name) for name in outcomes),
+            F.expr("count_if(request_cursor IS NOT NULL AND good BETWEEN 1 AND responses - 1) AS recovered"),
+            F.expr("count_if(request_cursor IS NOT NULL AND good = 0) AS abandoned"),
+        )
+    )

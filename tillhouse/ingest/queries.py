@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import HALF_YEAR_CLOSE, RUN_TIME, YEAR_CLOSE
 from tillhouse.ingest import audits, lake, landing, paging, watermarks
 from tillhouse.ingest.backfill import backfill, changed_on_days
-from tillhouse.ingest.load import load_warehouse
+from tillhouse.ingest.load import load_warehouse, repair_warehouse
 from tillhouse.sources.entities import ENTITIES, INCREMENTAL
 from tillhouse.sources.feeds import Feeds, across_entities
 from tillhouse.sources.warehouse import Warehouse
@@ -43,6 +43,11 @@ def api_cursor_chains(spark: SparkSession, source: str) -> DataFrame:
     return paging.cursor_chains(Feeds(spark, source).pages())
 
 
+def api_request_health(spark: SparkSession, source: str) -> DataFrame:
+    """Rate limits, errors and timeouts per entity, and how many cursors retries did and did not recover."""
+    return paging.request_health(Feeds(spark, source).pages())
+
+
 def incremental_extract(spark: SparkSession, source: str) -> DataFrame:
     """The records that the next extract takes, given the stored watermarks."""
     feeds = Feeds(spark, source)
@@ -55,7 +60,9 @@ def watermark_advance(
     """Move the stored watermarks to the newest change on the API's pages, and return them."""
     feeds, warehouse = Feeds(spark, source), Warehouse(spark, output)
     lake.seed_watermarks(feeds, warehouse)
-    return lake.move_watermarks(landing.land_pages(feeds.pages(), warehouse), warehouse, run_time).read()
+    landed = landing.land_pages(feeds.pages(), warehouse)
+    moved = lake.move_watermarks(landed, warehouse, run_time).read()
+    return moved.join(watermarks.landed_maxima(landed), "entity_name", "left")
 
 
 def extract_to_lake(
@@ -64,32 +71,60 @@ def extract_to_lake(
     """Land the API's pages in a lake seeded from the feeds; say for each id if it was inserted, replaced or kept."""
     feeds, warehouse = Feeds(spark, source), Warehouse(spark, output)
     lake.seed_lake(feeds, warehouse)
-    held_before = across_entities(lambda entity: warehouse.lake(entity).read().select("id"))
-    landed = lake.extract(feeds.pages(), warehouse, run_time)
+    lake.extract(feeds.pages(), warehouse, run_time)
 
-    def stored(entity: str) -> DataFrame:
+    def last_write(entity: str) -> DataFrame:
         filled = " + ".join(f"CAST({column} IS NOT NULL AS INT)" for column in ENTITIES[entity].columns)
-        return warehouse.lake(entity).read().selectExpr("id", "updated_at", f"{filled} AS filled_fields")
+        held, landed = warehouse.lake(entity).last_write()
+        both = held.withColumn("is_landed", F.lit(False)).unionByName(landed.withColumn("is_landed", F.lit(True)))
+        return both.selectExpr("id", "updated_at", f"{filled} AS filled_fields", "is_landed")
+
+    # An id has two rows at most: the one that the lake held, and the one that was landed.
+    action = "CASE WHEN NOT is_landed THEN 'kept' WHEN rows = 2 THEN 'replaced' ELSE 'inserted' END"
+    return (
+        across_entities(last_write)
+        .selectExpr("*", "count(*) OVER (PARTITION BY id, entity) AS rows")
+        .where("is_landed OR rows = 1")
+        .selectExpr("entity", "id", "updated_at", f"{action} AS action", "filled_fields")
+    )
+
 
-    rows = across_entities(stored).join(lake.upsert_actions(held_before, landed), ["entity", "id"], "left")
-    return rows.selectExpr("entity", "id", "updated_at", "coalesce(action, 'kept') AS action", "filled_fields")
+def _load_twice(feeds: Feeds, warehouse: Warehouse, first_load_on: date, run_time: datetime) -> None:
+    first_load = datetime.combine(first_load_on, time.max)
+    for runs, load_time in ((feeds.through(first_load_on), first_load), (feeds.after(first_load_on), run_time)):
+        lake.fill_lake(runs, warehouse)
+        load_warehouse(warehouse, load_time)
 
 
 def lake_to_warehouse_load(
-    spark: SparkSession, source: str, output: str | None = None, first_load_on: date = HALF_YEAR_CLOSE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    first_load_on: date = HALF_YEAR_CLOSE,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load the lake as it stood on one day and again with all runs; list each id held, with the load that took it."""
-    feeds, warehouse = Feeds(spark, source), Warehouse(spark, output)
-    first_load = datetime.combine(first_load_on, time.max)
-    for runs, load_time in ((feeds.through(first_load_on), first_load), (feeds.after(first_load_on), RUN_TIME)):
-        lake.fill_lake(runs, warehouse)
-        load_warehouse(warehouse, load_time)
-    load_no = f"IF(loaded_at = TIMESTAMP_NTZ '{first_load}', 1, 2) AS load_no"
+    warehouse = Warehouse(spark, output)
+    _load_twice(Feeds(spark, source), warehouse, first_load_on, run_time)
+    load_no = f"IF(CAST(loaded_at AS DATE) = DATE '{first_load_on}', 1, 2) AS load_no"
     return across_entities(
         lambda entity: warehouse.raw(entity).read().selectExpr("id", "record_no", "changed_at AS updated_at", load_no)
     )
 
 
+def late_record_repair(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    first_load_on: date = HALF_YEAR_CLOSE,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Do two loads by cursor, then merge the lake rows that they missed, and list those."""
+    warehouse = Warehouse(spark, output)
+    _load_twice(Feeds(spark, source), warehouse, first_load_on, run_time)
+    return repair_warehouse(warehouse, run_time)
+
+
 def backfill_date_range(
     spark: SparkSession,
     source: str,

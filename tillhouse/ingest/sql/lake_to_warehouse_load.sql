@@ -9,7 +9,8 @@ WITH first_load AS (
 ), taken AS (
     SELECT * FROM first_load
     UNION ALL
-    SELECT second_lake.* FROM second_lake LEFT JOIN cursors USING (entity) WHERE cursor_at IS NULL OR changed >= cursor_at
+    SELECT second_lake.* FROM second_lake LEFT JOIN cursors USING (entity)
+    WHERE cursor_at IS NULL OR changed >= cursor_at
 )
 SELECT DISTINCT ON (entity, id) entity, id, record_no, changed AS updated_at, load_no FROM taken
 ORDER BY entity, id, load_no DESC

@@ -6,5 +6,6 @@ WITH runs AS (
     FROM (SELECT *, min(run_date) OVER (PARTITION BY entity, id) AS first_run FROM delivered_rows)
     GROUP BY ALL
 )
-SELECT *, (SELECT sum(inserted) FROM runs e WHERE e.entity = r.entity AND e.run_date <= r.run_date)::BIGINT AS table_rows
+SELECT *,
+       (SELECT sum(inserted) FROM runs e WHERE e.entity = r.entity AND e.run_date <= r.run_date)::BIGINT AS table_rows
 FROM runs r

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import ratio
 from tillhouse.sources.folders import Scratch
 from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.warehouse import Warehouse
 
 _CATEGORIES = {
     "store": "store_id",
@@ -24,6 +27,7 @@ _CATEGORIES = {
 # The order's size on a log scale, in quarter steps around a typical order and clipped against mistyped amounts.
 _SIZE = "IF(total_amount > 0, least(greatest(rint(4 * (ln(total_amount) - 9)) / 4, -5), 5), 0)"
 
+_MODEL_IN_USE = "models/cancellations"
 _HASHED_FEATURES = 2**12
 # The strength of the pull of each weight toward zero, counted in orders, so that it fades as data grows.
 _PRIOR_ORDERS = 4.0
@@ -65,6 +69,18 @@ def train(features: DataFrame) -> PipelineModel:
     return PipelineModel([hasher, regression.fit(hasher.transform(cells))])
 
 
+def save_model(model: PipelineModel, warehouse: Warehouse) -> None:
+    """Store a model in a folder of its own and then make it the one in use, so that earlier models are kept."""
+    folder = f"models/cancellations-{uuid4().hex}"
+    model.save(f"{warehouse.root}/{folder}")
+    warehouse.table(_MODEL_IN_USE).replace(literal_rows(warehouse.spark, [{"folder": folder}], "folder STRING"))
+
+
+def load_model(warehouse: Warehouse) -> PipelineModel:
+    """The model that was last saved, for scoring new orders."""
+    return PipelineModel.load(f"{warehouse.root}/{warehouse.table(_MODEL_IN_USE).read().first().folder}")
+
+
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Each order's ``cancel_probability``. Inputs that are null or were never seen simply add nothing."""
     chance = vector_to_array(F.col("probability"))[1]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -51,33 +51,44 @@ class Clustering:
 
     @classmethod
     def fit(cls, behaviour: DataFrame, clusters: int = 3, seed: int = 1) -> Clustering:
-        """Learn the centres from all customers by k-means, starting anew if a cluster is left empty."""
+        """Learn the centres from all customers by k-means, starting anew if a cluster is left empty.
+
+        With no more distinct customers than clusters, each of them is a centre.
+        """
         means, spreads = behaviour.select(
             *(F.array(*(measure(F.log1p(feature)) for feature in FEATURES)) for measure in (F.avg, F.stddev_pop))
         ).first()
         if None in means:
             return cls([], [], [])
-        points = behaviour.select(array_to_vector(F.array(*map(F.expr, _scaled(means, spreads)))).alias("features"))
+        points = behaviour.selectExpr(f"array({', '.join(_scaled(means, spreads))}) AS point")
+        some = points.distinct().take(clusters + 1)
+        if len(some) <= clusters:
+            return cls(means, spreads, sorted(row.point for row in some))
+        vectors = points.select(array_to_vector(F.col("point")).alias("features"))
         for start in range(_MAX_STARTS):
-            model = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, maxIter=40, tol=0.01).fit(points)
-            filled = sum(size > 0 for size in model.summary.clusterSizes)
-            if filled == clusters or filled == points.distinct().limit(clusters).count():
+            model = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, maxIter=40, tol=0.01).fit(vectors)
+            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
                 break
         return cls(means, spreads, sorted(centre.tolist() for centre in model.clusterCenters()))
 
     def nearest(self) -> Column:
         """The number of the centre nearest to a customer's features."""
+        if not self.centres:
+            return F.lit(0)
         point = _scaled(self.means, self.spreads)
-        distances = ", ".join(
+        distances = (
             " + ".join(f"pow({value} - {coordinate!r}D, 2)" for value, coordinate in zip(point, centre))
             for centre in self.centres
         )
-        return F.expr(f"CAST(array_position(array({distances}), array_min(array({distances}))) - 1 AS INT)" if distances else "0")
+        choices = ", ".join(f"struct({far} AS distance, {number} AS number)" for number, far in enumerate(distances))
+        return F.expr(f"array_min(array({choices})).number")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a single row, to be stored."""
-        return literal_rows(spark, [vars(self)], "means ARRAY<DOUBLE>, spreads ARRAY<DOUBLE>, centres ARRAY<ARRAY<DOUBLE>>")
+        schema = "means ARRAY<DOUBLE>, spreads ARRAY<DOUBLE>, centres ARRAY<ARRAY<DOUBLE>>"
+        return literal_rows(spark, [asdict(self)], schema)
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> Clustering:
+        """The model that ``to_frame`` made a row of."""
         return cls(**stored.first().asDict())

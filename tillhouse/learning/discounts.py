@@ -15,6 +15,7 @@ def quantity_on_discount(order_items: DataFrame, current_products: DataFrame) ->
     """
     lines = order_items.where("quantity > 0 AND discount_pct IS NOT NULL")
     has_line = "min(discount_pct) < max(discount_pct)"
+    has_variance = f"{has_line} AND min(quantity) < max(quantity)"
     return (
         lookup(lines, current_products.select("product_id", "category"), "product_id", "inner")
         .groupBy("category")
@@ -22,6 +23,6 @@ def quantity_on_discount(order_items: DataFrame, current_products: DataFrame) ->
             F.expr("count(*) AS lines"),
             F.expr(f"IF({has_line}, regr_intercept(quantity, discount_pct), NULL) AS intercept"),
             F.expr(f"IF({has_line}, regr_slope(quantity, discount_pct), NULL) AS slope"),
-            F.expr(f"IF({has_line} AND min(quantity) < max(quantity), regr_r2(quantity, discount_pct), NULL) AS r_squared"),
+            F.expr(f"IF({has_variance}, regr_r2(quantity, discount_pct), NULL) AS r_squared"),
         )
     )

@@ -66,7 +66,8 @@ def _chain_demand(days: DataFrame, training: DataFrame) -> DataFrame:
     for season in _SEASONS:
         seen = f"coalesce(sum(seen) OVER (PARTITION BY {season}), 0)"
         fitted = f"sum(IF(age >= 0, expected, 0)) OVER (PARTITION BY {season})"
-        demand = demand.withColumn("expected", F.expr(f"expected * ({seen} + {_PRIOR_ORDERS}) / ({fitted} + {_PRIOR_ORDERS})"))
+        factor = f"({seen} + {_PRIOR_ORDERS}) / ({fitted} + {_PRIOR_ORDERS})"
+        demand = demand.withColumn("expected", F.expr(f"expected * {factor}"))
     return demand
 
 

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
-from uuid import uuid4
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import REPORTING_DAY
 from tillhouse.learning import cancellations, clusters, discounts, forecast
-from tillhouse.models.calendar import dim_date
+from tillhouse.models.calendar import Calendar, dim_date
 from tillhouse.models.star import open_models
 from tillhouse.sources.folders import Scratch
 from tillhouse.sources.warehouse import Warehouse
@@ -41,19 +39,13 @@ def order_cancellation_model(
     warehouse = Warehouse(spark, output)
     features = Scratch(spark, "orders").keep(cancellations.order_features(open_models(spark, source).staged("orders")))
     is_held_out = F.expr(f"ordered_at >= TIMESTAMP_NTZ '{held_out_from}'")
-    model = cancellations.train(features.where(~is_held_out))
-    scored = cancellations.score(model, features.where(is_held_out))
-    folder = f"models/cancellations/{uuid4().hex}"
-    model.save(f"{warehouse.root}/{folder}")
-    warehouse.audit("cancellation_model").replace(cancellations.quality(scored).withColumn("folder", F.lit(folder)))
+    cancellations.save_model(cancellations.train(features.where(~is_held_out)), warehouse)
+    # The stored copy does the scoring: a freshly fitted model holds its session, which cannot always be sent to tasks.
+    scored = cancellations.score(cancellations.load_model(warehouse), features.where(is_held_out))
+    warehouse.audit("cancellation_model").replace(cancellations.quality(scored))
     return scored
 
 
-def load_cancellation_model(warehouse: Warehouse) -> PipelineModel:
-    """The model that ``order_cancellation_model`` last stored, for scoring new orders."""
-    return PipelineModel.load(f"{warehouse.root}/{warehouse.audit('cancellation_model').read().first().folder}")
-
-
 def store_orders_forecast(
     spark: SparkSession,
     source: str,
@@ -65,7 +57,7 @@ def store_orders_forecast(
     """Forecast each store's daily orders beyond the training days, and store the errors of forecast and baseline."""
     models, warehouse = open_models(spark, source), Warehouse(spark, output)
     daily = Scratch(spark, "forecast").keep(forecast.daily_orders(models.staged("orders"), models.staged("stores")))
-    rows = forecast.forecast_orders(daily, dim_date(spark, first_day, last_day), last_training_day)
+    rows = forecast.forecast_orders(daily, dim_date(spark, Calendar(first_day, last_day)), last_training_day)
     stored = warehouse.mart("store_orders_forecast").replace(rows).read()
     warehouse.audit("forecast_errors").replace(forecast.forecast_errors(stored))
     return stored

@@ -1,7 +1,8 @@
 -- The normal equations in whole numbers: x is the discount in hundredths of a point.
 WITH points AS (
     SELECT category, (discount_pct * 100)::HUGEINT AS x, quantity::HUGEINT AS y
-    FROM stg_order_items JOIN dim_product USING (product_id) WHERE is_current AND quantity > 0 AND discount_pct IS NOT NULL
+    FROM stg_order_items JOIN dim_product USING (product_id)
+    WHERE is_current AND quantity > 0 AND discount_pct IS NOT NULL
 ), sums AS (
     SELECT category, count(*) AS lines, avg(x) AS mean_x, avg(y) AS mean_y,
            nullif(lines * sum(x * x) - sum(x) * sum(x), 0)::DOUBLE AS xx,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import date_key
 
-FIRST_DAY = date(2023, 1, 1)
-LAST_DAY = date(2025, 12, 31)
-
 # Nigeria's public holidays: New Year, Good Friday, Easter Monday, Workers' Day, Democracy Day, Independence Day,
 # Christmas and Boxing Day.
 _HOLIDAYS = """
@@ -26,19 +24,25 @@ PUBLIC_HOLIDAYS = tuple(map(date.fromisoformat, _HOLIDAYS.split()))
 _NAME_WIDTH = 9
 
 
-def dim_date(
-    spark: SparkSession,
-    first_day: date = FIRST_DAY,
-    last_day: date = LAST_DAY,
-    holidays: Iterable[date] = PUBLIC_HOLIDAYS,
-) -> DataFrame:
-    """One row per day of a range, both ends included. Weeks are ISO weeks and Monday is day 1."""
-    if last_day < first_day:
-        raise ValueError(f"the calendar ends on {last_day}, before it begins on {first_day}")
-    days = spark.range(0, (last_day - first_day).days + 1, numPartitions=1)
+@dataclass(frozen=True)
+class Calendar:
+    """A range of days, both ends included, and the public holidays among them."""
+
+    first_day: date = date(2023, 1, 1)
+    last_day: date = date(2025, 12, 31)
+    holidays: Sequence[date] = PUBLIC_HOLIDAYS
+
+    def __post_init__(self) -> None:
+        if self.last_day < self.first_day:
+            raise ValueError(f"the calendar ends on {self.last_day}, before it begins on {self.first_day}")
+
+
+def dim_date(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
+    """One row per day of the calendar. Weeks are ISO weeks and Monday is day 1."""
+    days = spark.range(0, (calendar.last_day - calendar.first_day).days + 1, numPartitions=1)
     day_name = F.expr(f"rpad(date_format(date, 'EEEE'), {_NAME_WIDTH})")
-    is_holiday = F.expr("CAST(date AS STRING)").isin([str(day) for day in holidays])
-    return days.selectExpr(f"date_add(DATE '{first_day}', CAST(id AS INT)) AS date").select(
+    is_holiday = F.expr("CAST(date AS STRING)").isin([str(day) for day in calendar.holidays])
+    return days.selectExpr(f"date_add(DATE '{calendar.first_day}', CAST(id AS INT)) AS date").select(
         date_key("date").alias("date_sk"),
         "date",
         F.expr("year(date) AS year"),

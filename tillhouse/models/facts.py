@@ -106,19 +106,53 @@ def fct_sales_as_of(sold: DataFrame, dim_customer: DataFrame, dim_product: DataF
     )
 
 
+def allocate_order_discounts(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order line with its share of the order's discount, which unlike the whole can be summed over lines.
+
+    Shares follow the lines' positive net revenue and are cut to whole cents. The order's largest line takes what is
+    left, so the shares of an order add up to its discount exactly.
+    """
+    lines = order_items.selectExpr("order_item_id", "order_id", "net_revenue", "greatest(net_revenue, 0) AS weight")
+    per_order = (
+        lines.groupBy("order_id")
+        .agg(F.expr("sum(weight) AS order_weight"))
+        .join(orders.select("order_id", "discount_amount").where("discount_amount != 0"), "order_id")
+    )
+    share = "coalesce((100 * discount_amount * weight) DIV nullif(order_weight, 0), 0) * 0.01"
+    shares = lookup(lines, per_order, "order_id").selectExpr("*", f"{share} AS share")
+    leftovers = (
+        shares.where("discount_amount IS NOT NULL")
+        .groupBy("order_id", "discount_amount")
+        .agg(F.expr("max(struct(weight, order_item_id)) AS largest"), F.expr("sum(share) AS shared"))
+        .selectExpr("largest.order_item_id", "discount_amount - shared AS leftover")
+    )
+    return (
+        shares.join(leftovers, "order_item_id", "left")
+        .selectExpr("*", "CAST(share + coalesce(leftover, 0) AS DECIMAL(12,2)) AS allocated_discount")
+        .selectExpr(
+            "order_item_id",
+            "order_id",
+            "net_revenue",
+            "allocated_discount",
+            "net_revenue - allocated_discount AS revenue_after_discount",
+        )
+    )
+
+
 def fct_payments(
     payments: DataFrame,
     orders: DataFrame,
     dim_customer: DataFrame,
     dim_store: DataFrame,
-    dim_payment_method: DataFrame,
     rule: RefundRule = RefundRule.TYPE_OR_SIGN,
 ) -> DataFrame:
-    """One row per valid payment or refund. The customer is the payer; the store is that of the order."""
+    """One row per valid payment or refund. The customer is the payer; the store is that of the order.
+
+    The method dimension is made from these same payments, so a method's key is computed rather than looked up.
+    """
     paid = lookup(valid_payments(payments, rule), orders.select("order_id", "store_id"), "order_id")
     paid = join_current(paid, dim_customer, "customer_id", "customer_sk")
     paid = lookup(paid, dim_store.select("store_id", "store_sk"), "store_id")
-    paid = lookup(paid, dim_payment_method.withColumnRenamed("method_name", "payment_method"), "payment_method")
     return paid.select(
         surrogate_key("payment_id").alias("payment_sk"),
         "payment_id",
@@ -126,7 +160,7 @@ def fct_payments(
         date_key("paid_at").alias("date_sk"),
         "customer_sk",
         "store_sk",
-        "payment_method_sk",
+        F.when(F.isnotnull("payment_method"), surrogate_key("payment_method")).alias("payment_method_sk"),
         "amount_paid",
         "is_refund",
     )

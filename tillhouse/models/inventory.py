@@ -6,14 +6,12 @@ with no more rows than the calendar has days.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import date_key, surrogate_key
 from tillhouse.functions.measures import units_in, units_out
-from tillhouse.models import calendar
+from tillhouse.models.calendar import Calendar
 from tillhouse.operators.joins import join_current, lookup
 
 _DAY = "CAST(movement_date AS DATE)"
@@ -58,14 +56,27 @@ def running_stock(movements: DataFrame) -> DataFrame:
     )
 
 
-def month_end_stock(
-    movements: DataFrame, first_day: date = calendar.FIRST_DAY, last_day: date = calendar.LAST_DAY
-) -> DataFrame:
-    """Each product's position in each store at the end of every month of a range, from its first movement on.
+def stockouts(movements: DataFrame) -> DataFrame:
+    """Each stretch of days that a store ended without stock of a product; ``restocked_on`` is null while it lasts."""
+    in_order = "(PARTITION BY product_id, store_id ORDER BY snapshot_date)"
+    return (
+        running_stock(movements)
+        .selectExpr("*", "running_on_hand <= 0 AS is_out")
+        .selectExpr("*", f"lag(is_out, 1, false) OVER {in_order} AS was_out")
+        .where("is_out != was_out")
+        .selectExpr("*", "snapshot_date AS ran_out_on", f"lead(snapshot_date) OVER {in_order} AS restocked_on")
+        .where("is_out")
+        .select("product_id", "store_id", "ran_out_on", "restocked_on")
+        .withColumn("days_out", F.datediff("restocked_on", "ran_out_on"))
+    )
+
+
+def month_end_stock(movements: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
+    """Each product's position in each store at the end of every month of a calendar, from its first movement on.
 
     Each month with movements fills the idle months after it, so no grid of all products, stores and months is built.
     """
-    first_month, last_month = (f"DATE '{day.replace(day=1)}'" for day in (first_day, last_day))
+    first_month, last_month = (f"DATE '{day.replace(day=1)}'" for day in (calendar.first_day, calendar.last_day))
     in_order = "PARTITION BY product_id, store_id ORDER BY month"
     return (
         _complete(movements)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.defaults import HALF_YEAR_CLOSE, RUN_TIME
 from tillhouse.models import facts, inventory, payments, snapshots
 from tillhouse.models.staging import stage
-from tillhouse.models.star import open_models
+from tillhouse.models.star import Rules, open_models
 from tillhouse.operators import scd2
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
@@ -84,9 +84,15 @@ def snapshot_products(
     return _snapshot_in_two_loads("products", Feeds(spark, source), output, cut_off)
 
 
+def customer_profile_history(spark: SparkSession, source: str) -> DataFrame:
+    """The periods in which a customer's segment, tier, place and standing stayed the same."""
+    watched = ("segment", "tier", "city", "state", "is_deleted")
+    return scd2.changes_only(open_models(spark, source).history("customers"), "customer_id", watched)
+
+
 def scd2_from_log(spark: SparkSession, source: str) -> DataFrame:
     """Every state that each order went through, with its period, late records fitted in."""
-    history = scd2.log_history(snapshots.staged_records(Feeds(spark, source), "orders"), "order_id")
+    history = snapshots.order_history(Feeds(spark, source))
     period = ("valid_from", "valid_to", "version_no", "valid_to IS NULL AS is_current")
     return history.selectExpr("order_id", *period, "status", "store_id", "total_amount")
 
@@ -135,6 +141,12 @@ def fct_sales_as_of(spark: SparkSession, source: str, output: str | None = None)
     return _publish("fct_sales_as_of", fact, output)
 
 
+def sales_discount_allocation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Each order line with its share of the order's discount; the shares of an order add up to the cent."""
+    lines = facts.allocate_order_discounts(stg_order_items(spark, source), stg_orders(spark, source))
+    return _publish("sales_discount_allocation", lines, output)
+
+
 def fct_payments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The payments fact: valid payments and refunds with their dimension keys."""
     return _publish("fct_payments", open_models(spark, source).fact("fct_payments"), output)
@@ -152,8 +164,8 @@ def fct_order_lifecycle(spark: SparkSession, source: str, output: str | None = N
 
 def fct_order_lifecycle_events(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The order fact, with the stage times that the source recorded and the days between them."""
-    fact = open_models(spark, source).fact("fct_order_lifecycle", stage_times=facts.StageTimes.FROM_EVENTS)
-    return _publish("fct_order_lifecycle_events", fact, output)
+    models = open_models(spark, source, Rules(stage_times=facts.StageTimes.FROM_EVENTS))
+    return _publish("fct_order_lifecycle_events", models.fact("fct_order_lifecycle"), output)
 
 
 def inventory_running(spark: SparkSession, source: str) -> DataFrame:
@@ -161,6 +173,11 @@ def inventory_running(spark: SparkSession, source: str) -> DataFrame:
     return inventory.running_stock(stg_inventory_movements(spark, source))
 
 
+def stockout_periods(spark: SparkSession, source: str) -> DataFrame:
+    """When each store ran out of each product, and for how many days."""
+    return inventory.stockouts(stg_inventory_movements(spark, source))
+
+
 def inventory_month_end(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stock on hand per product and store at every month end of the calendar, idle months included."""
     return _publish("inventory_month_end", inventory.month_end_stock(stg_inventory_movements(spark, source)), output)
@@ -181,11 +198,20 @@ def flagged_payments_type_only(
     return _publish("flagged_payments_type_only", flagged, output)
 
 
+def _routed_payments(spark: SparkSession, source: str) -> DataFrame:
+    raw = open_models(spark, source).raw("payments").selectExpr("*", "amount_paid AS raw_amount")
+    return payments.route_payments(stage("payments", raw, keep=["raw_amount"]))
+
+
 def payments_routed(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every payment in the folder of its route, with the amount's source text, so that none vanishes unseen."""
-    raw = open_models(spark, source).raw("payments").selectExpr("*", "amount_paid AS raw_amount")
-    routed = payments.route_payments(stage("payments", raw, keep=["raw_amount"]))
+    columns = ("payment_id", "order_id", "amount_paid", "raw_amount", "is_refund", "route")
     table = Warehouse(spark, output).table("marts/payments_routed", partition_by=["route"])
-    return payments.write_routes(
-        routed.select("payment_id", "order_id", "amount_paid", "raw_amount", "is_refund", "route"), table
-    )
+    return payments.write_routes(_routed_payments(spark, source).select(*columns), table)
+
+
+def payments_unrouted(spark: SparkSession, source: str) -> DataFrame:
+    """The payments that are in neither the fact nor the quarantine, because their amount is absent or unreadable."""
+    reason = "IF(raw_amount IS NULL, 'no_amount', 'unreadable_amount') AS reason"
+    unrouted = _routed_payments(spark, source).where("route = 'unrouted'")
+    return unrouted.selectExpr("payment_id", "order_id", "customer_id", "paid_at", "raw_amount", reason)

@@ -42,3 +42,8 @@ def extend_snapshot(warehouse: Warehouse, entity: str, offers: DataFrame) -> Tab
     else:
         changes = scd2.snapshot_history(offers, key)
     return table.upsert(as_snapshot(entity, changes))
+
+
+def order_history(feeds: Feeds) -> DataFrame:
+    """Every state of every order. Orders change several times a day, so this follows the log rather than the runs."""
+    return scd2.log_history(staged_records(feeds, "orders"), "order_id")

@@ -8,5 +8,6 @@ SELECT customer_id, updated_at AS valid_from,
        * EXCLUDE (customer_id, run_date, record_no)
 FROM offers o
 WHERE NOT EXISTS (
-    SELECT 1 FROM offers e WHERE e.customer_id = o.customer_id AND e.run_date < o.run_date AND e.updated_at >= o.updated_at
+    SELECT 1 FROM offers e
+    WHERE e.customer_id = o.customer_id AND e.run_date < o.run_date AND e.updated_at >= o.updated_at
 )

@@ -8,5 +8,6 @@ SELECT product_id, updated_at AS valid_from,
        * EXCLUDE (product_id, run_date, record_no)
 FROM offers o
 WHERE NOT EXISTS (
-    SELECT 1 FROM offers e WHERE e.product_id = o.product_id AND e.run_date < o.run_date AND e.updated_at >= o.updated_at
+    SELECT 1 FROM offers e
+    WHERE e.product_id = o.product_id AND e.run_date < o.run_date AND e.updated_at >= o.updated_at
 )

@@ -4,47 +4,41 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import calendar, dimensions, facts, inventory, snapshots
+from tillhouse.models import dimensions, facts, inventory, snapshots
+from tillhouse.models.calendar import Calendar, dim_date
+from tillhouse.models.facts import StageTimes
+from tillhouse.models.payments import RefundRule
 from tillhouse.models.staging import stage
 from tillhouse.operators import scd2
 from tillhouse.sources.entities import HISTORY_KEYS
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
 
-# Each dimension with the entity it describes.
-_SOURCE_DIMENSIONS = {
-    "dim_customer": (dimensions.dim_customer, "customers"),
-    "dim_product": (dimensions.dim_product, "products"),
-    "dim_store": (dimensions.dim_store, "stores"),
-    "dim_employee": (dimensions.dim_employee, "employees"),
-    "dim_payment_method": (dimensions.dim_payment_method, "payments"),
-}
-
-# Each fact with the staged entities and the dimensions it takes.
-_FACTS = {
-    "fct_sales": (
-        facts.fct_sales,
-        ["order_items", "orders"],
-        ["dim_customer", "dim_product", "dim_store", "dim_employee"],
-    ),
-    "fct_payments": (facts.fct_payments, ["payments", "orders"], ["dim_customer", "dim_store", "dim_payment_method"]),
-    "fct_inventory_daily": (inventory.fct_inventory_daily, ["inventory_movements"], ["dim_product", "dim_store"]),
-    "fct_order_lifecycle": (facts.fct_order_lifecycle, ["orders"], ["dim_customer", "dim_store", "dim_employee"]),
-}
-
-DIMENSIONS = (*_SOURCE_DIMENSIONS, "dim_date")
-FACTS = tuple(_FACTS)
+DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_employee", "dim_payment_method", "dim_date")
+FACTS = ("fct_sales", "fct_payments", "fct_inventory_daily", "fct_order_lifecycle")
 MARTS = (*DIMENSIONS, *FACTS, "flagged_payments")
 
 
+@dataclass(frozen=True)
+class Rules:
+    """The business rules that a build of the star schema follows."""
+
+    calendar: Calendar = Calendar()
+    refunds: RefundRule = RefundRule.TYPE_OR_SIGN
+    stage_times: StageTimes = StageTimes.FROM_STATUS
+
+
 class Models(ABC):
     """All models as lazy DataFrames. Subclasses say where current records and histories come from."""
 
-    spark: SparkSession
+    def __init__(self, spark: SparkSession, rules: Rules) -> None:
+        self.spark = spark
+        self.rules = rules
 
     @abstractmethod
     def raw(self, entity: str) -> DataFrame:
@@ -54,44 +48,76 @@ class Models(ABC):
     def history(self, entity: str) -> DataFrame:
         """The snapshot of customers or products."""
 
+    def ids(self, entity: str) -> DataFrame:
+        """Each ``id`` of an entity, once."""
+        return self.raw(entity).select("id")
+
     def open_versions(self, entity: str) -> DataFrame:
+        """Each customer's or product's latest version."""
         return self.history(entity).where("valid_to IS NULL")
 
     def staged(self, entity: str) -> DataFrame:
+        """One typed and masked row per id."""
         return stage(entity, self.raw(entity))
 
     def sales(self) -> DataFrame:
+        """Each order line with its order."""
         return facts.sales(self.staged("order_items"), self.staged("orders"))
 
     def order_sales(self) -> DataFrame:
+        """Each order with the sums of its lines."""
         return facts.order_sales(self.staged("order_items"), self.staged("orders"))
 
     def dimension(self, name: str, current_only: bool = False) -> DataFrame:
         """A dimension by name; ``current_only`` leaves out closed versions, which can save building them."""
-        if name == "dim_date":
-            return calendar.dim_date(self.spark)
-        build, entity = _SOURCE_DIMENSIONS[name]
-        if entity not in HISTORY_KEYS:
-            return build(self.staged(entity))
-        return build(self.open_versions(entity) if current_only else self.history(entity))
-
-    def fact(self, name: str, dimension: Callable[[str], DataFrame] | None = None, **options) -> DataFrame:
+        versions = self.open_versions if current_only else self.history
+        match name:
+            case "dim_customer":
+                return dimensions.dim_customer(versions("customers"))
+            case "dim_product":
+                return dimensions.dim_product(versions("products"))
+            case "dim_store":
+                return dimensions.dim_store(self.staged("stores"))
+            case "dim_employee":
+                return dimensions.dim_employee(self.staged("employees"))
+            case "dim_payment_method":
+                return dimensions.dim_payment_method(self.staged("payments"))
+            case "dim_date":
+                return dim_date(self.spark, self.rules.calendar)
+        raise ValueError(f"there is no dimension '{name}'; the dimensions are {', '.join(DIMENSIONS)}")
+
+    def fact(self, name: str, dimension: Callable[[str], DataFrame] | None = None) -> DataFrame:
         """A fact by name, with keys from the dimensions that ``dimension`` returns, by default these models' own."""
         dimension = dimension or partial(self.dimension, current_only=True)
-        build, entities, dimension_names = _FACTS[name]
-        return build(*map(self.staged, entities), *map(dimension, dimension_names), **options)
+        match name:
+            case "fct_sales":
+                keys = map(dimension, ("dim_customer", "dim_product", "dim_store", "dim_employee"))
+                return facts.fct_sales(self.staged("order_items"), self.staged("orders"), *keys)
+            case "fct_payments":
+                keys = map(dimension, ("dim_customer", "dim_store"))
+                return facts.fct_payments(self.staged("payments"), self.staged("orders"), *keys, self.rules.refunds)
+            case "fct_inventory_daily":
+                keys = map(dimension, ("dim_product", "dim_store"))
+                return inventory.fct_inventory_daily(self.staged("inventory_movements"), *keys)
+            case "fct_order_lifecycle":
+                keys = map(dimension, ("dim_customer", "dim_store", "dim_employee"))
+                return facts.fct_order_lifecycle(self.staged("orders"), *keys, self.rules.stage_times)
+        raise ValueError(f"there is no fact '{name}'; the facts are {', '.join(FACTS)}")
 
 
 class FeedModels(Models):
     """The models computed straight from the feeds, with nothing stored."""
 
-    def __init__(self, feeds: Feeds) -> None:
-        self.spark = feeds.spark
+    def __init__(self, feeds: Feeds, rules: Rules = Rules()) -> None:
+        super().__init__(feeds.spark, rules)
         self.feeds = feeds
 
     def raw(self, entity: str) -> DataFrame:
         return self.feeds.current(entity)
 
+    def ids(self, entity: str) -> DataFrame:
+        return self.feeds.records(entity).select("id").distinct()
+
     def history(self, entity: str) -> DataFrame:
         offers = snapshots.feed_offers(self.feeds, entity)
         return snapshots.as_snapshot(entity, scd2.snapshot_history(offers, HISTORY_KEYS[entity]))
@@ -104,8 +130,8 @@ class FeedModels(Models):
 class WarehouseModels(Models):
     """The models on top of a warehouse's stored raw tables and snapshots."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.spark = warehouse.spark
+    def __init__(self, warehouse: Warehouse, rules: Rules = Rules()) -> None:
+        super().__init__(warehouse.spark, rules)
         self.warehouse = warehouse
 
     def raw(self, entity: str) -> DataFrame:
@@ -115,7 +141,9 @@ class WarehouseModels(Models):
         return self.warehouse.snapshot(entity).read()
 
 
-def open_models(spark: SparkSession, source: str) -> Models:
+def open_models(spark: SparkSession, source: str, rules: Rules = Rules()) -> Models:
     """The models over ``source``, which is either the root of a loaded warehouse or a folder of feeds."""
     warehouse = Warehouse(spark, str(source))
-    return WarehouseModels(warehouse) if warehouse.cursors().exists() else FeedModels(Feeds(spark, source))
+    if warehouse.cursors().exists():
+        return WarehouseModels(warehouse, rules)
+    return FeedModels(Feeds(spark, source), rules)

@@ -59,3 +59,13 @@ def newer_records(batch: DataFrame, stored: DataFrame, key: Sequence[str], time:
     newest = latest_per_key(batch, key, [f"{time} DESC", "record_no DESC"])
     held = _keys_of(with_keys_of(stored, batch.select(*key).distinct(), key), key, f"{rank} AS _held")
     return newest.join(held, _same_key(key), "left").where(f"_held IS NULL OR {rank} > _held").select(*batch.columns)
+
+
+def changed_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The fresh rows, with a ``change_kind``, that are new ('insert') or differ from the stored ones ('update')."""
+    whole_row = f"struct({', '.join(fresh.columns)})"
+    return (
+        fresh.join(_keys_of(stored, key, f"{whole_row} AS _stored"), _same_key(key), "left")
+        .where(f"NOT _stored <=> {whole_row}")
+        .selectExpr(*fresh.columns, "IF(_stored IS NULL, 'insert', 'update') AS change_kind")
+    )

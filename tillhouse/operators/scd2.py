@@ -8,6 +8,8 @@ that breaks ties.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +59,16 @@ def snapshot_changes(history: DataFrame, offers: DataFrame, key: str) -> DataFra
     return chained.where("_stored IS NULL OR valid_to IS NOT NULL").drop("_stored")
 
 
+def changes_only(history: DataFrame, key: str, watched: Sequence[str]) -> DataFrame:
+    """A snapshot reduced to the ``watched`` columns, with consecutive versions that agree on them joined into one."""
+    in_time, values = f"(PARTITION BY {key} ORDER BY valid_from)", f"struct({', '.join(watched)})"
+    return (
+        history.selectExpr("*", f"lag({values}) OVER {in_time} AS _before")
+        .where(f"NOT _before <=> {values}")
+        .selectExpr(key, "valid_from", f"lead(valid_from) OVER {in_time} AS valid_to", *watched)
+    )
+
+
 def log_history(records: DataFrame, key: str, hot_rows: int = 1000) -> DataFrame:
     """One version per key and distinct ``updated_at``, numbered by ``version_no``, whenever its record arrived.
 
@@ -97,7 +109,8 @@ def _chain_by_hour(versions: DataFrame, key: str) -> DataFrame:
         )
     )
     linked = {"valid_to": F.coalesce("valid_to", "_next"), "version_no": F.expr("CAST(_before + version_no AS INT)")}
-    return _chain(hourly, key, "_hour").join(links, [key, "_hour"]).withColumns(linked).drop("_hour", "_before", "_next")
+    chained = _chain(hourly, key, "_hour").join(links, [key, "_hour"])
+    return chained.withColumns(linked).drop("_hour", "_before", "_next")
 
 
 def roster_history(records: DataFrame, key: str) -> DataFrame:

@@ -13,11 +13,11 @@ from tillhouse.operators.merge import union_all
 from tillhouse.plans import publish
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.refresh import refresh_sales
+from tillhouse.plans.status import mart_totals, warehouse_status
 from tillhouse.quality.audits import null_counts
-from tillhouse.quality.suite import check_marts
-from tillhouse.sources.entities import ENTITIES, HISTORY_KEYS
+from tillhouse.quality.checks import failing_values
+from tillhouse.quality.suite import MART_CHECKS, check_marts
 from tillhouse.sources.feeds import Feeds
-from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 QUARTERLY_REVENUE_BY_CITY_AND_CATEGORY = """
@@ -31,10 +31,13 @@ QUARTERLY_REVENUE_BY_CITY_AND_CATEGORY = """
 """
 
 
-def _built_warehouse(spark: SparkSession, source: str, output: str | None, run_time: datetime) -> Warehouse:
-    warehouse = Warehouse(spark, output)
-    publish.rebuild_marts(FeedModels(Feeds(spark, source).verified()), warehouse, run_time)
-    return warehouse
+def _rebuild(warehouse: Warehouse, source: str, run_time: datetime) -> dict[str, DataFrame]:
+    return publish.rebuild_marts(FeedModels(Feeds(warehouse.spark, source).verified()), warehouse, run_time)
+
+
+def _stored_or_built(warehouse: Warehouse, source: str) -> dict[str, DataFrame]:
+    is_built = all(warehouse.mart(name).exists() for name in MARTS)
+    return publish.register_marts(warehouse) if is_built else _rebuild(warehouse, source, RUN_TIME)
 
 
 def staging_build(spark: SparkSession, source: str) -> DataFrame:
@@ -43,26 +46,30 @@ def staging_build(spark: SparkSession, source: str) -> DataFrame:
     return union_all(null_counts(rows).selectExpr(f"'{name}' AS view_name", "*") for name, rows in views.items())
 
 
-def marts_build(spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
+def marts_build(
+    spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Rebuild and register the star schema, and give each mart's row count and control total."""
-    models = FeedModels(Feeds(spark, source).verified())
-    return publish.mart_totals(publish.rebuild_marts(models, Warehouse(spark, output), run_time))
+    return mart_totals(_rebuild(Warehouse(spark, output), source, run_time))
 
 
 def dq_report(spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME) -> DataFrame:
     """Rebuild the star schema, run all its declared tests, and store and return one result for each."""
-    return check_marts(_built_warehouse(spark, source, output, run_time)).results
+    warehouse = Warehouse(spark, output)
+    _rebuild(warehouse, source, run_time)
+    return check_marts(warehouse).results
+
+
+def dq_failing_values(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The values behind each failed data test. The marts are built first unless ``output`` already holds them all."""
+    return failing_values(_stored_or_built(Warehouse(spark, output), source), MART_CHECKS)
 
 
 def analyst_sql_over_marts(
     spark: SparkSession, source: str, output: str | None = None, sql: str = QUARTERLY_REVENUE_BY_CITY_AND_CATEGORY
 ) -> DataFrame:
     """Run SQL that names the marts. They are built first unless ``output`` already holds them all."""
-    warehouse = Warehouse(spark, output)
-    if all(warehouse.mart(name).exists() for name in MARTS):
-        publish.register_marts(warehouse)
-    else:
-        _built_warehouse(spark, source, warehouse.root, RUN_TIME)
+    _stored_or_built(Warehouse(spark, output), source)
     return spark.sql(sql)
 
 
@@ -82,7 +89,7 @@ def daily_warehouse_run(
     warehouse = Warehouse(spark, output)
     tests = run_daily(spark, source, warehouse.root, run_time)
     failed = tests.results.groupBy("table_name").agg(F.expr("count_if(status = 'fail') AS failed_tests"))
-    return publish.mart_totals({name: warehouse.mart(name).read() for name in MARTS}).join(failed, "table_name")
+    return mart_totals({name: warehouse.mart(name).read() for name in MARTS}).join(failed, "table_name")
 
 
 def daily_run_restart(
@@ -90,29 +97,7 @@ def daily_run_restart(
 ) -> DataFrame:
     """A recovery drill: stop the daily run before its watermarks move, restart it, rerun it, and list the tables."""
     warehouse = Warehouse(spark, output)
-    run_daily(spark, source, warehouse.root, run_time, stop_after="upsert_lake")
+    run_daily(spark, source, warehouse.root, run_time, last_step="upsert_lake")
     run_daily(spark, source, warehouse.root, run_time)
     run_daily(spark, source, warehouse.root, run_time)
     return warehouse_status(warehouse)
-
-
-def warehouse_status(warehouse: Warehouse) -> DataFrame:
-    """Each stored table's size and latest change, and for lake tables the watermark."""
-
-    def status(layer: str, name: str, table: Table, change_time: str) -> DataFrame:
-        return table.read().selectExpr(
-            f"'{layer}' AS layer",
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"max({change_time}) AS latest_updated_at",
-        )
-
-    tables = [
-        *(status("lake", entity, warehouse.lake(entity), "changed_at") for entity in ENTITIES),
-        *(status("warehouse", entity, warehouse.raw(entity), "changed_at") for entity in ENTITIES),
-        *(status("snapshot", entity, warehouse.snapshot(entity), "updated_at") for entity in HISTORY_KEYS),
-        *(status("mart", name, warehouse.mart(name), "CAST(NULL AS TIMESTAMP_NTZ)") for name in MARTS),
-    ]
-    watermarks = warehouse.watermarks().read()
-    marks = watermarks.selectExpr("'lake' AS layer", "entity_name AS table_name", "last_updated_at AS watermark")
-    return union_all(tables).join(marks, ["layer", "table_name"], "left")

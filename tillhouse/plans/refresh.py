@@ -6,17 +6,18 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.models import facts
 from tillhouse.models.staging import stage
 from tillhouse.models.star import FeedModels
 from tillhouse.operators.joins import having_key_in, lookup
-from tillhouse.operators.merge import latest_per_key, with_keys_of
+from tillhouse.operators.merge import changed_rows, latest_per_key, with_keys_of
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.folders import Scratch
 from tillhouse.sources.warehouse import Warehouse
 
-_KEY = ["order_item_id"]
+_DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_employee")
 
 
 def refresh_sales(feeds: Feeds, warehouse: Warehouse, built_through: date) -> DataFrame:
@@ -24,29 +25,16 @@ def refresh_sales(feeds: Feeds, warehouse: Warehouse, built_through: date) -> Da
 
     Returns the rows that changed, with their ``change_kind``; they are stored as ``audit/sales_changes`` too.
     """
-    table = warehouse.mart("fct_sales")
+    table, models = warehouse.mart("fct_sales"), FeedModels(feeds)
     lines = Scratch(feeds.spark, "refresh").keep(_current(feeds, "order_items", _affected_lines(feeds, built_through)))
     orders = _current(feeds, "orders", lines.selectExpr("order_id AS id").distinct())
-    models = FeedModels(feeds)
-    dimensions = (
-        models.dimension(name, current_only=True) for name in ("dim_customer", "dim_product", "dim_store", "dim_employee")
-    )
-    changed = changed_rows(with_keys_of(table.read(), lines, _KEY), facts.fct_sales(lines, orders, *dimensions))
+    rebuilt = facts.fct_sales(lines, orders, *(models.dimension(name, current_only=True) for name in _DIMENSIONS))
+    changed = changed_rows(with_keys_of(table.read(), lines, table.key), rebuilt, table.key)
     changes = warehouse.audit("sales_changes").replace(changed).read()
     table.upsert(changes.drop("change_kind"))
     return changes
 
 
-def changed_rows(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The rebuilt lines that are new ('insert') or differ from the stored ones in any column ('update')."""
-    whole_row = f"struct({', '.join(rebuilt.columns)})"
-    return (
-        rebuilt.join(stored.selectExpr(*_KEY, f"{whole_row} AS stored"), _KEY, "left")
-        .where(f"NOT stored <=> {whole_row}")
-        .selectExpr(*rebuilt.columns, "IF(stored IS NULL, 'insert', 'update') AS change_kind")
-    )
-
-
 def _current(feeds: Feeds, entity: str, ids: DataFrame) -> DataFrame:
     return stage(entity, latest_per_key(having_key_in(feeds.records(entity), ids, "id"), ["id"]))
 
@@ -60,7 +48,7 @@ def _affected_lines(feeds: Feeds, built_through: date) -> DataFrame:
 
     # Full lists repeat every id, but the key of a store or employee changes only when it first becomes known.
     def first_delivered(entity: str) -> DataFrame:
-        return feeds.records(entity).groupBy("id").agg({"run_date": "min"}).toDF("id", "run_date").where(is_new)
+        return feeds.records(entity).groupBy("id").agg(F.expr("min(run_date) AS run_date")).where(is_new)
 
     def touched(entity: str, changed_parents: Mapping[str, DataFrame]) -> DataFrame:
         records = feeds.records(entity).selectExpr("id", *changed_parents, f"{is_new} AS touched")

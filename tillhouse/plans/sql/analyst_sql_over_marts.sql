@@ -1,4 +1,5 @@
-SELECT d.year, d.quarter, st.city, p.category, count(*) AS lines, sum(quantity)::BIGINT AS units, sum(net_revenue) AS revenue
+SELECT d.year, d.quarter, st.city, p.category, count(*) AS lines, sum(quantity)::BIGINT AS units,
+       sum(net_revenue) AS revenue
 FROM sales s
 LEFT JOIN dim_date d ON d.date = s.sale_time::DATE
 LEFT JOIN stg_stores st USING (store_id)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import TOTAL_TYPE
 from tillhouse.functions.readers import Kind, read_as
+from tillhouse.models.star import Models
 from tillhouse.operators.joins import lookup, orphans
 from tillhouse.operators.merge import union_all
 from tillhouse.sources.entities import ENTITIES
@@ -65,10 +65,10 @@ def repeated_ids(entity: str, records: DataFrame) -> DataFrame:
     )
 
 
-def dangling_ids(current: Mapping[str, DataFrame]) -> DataFrame:
+def dangling_ids(models: Models) -> DataFrame:
     """For each column that holds another entity's id: how many rows lack it, or name an id that does not exist.
 
-    ``current`` maps each entity to its raw current records. Rows are counted per value before the join.
+    Rows are counted per value before the join, so a hot id is looked up once.
     """
     links = [(entity, column, parent) for entity in ENTITIES for column, parent in ENTITIES[entity].parents.items()]
 
@@ -77,11 +77,11 @@ def dangling_ids(current: Mapping[str, DataFrame]) -> DataFrame:
             f"struct('{entity}' AS entity, '{column}' AS column_name, '{parent}' AS parent, {column} AS id)"
             for column, parent in ENTITIES[entity].parents.items()
         )
-        return current[entity].selectExpr(f"inline(array({entries}))")
+        return models.raw(entity).selectExpr(f"inline(array({entries}))")
 
     named = union_all(named_ids(entity) for entity in ENTITIES if ENTITIES[entity].parents)
     existing = union_all(
-        current[parent].selectExpr("id", f"'{parent}' AS parent", "true AS found")
+        models.ids(parent).selectExpr("id", f"'{parent}' AS parent", "true AS found")
         for parent in sorted({parent for _, _, parent in links})
     )
     every_link = literal_rows(
@@ -113,7 +113,7 @@ def orphan_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def line_total_mismatches(order_items: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
-    """The order lines whose total is negative, or is off by more than ``tolerance`` from price, quantity and discount."""
+    """The order lines whose total is negative, or more than ``tolerance`` off price, quantity and discount."""
     expected = "round(gross_revenue * (100 - coalesce(discount_pct, 0.00)) * 0.01, 2)"
     issue = f"""CASE
         WHEN line_total < 0 THEN 'negative'

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.star import open_models
 from tillhouse.quality import audits
-from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.feeds import Feeds, across_entities
 from tillhouse.sources.warehouse import Warehouse
 
@@ -26,14 +25,13 @@ def dq_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_source_relationships(spark: SparkSession, source: str) -> DataFrame:
     """Missing and dangling ids between source entities, which the facts show only as null keys."""
-    models = open_models(spark, source)
-    return audits.dangling_ids({entity: models.raw(entity) for entity in ENTITIES})
+    return audits.dangling_ids(open_models(spark, source))
 
 
 def orphan_order_items(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store an alert for each order line that has no order."""
     models = open_models(spark, source)
-    lines = audits.orphan_lines(models.staged("order_items"), models.staged("orders"))
+    lines = audits.orphan_lines(models.staged("order_items"), models.ids("orders").toDF("order_id"))
     return Warehouse(spark, output).audit("orphan_order_items").replace(lines).read()
 
 

@@ -1,6 +1,7 @@
 WITH links(entity, column_name) AS (
     VALUES ('orders', 'customer_id'), ('orders', 'store_id'), ('orders', 'employee_id'),
-           ('order_items', 'order_id'), ('order_items', 'product_id'), ('payments', 'order_id'), ('payments', 'customer_id'),
+           ('order_items', 'order_id'), ('order_items', 'product_id'), ('payments', 'order_id'),
+           ('payments', 'customer_id'),
            ('inventory_movements', 'product_id'), ('inventory_movements', 'store_id'), ('employees', 'store_id')
 ), children AS (
     SELECT 'orders' AS entity, to_json(r) AS record FROM current_orders r

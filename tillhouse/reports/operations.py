@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio, total_or_zero, units_in, units_out
-from tillhouse.functions.times import SECONDS_PER_DAY, elapsed_seconds
+from tillhouse.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, elapsed_seconds
 from tillhouse.models.payments import valid_payments
 from tillhouse.operators.joins import having_key_in, lookup
 from tillhouse.operators.merge import union_all
@@ -39,6 +39,26 @@ def lifecycle_kpis(orders: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(order_history: DataFrame) -> DataFrame:
+    """How often orders went from one status to another, and the mean hours since their change before that one.
+
+    A state is joined to the one that ends where it begins, so the states of a busy order need not meet in one task.
+    """
+    before = order_history.selectExpr("order_id", "valid_to AS changed_at", "valid_from", "status AS from_status")
+    after = order_history.selectExpr("order_id", "valid_from AS changed_at", "status AS to_status")
+    return (
+        before.join(after, ["order_id", "changed_at"])
+        .where("NOT from_status <=> to_status")
+        .withColumn("seconds", elapsed_seconds("valid_from", "changed_at"))
+        .groupBy("from_status", "to_status")
+        .agg(
+            F.expr("count(*) AS transitions"),
+            F.expr("count(DISTINCT order_id) AS orders"),
+            ratio("sum(seconds)", f"count(*) * {SECONDS_PER_HOUR}").alias("mean_hours"),
+        )
+    )
+
+
 def daily_scorecard(
     orders: DataFrame, order_items: DataFrame, payments: DataFrame, movements: DataFrame, stores: DataFrame
 ) -> DataFrame:
@@ -51,7 +71,8 @@ def daily_scorecard(
         order_items.selectExpr("order_id", "true AS is_sale", "created_at AS own_time", "net_revenue"),
         valid_payments(payments).selectExpr("order_id", "paid_at AS own_time", "amount_paid"),
     ]
-    placed = lookup(union_all(about_orders, fill_missing=True), orders.select("order_id", "store_id", "ordered_at"), "order_id")
+    places = orders.select("order_id", "store_id", "ordered_at")
+    placed = lookup(union_all(about_orders, fill_missing=True), places, "order_id")
     events = [
         orders.selectExpr("store_id", "created_at AS time", "true AS is_order"),
         placed.selectExpr(

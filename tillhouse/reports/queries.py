@@ -7,8 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import REPORTING_DAY
+from tillhouse.models.snapshots import order_history
 from tillhouse.models.star import open_models
 from tillhouse.reports import customers, estimates, operations, payments, products, revenue
+from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.folders import Scratch
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -130,6 +133,12 @@ def lifecycle_kpis(spark: SparkSession, source: str) -> DataFrame:
     return operations.lifecycle_kpis(models.staged("orders"), models.staged("stores"))
 
 
+def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """How orders move between statuses, and how long each step takes. This reads the feeds' log of changes."""
+    history = order_history(Feeds(spark, source)).select("order_id", "valid_from", "valid_to", "status")
+    return operations.status_transitions(Scratch(spark, "statuses").keep(history))
+
+
 def store_daily_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Orders, revenue, payments and stock flow per store and day."""
     entities = ("orders", "order_items", "payments", "inventory_movements", "stores")

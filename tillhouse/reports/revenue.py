@@ -52,8 +52,9 @@ def calendar_rollup(order_sales: DataFrame, stores: DataFrame) -> DataFrame:
         .where("month IS NOT NULL")
     )
     year, month = "left(CAST(month AS STRING), 4)", "left(CAST(month AS STRING), 7)"
+    quarter = f"concat({year}, '-Q', quarter(month))"
     return (
-        per_customer.selectExpr("*", f"explode(array({month}, concat({year}, '-Q', quarter(month)), {year}, 'all')) AS period")
+        per_customer.selectExpr("*", f"explode(array({month}, {quarter}, {year}, 'all')) AS period")
         .groupingSets([["period", "store_id"], ["period"]], "period", "store_id")
         .agg(
             F.expr("sum(orders) AS orders"),
@@ -70,7 +71,8 @@ def holiday_uplift(sales: DataFrame, stores: DataFrame, dim_date: DataFrame) ->
     """
     kind = "CASE WHEN is_public_holiday THEN 'holiday' WHEN is_weekend THEN 'weekend' ELSE 'weekday' END"
     calendar = F.broadcast(dim_date.selectExpr("date", f"{kind} AS day_kind"))
-    daily = sales.groupBy("store_id", F.expr("CAST(sale_time AS DATE) AS date")).agg(F.expr("sum(net_revenue) AS revenue"))
+    day = F.expr("CAST(sale_time AS DATE) AS date")
+    daily = sales.groupBy("store_id", day).agg(F.expr("sum(net_revenue) AS revenue"))
     next_sale = "lead(date) OVER (PARTITION BY store_id ORDER BY date)"
     every_day = (
         having_key_in(daily.join(calendar, "date", "left_semi"), stores, "store_id")

@@ -10,7 +10,8 @@ WITH placed AS (
            sum(quantity) FILTER (quantity > 0) AS came, -sum(quantity) FILTER (quantity < 0) AS went
     FROM stg_inventory_movements GROUP BY ALL
 )
-SELECT store_id, business_date, coalesce(n, 0) AS orders, coalesce(net, 0) AS net_revenue, coalesce(amount, 0) AS amount_paid,
+SELECT store_id, business_date, coalesce(n, 0) AS orders, coalesce(net, 0) AS net_revenue,
+       coalesce(amount, 0) AS amount_paid,
        coalesce(came, 0)::BIGINT AS quantity_in, coalesce(went, 0)::BIGINT AS quantity_out
 FROM placed
 FULL JOIN sold USING (store_id, business_date)

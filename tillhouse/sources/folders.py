@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,37 +19,43 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
-        return self._hadoop_path(self._root, name)
-
-    def names(self) -> list[str]:
-        if not self._files.exists(self._root):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
-
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._root).isFile()
 
-    def has(self, name: str) -> bool:
-        return self._files.exists(self._child(name))
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, in order."""
+        return [self._relative(status, pattern) for status in self._glob(pattern)]
+
+    def last_matching(self, pattern: str) -> str | None:
+        """The last of ``matching``, without fetching the others."""
+        found = self._glob(pattern)
+        return self._relative(found[-1], pattern) if found else None
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see either whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        """Create a file that readers see either whole or not at all. Raises ``FileExistsError`` if it is there."""
+        draft, target = self._child(f"{name}.{uuid4().hex}.draft"), self._child(name)
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._root, name)
+
+    def _glob(self, pattern: str):
+        return self._files.globStatus(self._child(pattern)) or []
+
+    @staticmethod
+    def _relative(status, pattern: str) -> str:
+        return "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])
 
 
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,18 +1,22 @@
-"""Stored Parquet tables that can be replaced, appended to and upserted without a table-format plug-in.
+"""Parquet tables that can be replaced, appended to and upserted while others read them.
 
-Every write goes to a new numbered folder and counts only once its manifest is there::
+Plain Parquet has no ``MERGE``, and overwriting a folder destroys the table if the job stops half way. So every write
+goes to a new folder, and counts only once a numbered version file lists it::
 
-    orders/commit=0000000001-whole-3f2a9c1e/    all rows
-    orders/commit=0000000002-batch-8b07d4aa/    rows added or replaced since
+    orders/commit=0000000001-3f2a9c1e/    all rows
+    orders/commit=0000000002-8b07d4aa/    rows added or replaced since
+    orders/_versions/0000000002.json      the folders that make up the table, and its schema
 
-No file is changed or removed, so a stopped write leaves the earlier table readable, a DataFrame keeps reading the
-state it was made from, and an upsert writes its batch rather than the table. One job at a time may write a table.
+No file is changed or removed. A stopped write leaves the earlier table readable, a DataFrame keeps reading the state
+it was made from, and an upsert writes its batch rather than the table.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,52 +25,61 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.merge import latest_per_key, upsert
 from tillhouse.sources.folders import Folder
 
-_MANIFEST = "_manifest.json"
-_PREFIX = "commit="
+VERSIONS_FOLDER = "_versions"
 
+# Compaction leaves a commit alone while it is this many times larger than all later ones together.
+_SETTLED_RATIO = 4
 
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed a table while this one was writing it. The other job's write stands."""
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    commits: Sequence[str] = ()
+    schema: dict | None = None
+    label: str | None = None
+
+
+@dataclass(frozen=True)
 class Table:
-    """A table at ``path``. With a ``key`` it holds one row per key and is compacted after ``max_batches`` upserts."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        max_batches: int = 16,
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self.partition_by = list(partition_by)
-        self.max_batches = max_batches
-        self._folder = Folder(spark, path)
+    """The table at ``path``. With a ``key`` it holds one row per key.
+
+    ``partition_by`` gives each value of those columns a folder. ``sort_by`` orders the rows within each file, so that
+    Parquet's statistics let a filter on those columns skip most of it.
+    """
+
+    spark: SparkSession
+    path: str
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    max_commits: int = 16
 
     def exists(self) -> bool:
-        return bool(self._live_commits())
+        return self._latest_file() is not None
 
     def read(self) -> DataFrame:
         """The table's present rows; later writes do not affect the result."""
-        commits = self._live_commits()
-        if not commits:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(self._manifest(commits[-1])["schema"])
-        base, batches = commits[:1], commits[1:]
-        if not (self.key and batches):
-            return self._scan(commits, schema).select(*schema.names)
-        changes = self._scan(batches, schema)
-        if len(batches) > 1:
-            changes = latest_per_key(changes, self.key, ["commit DESC"])
-        return upsert(self._scan(base, schema), changes, self.key).select(*schema.names)
+        version = self._written_version()
+        return self._rows(version, version.commits)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table's rows, or none, with the columns of ``like``, if it has not been written yet."""
         return self.read() if self.exists() else like.limit(0)
 
+    def last_write(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the last write was made on top of, and the rows that it wrote."""
+        version = self._written_version()
+        earlier, written = version.commits[:-1], self._rows(version, version.commits[-1:])
+        return self._rows(version, earlier) if earlier else written.limit(0), written
+
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
-        return self._commit(rows, "whole", None)
+        self._commit(self._latest_version(), [], rows, None)
+        return self
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
         """Add rows to a table without a key. Repeating the last write under the same ``label`` does nothing."""
@@ -78,45 +91,82 @@ class Table:
         """Add or replace whole rows; ``rows`` holds each key once. ``label`` works as in ``append``."""
         if not self.key:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
-        self._add(rows, label)
-        if len(self._live_commits()) > self.max_batches:
-            self._commit(self.read(), "whole", label)
-        return self
+        return self._add(rows, label)
+
+    def single_folder(self) -> str:
+        """A plain Parquet folder with all present rows, for readers without this library. It is written if need be."""
+        version = self._written_version()
+        if len(version.commits) > 1:
+            version = self._compact(version, settled=0)
+        return f"{self.path}/{version.commits[0]}"
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for the owner's retention job to remove."""
-        oldest_live = min(self._live_commits(), default="")
-        return [f"{self.path}/{name}" for name in self._commit_folders() if name < oldest_live]
+        live = self._latest_version().commits
+        older = (name for name in self._folder.matching("commit=*") if name < max(live, default=""))
+        return [f"{self.path}/{name}" for name in older if name not in live]
 
-    def _add(self, rows: DataFrame, label: str | None) -> Table:
-        commits = self._live_commits()
-        if label and commits and self._manifest(commits[-1])["label"] == label:
-            return self
-        return self._commit(rows, "batch" if commits else "whole", label)
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> Table:
-        numbers = [int(name.removeprefix(_PREFIX).split("-")[0]) for name in self._commit_folders()]
-        name = f"{_PREFIX}{max(numbers, default=0) + 1:010d}-{kind}-{uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=self.partition_by or None)
-        self._folder.publish_text(f"{name}/{_MANIFEST}", json.dumps({"schema": rows.schema.jsonValue(), "label": label}))
-        return self
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
-    def _commit_folders(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith(_PREFIX)]
+    def _latest_file(self) -> str | None:
+        return self._folder.last_matching(f"{VERSIONS_FOLDER}/*.json")
 
-    def _live_commits(self) -> list[str]:
-        """The last finished whole commit and the finished batches after it, oldest first."""
-        live = []
-        for name in reversed(self._commit_folders()):
-            if self._folder.has(f"{name}/{_MANIFEST}"):
-                live.append(name)
-                if "-whole-" in name:
-                    break
-        return live[::-1]
+    def _latest_version(self) -> _Version:
+        name = self._latest_file()
+        return _Version(**json.loads(self._folder.read_text(name))) if name else _Version()
 
-    def _manifest(self, commit: str) -> dict:
-        return json.loads(self._folder.read_text(f"{commit}/{_MANIFEST}"))
+    def _written_version(self) -> _Version:
+        version = self._latest_version()
+        if not version.commits:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return version
 
-    def _scan(self, commits: Sequence[str], schema: StructType) -> DataFrame:
+    def _rows(self, version: _Version, commits: Sequence[str]) -> DataFrame:
+        """The rows of consecutive commits, oldest first. Under a key, a later commit's row wins."""
+        schema = StructType.fromJson(version.schema)
         reader = self.spark.read.schema(StructType(list(schema)).add("commit", "string")).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{commit}" for commit in commits))
+
+        def scan(names: Sequence[str]) -> DataFrame:
+            return reader.parquet(*(f"{self.path}/{name}" for name in names))
+
+        oldest, later = commits[:1], commits[1:]
+        if not (self.key and later):
+            return scan(commits).select(*schema.names)
+        changes = latest_per_key(scan(later), self.key, ["commit DESC"]) if len(later) > 1 else scan(later)
+        return upsert(scan(oldest), changes, self.key).select(*schema.names)
+
+    def _add(self, rows: DataFrame, label: str | None) -> Table:
+        version = self._latest_version()
+        if label is not None and version.label == label:
+            return self
+        if version.commits and (lost := set(StructType.fromJson(version.schema).names) - set(rows.columns)):
+            raise ValueError(f"the rows for {self.path} lack the column(s) {', '.join(sorted(lost))}")
+        if len(version.commits) >= self.max_commits:
+            version = self._compact(version, self._settled(version.commits))
+        self._commit(version, version.commits, rows, label)
+        return self
+
+    def _settled(self, commits: Sequence[str]) -> int:
+        """How many of the oldest commits to keep as they are, so that small batches never rewrite a large table."""
+        sizes, settled = [self._folder.size(name) for name in commits], 0
+        while settled < len(sizes) - 2 and sizes[settled] > _SETTLED_RATIO * sum(sizes[settled + 1 :]):
+            settled += 1
+        return settled
+
+    def _compact(self, version: _Version, settled: int) -> _Version:
+        kept, merged = version.commits[:settled], version.commits[settled:]
+        return self._commit(version, kept, self._rows(version, merged), version.label)
+
+    def _commit(self, previous: _Version, kept: Sequence[str], rows: DataFrame, label: str | None) -> _Version:
+        number = previous.number + 1
+        name = f"commit={number:010d}-{uuid4().hex[:8]}"
+        ordered = rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
+        ordered.write.parquet(f"{self.path}/{name}", partitionBy=list(self.partition_by) or None)
+        version = _Version(number, [*kept, name], rows.schema.jsonValue(), label)
+        try:
+            self._folder.publish_text(f"{VERSIONS_FOLDER}/{number:010d}.json", json.dumps(asdict(version)))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"another job has written version {number} of {self.path}") from error
+        return version

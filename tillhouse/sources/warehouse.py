@@ -7,8 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tillhouse.sources.entities import HISTORY_KEYS
-from tillhouse.sources.folders import new_shared_folder
-from tillhouse.sources.tables import Table
+from tillhouse.sources.folders import Folder, new_shared_folder
+from tillhouse.sources.tables import VERSIONS_FOLDER, Table
+
+# Each fact's date key. Analysts mostly ask for a period, so the facts' files are ordered by it.
+FACT_DATE_KEYS = {
+    "fct_sales": "date_sk",
+    "fct_payments": "date_sk",
+    "fct_inventory_daily": "snapshot_date_sk",
+    "fct_order_lifecycle": "order_date_sk",
+}
 
 
 class Warehouse:
@@ -19,8 +27,14 @@ class Warehouse:
         self.root = root.rstrip("/") if root else new_shared_folder(spark, "warehouse")
 
     def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
+        """The table named like 'layer/table'."""
         return Table(self.spark, f"{self.root}/{name}", key, partition_by)
 
+    def table_names(self) -> list[str]:
+        """The names of all tables that have been written."""
+        found = Folder(self.spark, self.root).matching(f"*/*/{VERSIONS_FOLDER}")
+        return [path.removesuffix(f"/{VERSIONS_FOLDER}") for path in found]
+
     def lake(self, entity: str) -> Table:
         """An entity as last extracted: one row per id, with the source's values as text."""
         return self.table(f"lake/{entity}", key=["id"])
@@ -43,7 +57,9 @@ class Warehouse:
 
     def mart(self, name: str) -> Table:
         """A dimension, fact or quarantine. The sales fact has a key, since it is also refreshed in place."""
-        return self.table(f"marts/{name}", key=["order_item_id"] if name == "fct_sales" else [])
+        key = ["order_item_id"] if name == "fct_sales" else []
+        sort_by = [FACT_DATE_KEYS[name]] if name in FACT_DATE_KEYS else []
+        return Table(self.spark, f"{self.root}/marts/{name}", key, sort_by=sort_by)
 
     def audit(self, name: str) -> Table:
         """Test results, rejects and alerts."""

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.merge import with_keys_of
+from tillhouse.operators.merge import newer_records, with_keys_of
 from tillhouse.sources.entities import ENTITIES, PAGES_SCHEMA
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
-ApplyBatch = Callable[[DataFrame, Warehouse, str], None]
-
 
 def read_stream(feeds: Feeds, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files of an entity's feed, or of 'api_pages', as a stream with the declared schema."""
@@ -28,21 +27,41 @@ def read_stream(feeds: Feeds, name: str, files_per_batch: int = 10_000) -> DataF
     return feeds.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def start(stream: DataFrame, warehouse: Warehouse, name: str, apply: ApplyBatch, every: str | None) -> StreamingQuery:
-    """Feed a stream to ``apply(batch, warehouse, label)``, resuming from the warehouse's checkpoint of that name.
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream of ``rows`` whose batches go to ``apply(batch, warehouse, label)``.
 
-    With ``every``, such as '1 minute', it runs until stopped; without, until the files now present are done. A batch
-    that is replayed after a failure comes with the same ``label``, by which a table knows that it has it already.
+    It resumes from the warehouse's checkpoint of its ``name``. A batch that is replayed after a failure comes with
+    the same ``label``, by which a table knows that it has it already.
     """
 
-    def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, Warehouse(spark, warehouse.root), f"{query_id}/{batch_no}")
+    name: str
+    rows: DataFrame
+    warehouse: Warehouse
+    apply: Callable[[DataFrame, Warehouse, str], None]
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.warehouse.root}/checkpoints/{self.name}"
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start in the background. With ``every``, such as '1 minute', run until stopped, else until caught up."""
+
+        def apply_batch(batch: DataFrame, batch_no: int) -> None:
+            spark = batch.sparkSession
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.apply(batch, Warehouse(spark, self.warehouse.root), f"{query_id}/{batch_no}")
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}").start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", self.checkpoint).start()
+
+    def run(self, every: str | None = None) -> None:
+        """Start and wait for the end. The job's tables then exist, even if no file has arrived yet."""
+        self.start(every).awaitTermination()
+        spark = self.warehouse.spark
+        if not Folder(spark, self.checkpoint).last_matching("commits/*"):
+            self.apply(spark.createDataFrame([], self.rows.schema), self.warehouse, "no files yet")
 
 
 def not_yet_stored(batch: DataFrame, table: Table, number: str) -> DataFrame:
@@ -54,15 +73,21 @@ def not_yet_stored(batch: DataFrame, table: Table, number: str) -> DataFrame:
     return batch.join(stored, number, "left_anti")
 
 
-def move_totals(table: Table, before: DataFrame, after: DataFrame, measures: Sequence[str], label: str) -> None:
+def upsert_newer(table: Table, records: DataFrame, label: str) -> Table:
+    """Upsert the staged records that are newer than the stored ones; stale records and copies change nothing."""
+    return table.upsert(newer_records(records, table.read_or_empty(records), table.key, "updated_at"), label)
+
+
+def move_totals(table: Table, before: DataFrame, after: DataFrame, label: str) -> None:
     """Take the rows ``before`` out of a table of sums by key and put the rows ``after`` in, once per ``label``."""
+    measures = {name: kind for name, kind in after.dtypes if name not in table.key}
 
     def summed(rows: DataFrame) -> DataFrame:
-        types = dict(after.dtypes)
-        return rows.groupBy(*table.key).agg(*(F.expr(f"CAST(sum({name}) AS {types[name]}) AS {name}") for name in measures))
+        sums = (F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in measures.items())
+        return rows.groupBy(*table.key).agg(*sums)
 
     taken_back = before.selectExpr(*table.key, *(f"-{name} AS {name}" for name in measures))
-    totals = summed(after.select(*table.key, *measures).unionByName(taken_back))
+    totals = summed(after.unionByName(taken_back))
     if table.exists():
         totals = summed(with_keys_of(table.read(), totals, table.key).unionByName(totals))
     table.upsert(totals, label)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.readers import read_time
 from tillhouse.ingest.landing import landing_rows, landing_table
@@ -13,7 +12,7 @@ from tillhouse.models.staging import stage
 from tillhouse.sources.pages import distinct_pages
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import not_yet_stored, start
+from tillhouse.streaming.batches import StreamJob, not_yet_stored
 
 
 def landed_pages(warehouse: Warehouse) -> Table:
@@ -26,9 +25,9 @@ def land_page_batch(responses: DataFrame, warehouse: Warehouse, label: str) -> N
     table.append(landing_rows(not_yet_stored(distinct_pages(responses), table, "page_id")), label)
 
 
-def start_page_landing(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def page_landing_job(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Land a stream of API responses in ``landed_pages``."""
-    return start(responses, warehouse, "pages", land_page_batch, every)
+    return StreamJob("pages", responses, warehouse, land_page_batch)
 
 
 def landing_summary(landing: DataFrame) -> DataFrame:
@@ -60,8 +59,8 @@ def append_payment_batch(routed: DataFrame, warehouse: Warehouse, label: str) ->
     table.append(not_yet_stored(routed.distinct(), table, "record_no"), label)
 
 
-def start_payment_routing(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def payment_routing_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Judge each record of a payments stream on its own and append it to ``routed_payments``."""
     routed = route_payments(stage("payments", records, keep=["record_no"]))
     rows = routed.select("record_no", "payment_id", "amount_paid", "is_refund", "route", "flag_reason")
-    return start(rows, warehouse, "payments", append_payment_batch, every)
+    return StreamJob("payments", rows, warehouse, append_payment_batch)

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.models.staging import stage
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import newer_records
 from tillhouse.operators.scd2 import log_history
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import start
+from tillhouse.streaming.batches import StreamJob, upsert_newer
 
 
 def live_orders(warehouse: Warehouse) -> Table:
@@ -20,14 +18,13 @@ def live_orders(warehouse: Warehouse) -> Table:
 
 
 def merge_order_batch(orders: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Upsert the staged orders that are newer than the stored ones; stale records and copies change nothing."""
-    table = live_orders(warehouse)
-    table.upsert(newer_records(orders, table.read_or_empty(orders), table.key, "updated_at"), label)
+    """Merge a batch of staged order records into ``live_orders``."""
+    upsert_newer(live_orders(warehouse), orders, label)
 
 
-def start_order_upserts(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def order_upsert_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep ``live_orders`` up to date from a stream of order records."""
-    return start(stage("orders", records, keep=["record_no"]), warehouse, "orders", merge_order_batch, every)
+    return StreamJob("orders", stage("orders", records, keep=["record_no"]), warehouse, merge_order_batch)
 
 
 def live_product_history(warehouse: Warehouse) -> Table:
@@ -48,6 +45,6 @@ def merge_product_batch(products: DataFrame, warehouse: Warehouse, label: str) -
     table.upsert(log_history(records, "product_id").drop("version_no"), label)
 
 
-def start_product_history(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def product_history_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep ``live_product_history`` up to date from a stream of product records."""
-    return start(stage("products", records, keep=["record_no"]), warehouse, "products", merge_product_batch, every)
+    return StreamJob("products", stage("products", records, keep=["record_no"]), warehouse, merge_product_batch)

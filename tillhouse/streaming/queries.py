@@ -1,6 +1,6 @@
 """Each stream by name: work off the files that have arrived in ``source`` since the last call, then show the result.
 
-Calls with the same ``output`` resume from its checkpoint.
+Calls with the same ``output`` resume from its checkpoint. With ``every``, such as '1 minute', a stream keeps running.
 """
 
 from __future__ import annotations
@@ -13,47 +13,58 @@ from tillhouse.streaming import landing, merges, totals
 from tillhouse.streaming.batches import read_stream
 
 
-def stream_ingest_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_ingest_pages(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Land each API page exactly once, and count per entity what was landed and rejected."""
     warehouse = Warehouse(spark, output)
-    landing.start_page_landing(read_stream(Feeds(spark, source), "api_pages"), warehouse).awaitTermination()
+    landing.page_landing_job(read_stream(Feeds(spark, source), "api_pages"), warehouse).run(every)
     return landing.landing_summary(landing.landed_pages(warehouse).read())
 
 
-def stream_quarantine_payments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_quarantine_payments(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Route each payment record exactly once as valid, flagged or unrouted."""
     warehouse = Warehouse(spark, output)
-    landing.start_payment_routing(read_stream(Feeds(spark, source), "payments"), warehouse).awaitTermination()
+    landing.payment_routing_job(read_stream(Feeds(spark, source), "payments"), warehouse).run(every)
     return landing.routed_payments(warehouse).read()
 
 
-def stream_upsert_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_upsert_orders(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the latest state of every order."""
     warehouse = Warehouse(spark, output)
-    merges.start_order_upserts(read_stream(Feeds(spark, source), "orders"), warehouse).awaitTermination()
+    merges.order_upsert_job(read_stream(Feeds(spark, source), "orders"), warehouse).run(every)
     state = ("customer_id", "store_id", "status", "total_amount", "ordered_at", "updated_at")
     return merges.live_orders(warehouse).read().select("order_id", "record_no", *state)
 
 
-def stream_scd2_products(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_scd2_products(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep every change of every product with its period; a late record splits the period it falls in."""
     warehouse = Warehouse(spark, output)
-    merges.start_product_history(read_stream(Feeds(spark, source), "products"), warehouse).awaitTermination()
+    merges.product_history_job(read_stream(Feeds(spark, source), "products"), warehouse).run(every)
     period = ("valid_from", "valid_to", "valid_to IS NULL AS is_current")
     history = merges.live_product_history(warehouse).read()
     return history.selectExpr("product_id", *period, "product_name", "category", "price", "cost", "is_deleted")
 
 
-def stream_inventory_daily(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_inventory_daily(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the daily stock flow per product and store, with late records and corrections."""
     warehouse = Warehouse(spark, output)
-    totals.start_stock_flow(read_stream(Feeds(spark, source), "inventory_movements"), warehouse).awaitTermination()
+    totals.stock_flow_job(read_stream(Feeds(spark, source), "inventory_movements"), warehouse).run(every)
     return totals.live_stock_flow(warehouse)
 
 
-def stream_store_revenue(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_store_revenue(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the daily revenue per store from the streams of orders and of order lines."""
     feeds, warehouse = Feeds(spark, source), Warehouse(spark, output)
-    orders, lines = read_stream(feeds, "orders"), read_stream(feeds, "order_items")
-    totals.start_store_revenue(orders, lines, warehouse).awaitTermination()
+    totals.store_revenue_job(read_stream(feeds, "orders"), read_stream(feeds, "order_items"), warehouse).run(every)
     return totals.live_store_revenue(warehouse)

@@ -1,33 +1,32 @@
 """Streams that keep daily sums in which each id counts once, by its current record.
 
-Beside the sums lies what each id last contributed, so that a correction can take it back. The sums are written
-first, under the batch's label: if the job stops between the writes, the replay skips them and completes the rest.
+Beside the sums lies each id's current record. A batch first upserts its newer records there; the sums then move by the
+difference between what that write replaced and what it wrote. Every write carries the batch's label, so if the job
+stops between them, the replay skips those that are done and finds the same difference.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import TOTAL_TYPE, units_in, units_out
 from tillhouse.models.facts import sales
 from tillhouse.models.staging import stage
 from tillhouse.operators.joins import having_key_in
-from tillhouse.operators.merge import newer_records, upsert, with_keys_of
-from tillhouse.session import cached
+from tillhouse.operators.merge import union_all, upsert, with_keys_of
+from tillhouse.session import concurrently
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import move_totals, start
+from tillhouse.streaming.batches import StreamJob, move_totals, upsert_newer
 
 _STOCK_KEY = ["snapshot_date", "product_id", "store_id"]
-_STOCK_MEASURES = ["movements", "quantity_in", "quantity_out", "net_quantity"]
 _ORDER_COLUMNS = ["order_id", "store_id", "ordered_at", "updated_at", "record_no"]
 _LINE_COLUMNS = ["order_item_id", "order_id", "net_revenue", "created_at", "updated_at", "record_no"]
 
 
 def _stock_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live/stock_flow/daily", key=_STOCK_KEY)
+    return warehouse.table("live/stock_flow", key=_STOCK_KEY)
 
 
 def live_stock_flow(warehouse: Warehouse) -> DataFrame:
@@ -49,24 +48,22 @@ def _stock_entries(movements: DataFrame) -> DataFrame:
 
 def apply_movement_batch(movements: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Add the batch's newer movements to the daily sums, and take back the records that they replace."""
-    state = warehouse.table("live/stock_flow/movements", key=["movement_id"])
-    stored = state.read_or_empty(movements)
-    with cached(newer_records(movements, stored, state.key, "updated_at")) as newer:
-        replaced = with_keys_of(stored, newer, state.key)
-        move_totals(_stock_table(warehouse), _stock_entries(replaced), _stock_entries(newer), _STOCK_MEASURES, label)
-        state.upsert(newer, label)
+    state = warehouse.table("live/stock_flow_movements", key=["movement_id"])
+    stored, newer = upsert_newer(state, movements, label).last_write()
+    replaced = with_keys_of(stored, newer, state.key)
+    move_totals(_stock_table(warehouse), _stock_entries(replaced), _stock_entries(newer), label)
 
 
-def start_stock_flow(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stock_flow_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep ``live_stock_flow`` up to date from a stream of movement records."""
     movements = stage("inventory_movements", records, keep=["record_no"]).select(
         "movement_id", "product_id", "store_id", "quantity", "movement_date", "updated_at", "record_no"
     )
-    return start(movements, warehouse, "stock_flow", apply_movement_batch, every)
+    return StreamJob("stock_flow", movements, warehouse, apply_movement_batch)
 
 
 def _revenue_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live/store_revenue/daily", key=["sale_date", "store_id"])
+    return warehouse.table("live/store_revenue", key=["sale_date", "store_id"])
 
 
 def live_store_revenue(warehouse: Warehouse) -> DataFrame:
@@ -89,33 +86,32 @@ def _revenue_entries(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def apply_sales_batch(batch: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Recount the lines that changed or whose order did: out as they stood before the batch, in as they stand now."""
-    order_state = warehouse.table("live/store_revenue/orders", key=["order_id"])
-    line_state = warehouse.table("live/store_revenue/lines", key=["order_item_id"])
-    orders = batch.where("order_item_id IS NULL").select(*_ORDER_COLUMNS)
-    lines = batch.where("order_item_id IS NOT NULL").select(*_LINE_COLUMNS)
-    stored_orders, stored_lines = order_state.read_or_empty(orders), line_state.read_or_empty(lines)
-    with (
-        cached(newer_records(orders, stored_orders, order_state.key, "updated_at")) as new_orders,
-        cached(newer_records(lines, stored_lines, line_state.key, "updated_at")) as new_lines,
-    ):
-        replaced = with_keys_of(stored_lines, new_lines, line_state.key)
-        of_new_orders = having_key_in(stored_lines, new_orders, "order_id")
-        lines_before = upsert(of_new_orders, replaced, line_state.key)
-        lines_after = upsert(of_new_orders, new_lines, line_state.key)
-        named = replaced.select("order_id").union(new_lines.select("order_id")).union(new_orders.select("order_id"))
-        orders_before = with_keys_of(stored_orders, named.distinct(), order_state.key)
-        orders_after = upsert(orders_before, new_orders, order_state.key)
-        before, after = _revenue_entries(lines_before, orders_before), _revenue_entries(lines_after, orders_after)
-        move_totals(_revenue_table(warehouse), before, after, ["lines", "revenue"], label)
-        order_state.upsert(new_orders, label)
-        line_state.upsert(new_lines, label)
-
-
-def start_store_revenue(
-    order_records: DataFrame, line_records: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+    order_key, line_key = ["order_id"], ["order_item_id"]
+    parts = {
+        "orders": (order_key, batch.where("order_item_id IS NULL").select(*_ORDER_COLUMNS)),
+        "lines": (line_key, batch.where("order_item_id IS NOT NULL").select(*_LINE_COLUMNS)),
+    }
+
+    def store(part: str) -> tuple[DataFrame, DataFrame]:
+        key, records = parts[part]
+        return upsert_newer(warehouse.table(f"live/store_revenue_{part}", key), records, label).last_write()
+
+    written = concurrently(warehouse.spark, store, parts)
+    (stored_orders, new_orders), (stored_lines, new_lines) = written["orders"], written["lines"]
+
+    replaced_lines = with_keys_of(stored_lines, new_lines, line_key)
+    lines_of_new_orders = having_key_in(stored_lines, new_orders, "order_id")
+    touched = union_all(rows.select("order_id") for rows in (replaced_lines, new_lines, new_orders)).distinct()
+    orders_before = with_keys_of(stored_orders, touched, order_key)
+    orders_after = upsert(orders_before, new_orders, order_key)
+    before = _revenue_entries(upsert(lines_of_new_orders, replaced_lines, line_key), orders_before)
+    after = _revenue_entries(upsert(lines_of_new_orders, new_lines, line_key), orders_after)
+    move_totals(_revenue_table(warehouse), before, after, label)
+
+
+def store_revenue_job(order_records: DataFrame, line_records: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep ``live_store_revenue`` up to date from two streams. They share one checkpoint, so either may come first."""
     orders = stage("orders", order_records, keep=["record_no"]).select(*_ORDER_COLUMNS)
     lines = stage("order_items", line_records, keep=["record_no"]).select(*_LINE_COLUMNS)
     both = lines.unionByName(orders, allowMissingColumns=True)
-    return start(both, warehouse, "store_revenue", apply_sales_batch, every)
+    return StreamJob("store_revenue", both, warehouse, apply_sales_batch)
