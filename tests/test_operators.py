@@ -10,25 +10,25 @@ import pytest
 from tests.support import frame, in_order, rows_of
 from tillhouse.operators.graph import connected_components, shortest_paths
 from tillhouse.operators.joins import having_key_in, join_as_of, lookup, orphans
-from tillhouse.operators.merge import changed_rows, latest_per_key, newer_records, upsert
+from tillhouse.operators.merge import changed_rows, latest_per_key
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.session import concurrently
+from tillhouse.sources.tables import Table
 
 START = datetime(2024, 1, 1)
 RECORDS = "id STRING, changed_at TIMESTAMP_NTZ, record_no BIGINT"
 
 
-def test_upserting_newer_records_does_not_depend_on_the_batches(spark):
+def test_upserting_newer_records_does_not_depend_on_the_batches(spark, tmp_path):
     random = Random(1)
     instants = [None, START, START + timedelta(microseconds=1)]
     records = [(random.choice("abcdefghij"), random.choice(instants), number) for number in range(30)]
     newest = {record[0]: record for record in in_order(records)}
     assert rows_of(latest_per_key(frame(spark, RECORDS, records), ["id"])) == in_order(newest.values())
-    stored = []
+    table = Table(spark, str(tmp_path), key=["id"])
     for batch in (records[20:], records[:10], records[5:25], records[:10]):
-        held = frame(spark, RECORDS, stored)
-        stored = rows_of(upsert(held, newer_records(frame(spark, RECORDS, batch), held, ["id"]), ["id"]))
-    assert stored == in_order(newest.values())
+        table.upsert_newer(frame(spark, RECORDS, batch), "changed_at")
+    assert rows_of(table.read()) == in_order(newest.values())
 
 
 def test_changed_rows_take_null_as_equal_to_null(spark):

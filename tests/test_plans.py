@@ -64,3 +64,11 @@ def test_runs_days_and_cursors_are_pushed_to_parquet(spark, small):
     one_day = changed_on_days(feeds, "orders", date(2024, 3, 1), date(2024, 3, 1))
     assert "GreaterThanOrEqual(updated_at,2024-02-29)" in pushed(one_day)
     assert "GreaterThanOrEqual(changed_at,2026-01-01" in pushed(changed_since(lake, datetime(2026, 1, 1)))
+
+
+def test_a_batch_is_matched_against_a_stored_table_without_shuffling_the_table(spark):
+    table = Warehouse(spark).table("live/numbers", key=["id"])
+    table.upsert(spark.range(1000)).upsert(spark.range(500, 1500))
+    found = table.current().read_matching(spark.range(700, 703))
+    assert "GreaterThanOrEqual(id,700),LessThanOrEqual(id,702)" in plan_of(found, "formatted")
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Filter .*\n.*FileScan", plan_of(found))

@@ -21,9 +21,8 @@ def keyed(spark, tmp_path):
     return Table(spark, str(tmp_path / "keyed"), key=["id"], max_commits=3)
 
 
-def test_a_table_that_was_never_written_is_absent(spark, keyed):
+def test_a_table_that_was_never_written_is_absent(keyed):
     assert not keyed.exists()
-    assert rows_of(keyed.read_or_empty(pairs(spark, ("a", 1)))) == []
     with pytest.raises(FileNotFoundError):
         keyed.read()
 
@@ -33,7 +32,17 @@ def test_upsert_replaces_whole_rows_and_treats_null_as_a_key(spark, keyed):
     keyed.upsert(pairs(spark, ("b", None), ("c", 4), (None, 5)))
     assert rows_of(keyed.read()) == [(None, 5), ("a", 1), ("b", None), ("c", 4)]
     assert rows_of(earlier) == [(None, 3), ("a", 1), ("b", 2)]
-    assert [len(rows_of(rows)) for rows in keyed.last_write()] == [3, 3]
+    before, written = keyed.last_write()
+    assert rows_of(before.read()) == rows_of(earlier)
+    assert rows_of(before.read_matching(written)) == [(None, 3), ("b", 2)]
+
+
+def test_matching_rows_are_the_present_ones_whatever_column_is_matched(spark, keyed):
+    keyed.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 2))).upsert(pairs(spark, ("b", 2), ("c", 1)))
+    wanted = pairs(spark, ("b", 1), ("b", 1))
+    assert rows_of(keyed.current().read_matching(wanted)) == [("b", 2)]
+    assert rows_of(keyed.current().read_matching(wanted, ["value"])) == [("a", 1), ("c", 1)]
+    assert rows_of(keyed.current().read_matching(pairs(spark))) == []
 
 
 def test_a_stopped_write_leaves_the_earlier_table(spark, keyed):

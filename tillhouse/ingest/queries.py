@@ -75,9 +75,10 @@ def extract_to_lake(
 
     def last_write(entity: str) -> DataFrame:
         filled = " + ".join(f"CAST({column} IS NOT NULL AS INT)" for column in ENTITIES[entity].columns)
-        held, landed = warehouse.lake(entity).last_write()
-        both = held.withColumn("is_landed", F.lit(False)).unionByName(landed.withColumn("is_landed", F.lit(True)))
-        return both.selectExpr("id", "updated_at", f"{filled} AS filled_fields", "is_landed")
+        columns = ("id", "updated_at", f"{filled} AS filled_fields")
+        before, landed = warehouse.lake(entity).last_write()
+        held = before.read().selectExpr(*columns, "false AS is_landed")
+        return held.unionByName(landed.selectExpr(*columns, "true AS is_landed"))
 
     # An id has two rows at most: the one that the lake held, and the one that was landed.
     action = "CASE WHEN NOT is_landed THEN 'kept' WHEN rows = 2 THEN 'replaced' ELSE 'inserted' END"

@@ -6,8 +6,7 @@ only the columns that a later step uses.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,80 +16,48 @@ from tillhouse.functions.readers import Kind, read_as
 from tillhouse.models.payments import is_refund
 from tillhouse.sources.entities import ENTITIES
 
-
-@dataclass(frozen=True)
-class StagingView:
-    """A view's ``columns`` in order. Each is the typed source column of its name unless ``renamed`` or ``derived``."""
-
-    columns: str
-    renamed: Mapping[str, str]
-    derived: Callable[[], Mapping[str, Column]] = dict
-
-
-def _masked_contact() -> dict[str, Column]:
-    return {
-        "customer_name": masking.initial_and_surname("first_name", "last_name"),
-        "email_hash": masking.email_hash("email"),
-        "email_domain": masking.email_domain("email"),
-        "phone": F.lit(masking.REDACTED),
-        "address": F.lit(masking.REDACTED),
-    }
-
-
-VIEWS = {
-    "customers": StagingView(
-        "customer_id first_name last_name customer_name email_hash email_domain phone segment tier address city state "
-        "is_deleted effective_from created_at updated_at",
-        renamed={"id": "customer_id"},
-        derived=_masked_contact,
-    ),
-    "products": StagingView(
-        "product_id product_name sku category sub_category brand supplier cost price is_deleted effective_from "
-        "created_at updated_at",
-        renamed={"id": "product_id", "name": "product_name", "cost_price": "cost", "selling_price": "price"},
-    ),
-    "stores": StagingView(
-        "store_id store_name city state address phone manager_name opened_date created_at updated_at",
-        renamed={"id": "store_id", "name": "store_name"},
-    ),
-    "employees": StagingView(
-        "employee_id store_id first_name last_name employee_name email role hire_date is_deleted created_at updated_at",
-        renamed={"id": "employee_id", "hired_date": "hire_date"},
-        derived=lambda: {"employee_name": F.expr("concat(first_name, ' ', last_name)")},
-    ),
-    "orders": StagingView(
-        "order_id customer_id store_id employee_id status discount_code discount_amount total_amount "
-        "ordered_at paid_at shipped_at delivered_at cancelled_at created_at updated_at",
-        renamed={"id": "order_id"},
-    ),
-    "order_items": StagingView(
-        "order_item_id order_id product_id quantity unit_price discount_pct line_total gross_revenue net_revenue "
-        "created_at updated_at",
-        renamed={"id": "order_item_id"},
-        derived=lambda: {"gross_revenue": F.expr("unit_price * quantity"), "net_revenue": F.expr("line_total")},
-    ),
-    "payments": StagingView(
-        "payment_id order_id customer_id payment_method amount_paid currency status payment_type is_refund paid_at "
-        "created_at updated_at",
-        renamed={"id": "payment_id", "payment_method_id": "payment_method"},
-        derived=lambda: {"is_refund": is_refund()},
-    ),
-    "inventory_movements": StagingView(
-        "movement_id product_id store_id movement_type quantity reference_id reference_type movement_date "
-        "created_at updated_at",
-        renamed={"id": "movement_id", "moved_at": "movement_date"},
-    ),
+# The source columns that have another name in the warehouse.
+_RENAMED = {
+    "customers": {"id": "customer_id"},
+    "products": {"id": "product_id", "name": "product_name", "cost_price": "cost", "selling_price": "price"},
+    "stores": {"id": "store_id", "name": "store_name"},
+    "employees": {"id": "employee_id", "hired_date": "hire_date"},
+    "orders": {"id": "order_id"},
+    "order_items": {"id": "order_item_id"},
+    "payments": {"id": "payment_id", "payment_method_id": "payment_method"},
+    "inventory_movements": {"id": "movement_id", "moved_at": "movement_date"},
 }
 
 
 def stage(entity: str, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One staged row per raw row of an entity, followed by the raw columns in ``keep``. Unreadable values are null."""
-    source, view = ENTITIES[entity], VIEWS[entity]
+    source = ENTITIES[entity]
     source.require_columns(raw.columns, also=keep)
     typed = {column: read_as(kind, column) for column, kind in source.kinds.items() if kind is not Kind.TEXT}
     if "changed_at" in raw.columns:
         typed["updated_at"] = F.expr("changed_at")
-    rows = raw.withColumns(typed).withColumnsRenamed(view.renamed)
-    if derived := view.derived():
-        rows = rows.withColumns(derived)
-    return rows.selectExpr(*view.columns.split(), *keep)
+    stand_ins = _stand_ins(entity)
+    columns = [staged for column in source.columns for staged in stand_ins.get(column, [column])]
+    return raw.withColumns(typed).select(*columns, *keep).withColumnsRenamed(_RENAMED[entity])
+
+
+def _stand_ins(entity: str) -> dict[str, list[Column | str]]:
+    """What takes the place of a source column that is masked, or that derived columns follow."""
+    match entity:
+        case "customers":
+            short_name = masking.initial_and_surname("first_name", "last_name")
+            email_hash, email_domain = masking.email_hash("email"), masking.email_domain("email")
+            return {
+                "last_name": ["last_name", short_name.alias("customer_name")],
+                "email": [email_hash.alias("email_hash"), email_domain.alias("email_domain")],
+                "phone": [F.lit(masking.REDACTED).alias("phone")],
+                "address": [F.lit(masking.REDACTED).alias("address")],
+            }
+        case "employees":
+            return {"last_name": ["last_name", F.expr("concat(first_name, ' ', last_name) AS employee_name")]}
+        case "order_items":
+            revenue = [F.expr("unit_price * quantity AS gross_revenue"), F.expr("line_total AS net_revenue")]
+            return {"line_total": ["line_total", *revenue]}
+        case "payments":
+            return {"payment_type": ["payment_type", is_refund().alias("is_refund")]}
+    return {}

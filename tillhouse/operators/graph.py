@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links, remaining = keep_distinct(edges)
     merges = [links.limit(0)]
     while remaining:
-        hooks = scratch.keep(links.groupBy("node").agg(F.min("parent").alias("parent")))
+        hooks = links.groupBy("node").agg(F.min("parent").alias("parent"))
         roots = tree_roots(hooks, scratch).select("node", "root")
         merges.append(roots.withColumnRenamed("root", "parent"))
         half_moved = lookup(links, roots, "node").selectExpr("root AS a", "parent AS node")

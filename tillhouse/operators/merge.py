@@ -50,15 +50,11 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return union_all([kept, batch], fill_missing=True)
 
 
-def newer_records(batch: DataFrame, stored: DataFrame, key: Sequence[str], time: str = "changed_at") -> DataFrame:
-    """Each key's newest record in the batch, if it outranks the stored one by ``time`` and then ``record_no``.
-
-    Upserting these gives the same table however the records are batched, ordered or repeated.
-    """
-    rank = f"struct({time}, record_no)"
-    newest = latest_per_key(batch, key, [f"{time} DESC", "record_no DESC"])
-    held = _keys_of(with_keys_of(stored, batch.select(*key).distinct(), key), key, f"{rank} AS _held")
-    return newest.join(held, _same_key(key), "left").where(f"_held IS NULL OR {rank} > _held").select(*batch.columns)
+def outranking(batch: DataFrame, stored: DataFrame, key: Sequence[str], rank_by: Sequence[str]) -> DataFrame:
+    """The batch's rows whose key is new, or that are above the stored row in ``rank_by``, null being the lowest."""
+    rank = f"struct({', '.join(rank_by)})"
+    held = _keys_of(stored, key, f"{rank} AS _held")
+    return batch.join(held, _same_key(key), "left").where(f"_held IS NULL OR {rank} > _held").select(*batch.columns)
 
 
 def changed_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.models import facts
 from tillhouse.models.staging import stage
 from tillhouse.models.star import FeedModels
 from tillhouse.operators.joins import having_key_in, lookup
-from tillhouse.operators.merge import changed_rows, latest_per_key, with_keys_of
+from tillhouse.operators.merge import changed_rows, latest_per_key
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.folders import Scratch
 from tillhouse.sources.warehouse import Warehouse
@@ -29,7 +29,7 @@ def refresh_sales(feeds: Feeds, warehouse: Warehouse, built_through: date) -> Da
     lines = Scratch(feeds.spark, "refresh").keep(_current(feeds, "order_items", _affected_lines(feeds, built_through)))
     orders = _current(feeds, "orders", lines.selectExpr("order_id AS id").distinct())
     rebuilt = facts.fct_sales(lines, orders, *(models.dimension(name, current_only=True) for name in _DIMENSIONS))
-    changed = changed_rows(with_keys_of(table.read(), lines, table.key), rebuilt, table.key)
+    changed = changed_rows(table.current().read_matching(lines), rebuilt, table.key)
     changes = warehouse.audit("sales_changes").replace(changed).read()
     table.upsert(changes.drop("change_kind"))
     return changes

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import TOTAL_TYPE
 from tillhouse.functions.readers import Kind, read_as
 from tillhouse.models.star import Models
-from tillhouse.operators.joins import lookup, orphans
+from tillhouse.operators.joins import orphans
 from tillhouse.operators.merge import union_all
 from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.literals import literal_rows
@@ -43,25 +43,36 @@ def cast_rejects(entity: str, records: DataFrame) -> DataFrame:
     )
 
 
-def repeated_ids(entity: str, records: DataFrame) -> DataFrame:
-    """The ids in more than one row of a feed. ``has_conflict`` marks a change made without a new change time.
+def fingerprints(entity: str, records: DataFrame) -> DataFrame:
+    """Each row of a feed with a 64-bit hash of its ``content``, which is all of it but id and change time."""
+    # The hash passes over nulls, so each value goes in with a flag that keeps its place.
+    values = (f"{name} IS NULL, {name}" for name in ENTITIES[entity].columns if name not in ("id", "updated_at"))
+    return records.selectExpr("id", "record_no", "changed_at", f"xxhash64({', '.join(values)}) AS content")
 
-    Snapshots cannot see such a change. Most ids come once, so they are counted first and only the others are compared.
+
+def repeated_ids(fingerprinted: DataFrame) -> DataFrame:
+    """The ids in more than one row of their ``entity``, from the stacked ``fingerprints`` of the feeds.
+
+    ``has_conflict`` marks a change made without a new change time, which snapshots cannot see. Rows are summed per
+    record, then per change time, then per id, so a hot id never gathers in one task.
     """
-    content = ", ".join(column for column in ENTITIES[entity].columns if column not in ("id", "updated_at"))
-    repeated = records.groupBy("id").agg(F.expr("count(*) AS row_count")).where("row_count > 1")
     return (
-        lookup(records, repeated, "id", "inner")
-        .groupBy("id", "row_count", "changed_at", F.expr(f"unhex(sha2(to_json(array({content})), 256)) AS content"))
-        .agg(F.expr("count(DISTINCT record_no) AS records"))
-        .groupBy("id", "row_count", "changed_at")
-        .agg(F.expr("sum(records) AS records"), F.expr("count(changed_at) AS contents"))
-        .groupBy("id", "row_count")
+        fingerprinted.groupBy("entity", "id", "changed_at", "record_no", "content")
+        .count()
+        .groupBy("entity", "id", "changed_at")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("count(*) AS records"),
+            F.expr("min(content) != max(content) AS differ"),
+        )
+        .groupBy("entity", "id")
         .agg(
+            F.expr("sum(row_count) AS row_count"),
             F.expr("sum(records) AS records"),
             F.expr("count(changed_at) AS change_times"),
-            F.expr("max(contents) > 1 AS has_conflict"),
+            F.expr("bool_or(differ AND changed_at IS NOT NULL) AS has_conflict"),
         )
+        .where("row_count > 1")
     )
 
 

@@ -21,27 +21,28 @@ class MissingColumnsError(ValueError):
 class Entity:
     """One kind of source record. Every column arrives as text.
 
-    ``typed`` names the columns whose text stands for something else, and ``parents`` those that hold another
-    entity's id. A run delivers only the changes of an ``incremental`` entity, and the full list of any other.
+    ``own_columns`` says what each column's text stands for, and ``parents`` names those that hold another entity's
+    id. A run delivers only the changes of an ``incremental`` entity, and the full list of any other.
     """
 
     name: str
-    own_columns: str
-    typed: Mapping[str, Kind]
+    own_columns: Mapping[str, Kind]
     parents: Mapping[str, str] = field(default_factory=dict)
     incremental: bool = True
 
     @property
-    def columns(self) -> list[str]:
-        return ["id", *self.own_columns.split(), "created_at", "updated_at"]
+    def kinds(self) -> dict[str, Kind]:
+        """All source columns with their kinds, including the three that every entity has."""
+        return {"id": Kind.TEXT, **self.own_columns, "created_at": Kind.TIME, "updated_at": Kind.TIME}
 
     @property
-    def kinds(self) -> dict[str, Kind]:
-        typed = {**self.typed, "created_at": Kind.TIME, "updated_at": Kind.TIME}
-        return {column: typed.get(column, Kind.TEXT) for column in self.columns}
+    def columns(self) -> list[str]:
+        """The names of all source columns."""
+        return list(self.kinds)
 
     @property
     def feed_schema(self) -> str:
+        """The schema of the entity's feed, as DDL."""
         return ", ".join([*(f"{column} STRING" for column in self.columns), "run_date DATE", "record_no BIGINT"])
 
     def require_columns(self, present: Iterable[str], also: Iterable[str] = ()) -> None:
@@ -51,78 +52,126 @@ class Entity:
             raise MissingColumnsError(f"source table '{self.name}' lacks the column(s) {', '.join(missing)}")
 
 
+CUSTOMERS = Entity(
+    "customers",
+    {
+        "first_name": Kind.TEXT,
+        "last_name": Kind.TEXT,
+        "email": Kind.TEXT,
+        "phone": Kind.TEXT,
+        "segment": Kind.TEXT,
+        "tier": Kind.TEXT,
+        "address": Kind.TEXT,
+        "city": Kind.TEXT,
+        "state": Kind.TEXT,
+        "is_deleted": Kind.FLAG,
+        "effective_from": Kind.TIME,
+    },
+)
+PRODUCTS = Entity(
+    "products",
+    {
+        "name": Kind.TEXT,
+        "sku": Kind.TEXT,
+        "category": Kind.TEXT,
+        "sub_category": Kind.TEXT,
+        "brand": Kind.TEXT,
+        "supplier": Kind.TEXT,
+        "cost_price": Kind.MONEY,
+        "selling_price": Kind.MONEY,
+        "is_deleted": Kind.FLAG,
+        "effective_from": Kind.TIME,
+    },
+)
+STORES = Entity(
+    "stores",
+    {
+        "name": Kind.TEXT,
+        "city": Kind.TEXT,
+        "state": Kind.TEXT,
+        "address": Kind.TEXT,
+        "phone": Kind.TEXT,
+        "manager_name": Kind.TEXT,
+        "opened_date": Kind.DATE,
+    },
+    incremental=False,
+)
+EMPLOYEES = Entity(
+    "employees",
+    {
+        "store_id": Kind.TEXT,
+        "first_name": Kind.TEXT,
+        "last_name": Kind.TEXT,
+        "email": Kind.TEXT,
+        "role": Kind.TEXT,
+        "hired_date": Kind.DATE,
+        "is_deleted": Kind.FLAG,
+    },
+    parents={"store_id": "stores"},
+    incremental=False,
+)
+ORDERS = Entity(
+    "orders",
+    {
+        "customer_id": Kind.TEXT,
+        "store_id": Kind.TEXT,
+        "employee_id": Kind.TEXT,
+        "status": Kind.TEXT,
+        "discount_code": Kind.TEXT,
+        "discount_amount": Kind.MONEY,
+        "total_amount": Kind.MONEY,
+        "ordered_at": Kind.TIME,
+        "paid_at": Kind.TIME,
+        "shipped_at": Kind.TIME,
+        "delivered_at": Kind.TIME,
+        "cancelled_at": Kind.TIME,
+    },
+    parents={"customer_id": "customers", "store_id": "stores", "employee_id": "employees"},
+)
+ORDER_ITEMS = Entity(
+    "order_items",
+    {
+        "order_id": Kind.TEXT,
+        "product_id": Kind.TEXT,
+        "quantity": Kind.COUNT,
+        "unit_price": Kind.MONEY,
+        "discount_pct": Kind.PERCENT,
+        "line_total": Kind.MONEY,
+    },
+    parents={"order_id": "orders", "product_id": "products"},
+)
+PAYMENTS = Entity(
+    "payments",
+    {
+        "order_id": Kind.TEXT,
+        "customer_id": Kind.TEXT,
+        "payment_method_id": Kind.TEXT,
+        "amount_paid": Kind.MONEY,
+        "currency": Kind.TEXT,
+        "status": Kind.TEXT,
+        "payment_type": Kind.TEXT,
+        "paid_at": Kind.TIME,
+    },
+    parents={"order_id": "orders", "customer_id": "customers"},
+)
+INVENTORY_MOVEMENTS = Entity(
+    "inventory_movements",
+    {
+        "product_id": Kind.TEXT,
+        "store_id": Kind.TEXT,
+        "movement_type": Kind.TEXT,
+        "quantity": Kind.COUNT,
+        "reference_id": Kind.TEXT,
+        "reference_type": Kind.TEXT,
+        "moved_at": Kind.TIME,
+    },
+    parents={"product_id": "products", "store_id": "stores"},
+)
+
 ENTITIES = {
     entity.name: entity
-    for entity in (
-        Entity(
-            "customers",
-            "first_name last_name email phone segment tier address city state is_deleted effective_from",
-            typed={"is_deleted": Kind.FLAG, "effective_from": Kind.TIME},
-        ),
-        Entity(
-            "products",
-            "name sku category sub_category brand supplier cost_price selling_price is_deleted effective_from",
-            typed={
-                "cost_price": Kind.MONEY,
-                "selling_price": Kind.MONEY,
-                "is_deleted": Kind.FLAG,
-                "effective_from": Kind.TIME,
-            },
-        ),
-        Entity(
-            "stores",
-            "name city state address phone manager_name opened_date",
-            typed={"opened_date": Kind.DATE},
-            incremental=False,
-        ),
-        Entity(
-            "employees",
-            "store_id first_name last_name email role hired_date is_deleted",
-            typed={"hired_date": Kind.DATE, "is_deleted": Kind.FLAG},
-            parents={"store_id": "stores"},
-            incremental=False,
-        ),
-        Entity(
-            "orders",
-            "customer_id store_id employee_id status discount_code discount_amount total_amount "
-            "ordered_at paid_at shipped_at delivered_at cancelled_at",
-            typed={
-                "discount_amount": Kind.MONEY,
-                "total_amount": Kind.MONEY,
-                "ordered_at": Kind.TIME,
-                "paid_at": Kind.TIME,
-                "shipped_at": Kind.TIME,
-                "delivered_at": Kind.TIME,
-                "cancelled_at": Kind.TIME,
-            },
-            parents={"customer_id": "customers", "store_id": "stores", "employee_id": "employees"},
-        ),
-        Entity(
-            "order_items",
-            "order_id product_id quantity unit_price discount_pct line_total",
-            typed={
-                "quantity": Kind.COUNT,
-                "unit_price": Kind.MONEY,
-                "discount_pct": Kind.PERCENT,
-                "line_total": Kind.MONEY,
-            },
-            parents={"order_id": "orders", "product_id": "products"},
-        ),
-        Entity(
-            "payments",
-            "order_id customer_id payment_method_id amount_paid currency status payment_type paid_at",
-            typed={"amount_paid": Kind.MONEY, "paid_at": Kind.TIME},
-            parents={"order_id": "orders", "customer_id": "customers"},
-        ),
-        Entity(
-            "inventory_movements",
-            "product_id store_id movement_type quantity reference_id reference_type moved_at",
-            typed={"quantity": Kind.COUNT, "moved_at": Kind.TIME},
-            parents={"product_id": "products", "store_id": "stores"},
-        ),
-    )
+    for entity in (CUSTOMERS, PRODUCTS, STORES, EMPLOYEES, ORDERS, ORDER_ITEMS, PAYMENTS, INVENTORY_MOVEMENTS)
 }
-
 INCREMENTAL = tuple(name for name, entity in ENTITIES.items() if entity.incremental)
 
 # The entities whose history is kept, with the name of their key from staging onward.

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
@@ -14,3 +15,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], sche
     text = json.dumps(list(rows), default=lambda time: time.isoformat())
     records = F.from_json(F.lit(text), f"ARRAY<STRUCT<{schema}>>", {"mode": "FAILFAST"})
     return spark.range(0, 1, numPartitions=1).select(F.inline(records))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimiser knows to be empty, so that it drops the joins and unions with it."""
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

@@ -13,17 +13,20 @@ it was made from, and an upsert writes its batch rather than the table.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.merge import latest_per_key, upsert
+from tillhouse.operators.merge import latest_per_key, outranking, upsert, with_keys_of
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.literals import no_rows
 
 VERSIONS_FOLDER = "_versions"
 
@@ -36,12 +39,57 @@ class ConcurrentWriteError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """One state of a table: its commit folders, oldest first. Under a key, a later commit's row wins."""
+
+    table: Table
     number: int = 0
     commits: Sequence[str] = ()
-    schema: dict | None = None
+    schema: StructType | None = None
     label: str | None = None
 
+    def read(self) -> DataFrame:
+        """All rows."""
+        oldest, later = self.commits[:1], self.commits[1:]
+        if not (self.table.key and later):
+            return self._scan(self.commits).select(*self.schema.names)
+        changes = self._winners(self._scan(later)) if len(later) > 1 else self._scan(later)
+        return upsert(self._scan(oldest), changes, self.table.key).select(*self.schema.names)
+
+    def read_matching(self, batch: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The rows that agree with some row of the batch on the key, or on the columns ``on``.
+
+        Files outside the batch's range of the first such column are skipped, and the rest is filtered before the
+        commits are merged. So a small batch never shuffles a large table.
+        """
+        if not self.commits:
+            return self.read()
+        key, on = self.table.key, on or self.table.key
+        low, high = batch.agg(F.min(on[0]), F.max(on[0])).first()
+        stored, wanted = self._scan(self.commits), batch.select(*on).distinct()
+        found = with_keys_of(stored.where(F.col(on[0]).between(low, high) | F.isnull(on[0])), wanted, on)
+        if key and len(self.commits) > 1:
+            if set(on) <= set(key):
+                found = self._winners(found)
+            else:
+                # A row that matches may since have been replaced by one that does not.
+                found = with_keys_of(self._winners(with_keys_of(stored, found, key)), wanted, on)
+        return found.select(*self.schema.names)
+
+    def part(self, start: int, stop: int | None = None) -> Version:
+        """The state that a slice of the commits makes up on its own."""
+        return dataclasses.replace(self, commits=self.commits[start:stop])
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.table.key, ["commit DESC"])
+
+    def _scan(self, commits: Sequence[str]) -> DataFrame:
+        spark, path = self.table.spark, self.table.path
+        if not commits:
+            return no_rows(spark, self.schema)
+        reader = spark.read.schema(StructType(list(self.schema)).add("commit", "string")).option("basePath", path)
+        return reader.parquet(*(f"{path}/{name}" for name in commits))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -59,26 +107,28 @@ class Table:
     max_commits: int = 16
 
     def exists(self) -> bool:
+        """Whether a write has ever been finished."""
         return self._latest_file() is not None
 
-    def read(self) -> DataFrame:
-        """The table's present rows; later writes do not affect the result."""
-        version = self._written_version()
-        return self._rows(version, version.commits)
+    def current(self) -> Version:
+        """The table's present state; later writes do not affect it."""
+        version = self._latest()
+        if not version.commits:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return version
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The table's rows, or none, with the columns of ``like``, if it has not been written yet."""
-        return self.read() if self.exists() else like.limit(0)
+    def read(self) -> DataFrame:
+        """The table's present rows."""
+        return self.current().read()
 
-    def last_write(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that the last write was made on top of, and the rows that it wrote."""
-        version = self._written_version()
-        earlier, written = version.commits[:-1], self._rows(version, version.commits[-1:])
-        return self._rows(version, earlier) if earlier else written.limit(0), written
+    def last_write(self) -> tuple[Version, DataFrame]:
+        """The state that the last write was made on top of, and the rows that it wrote."""
+        version = self.current()
+        return version.part(0, -1), version.part(-1).read()
 
     def replace(self, rows: DataFrame) -> Table:
         """Make ``rows`` the whole table."""
-        self._commit(self._latest_version(), [], rows, None)
+        self._commit(self._latest().part(0, 0), rows, None)
         return self
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
@@ -93,16 +143,26 @@ class Table:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
         return self._add(rows, label)
 
+    def upsert_newer(self, records: DataFrame, time: str, label: str | None = None) -> Table:
+        """Upsert each key's newest record if it outranks the stored one, by ``time`` and then ``record_no``.
+
+        The table then ends the same however the records are batched, ordered or repeated.
+        """
+        newest = latest_per_key(records, self.key, [f"{time} DESC", "record_no DESC"])
+        if self.exists():
+            newest = outranking(newest, self.current().read_matching(records), self.key, [time, "record_no"])
+        return self.upsert(newest, label)
+
     def single_folder(self) -> str:
         """A plain Parquet folder with all present rows, for readers without this library. It is written if need be."""
-        version = self._written_version()
+        version = self.current()
         if len(version.commits) > 1:
             version = self._compact(version, settled=0)
         return f"{self.path}/{version.commits[0]}"
 
     def superseded_folders(self) -> list[str]:
         """The folders that new readers no longer need, for the owner's retention job to remove."""
-        live = self._latest_version().commits
+        live = self._latest().commits
         older = (name for name in self._folder.matching("commit=*") if name < max(live, default=""))
         return [f"{self.path}/{name}" for name in older if name not in live]
 
@@ -113,39 +173,22 @@ class Table:
     def _latest_file(self) -> str | None:
         return self._folder.last_matching(f"{VERSIONS_FOLDER}/*.json")
 
-    def _latest_version(self) -> _Version:
-        name = self._latest_file()
-        return _Version(**json.loads(self._folder.read_text(name))) if name else _Version()
-
-    def _written_version(self) -> _Version:
-        version = self._latest_version()
-        if not version.commits:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        return version
-
-    def _rows(self, version: _Version, commits: Sequence[str]) -> DataFrame:
-        """The rows of consecutive commits, oldest first. Under a key, a later commit's row wins."""
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add("commit", "string")).option("basePath", self.path)
-
-        def scan(names: Sequence[str]) -> DataFrame:
-            return reader.parquet(*(f"{self.path}/{name}" for name in names))
-
-        oldest, later = commits[:1], commits[1:]
-        if not (self.key and later):
-            return scan(commits).select(*schema.names)
-        changes = latest_per_key(scan(later), self.key, ["commit DESC"]) if len(later) > 1 else scan(later)
-        return upsert(scan(oldest), changes, self.key).select(*schema.names)
+    def _latest(self) -> Version:
+        if not (name := self._latest_file()):
+            return Version(self)
+        listed = json.loads(self._folder.read_text(name))
+        schema = StructType.fromJson(listed["schema"])
+        return Version(self, listed["number"], listed["commits"], schema, listed["label"])
 
     def _add(self, rows: DataFrame, label: str | None) -> Table:
-        version = self._latest_version()
+        version = self._latest()
         if label is not None and version.label == label:
             return self
-        if version.commits and (lost := set(StructType.fromJson(version.schema).names) - set(rows.columns)):
+        if version.commits and (lost := set(version.schema.names) - set(rows.columns)):
             raise ValueError(f"the rows for {self.path} lack the column(s) {', '.join(sorted(lost))}")
         if len(version.commits) >= self.max_commits:
             version = self._compact(version, self._settled(version.commits))
-        self._commit(version, version.commits, rows, label)
+        self._commit(version, rows, label)
         return self
 
     def _settled(self, commits: Sequence[str]) -> int:
@@ -155,18 +198,18 @@ class Table:
             settled += 1
         return settled
 
-    def _compact(self, version: _Version, settled: int) -> _Version:
-        kept, merged = version.commits[:settled], version.commits[settled:]
-        return self._commit(version, kept, self._rows(version, merged), version.label)
+    def _compact(self, version: Version, settled: int) -> Version:
+        return self._commit(version.part(0, settled), version.part(settled).read(), version.label)
 
-    def _commit(self, previous: _Version, kept: Sequence[str], rows: DataFrame, label: str | None) -> _Version:
-        number = previous.number + 1
-        name = f"commit={number:010d}-{uuid4().hex[:8]}"
+    def _commit(self, below: Version, rows: DataFrame, label: str | None) -> Version:
+        """Write rows on top of the commits of ``below``, and publish the result as the version after it."""
+        number = below.number + 1
+        commits = [*below.commits, f"commit={number:010d}-{uuid4().hex[:8]}"]
         ordered = rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
-        ordered.write.parquet(f"{self.path}/{name}", partitionBy=list(self.partition_by) or None)
-        version = _Version(number, [*kept, name], rows.schema.jsonValue(), label)
+        ordered.write.parquet(f"{self.path}/{commits[-1]}", partitionBy=list(self.partition_by) or None)
+        listed = {"number": number, "commits": commits, "schema": rows.schema.jsonValue(), "label": label}
         try:
-            self._folder.publish_text(f"{VERSIONS_FOLDER}/{number:010d}.json", json.dumps(asdict(version)))
+            self._folder.publish_text(f"{VERSIONS_FOLDER}/{number:010d}.json", json.dumps(listed))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another job has written version {number} of {self.path}") from error
-        return version
+        return Version(self, number, commits, rows.schema, label)

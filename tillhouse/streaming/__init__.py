@@ -2,5 +2,6 @@
 
 Records can be months late and corrections can touch any day, so no event-time watermark could be both safe and
 useful. State therefore lives in stored tables, which others can query, rather than in the state store. Each batch
-writes only what it changes, and the tables end the same however the stream is cut, ordered or restarted.
+looks up its own keys and writes only what it changes, and the tables end the same however the stream is cut, ordered
+or restarted.
 """

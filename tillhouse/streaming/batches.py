@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.merge import newer_records, with_keys_of
 from tillhouse.sources.entities import ENTITIES, PAGES_SCHEMA
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.literals import no_rows
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -61,21 +61,14 @@ class StreamJob:
         self.start(every).awaitTermination()
         spark = self.warehouse.spark
         if not Folder(spark, self.checkpoint).last_matching("commits/*"):
-            self.apply(spark.createDataFrame([], self.rows.schema), self.warehouse, "no files yet")
+            self.apply(no_rows(spark, self.rows.schema), self.warehouse, "no files yet")
 
 
 def not_yet_stored(batch: DataFrame, table: Table, number: str) -> DataFrame:
-    """The batch's rows whose serial ``number`` the table lacks. Files outside the batch's range of it are skipped."""
+    """The batch's rows whose serial ``number`` the table lacks."""
     if not table.exists():
         return batch
-    low, high = batch.agg(F.min(number), F.max(number)).first()
-    stored = table.read().where(F.col(number).between(low, high)).select(number).distinct()
-    return batch.join(stored, number, "left_anti")
-
-
-def upsert_newer(table: Table, records: DataFrame, label: str) -> Table:
-    """Upsert the staged records that are newer than the stored ones; stale records and copies change nothing."""
-    return table.upsert(newer_records(records, table.read_or_empty(records), table.key, "updated_at"), label)
+    return batch.join(table.current().read_matching(batch, [number]).select(number).distinct(), number, "left_anti")
 
 
 def move_totals(table: Table, before: DataFrame, after: DataFrame, label: str) -> None:
@@ -87,7 +80,12 @@ def move_totals(table: Table, before: DataFrame, after: DataFrame, label: str) -
         return rows.groupBy(*table.key).agg(*sums)
 
     taken_back = before.selectExpr(*table.key, *(f"-{name} AS {name}" for name in measures))
-    totals = summed(after.unionByName(taken_back))
-    if table.exists():
-        totals = summed(with_keys_of(table.read(), totals, table.key).unionByName(totals))
-    table.upsert(totals, label)
+    change = summed(after.unionByName(taken_back))
+    if not table.exists():
+        table.upsert(change, label)
+        return
+    change.persist()
+    try:
+        table.upsert(summed(table.current().read_matching(change).unionByName(change)), label)
+    finally:
+        change.unpersist()

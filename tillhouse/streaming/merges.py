@@ -10,7 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.scd2 import log_history
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import StreamJob, upsert_newer
+from tillhouse.streaming.batches import StreamJob
 
 
 def live_orders(warehouse: Warehouse) -> Table:
@@ -18,8 +18,8 @@ def live_orders(warehouse: Warehouse) -> Table:
 
 
 def merge_order_batch(orders: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Merge a batch of staged order records into ``live_orders``."""
-    upsert_newer(live_orders(warehouse), orders, label)
+    """Merge a batch of staged order records into ``live_orders``; stale records and copies change nothing."""
+    live_orders(warehouse).upsert_newer(orders, "updated_at", label)
 
 
 def order_upsert_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -40,7 +40,8 @@ def merge_product_batch(products: DataFrame, warehouse: Warehouse, label: str) -
     if table.exists():
         earliest = products.groupBy("product_id").agg(F.expr("min(updated_at) AS earliest")).dropna()
         reaches_past = "valid_to IS NULL OR valid_to > earliest"
-        affected = lookup(table.read(), earliest, "product_id", "left_semi", reaches_past)
+        versions = table.current().read_matching(products, ["product_id"])
+        affected = lookup(versions, earliest, "product_id", "left_semi", reaches_past)
         records = products.unionByName(affected.drop("valid_to").withColumnRenamed("valid_from", "updated_at"))
     table.upsert(log_history(records, "product_id").drop("version_no"), label)
 

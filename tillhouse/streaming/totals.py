@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import TOTAL_TYPE, units_in, units_out
 from tillhouse.models.facts import sales
 from tillhouse.models.staging import stage
-from tillhouse.operators.joins import having_key_in
-from tillhouse.operators.merge import union_all, upsert, with_keys_of
+from tillhouse.operators.merge import union_all, upsert
 from tillhouse.session import concurrently
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, Version
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import StreamJob, move_totals, upsert_newer
+from tillhouse.streaming.batches import StreamJob, move_totals
 
 _STOCK_KEY = ["snapshot_date", "product_id", "store_id"]
 _ORDER_COLUMNS = ["order_id", "store_id", "ordered_at", "updated_at", "record_no"]
@@ -49,8 +48,8 @@ def _stock_entries(movements: DataFrame) -> DataFrame:
 def apply_movement_batch(movements: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Add the batch's newer movements to the daily sums, and take back the records that they replace."""
     state = warehouse.table("live/stock_flow_movements", key=["movement_id"])
-    stored, newer = upsert_newer(state, movements, label).last_write()
-    replaced = with_keys_of(stored, newer, state.key)
+    stored, newer = state.upsert_newer(movements, "updated_at", label).last_write()
+    replaced = stored.read_matching(newer)
     move_totals(_stock_table(warehouse), _stock_entries(replaced), _stock_entries(newer), label)
 
 
@@ -92,17 +91,18 @@ def apply_sales_batch(batch: DataFrame, warehouse: Warehouse, label: str) -> Non
         "lines": (line_key, batch.where("order_item_id IS NOT NULL").select(*_LINE_COLUMNS)),
     }
 
-    def store(part: str) -> tuple[DataFrame, DataFrame]:
+    def store(part: str) -> tuple[Version, DataFrame]:
         key, records = parts[part]
-        return upsert_newer(warehouse.table(f"live/store_revenue_{part}", key), records, label).last_write()
+        state = warehouse.table(f"live/store_revenue_{part}", key)
+        return state.upsert_newer(records, "updated_at", label).last_write()
 
     written = concurrently(warehouse.spark, store, parts)
     (stored_orders, new_orders), (stored_lines, new_lines) = written["orders"], written["lines"]
 
-    replaced_lines = with_keys_of(stored_lines, new_lines, line_key)
-    lines_of_new_orders = having_key_in(stored_lines, new_orders, "order_id")
-    touched = union_all(rows.select("order_id") for rows in (replaced_lines, new_lines, new_orders)).distinct()
-    orders_before = with_keys_of(stored_orders, touched, order_key)
+    replaced_lines = stored_lines.read_matching(new_lines)
+    lines_of_new_orders = stored_lines.read_matching(new_orders, order_key)
+    touched_orders = union_all(rows.select("order_id") for rows in (replaced_lines, new_lines, new_orders))
+    orders_before = stored_orders.read_matching(touched_orders)
     orders_after = upsert(orders_before, new_orders, order_key)
     before = _revenue_entries(upsert(lines_of_new_orders, replaced_lines, line_key), orders_before)
     after = _revenue_entries(upsert(lines_of_new_orders, new_lines, line_key), orders_after)
