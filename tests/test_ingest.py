@@ -11,7 +11,7 @@ from tillhouse.defaults import RUN_TIME
 from tillhouse.ingest import audits, lake, queries
 from tillhouse.ingest.backfill import backfill
 from tillhouse.ingest.load import load_warehouse, repair_warehouse
-from tillhouse.sources.entities import MissingColumnsError
+from tillhouse.sources.entities import INCREMENTAL, MissingColumnsError
 from tillhouse.sources.feeds import Feeds, across_entities
 from tillhouse.sources.warehouse import Warehouse
 
@@ -81,16 +81,16 @@ def test_loads_by_cursor_fail_whole_can_be_repeated_and_are_mended_by_a_repair(s
 def test_a_stopped_backfill_resumes_and_equals_one_bulk_load(spark, awkward, monkeypatch):
     feeds, warehouse = Feeds(spark, awkward), Warehouse(spark)
     first_day, last_day = date(2024, 1, 1), date(2024, 3, 31)
-    assert len(backfill(feeds, warehouse, date(2024, 3, 1), last_day)) == 31
+    assert backfill(feeds, warehouse, date(2024, 3, 1), last_day) == dict.fromkeys(INCREMENTAL, 31)
     fail_writes(monkeypatch, "lake/payments")
     with pytest.raises(OSError):
-        backfill(feeds, warehouse, first_day, last_day, days_per_step=31)
-    assert len(backfill(feeds, warehouse, first_day, last_day, days_per_step=31)) == 60
-    assert backfill(feeds, warehouse, first_day, last_day) == []
+        backfill(feeds, warehouse, first_day, last_day)
+    resumed = backfill(feeds, warehouse, first_day, last_day, days_per_step=31)
+    assert resumed == dict.fromkeys(INCREMENTAL, 0) | {"payments": 60}
     found = queries.backfill_date_range(spark, awkward, warehouse.root)
     assert_matches_spec(found, "backfill_date_range", awkward)
-    loaded = [row.entity for row in found.select("entity").distinct().collect()]
-    assert across_entities(lambda entity: warehouse.lake(entity).read().select("id"), loaded).count() == found.count()
+    stored = across_entities(lambda entity: warehouse.lake(entity).read().select("id"), INCREMENTAL)
+    assert stored.count() == found.count()
 
 
 def test_a_backfill_needs_a_real_range(spark, empty):
@@ -105,6 +105,13 @@ def test_the_load_report_names_a_feed_that_lacks_a_column(spark, tmp_path):
         queries.load_report(spark, source)
 
 
+def test_records_are_counted_once_whatever_their_numbers(spark, tmp_path):
+    numbers = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**63 - 1]
+    source = write_feeds(tmp_path, orders=[{"id": "O1", "record_no": number} for number in numbers * 2])
+    counts = audits.load_counts(audits.deliveries(Feeds(spark, source), ["orders"]))
+    assert rows_of(counts, "rows_read", "records", "undated", "inserted") == [(20, 10, 10, 1)]
+
+
 def test_counts_that_do_not_balance_are_refused(spark):
     schema = "entity STRING, run_date DATE, " + ", ".join(
         f"{count} INT" for count in ("rows_read", "records", "inserted", "updated", "undated", "table_rows")

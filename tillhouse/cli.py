@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.catalog import named_queries
 from tillhouse.ingest import lake
-from tillhouse.ingest.backfill import backfill
+from tillhouse.ingest.backfill import DAYS_PER_STEP, backfill
 from tillhouse.ingest.load import load_warehouse, repair_warehouse
 from tillhouse.models.calendar import PUBLIC_HOLIDAYS, Calendar
 from tillhouse.models.facts import StageTimes
@@ -98,8 +98,10 @@ def _repair(args: Namespace) -> None:
 def _backfill(args: Namespace) -> None:
     """Load the changes of a range of days into the lake. A stopped backfill resumes."""
     warehouse = _warehouse(args)
-    days = backfill(Feeds(warehouse.spark, args.source), warehouse, args.first_day, args.last_day, redo=args.redo)
-    print(f"loaded {len(days)} day(s)")
+    feeds = Feeds(warehouse.spark, args.source)
+    loaded = backfill(feeds, warehouse, args.first_day, args.last_day, args.days_per_step, args.redo)
+    for entity, days in loaded.items():
+        print(f"{entity}: loaded {days} day(s)")
 
 
 def _test(args: Namespace) -> int | None:
@@ -188,6 +190,7 @@ def _parser() -> ArgumentParser:
     days = command("backfill", _backfill, source, warehouse)
     days.add_argument("first_day", type=date.fromisoformat)
     days.add_argument("last_day", type=date.fromisoformat)
+    days.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP, help="progress is saved after each step")
     days.add_argument("--redo", action="store_true", help="also load the days that are recorded as done")
     command("test", _test, warehouse, result)
     command("publish", _publish, warehouse).add_argument("schema")

@@ -7,8 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import having_key_in, lookup
 from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.feeds import Feeds, across_entities
+from tillhouse.sources.folders import Scratch
 
 _RUN = ["entity", "run_date"]
 _EARLIER_RUNS = "ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -26,25 +28,27 @@ def deliveries(feeds: Feeds, entities: Iterable[str] = ENTITIES) -> DataFrame:
 
 def load_counts(delivered: DataFrame) -> DataFrame:
     """Per entity and run: rows and distinct records read, ids inserted and updated, and the table's size after it."""
-    per_id = (
-        delivered.groupBy(*_RUN, "id", "record_no", F.expr("changed_at IS NULL AS is_undated"))
-        .count()
-        .groupBy(*_RUN, "id")
-        .agg(
-            F.expr("sum(count) AS rows_read"),
-            F.expr("count(*) AS records"),
-            F.expr("count_if(is_undated) AS undated"),
-        )
+    # A run numbers its records in sequence. As bits in words of 64, they are told from their copies before the shuffle.
+    bit = "shiftleft(1L, CAST(record_no & 63 AS INT))"
+    records = delivered.groupBy(*_RUN, F.expr("shiftright(record_no, 6) AS word")).agg(
+        F.expr("count(*) AS rows_read"),
+        F.expr(f"bit_count(bit_or({bit})) AS records"),
+        F.expr(f"bit_count(bit_or(IF(changed_at IS NULL, {bit}, 0))) AS undated"),
+    )
+    # However often an id was delivered, it has no more runs than the calendar has days.
+    ids = (
+        delivered.groupBy("entity", "id")
+        .agg(F.expr("sort_array(collect_set(run_date)) AS runs"))
+        .selectExpr("entity", "posexplode(runs) AS (earlier_runs, run_date)")
     )
-    # Both windows hold one row per run at most, however often an id was delivered.
     return (
-        per_id.selectExpr("*", "row_number() OVER (PARTITION BY id, entity ORDER BY run_date) = 1 AS is_new")
+        records.unionByName(ids, allowMissingColumns=True)
         .groupBy(*_RUN)
         .agg(
             F.expr("sum(rows_read) AS rows_read"),
             F.expr("sum(records) AS records"),
-            F.expr("count_if(is_new) AS inserted"),
-            F.expr("count_if(NOT is_new) AS updated"),
+            F.expr("count_if(earlier_runs = 0) AS inserted"),
+            F.expr("count_if(earlier_runs > 0) AS updated"),
             F.expr("sum(undated) AS undated"),
         )
         .selectExpr("*", "sum(inserted) OVER (PARTITION BY entity ORDER BY run_date) AS table_rows")
@@ -76,8 +80,12 @@ def late_records(delivered: DataFrame) -> DataFrame:
 
     # One cursor per entity and day, so the calendar bounds the broadcast.
     cursors = F.broadcast(latest_before(delivered, "entity").selectExpr(*_RUN, "seen_until AS cursor_at"))
-    late = delivered.join(cursors, _RUN).where("changed_at < cursor_at").distinct()
+    behind = delivered.join(cursors, _RUN).where("changed_at < cursor_at")
+    late = Scratch(delivered.sparkSession, "late").keep(behind.distinct())
+    # Few records are late, so only their ids' other deliveries are looked at.
+    earlier = latest_before(having_key_in(delivered, late.select("id").distinct(), "id"), "id", "entity")
+    earlier = earlier.withColumnsRenamed({"entity": "seen_as", "run_date": "before_run"})
     kind = "CASE WHEN seen_in = 0 THEN 'new_id' WHEN seen_until >= changed_at THEN 'stale' ELSE 'missed_update' END"
-    return late.join(latest_before(delivered, "id", "entity"), ["id", *_RUN]).selectExpr(
+    return lookup(late, earlier, "id", condition="entity = seen_as AND run_date = before_run").selectExpr(
         "entity", "record_no", "id", "run_date", "changed_at AS updated_at", "cursor_at", f"{kind} AS kind"
     )

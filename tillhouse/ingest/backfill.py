@@ -13,6 +13,8 @@ from tillhouse.sources.feeds import Feeds, changed_between
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.warehouse import Warehouse
 
+DAYS_PER_STEP = 92
+
 
 def changed_on_days(feeds: Feeds, entity: str, first_day: date, last_day: date) -> DataFrame:
     """An entity's records that changed on the given UTC days, whichever run delivered them."""
@@ -21,28 +23,30 @@ def changed_on_days(feeds: Feeds, entity: str, first_day: date, last_day: date)
 
 
 def backfill(
-    feeds: Feeds, warehouse: Warehouse, first_day: date, last_day: date, days_per_step: int = 92, redo: bool = False
-) -> list[date]:
-    """Load a range of days, both ends included, into the incremental lake tables, and return the days loaded.
+    feeds: Feeds,
+    warehouse: Warehouse,
+    first_day: date,
+    last_day: date,
+    days_per_step: int = DAYS_PER_STEP,
+    redo: bool = False,
+) -> dict[str, int]:
+    """Load a range of days, both ends included, into the incremental lake tables; return the days loaded per entity.
 
     Only newer records replace stored ones, so ranges may be split, repeated or run in any order. That also lets one
-    scan of the feeds serve ``days_per_step`` days. Finished steps are recorded and, unless ``redo`` is set, skipped.
+    scan of a feed serve ``days_per_step`` days. Finished steps are recorded and, unless ``redo`` is set, skipped.
     """
     if last_day < first_day or days_per_step < 1:
         raise ValueError(f"cannot backfill from {first_day} to {last_day} in steps of {days_per_step} days")
-    progress = warehouse.table("lake/backfilled_days", key=["day"])
-    done = {row.day for row in progress.read().collect()} if progress.exists() and not redo else set()
-    days = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
-    pending = [day for day in days if day not in done]
-    for start in range(0, len(pending), days_per_step):
-        step = pending[start : start + days_per_step]
-        _load_days(feeds, warehouse, step[0], step[-1])
-        progress.upsert(literal_rows(feeds.spark, ({"day": day} for day in step), "day DATE"))
-    return pending
-
-
-def _load_days(feeds: Feeds, warehouse: Warehouse, first_day: date, last_day: date) -> None:
-    def load(entity: str) -> None:
-        merge_newest(warehouse, entity, changed_on_days(feeds, entity, first_day, last_day))
-
-    concurrently(feeds.spark, load, INCREMENTAL)
+    days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
+
+    def load(entity: str) -> int:
+        progress = warehouse.table(f"backfill/{entity}", key=["day"])
+        done = {row.day for row in progress.read().collect()} if progress.exists() and not redo else set()
+        pending = [day for day in days if day not in done]
+        for start in range(0, len(pending), days_per_step):
+            step = pending[start : start + days_per_step]
+            merge_newest(warehouse, entity, changed_on_days(feeds, entity, step[0], step[-1]))
+            progress.upsert(literal_rows(feeds.spark, ({"day": day} for day in step), "day DATE"))
+        return len(pending)
+
+    return concurrently(feeds.spark, load, INCREMENTAL)
