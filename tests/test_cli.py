@@ -50,9 +50,11 @@ def test_other_sessions_see_published_marts(spark, root):
     assert spark.newSession().table("marts.dim_date").count() == 4 * 365 + 1
 
 
-def test_status_tests_and_superseded_folders_are_shown(root, capsys):
+def test_status_staging_tests_and_superseded_folders_are_shown(root, capsys):
     assert run("status", "--warehouse", root) == 0
     assert "inventory_movements" in capsys.readouterr().out
+    assert run("sql", "SELECT DISTINCT phone FROM stg_customers", "--warehouse", root) == 0
+    assert "REDACTED" in capsys.readouterr().out
     assert run("test", "--warehouse", root) == TESTS_FAILED
     assert "no_flagged" in capsys.readouterr().out
     assert run("superseded", "--warehouse", root) == 0

@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = ("plans", "ingest", "models", "quality", "reports", "streaming", "learning")
+_PACKAGES = ("ingest", "models", "quality", "reports", "plans", "streaming", "learning")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

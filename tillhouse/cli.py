@@ -21,9 +21,9 @@ from tillhouse.ingest.load import load_warehouse, repair_warehouse
 from tillhouse.models.calendar import PUBLIC_HOLIDAYS, Calendar
 from tillhouse.models.facts import StageTimes
 from tillhouse.models.payments import RefundRule
-from tillhouse.models.star import Rules
+from tillhouse.models.star import Rules, WarehouseModels
 from tillhouse.plans.daily import STEPS, Retry, run_daily
-from tillhouse.plans.publish import publish_to_catalog, register_marts
+from tillhouse.plans.publish import publish_to_catalog, register_marts, register_staging
 from tillhouse.plans.status import warehouse_status
 from tillhouse.quality.suite import check_marts
 from tillhouse.session import build_session
@@ -117,9 +117,11 @@ def _publish(args: Namespace) -> None:
 
 
 def _sql(args: Namespace) -> None:
-    """Run a SQL statement that names the stored marts."""
+    """Run a SQL statement that names the stored marts or, in a loaded warehouse, the staging views."""
     warehouse = _warehouse(args)
     register_marts(warehouse)
+    if warehouse.is_loaded():
+        register_staging(WarehouseModels(warehouse))
     if args.schema:
         publish_to_catalog(warehouse, args.schema)
     _deliver(warehouse.spark.sql(args.statement), args)

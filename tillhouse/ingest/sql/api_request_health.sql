@@ -2,7 +2,7 @@ WITH pages AS (
     SELECT DISTINCT page_id, entity, request_cursor, http_status,
            page_id IN (SELECT page_id FROM good_pages) AS is_good
     FROM erp_api_pages
-), judged AS (
+), by_cursor AS (
     SELECT *, bool_or(is_good) OVER (PARTITION BY entity, request_cursor) AS is_answered FROM pages
 )
 SELECT entity, count(*) AS responses, count(*) FILTER (is_good) AS good,
@@ -11,5 +11,5 @@ SELECT entity, count(*) AS responses, count(*) FILTER (is_good) AS good,
        count(*) FILTER (http_status = 200 AND NOT is_good) AS bad_bodies,
        count(DISTINCT request_cursor) FILTER (is_answered AND NOT is_good) AS recovered,
        count(DISTINCT request_cursor) FILTER (NOT is_answered) AS abandoned
-FROM judged
+FROM by_cursor
 GROUP BY entity

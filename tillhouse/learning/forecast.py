@@ -31,7 +31,7 @@ def forecast_orders(daily: DataFrame, calendar: DataFrame, last_training_day: da
     Beside the forecast stand the day's actual orders and, as a baseline, the store's mean over the training days.
     """
     days = calendar.selectExpr("date", *_SEASONS, f"datediff(DATE '{last_training_day}', date) AS age")
-    training = daily.join(F.broadcast(days.where("age >= 0")), "date")
+    training = daily.join(days.where("age >= 0"), "date")
     weight = f"pow(0.5, age / {_HALF_LIFE_DAYS})"
     # The chain's demand has one row per calendar day, which bounds its windows and the outlook given to each store.
     demand = _chain_demand(days, training).selectExpr(

@@ -144,6 +144,6 @@ class WarehouseModels(Models):
 def open_models(spark: SparkSession, source: str, rules: Rules = Rules()) -> Models:
     """The models over ``source``, which is either the root of a loaded warehouse or a folder of feeds."""
     warehouse = Warehouse(spark, str(source))
-    if warehouse.cursors().exists():
+    if warehouse.is_loaded():
         return WarehouseModels(warehouse, rules)
     return FeedModels(Feeds(spark, source), rules)

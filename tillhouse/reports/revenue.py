@@ -70,7 +70,7 @@ def holiday_uplift(sales: DataFrame, stores: DataFrame, dim_date: DataFrame) ->
     All calendar days from a store's first sale to its last count, also those without one.
     """
     kind = "CASE WHEN is_public_holiday THEN 'holiday' WHEN is_weekend THEN 'weekend' ELSE 'weekday' END"
-    calendar = F.broadcast(dim_date.selectExpr("date", f"{kind} AS day_kind"))
+    calendar = dim_date.selectExpr("date", f"{kind} AS day_kind")
     day = F.expr("CAST(sale_time AS DATE) AS date")
     daily = sales.groupBy("store_id", day).agg(F.expr("sum(net_revenue) AS revenue"))
     next_sale = "lead(date) OVER (PARTITION BY store_id ORDER BY date)"

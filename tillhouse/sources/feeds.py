@@ -61,6 +61,7 @@ class Feeds:
         return replace(self, through_run=run_date)
 
     def path(self, name: str) -> str:
+        """Where an entity's feed, 'api_pages' or 'watermarks' lies."""
         return f"{self.folder}/erp_{name}.parquet"
 
     def records(self, entity: str) -> DataFrame:
@@ -77,9 +78,11 @@ class Feeds:
         return latest_per_key(self.records(entity), ["id"])
 
     def pages(self) -> DataFrame:
+        """The API's responses in the run that is still to be landed."""
         return self.spark.read.schema(PAGES_SCHEMA).parquet(self.path("api_pages"))
 
     def watermarks(self) -> DataFrame:
+        """The extractor's state from before that run."""
         return self.spark.read.schema(WATERMARKS_SCHEMA).parquet(self.path("watermarks"))
 
     def verified(self, entities: Iterable[str] = ENTITIES) -> Feeds:

@@ -20,6 +20,7 @@ class Folder:
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
         return self._files.getFileStatus(self._root).isFile()
 
     def matching(self, pattern: str) -> list[str]:
@@ -36,6 +37,7 @@ class Folder:
         return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 

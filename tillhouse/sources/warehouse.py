@@ -51,6 +51,10 @@ class Warehouse:
         """Where the load of each entity from the lake resumes."""
         return self.table("raw/cursors", key=["entity_name"])
 
+    def is_loaded(self) -> bool:
+        """Whether all raw tables have been loaded at least once."""
+        return self.cursors().exists()
+
     def snapshot(self, entity: str) -> Table:
         """The type-2 history of customers or products."""
         return self.table(f"snapshots/{entity}", key=[HISTORY_KEYS[entity], "valid_from"])

@@ -42,6 +42,7 @@ class StreamJob:
 
     @property
     def checkpoint(self) -> str:
+        """The folder in which Spark records which files the job has read."""
         return f"{self.warehouse.root}/checkpoints/{self.name}"
 
     def start(self, every: str | None = None) -> StreamingQuery:

@@ -16,6 +16,7 @@ from tillhouse.streaming.batches import StreamJob, not_yet_stored
 
 
 def landed_pages(warehouse: Warehouse) -> Table:
+    """The records and rejects of all pages streamed so far."""
     return landing_table(warehouse, "stream")
 
 
@@ -50,6 +51,7 @@ def landing_summary(landing: DataFrame) -> DataFrame:
 
 
 def routed_payments(warehouse: Warehouse) -> Table:
+    """All payment records streamed so far, with a folder for each route."""
     return warehouse.table("live/payments", partition_by=["route"])
 
 
@@ -60,7 +62,7 @@ def append_payment_batch(routed: DataFrame, warehouse: Warehouse, label: str) ->
 
 
 def payment_routing_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Judge each record of a payments stream on its own and append it to ``routed_payments``."""
+    """Route each record of a payments stream on its own and append it to ``routed_payments``."""
     routed = route_payments(stage("payments", records, keep=["record_no"]))
     rows = routed.select("record_no", "payment_id", "amount_paid", "is_refund", "route", "flag_reason")
     return StreamJob("payments", rows, warehouse, append_payment_batch)

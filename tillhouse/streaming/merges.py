@@ -14,6 +14,7 @@ from tillhouse.streaming.batches import StreamJob
 
 
 def live_orders(warehouse: Warehouse) -> Table:
+    """Each order's newest staged record, as of the last batch."""
     return warehouse.table("live/orders", key=["order_id"])
 
 
@@ -28,6 +29,7 @@ def order_upsert_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 
 def live_product_history(warehouse: Warehouse) -> Table:
+    """Every state of every product with its period, as of the last batch."""
     return warehouse.table("live/product_history", key=["product_id", "valid_from"])
 
 
