@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_spec, fail_writes, rows_of
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import merges, queries
+from tillhouse.streaming import merges, monitor, queries
 from tillhouse.streaming.batches import read_stream
 
 # Each stream with the feeds that it reads and the table that it writes last in a batch.
@@ -105,3 +105,22 @@ def test_a_running_stream_keeps_one_open_row_per_product(spark, awkward, tmp_pat
         assert running.isActive
     finally:
         running.stop()
+
+
+def test_the_monitor_counts_copies_once_across_restarts_and_forgets_old_weeks(spark, medium, tmp_path):
+    payments = pq.read_table(f"{medium}/erp_payments.parquet").sort_by("run_date")
+    folder, warehouse = tmp_path / "erp_payments.parquet", Warehouse(spark, str(tmp_path / "output"))
+    folder.mkdir()
+
+    def catch_up():
+        running = monitor.payment_monitor_job(read_stream(Feeds(spark, str(tmp_path)), "payments"), warehouse).start()
+        running.awaitTermination()
+        return running.lastProgress
+
+    half = len(payments) // 2
+    pq.write_table(payments[: half + 20], folder / "earlier.parquet")
+    catch_up()
+    forget_last_commit(tmp_path / "output")
+    pq.write_table(payments[half:], folder / "later.parquet")
+    assert sum(state.numRowsTotal for state in catch_up().stateOperators) < len(payments) / 5
+    assert_matches_spec(monitor.weekly_routes(warehouse).read(), "stream_payment_monitor", medium)

@@ -54,7 +54,7 @@ class StreamJob:
             self.apply(batch, Warehouse(spark, self.warehouse.root), f"{query_id}/{batch_no}")
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def run(self, every: str | None = None) -> None:

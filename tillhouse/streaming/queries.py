@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import landing, merges, totals
+from tillhouse.streaming import landing, merges, monitor, totals
 from tillhouse.streaming.batches import read_stream
 
 
@@ -31,6 +31,15 @@ def stream_quarantine_payments(
     return landing.routed_payments(warehouse).read()
 
 
+def stream_payment_monitor(
+    spark: SparkSession, source: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep count of the valid, flagged and unrouted payment records that each week delivers."""
+    warehouse = Warehouse(spark, output)
+    monitor.payment_monitor_job(read_stream(Feeds(spark, source), "payments"), warehouse).run(every)
+    return monitor.weekly_routes(warehouse).read()
+
+
 def stream_upsert_orders(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
