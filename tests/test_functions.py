@@ -109,6 +109,6 @@ def test_a_run_time_with_a_zone_becomes_utc(spark):
 
 
 def test_measures_survive_zero_and_the_smallest_integer(spark):
-    rows = frame(spark, "quantity INT", [(-(2**31),)])
-    found = rows.select(measures.units_out("quantity"), measures.units_in("quantity"), measures.ratio("quantity", "0"))
+    rows = frame(spark, "least INT, zero INT", [(-(2**31), 0)])
+    found = rows.select(measures.units_out("least"), measures.units_in("least"), measures.ratio("least", "zero"))
     assert rows_of(found) == [(2**31, 0, None)]

@@ -10,7 +10,7 @@ import pytest
 from tests.support import frame, in_order, rows_of
 from tillhouse.operators.graph import connected_components, shortest_paths
 from tillhouse.operators.joins import having_key_in, join_as_of, lookup, orphans
-from tillhouse.operators.merge import changed_rows, latest_per_key
+from tillhouse.operators.merge import changed_rows, first_per_key, newest_first
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.session import concurrently
 from tillhouse.sources.tables import Table
@@ -24,7 +24,7 @@ def test_upserting_newer_records_does_not_depend_on_the_batches(spark, tmp_path)
     instants = [None, START, START + timedelta(microseconds=1)]
     records = [(random.choice("abcdefghij"), random.choice(instants), number) for number in range(30)]
     newest = {record[0]: record for record in in_order(records)}
-    assert rows_of(latest_per_key(frame(spark, RECORDS, records), ["id"])) == in_order(newest.values())
+    assert rows_of(first_per_key(frame(spark, RECORDS, records), ["id"], newest_first())) == in_order(newest.values())
     table = Table(spark, str(tmp_path), key=["id"])
     for batch in (records[20:], records[:10], records[5:25], records[:10]):
         table.upsert_newer(frame(spark, RECORDS, batch), "changed_at")

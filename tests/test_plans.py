@@ -11,7 +11,7 @@ from tillhouse.ingest.lake import merge_newest
 from tillhouse.ingest.watermarks import changed_since
 from tillhouse.models.star import FACTS, FeedModels
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import latest_per_key
+from tillhouse.operators.merge import first_per_key
 from tillhouse.reports import queries as reports
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
@@ -32,7 +32,7 @@ def test_each_task_keeps_one_record_per_id_before_the_shuffle(spark, small):
 
 def test_a_lookup_splits_a_hot_key_without_special_settings(spark):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("string(IF(id % 3 = 0, 0, id)) AS key", "rand(1) AS load")
-    table = latest_per_key(spark.range(1000).selectExpr("string(id) AS key", "id AS value"), ["key"], ["value"])
+    table = first_per_key(spark.range(1000).selectExpr("string(id) AS key", "id AS value"), ["key"], ["value"])
     scaled_down = {
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",

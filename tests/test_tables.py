@@ -116,7 +116,7 @@ def test_writes_must_suit_the_tables_key(spark, keyed, tmp_path):
 def test_scratch_and_default_output_lie_in_the_clusters_shared_folder(spark, tmp_path):
     shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
     with settings(spark, shared):
-        kept, count = Scratch(spark, "test").keep_and_count(spark.range(10), "id < 3")
+        kept, count = Scratch(spark, "test").keep_and_count(spark.range(10), F.col("id") < 3)
         assert Warehouse(spark).root.startswith(f"{tmp_path}/")
     assert count == 3
     assert all(f"{tmp_path}/" in name for name in kept.inputFiles())

@@ -1 +1 @@
-"""Column expressions shared by the models. They take column names or SQL expressions and run in the JVM."""
+"""Column expressions shared by the models. All are made of Spark's built-in functions and run in the JVM."""

@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import ColumnOrName, as_column
+
 # The text that stands for a null part, and the separator between parts, in keys that warehouses already hold.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 KEY_SEPARATOR = "-"
 
 
-def surrogate_key(*parts: str) -> Column:
+def surrogate_key(*parts: ColumnOrName) -> Column:
     """The MD5 hex of the parts, written as text and joined."""
-    texts = ", ".join(f"coalesce(CAST({part} AS STRING), '{NULL_KEY_PART}')" for part in parts)
-    return F.expr(f"md5(concat_ws('{KEY_SEPARATOR}', {texts}))")
+    texts = (F.coalesce(as_column(part).cast("string"), F.lit(NULL_KEY_PART)) for part in parts)
+    return F.md5(F.concat_ws(KEY_SEPARATOR, *texts))
 
 
-def version_id(key: str, valid_from: str) -> Column:
+def version_id(key: ColumnOrName, valid_from: ColumnOrName) -> Column:
     """The identity of one version of a key: the MD5 hex of text like 'C1|2024-02-15 09:30:00.25+00'."""
-    return F.expr(f"md5(concat({key}, '|', CAST({valid_from} AS STRING), '+00'))")
+    return F.md5(F.concat(key, F.lit("|"), as_column(valid_from).cast("string"), F.lit("+00")))
 
 
-def date_key(time: str) -> Column:
+def date_key(time: ColumnOrName) -> Column:
     """The day of a time or date as the integer YYYYMMDD."""
-    return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")
+    return F.year(time) * 10_000 + F.month(time) * 100 + F.day(time)

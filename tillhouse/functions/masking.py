@@ -5,25 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import ColumnOrName
+
 # The text shown in place of a withheld value.
 REDACTED = "REDACTED"
 
 
-def initial_and_surname(first_name: str, last_name: str) -> Column:
+def initial_and_surname(first_name: ColumnOrName, last_name: ColumnOrName) -> Column:
     """A name like 'A. Obi'; null if either part is."""
-    return F.expr(f"concat(left({first_name}, 1), '. ', {last_name})")
+    return F.concat(F.substring(first_name, 1, 1), F.lit(". "), last_name)
 
 
-def normal_email(email: str) -> Column:
+def normal_email(email: ColumnOrName) -> Column:
     """The address in the spelling used to compare it: lower case, without outer spaces."""
-    return F.expr(f"lower(trim({email}))")
+    return F.lower(F.trim(email))
 
 
-def email_hash(email: str) -> Column:
+def email_hash(email: ColumnOrName) -> Column:
     """A hash that is equal for all spellings of one address."""
     return F.md5(normal_email(email))
 
 
-def email_domain(email: str) -> Column:
+def email_domain(email: ColumnOrName) -> Column:
     """The text after the first '@' and before any second; empty without one."""
-    return F.expr(f"split_part({email}, '@', 2)")
+    return F.split_part(email, F.lit("@"), F.lit(2))

@@ -5,29 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOTAL_TYPE = "DECIMAL(38,2)"
+from tillhouse.functions.columns import ColumnOrName, as_column
 
+TOTAL_TYPE = "decimal(38,2)"
 
-def total(amount: str) -> Column:
+
+def total(amount: ColumnOrName) -> Column:
     """The exact sum of an amount; null over no values."""
-    return F.expr(f"CAST(sum({amount}) AS {TOTAL_TYPE})")
+    return F.sum(amount).cast(TOTAL_TYPE)
 
 
-def total_or_zero(amount: str) -> Column:
+def total_or_zero(amount: ColumnOrName) -> Column:
     """The exact sum of an amount; 0 over no values."""
-    return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {TOTAL_TYPE})")
+    return F.zeroifnull(F.sum(amount)).cast(TOTAL_TYPE)
+
+
+def difference(amount: ColumnOrName, less: ColumnOrName) -> Column:
+    """One amount less another, in the type of a total."""
+    return (as_column(amount) - as_column(less)).cast(TOTAL_TYPE)
 
 
-def ratio(numerator: str, denominator: str) -> Column:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A floating-point quotient; null where the denominator is zero."""
-    return F.expr(f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))")
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def units_in(quantity: str) -> Column:
+def units_in(quantity: ColumnOrName) -> Column:
     """A signed stock movement's units that enter the store, else 0."""
-    return F.expr(f"greatest(CAST({quantity} AS BIGINT), 0)")
+    return F.greatest(as_column(quantity).cast("long"), F.lit(0))
 
 
-def units_out(quantity: str) -> Column:
+def units_out(quantity: ColumnOrName) -> Column:
     """A signed stock movement's units that leave the store, else 0."""
-    return F.expr(f"greatest(-CAST({quantity} AS BIGINT), 0)")
+    return F.greatest(-as_column(quantity).cast("long"), F.lit(0))

@@ -2,6 +2,9 @@
 
 Spark's own casts are too forgiving for raw data: they take '2024' for a time and '1e3' for an amount. Each reader
 therefore checks the form first and casts afterwards. Outer spaces are ignored; unreadable text becomes null.
+
+Readers take a column's name. They are written as SQL because every query stages dozens of columns, and one expression
+costs one call into the JVM where the column API would make twenty.
 """
 
 from __future__ import annotations

@@ -6,35 +6,37 @@ hour that daylight saving skips. The expressions here do not.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import ColumnOrName, as_column
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
 def as_utc(time: datetime) -> datetime:
     """The UTC wall time of ``time``; one without a zone is UTC already."""
-    return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
 def time_literal(time: datetime) -> Column:
     """A Python time as a UTC ``timestamp_ntz``."""
-    return F.expr(f"TIMESTAMP_NTZ '{as_utc(time)}'")
+    return F.lit(as_utc(time).isoformat()).cast("timestamp_ntz")
 
 
-def period_start(time: str, period: str) -> Column:
+def period_start(time: ColumnOrName, period: str) -> Column:
     """The first day of the 'week' (a Monday), 'month', 'quarter' or 'year' that holds the time."""
-    return F.expr(f"trunc(CAST({time} AS DATE), '{period}')")
+    return F.trunc(F.to_date(time), period)
 
 
-def elapsed_seconds(start: str, end: str) -> Column:
+def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact seconds from start to end, as a decimal with microseconds."""
-    return F.expr(f"CAST({end} - {start} AS DECIMAL(18,6))")
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def whole_days(start: str, end: str) -> Column:
+def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The whole 24-hour periods from start to end, cut toward zero."""
-    return F.expr(f"extract(DAY FROM {end} - {start})")
+    return F.extract(F.lit("DAY"), as_column(end) - as_column(start))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import having_key_in, lookup
@@ -13,7 +13,6 @@ from tillhouse.sources.feeds import Feeds, across_entities
 from tillhouse.sources.folders import Scratch
 
 _RUN = ["entity", "run_date"]
-_EARLIER_RUNS = "ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 class UnbalancedLoadError(RuntimeError):
@@ -29,38 +28,38 @@ def deliveries(feeds: Feeds, entities: Iterable[str] = ENTITIES) -> DataFrame:
 def load_counts(delivered: DataFrame) -> DataFrame:
     """Per entity and run: rows and distinct records read, ids inserted and updated, and the table's size after it."""
     # A run numbers its records in sequence. As bits in words of 64, they are told from their copies before the shuffle.
-    bit = "shiftleft(1L, CAST(record_no & 63 AS INT))"
-    records = delivered.groupBy(*_RUN, F.expr("shiftright(record_no, 6) AS word")).agg(
-        F.expr("count(*) AS rows_read"),
-        F.expr(f"bit_count(bit_or({bit})) AS records"),
-        F.expr(f"bit_count(bit_or(IF(changed_at IS NULL, {bit}, 0))) AS undated"),
+    word, bit = F.shiftright("record_no", 6), F.expr("shiftleft(1L, CAST(record_no & 63 AS INT))")
+    records = delivered.groupBy(*_RUN, word.alias("word")).agg(
+        F.count("*").alias("rows_read"),
+        F.bit_count(F.bit_or(bit)).alias("records"),
+        F.bit_count(F.bit_or(F.when(F.isnull("changed_at"), bit).otherwise(0))).alias("undated"),
     )
     # However often an id was delivered, it has no more runs than the calendar has days.
     ids = (
         delivered.groupBy("entity", "id")
-        .agg(F.expr("sort_array(collect_set(run_date)) AS runs"))
-        .selectExpr("entity", "posexplode(runs) AS (earlier_runs, run_date)")
+        .agg(F.sort_array(F.collect_set("run_date")).alias("runs"))
+        .select("entity", F.posexplode("runs").alias("earlier_runs", "run_date"))
     )
     return (
         records.unionByName(ids, allowMissingColumns=True)
         .groupBy(*_RUN)
         .agg(
-            F.expr("sum(rows_read) AS rows_read"),
-            F.expr("sum(records) AS records"),
-            F.expr("count_if(earlier_runs = 0) AS inserted"),
-            F.expr("count_if(earlier_runs > 0) AS updated"),
-            F.expr("sum(undated) AS undated"),
+            F.sum("rows_read").alias("rows_read"),
+            F.sum("records").alias("records"),
+            F.count_if(F.col("earlier_runs") == 0).alias("inserted"),
+            F.count_if(F.col("earlier_runs") > 0).alias("updated"),
+            F.sum("undated").alias("undated"),
         )
-        .selectExpr("*", "sum(inserted) OVER (PARTITION BY entity ORDER BY run_date) AS table_rows")
+        .withColumn("table_rows", F.sum("inserted").over(Window.partitionBy("entity").orderBy("run_date")))
     )
 
 
 def require_balanced(counts: DataFrame) -> None:
     """Raise unless, in every run, ids fit into records, records into rows, and the table grew by its inserts."""
-    before = "lag(table_rows, 1, 0) OVER (PARTITION BY entity ORDER BY run_date)"
-    fits = "records BETWEEN greatest(inserted + updated, undated) AND rows_read"
-    balanced = f"{fits} AND table_rows = {before} + inserted"
-    broken = counts.selectExpr("*", f"{balanced} AS balanced").where("balanced IS NOT TRUE").first()
+    rows_before = F.lag("table_rows", default=0).over(Window.partitionBy("entity").orderBy("run_date"))
+    fits = F.col("records").between(F.greatest(F.col("inserted") + F.col("updated"), "undated"), F.col("rows_read"))
+    grew = F.col("table_rows") == rows_before + F.col("inserted")
+    broken = counts.withColumn("balanced", fits & grew).where("balanced IS NOT TRUE").first()
     if broken:
         raise UnbalancedLoadError(f"the counts of a load do not balance: {broken.asDict()}")
 
@@ -70,22 +69,32 @@ def late_records(delivered: DataFrame) -> DataFrame:
 
     Their ``kind`` says what a load by cursor loses: a 'new_id' or a 'missed_update', or nothing if 'stale'.
     """
-
-    def latest_before(rows: DataFrame, *key: str) -> DataFrame:
-        earlier = f"PARTITION BY {', '.join(key)} {_EARLIER_RUNS}"
-        per_run = rows.groupBy(*key, "run_date").agg(F.expr("max(changed_at) AS latest"))
-        return per_run.selectExpr(
-            *key, "run_date", f"max(latest) OVER ({earlier}) AS seen_until", f"count(*) OVER ({earlier}) AS seen_in"
-        )
-
+    cursors = _seen_before(delivered, "entity").select(*_RUN, F.col("seen_until").alias("cursor_at"))
     # One cursor per entity and day, so the calendar bounds the broadcast.
-    cursors = F.broadcast(latest_before(delivered, "entity").selectExpr(*_RUN, "seen_until AS cursor_at"))
-    behind = delivered.join(cursors, _RUN).where("changed_at < cursor_at")
+    behind = delivered.join(F.broadcast(cursors), _RUN).where("changed_at < cursor_at")
     late = Scratch(delivered.sparkSession, "late").keep(behind.distinct())
+
     # Few records are late, so only their ids' other deliveries are looked at.
-    earlier = latest_before(having_key_in(delivered, late.select("id").distinct(), "id"), "id", "entity")
-    earlier = earlier.withColumnsRenamed({"entity": "seen_as", "run_date": "before_run"})
-    kind = "CASE WHEN seen_in = 0 THEN 'new_id' WHEN seen_until >= changed_at THEN 'stale' ELSE 'missed_update' END"
-    return lookup(late, earlier, "id", condition="entity = seen_as AND run_date = before_run").selectExpr(
-        "entity", "record_no", "id", "run_date", "changed_at AS updated_at", "cursor_at", f"{kind} AS kind"
+    of_late_ids = having_key_in(delivered, late.select("id").distinct(), "id")
+    earlier = _seen_before(of_late_ids, "id", "entity").withColumnsRenamed({"entity": "feed", "run_date": "run"})
+    same_run = (F.col("entity") == F.col("feed")) & (F.col("run_date") == F.col("run"))
+    kind = (
+        F.when(F.col("seen_in") == 0, "new_id")
+        .when(F.col("seen_until") >= F.col("changed_at"), "stale")
+        .otherwise("missed_update")
+    )
+    return (
+        lookup(late, earlier, "id", where=same_run)
+        .select("entity", "record_no", "id", "run_date", "changed_at", "cursor_at", kind.alias("kind"))
+        .withColumnRenamed("changed_at", "updated_at")
+    )
+
+
+def _seen_before(delivered: DataFrame, *key: str) -> DataFrame:
+    """Per key and run: in how many earlier runs the key was seen, and with which latest change time."""
+    earlier_runs = Window.partitionBy(*key).orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        delivered.groupBy(*key, "run_date")
+        .agg(F.max("changed_at").alias("latest"))
+        .withColumns({"seen_in": F.count("*").over(earlier_runs), "seen_until": F.max("latest").over(earlier_runs)})
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.graph import shortest_paths
@@ -11,9 +11,9 @@ from tillhouse.sources.folders import Scratch
 from tillhouse.sources.pages import distinct_pages, parse_pages, record_count
 
 
-def _node(cursor: str) -> str:
+def _node(cursor: str) -> Column:
     """A name for an entity's cursor that no other entity and cursor share; null without a cursor."""
-    return f"concat(length(entity), ':', entity, {cursor})"
+    return F.concat(F.length("entity").cast("string"), F.lit(":"), "entity", cursor)
 
 
 def cursor_chains(responses: DataFrame) -> DataFrame:
@@ -29,29 +29,31 @@ def cursor_chains(responses: DataFrame) -> DataFrame:
             "entity",
             "problem",
             "has_more",
-            F.expr(f"{_node('request_cursor')} AS asked"),
-            F.expr(f"IF(has_more AND next_cursor != '', {_node('next_cursor')}, NULL) AS offered"),
+            _node("request_cursor").alias("asked"),
+            F.when(F.col("has_more") & (F.col("next_cursor") != ""), _node("next_cursor")).alias("offered"),
             record_count().alias("record_count"),
         )
     )
-    good = pages.where("problem IS NULL")
+    good, is_first = pages.where("problem IS NULL"), F.isnull("asked")
     reached = shortest_paths(
         edges=good.selectExpr("asked AS parent", "offered AS node", "page_id AS preference").dropna(),
-        starts=good.where("asked IS NULL").selectExpr("offered AS node", "page_id AS origin").dropna(),
+        starts=good.where(is_first).selectExpr("offered AS node", "page_id AS origin").dropna(),
     )
     answered = good.selectExpr("asked AS offered", "true AS is_answered").distinct()
+    ending = (
+        F.when(~F.col("has_more"), "last")
+        .when(F.isnull("offered"), "no_cursor")
+        .when(F.col("is_answered"), "continues")
+        .otherwise("broken")
+    )
     placed = lookup(good, reached.withColumnRenamed("node", "asked"), "asked")
-    return lookup(placed, answered, "offered").selectExpr(
+    return lookup(placed, answered, "offered").select(
         "page_id",
         "entity",
-        "IF(asked IS NULL, page_id, origin) AS first_page_id",
-        "CAST(IF(asked IS NULL, 1, hops + 2) AS INT) AS page_no",
-        """CASE
-            WHEN NOT has_more THEN 'last'
-            WHEN offered IS NULL THEN 'no_cursor'
-            WHEN is_answered THEN 'continues'
-            ELSE 'broken'
-        END AS ending""",
+        F.when(is_first, F.col("page_id")).otherwise(F.col("origin")).alias("first_page_id"),
+        # The cursor that a first page offers is zero hops away, and page 2 asks for it.
+        F.when(is_first, 1).otherwise(F.col("hops") + 2).cast("int").alias("page_no"),
+        ending.alias("ending"),
         "record_count",
     )
 
@@ -63,21 +65,22 @@ def request_health(responses: DataFrame) -> DataFrame:
     means that the rest of its chain is missing from the run.
     """
     outcomes = {
-        "responses": "true",
-        "good": "problem IS NULL",
-        "rate_limited": "http_status = 429",
-        "server_errors": "http_status >= 500",
-        "timeouts": "problem = 'timeout'",
-        "bad_bodies": "problem IN ('no_body', 'malformed_body')",
+        "responses": F.lit(True),
+        "good": F.isnull("problem"),
+        "rate_limited": F.col("http_status") == 429,
+        "server_errors": F.col("http_status") >= 500,
+        "timeouts": F.col("problem") == "timeout",
+        "bad_bodies": F.col("problem").isin("no_body", "malformed_body"),
     }
+    had_trouble = F.isnotnull("request_cursor") & (F.col("good") < F.col("responses"))
     return (
         parse_pages(distinct_pages(responses))
         .groupBy("entity", "request_cursor")
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in outcomes.items()))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in outcomes.items()))
         .groupBy("entity")
         .agg(
             *(F.sum(name).alias(name) for name in outcomes),
-            F.expr("count_if(request_cursor IS NOT NULL AND good BETWEEN 1 AND responses - 1) AS recovered"),
-            F.expr("count_if(request_cursor IS NOT NULL AND good = 0) AS abandoned"),
+            F.count_if(had_trouble & (F.col("good") > 0)).alias("recovered"),
+            F.count_if(had_trouble & (F.col("good") == 0)).alias("abandoned"),
         )
     )

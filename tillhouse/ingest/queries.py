@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import HALF_YEAR_CLOSE, RUN_TIME, YEAR_CLOSE
@@ -21,13 +21,9 @@ def api_pages_flatten(spark: SparkSession, source: str, output: str | None = Non
     warehouse = Warehouse(spark, output)
     landed = landing.land_pages(Feeds(spark, source).pages(), warehouse)
     landing.write_text_tables(landed, warehouse)
-    return landing.page_records(landed).selectExpr(
-        "page_id",
-        "position",
-        "entity",
-        *(f"fields['{name}'] AS {name}" for name in ("id", "created_at", "updated_at")),
-        "size(fields) AS field_count",
-    )
+    fields = ("id", "created_at", "updated_at")
+    records = landing.with_fields(landing.page_records(landed), *fields)
+    return records.select("page_id", "position", "entity", *fields, F.size("fields").alias("field_count"))
 
 
 def api_schema_drift(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -74,19 +70,19 @@ def extract_to_lake(
     lake.extract(feeds.pages(), warehouse, run_time)
 
     def last_write(entity: str) -> DataFrame:
-        filled = " + ".join(f"CAST({column} IS NOT NULL AS INT)" for column in ENTITIES[entity].columns)
-        columns = ("id", "updated_at", f"{filled} AS filled_fields")
         before, landed = warehouse.lake(entity).last_write()
-        held = before.read().selectExpr(*columns, "false AS is_landed")
-        return held.unionByName(landed.selectExpr(*columns, "true AS is_landed"))
+        held = before.read().withColumn("is_landed", F.lit(False))
+        filled = sum(F.isnotnull(column).cast("int") for column in ENTITIES[entity].columns)
+        both = held.unionByName(landed.withColumn("is_landed", F.lit(True)))
+        return both.select("id", "updated_at", filled.alias("filled_fields"), "is_landed")
 
     # An id has two rows at most: the one that the lake held, and the one that was landed.
-    action = "CASE WHEN NOT is_landed THEN 'kept' WHEN rows = 2 THEN 'replaced' ELSE 'inserted' END"
+    action = F.when(~F.col("is_landed"), "kept").when(F.col("rows") == 2, "replaced").otherwise("inserted")
     return (
         across_entities(last_write)
-        .selectExpr("*", "count(*) OVER (PARTITION BY id, entity) AS rows")
+        .withColumn("rows", F.count("*").over(Window.partitionBy("id", "entity")))
         .where("is_landed OR rows = 1")
-        .selectExpr("entity", "id", "updated_at", f"{action} AS action", "filled_fields")
+        .select("entity", "id", "updated_at", action.alias("action"), "filled_fields")
     )
 
 
@@ -107,10 +103,9 @@ def lake_to_warehouse_load(
     """Load the lake as it stood on one day and again with all runs; list each id held, with the load that took it."""
     warehouse = Warehouse(spark, output)
     _load_twice(Feeds(spark, source), warehouse, first_load_on, run_time)
-    load_no = f"IF(CAST(loaded_at AS DATE) = DATE '{first_load_on}', 1, 2) AS load_no"
-    return across_entities(
-        lambda entity: warehouse.raw(entity).read().selectExpr("id", "record_no", "changed_at AS updated_at", load_no)
-    )
+    load_no = F.when(F.to_date("loaded_at") == first_load_on, 1).otherwise(2)
+    columns = ("id", "record_no", F.col("changed_at").alias("updated_at"), load_no.alias("load_no"))
+    return across_entities(lambda entity: warehouse.raw(entity).read().select(*columns))
 
 
 def late_record_repair(
@@ -138,13 +133,13 @@ def backfill_date_range(
     backfill(feeds, warehouse, first_day, last_day)
 
     def change_days(entity: str) -> DataFrame:
-        return changed_on_days(feeds, entity, first_day, last_day).selectExpr("id", "CAST(changed_at AS DATE) AS day")
+        return changed_on_days(feeds, entity, first_day, last_day).select("id", F.to_date("changed_at").alias("day"))
 
     def stored(entity: str) -> DataFrame:
-        return warehouse.lake(entity).read().selectExpr("id", "record_no", "changed_at AS updated_at")
+        return warehouse.lake(entity).read().select("id", "record_no", F.col("changed_at").alias("updated_at"))
 
     days = across_entities(change_days, INCREMENTAL).groupBy("entity", "id")
-    spans = days.agg(F.expr("min(day) AS first_day"), F.expr("count(DISTINCT day) AS days_loaded"))
+    spans = days.agg(F.min("day").alias("first_day"), F.count_distinct("day").alias("days_loaded"))
     return across_entities(stored, INCREMENTAL).join(spans, ["entity", "id"])
 
 
@@ -153,14 +148,14 @@ def upsert_orders(spark: SparkSession, source: str, output: str | None = None, c
     feeds, warehouse = Feeds(spark, source), Warehouse(spark, output)
     for runs in (feeds.through(cut_off), feeds.after(cut_off)):
         lake.merge_as_delivered(warehouse, "orders", runs.records("orders"))
-    return warehouse.lake("orders").read().selectExpr(*ENTITIES["orders"].columns, "run_date", "record_no")
+    return warehouse.lake("orders").read().select(*ENTITIES["orders"].columns, "run_date", "record_no")
 
 
 def merge_full_employees(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the full employee lists without deleting anyone; show each id with the first and last list that held it."""
     lists = Feeds(spark, source).records("employees")
     stored = lake.merge_as_delivered(Warehouse(spark, output), "employees", lists).read()
-    first_listed = lists.groupBy("id").agg(F.expr("min(run_date) AS first_run_date"))
+    first_listed = lists.groupBy("id").agg(F.min("run_date").alias("first_run_date"))
     latest_list = lists.agg(F.max("run_date")).scalar()
     return stored.join(first_listed, "id").select(
         "id",
@@ -170,7 +165,7 @@ def merge_full_employees(spark: SparkSession, source: str, output: str | None =
         "is_deleted",
         "updated_at",
         "first_run_date",
-        F.expr("run_date AS last_run_date"),
+        F.col("run_date").alias("last_run_date"),
         (F.col("run_date") == latest_list).alias("in_latest_list"),
     )
 

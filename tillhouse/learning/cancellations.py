@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio
@@ -16,17 +16,10 @@ from tillhouse.sources.folders import Scratch
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.warehouse import Warehouse
 
-_CATEGORIES = {
-    "store": "store_id",
-    "has_code": "discount_code IS NOT NULL",
-    "code": "discount_code",
-    "hour": "CAST(hour(ordered_at) AS STRING)",
-    "is_night": "hour(ordered_at) NOT BETWEEN 7 AND 20",
-    "has_amount": "coalesce(total_amount > 0, false)",
-}
-# The order's size on a log scale, in quarter steps around a typical order and clipped against mistyped amounts.
-_SIZE = "IF(total_amount > 0, least(greatest(rint(4 * (ln(total_amount) - 9)) / 4, -5), 5), 0)"
+INPUTS = ("size", "has_amount", "store", "code", "has_code", "hour", "is_night")
 
+_DAYTIME_HOURS = (7, 20)
+_TYPICAL_LOG_AMOUNT = 9
 _MODEL_IN_USE = "models/cancellations"
 _HASHED_FEATURES = 2**12
 # The strength of the pull of each weight toward zero, counted in orders, so that it fades as data grows.
@@ -36,12 +29,21 @@ _SCORE_BINS = 10_000
 
 def order_features(orders: DataFrame) -> DataFrame:
     """The model's inputs for each dated order, and ``was_cancelled``, which is null until the order has ended."""
-    return orders.where("ordered_at IS NOT NULL").selectExpr(
+    status, hour = F.col("status"), F.hour("ordered_at")
+    has_amount = F.coalesce(F.col("total_amount") > 0, F.lit(False))
+    # The amount on a log scale, in quarter steps around a typical order and clipped against mistyped amounts.
+    size = F.least(F.greatest(F.rint(4 * (F.log("total_amount") - _TYPICAL_LOG_AMOUNT)) / 4, F.lit(-5)), F.lit(5))
+    return orders.where("ordered_at IS NOT NULL").select(
         "order_id",
         "ordered_at",
-        "CASE status WHEN 'cancelled' THEN true WHEN 'delivered' THEN false END AS was_cancelled",
-        f"{_SIZE} AS size",
-        *(f"{value} AS {name}" for name, value in _CATEGORIES.items()),
+        F.when(status.isin("cancelled", "delivered"), status == "cancelled").alias("was_cancelled"),
+        F.when(has_amount, size).otherwise(0.0).alias("size"),
+        has_amount.alias("has_amount"),
+        F.col("store_id").alias("store"),
+        F.col("discount_code").alias("code"),
+        F.isnotnull("discount_code").alias("has_code"),
+        hour.cast("string").alias("hour"),
+        (~hour.between(*_DAYTIME_HOURS)).alias("is_night"),
     )
 
 
@@ -57,12 +59,12 @@ def train(features: DataFrame) -> PipelineModel:
         ({"was_cancelled": outcome, "size": 0.0, "count": 1} for outcome in (True, False)),
         "was_cancelled BOOLEAN, size DOUBLE, count BIGINT",
     )
-    ended = features.where("was_cancelled IS NOT NULL").groupBy("was_cancelled", "size", *_CATEGORIES).count()
+    ended = features.where("was_cancelled IS NOT NULL").groupBy("was_cancelled", *INPUTS).count()
     cells = Scratch(spark, "cancellations").keep(
-        ended.unionByName(prior, allowMissingColumns=True).selectExpr("*", "CAST(was_cancelled AS DOUBLE) AS label")
+        ended.unionByName(prior, allowMissingColumns=True).withColumn("label", F.col("was_cancelled").cast("double"))
     )
     orders = cells.agg(F.sum("count")).first()[0]
-    hasher = FeatureHasher(inputCols=["size", *_CATEGORIES], outputCol="features", numFeatures=_HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=list(INPUTS), outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_ORDERS / orders, standardization=False, maxIter=40, tol=1e-4
     )
@@ -92,18 +94,22 @@ def quality(scored: DataFrame) -> DataFrame:
 
     The curve is taken over a fixed number of score bins, so the orders need no global sort.
     """
+    chance, was_cancelled = F.col("cancel_probability"), F.col("was_cancelled")
     bins = (
-        scored.where("was_cancelled IS NOT NULL")
-        .groupBy(F.expr(f"floor(cancel_probability * {_SCORE_BINS}) AS bin"))
+        scored.where(was_cancelled.isNotNull())
+        .groupBy(F.floor(chance * _SCORE_BINS).alias("bin"))
         .agg(
-            F.expr("count_if(was_cancelled) AS cancelled"),
-            F.expr("count_if(NOT was_cancelled) AS delivered"),
-            F.expr("sum(pow(cancel_probability - CAST(was_cancelled AS INT), 2)) AS squared_error"),
+            F.count_if(was_cancelled).alias("cancelled"),
+            F.count_if(~was_cancelled).alias("delivered"),
+            F.sum((chance - was_cancelled.cast("int")) ** 2).alias("squared_error"),
         )
     )
-    return bins.selectExpr("*", "sum(delivered) OVER (ORDER BY bin) - delivered / 2 AS outranked").agg(
-        F.expr("coalesce(sum(cancelled + delivered), 0) AS orders"),
-        F.expr("coalesce(sum(cancelled), 0) AS cancelled"),
-        ratio("sum(cancelled * outranked)", "CAST(sum(cancelled) AS DOUBLE) * sum(delivered)").alias("area_under_roc"),
-        ratio("sum(squared_error)", "sum(cancelled + delivered)").alias("brier_score"),
+    # A cancelled order outranks the delivered ones in lower bins, and half of those in its own.
+    outranked = F.sum("delivered").over(Window.orderBy("bin")) - F.col("delivered") / 2
+    cancelled, delivered = F.sum("cancelled"), F.sum("delivered")
+    return bins.withColumn("pairs_in_order", F.col("cancelled") * outranked).agg(
+        F.zeroifnull(cancelled + delivered).alias("orders"),
+        F.zeroifnull(cancelled).alias("cancelled"),
+        ratio(F.sum("pairs_in_order"), cancelled.cast("double") * delivered).alias("area_under_roc"),
+        ratio(F.sum("squared_error"), cancelled + delivered).alias("brier_score"),
     )

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import struct_of
 from tillhouse.functions.measures import ratio
 from tillhouse.sources.literals import literal_rows
 
@@ -22,21 +23,21 @@ _LEAST_SPREAD = 1e-12
 def buying_behaviour(orders: DataFrame, as_of: date) -> DataFrame:
     """The features of each customer, from their orders with a positive total up to a day."""
     return (
-        orders.selectExpr("customer_id", "total_amount", "CAST(ordered_at AS DATE) AS day")
-        .where(f"customer_id IS NOT NULL AND total_amount > 0 AND day <= DATE '{as_of}'")
+        orders.withColumn("day", F.to_date("ordered_at"))
+        .where(F.isnotnull("customer_id") & (F.col("total_amount") > 0) & (F.col("day") <= as_of))
         .groupBy("customer_id")
         .agg(
-            F.expr("count(*) AS orders"),
-            ratio("sum(total_amount)", "count(*)").alias("mean_order_value"),
-            F.expr(f"datediff(DATE '{as_of}', max(day)) AS idle_days"),
+            F.count("*").alias("orders"),
+            ratio(F.sum("total_amount"), F.count("*")).alias("mean_order_value"),
+            F.datediff(F.lit(as_of), F.max("day")).alias("idle_days"),
         )
     )
 
 
-def _scaled(means: list[float], spreads: list[float]) -> list[str]:
+def _scaled(means: list[float], spreads: list[float]) -> list[Column]:
     """Each feature's logarithm, which tames the few huge accounts, at mean 0 and variance 1."""
     return [
-        f"((log1p({feature}) - {mean!r}D) / {spread!r}D)" if spread > _LEAST_SPREAD else "0D"
+        (F.log1p(feature) - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
         for feature, mean, spread in zip(FEATURES, means, spreads)
     ]
 
@@ -60,7 +61,7 @@ class Clustering:
         ).first()
         if None in means:
             return cls([], [], [])
-        points = behaviour.selectExpr(f"array({', '.join(_scaled(means, spreads))}) AS point")
+        points = behaviour.select(F.array(*_scaled(means, spreads)).alias("point"))
         some = points.distinct().take(clusters + 1)
         if len(some) <= clusters:
             return cls(means, spreads, sorted(row.point for row in some))
@@ -76,12 +77,9 @@ class Clustering:
         if not self.centres:
             return F.lit(0)
         point = _scaled(self.means, self.spreads)
-        distances = (
-            " + ".join(f"pow({value} - {coordinate!r}D, 2)" for value, coordinate in zip(point, centre))
-            for centre in self.centres
-        )
-        choices = ", ".join(f"struct({far} AS distance, {number} AS number)" for number, far in enumerate(distances))
-        return F.expr(f"array_min(array({choices})).number")
+        distances = (sum((value - place) ** 2 for value, place in zip(point, centre)) for centre in self.centres)
+        choices = (struct_of(distance=distance, number=F.lit(number)) for number, distance in enumerate(distances))
+        return F.array_min(F.array(*choices))["number"]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a single row, to be stored."""

@@ -14,15 +14,15 @@ def quantity_on_discount(order_items: DataFrame, current_products: DataFrame) ->
     There is no line if all discounts are equal, and no ``r_squared`` if all quantities are.
     """
     lines = order_items.where("quantity > 0 AND discount_pct IS NOT NULL")
-    has_line = "min(discount_pct) < max(discount_pct)"
-    has_variance = f"{has_line} AND min(quantity) < max(quantity)"
+    point = ("quantity", "discount_pct")
+    quantities_vary, discounts_vary = (F.min(column) < F.max(column) for column in point)
     return (
         lookup(lines, current_products.select("product_id", "category"), "product_id", "inner")
         .groupBy("category")
         .agg(
-            F.expr("count(*) AS lines"),
-            F.expr(f"IF({has_line}, regr_intercept(quantity, discount_pct), NULL) AS intercept"),
-            F.expr(f"IF({has_line}, regr_slope(quantity, discount_pct), NULL) AS slope"),
-            F.expr(f"IF({has_variance}, regr_r2(quantity, discount_pct), NULL) AS r_squared"),
+            F.count("*").alias("lines"),
+            F.when(discounts_vary, F.regr_intercept(*point)).alias("intercept"),
+            F.when(discounts_vary, F.regr_slope(*point)).alias("slope"),
+            F.when(discounts_vary & quantities_vary, F.regr_r2(*point)).alias("r_squared"),
         )
     )

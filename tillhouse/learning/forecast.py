@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import ratio
 from tillhouse.operators.joins import having_key_in
 
 _SEASONS = ("day_of_week", "is_public_holiday", "month")
@@ -21,7 +22,7 @@ _HALF_LIFE_DAYS = 270
 
 def daily_orders(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """The number of ``orders`` per known store and ``date``; days without any have no row."""
-    counts = orders.groupBy("store_id", F.expr("CAST(ordered_at AS DATE) AS date")).agg(F.expr("count(*) AS orders"))
+    counts = orders.groupBy("store_id", F.to_date("ordered_at").alias("date")).agg(F.count("*").alias("orders"))
     return having_key_in(counts, stores, "store_id")
 
 
@@ -30,52 +31,60 @@ def forecast_orders(daily: DataFrame, calendar: DataFrame, last_training_day: da
 
     Beside the forecast stand the day's actual orders and, as a baseline, the store's mean over the training days.
     """
-    days = calendar.selectExpr("date", *_SEASONS, f"datediff(DATE '{last_training_day}', date) AS age")
-    training = daily.join(days.where("age >= 0"), "date")
-    weight = f"pow(0.5, age / {_HALF_LIFE_DAYS})"
+    age = F.datediff(F.lit(last_training_day), "date")
+    days = calendar.select("date", *_SEASONS).withColumns(
+        {"age": age, "is_training": age >= 0, "weight": F.when(age >= 0, F.pow(0.5, age / _HALF_LIFE_DAYS))}
+    )
+    training = daily.join(days.where("is_training"), "date")
+
     # The chain's demand has one row per calendar day, which bounds its windows and the outlook given to each store.
-    demand = _chain_demand(days, training).selectExpr(
-        "*",
-        "count_if(age >= 0) OVER () AS training_days",
-        f"try_divide(expected, sum(IF(age >= 0, {weight} * expected, 0)) OVER ()) AS per_recent_order",
+    all_days = Window.partitionBy()
+    recent_demand = F.sum(F.col("weight") * F.col("expected")).over(all_days)
+    outlook = (
+        _chain_demand(days, training)
+        .withColumn("training_days", F.count_if("is_training").over(all_days))
+        .withColumn("per_recent_order", ratio("expected", recent_demand))
+        .where("NOT is_training")
+        .agg(F.collect_list(F.struct("date", "training_days", "per_recent_order")))
     )
-    outlook = demand.where("age < 0").agg(F.expr("collect_list(struct(date, training_days, per_recent_order))"))
     return (
         training.groupBy("store_id")
-        .agg(F.expr("sum(orders) AS all_orders"), F.expr(f"sum({weight} * orders) AS recent_orders"))
+        .agg(F.sum("orders").alias("all_orders"), F.sum(F.col("weight") * F.col("orders")).alias("recent_orders"))
         .withColumn("outlook", outlook.scalar())
-        .selectExpr("store_id", "all_orders", "recent_orders", "inline(outlook)")
+        .select("store_id", "all_orders", "recent_orders", F.inline("outlook"))
         .join(daily, ["store_id", "date"], "left")
-        .selectExpr(
+        .select(
             "store_id",
-            "date AS forecast_date",
-            "coalesce(orders, 0) AS actual_orders",
-            "all_orders / training_days AS baseline_orders",
-            "coalesce(recent_orders * per_recent_order, 0) AS forecast_orders",
+            F.col("date").alias("forecast_date"),
+            F.zeroifnull("orders").alias("actual_orders"),
+            ratio("all_orders", "training_days").alias("baseline_orders"),
+            F.zeroifnull(F.col("recent_orders") * F.col("per_recent_order")).alias("forecast_orders"),
         )
     )
 
 
 def _chain_demand(days: DataFrame, training: DataFrame) -> DataFrame:
     """Each day's ``expected`` orders in the whole chain. ``seen`` is null after training, so no fit can use it."""
-    chain = days.join(training.groupBy("date").agg(F.expr("sum(orders) AS orders")), "date", "left")
-    trend = "regr_intercept(seen, age) OVER () + age * regr_slope(seen, age) OVER ()"
-    demand = chain.selectExpr("*", "IF(age >= 0, coalesce(orders, 0), NULL) AS seen").selectExpr(
-        "*", f"greatest(coalesce({trend}, avg(seen) OVER ()), 0) AS expected"
+    all_days, is_training = Window.partitionBy(), F.col("is_training")
+    level, slope = F.regr_intercept("seen", "age").over(all_days), F.regr_slope("seen", "age").over(all_days)
+    trend = F.coalesce(level + slope * F.col("age"), F.avg("seen").over(all_days))
+    demand = (
+        days.join(training.groupBy("date").agg(F.sum("orders").alias("orders")), "date", "left")
+        .withColumn("seen", F.when(is_training, F.zeroifnull("orders")))
+        .withColumn("expected", F.greatest(trend, F.lit(0)))
     )
     for season in _SEASONS:
-        seen = f"coalesce(sum(seen) OVER (PARTITION BY {season}), 0)"
-        fitted = f"sum(IF(age >= 0, expected, 0)) OVER (PARTITION BY {season})"
-        factor = f"({seen} + {_PRIOR_ORDERS}) / ({fitted} + {_PRIOR_ORDERS})"
-        demand = demand.withColumn("expected", F.expr(f"expected * {factor}"))
+        like_days = Window.partitionBy(season)
+        seen = F.zeroifnull(F.sum("seen").over(like_days))
+        fitted = F.zeroifnull(F.sum(F.when(is_training, F.col("expected"))).over(like_days))
+        demand = demand.withColumn("expected", F.col("expected") * (seen + _PRIOR_ORDERS) / (fitted + _PRIOR_ORDERS))
     return demand
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
     """The root mean squared and mean absolute errors of forecast and baseline, per store and overall (null store)."""
-    errors = (
-        F.expr(measure.format(error=f"{method}_orders - actual_orders")).alias(f"{method}_{name}")
-        for name, measure in (("rmse", "sqrt(avg(pow({error}, 2)))"), ("mae", "avg(abs({error}))"))
-        for method in ("forecast", "baseline")
-    )
-    return forecast.rollup("store_id").agg(F.expr("count(*) AS store_days"), *errors)
+    measures = [F.count("*").alias("store_days")]
+    for method in ("forecast", "baseline"):
+        error = F.col(f"{method}_orders") - F.col("actual_orders")
+        measures += [F.sqrt(F.avg(error**2)).alias(f"{method}_rmse"), F.avg(F.abs(error)).alias(f"{method}_mae")]
+    return forecast.rollup("store_id").agg(*measures)

@@ -38,7 +38,7 @@ def order_cancellation_model(
     """Train on the orders placed before a day and score the rest; store the model and its quality on them."""
     warehouse = Warehouse(spark, output)
     features = Scratch(spark, "orders").keep(cancellations.order_features(open_models(spark, source).staged("orders")))
-    is_held_out = F.expr(f"ordered_at >= TIMESTAMP_NTZ '{held_out_from}'")
+    is_held_out = F.to_date("ordered_at") >= held_out_from
     cancellations.save_model(cancellations.train(features.where(~is_held_out)), warehouse)
     # The stored copy does the scoring: a freshly fitted model holds its session, which cannot always be sent to tasks.
     scored = cancellations.score(cancellations.load_model(warehouse), features.where(is_held_out))

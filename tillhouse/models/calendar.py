@@ -39,21 +39,22 @@ class Calendar:
 
 def dim_date(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
     """One row per day of the calendar. Weeks are ISO weeks and Monday is day 1."""
-    days = spark.range(0, (calendar.last_day - calendar.first_day).days + 1, numPartitions=1)
-    day_name = F.expr(f"rpad(date_format(date, 'EEEE'), {_NAME_WIDTH})")
-    is_holiday = F.expr("CAST(date AS STRING)").isin([str(day) for day in calendar.holidays])
-    return days.selectExpr(f"date_add(DATE '{calendar.first_day}', CAST(id AS INT)) AS date").select(
+    offsets = spark.range(0, (calendar.last_day - calendar.first_day).days + 1, numPartitions=1)
+    days = offsets.select(F.date_add(F.lit(calendar.first_day), F.col("id").cast("int")).alias("date"))
+    month_name, day_name = (F.rpad(F.date_format("date", name), _NAME_WIDTH, " ") for name in ("MMMM", "EEEE"))
+    is_holiday = F.col("date").cast("string").isin([day.isoformat() for day in calendar.holidays])
+    return days.select(
         date_key("date").alias("date_sk"),
         "date",
-        F.expr("year(date) AS year"),
-        F.expr("quarter(date) AS quarter"),
-        F.expr("month(date) AS month"),
-        F.expr(f"rpad(date_format(date, 'MMMM'), {_NAME_WIDTH}) AS month_name"),
-        F.expr("weekofyear(date) AS week_of_year"),
-        F.expr("day(date) AS day_of_month"),
-        F.expr("weekday(date) + 1 AS day_of_week"),
+        F.year("date").alias("year"),
+        F.quarter("date").alias("quarter"),
+        F.month("date").alias("month"),
+        month_name.alias("month_name"),
+        F.weekofyear("date").alias("week_of_year"),
+        F.day("date").alias("day_of_month"),
+        (F.weekday("date") + 1).alias("day_of_week"),
         day_name.alias("day_name"),
-        F.expr("weekday(date) >= 5 AS is_weekend"),
+        (F.weekday("date") >= 5).alias("is_weekend"),
         is_holiday.alias("is_public_holiday"),
         F.when(is_holiday, F.concat(day_name, F.lit(" Holiday"))).alias("holiday_name"),
     )

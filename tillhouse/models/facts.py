@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import date_key, surrogate_key
@@ -16,8 +16,8 @@ from tillhouse.functions.times import whole_days
 from tillhouse.models.payments import RefundRule, valid_payments
 from tillhouse.operators.joins import join_as_of, join_current, lookup
 
-# The statuses that an order passes through once it is no longer pending, unless it is cancelled.
-FULFILMENT = ("paid", "shipped", "delivered")
+# The two ways on which an order can leave the status 'pending', each as its statuses in order.
+ORDER_PATHS = (("paid", "shipped", "delivered"), ("cancelled",))
 
 
 class StageTimes(StrEnum):
@@ -30,7 +30,7 @@ class StageTimes(StrEnum):
 def sales(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order line with its order's columns, and its ``sale_time``: when ordered, else when the line was made."""
     lines = lookup(order_items, orders.drop("created_at", "updated_at"), "order_id")
-    return lines.selectExpr("*", "coalesce(ordered_at, created_at) AS sale_time")
+    return lines.withColumn("sale_time", F.coalesce("ordered_at", "created_at"))
 
 
 def order_sales(order_items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -38,10 +38,8 @@ def order_sales(order_items: DataFrame, orders: DataFrame) -> DataFrame:
 
     At this grain orders are counted without ``DISTINCT``, the order's discount adds up, and no key is hot.
     """
-    lines = order_items.groupBy("order_id").agg(
-        F.expr("sum(gross_revenue) AS gross_revenue"), F.expr("sum(net_revenue) AS net_revenue")
-    )
-    return orders.join(lines, "order_id")
+    sums = (F.sum(amount).alias(amount) for amount in ("gross_revenue", "net_revenue"))
+    return orders.join(order_items.groupBy("order_id").agg(*sums), "order_id")
 
 
 def _keyed_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame, employees: DataFrame) -> DataFrame:
@@ -90,14 +88,14 @@ def fct_sales_as_of(sold: DataFrame, dim_customer: DataFrame, dim_product: DataF
         .withColumnRenamed("valid_from", "customer_valid_from")
         .drop("valid_to")
     )
-    return join_as_of(with_customer, products, "product_id", "sale_time").selectExpr(
+    return join_as_of(with_customer, products, "product_id", "sale_time").select(
         "order_item_id",
         "sale_time",
         "customer_sk",
         "customer_valid_from",
         "segment",
         "product_sk",
-        "valid_from AS product_valid_from",
+        F.col("valid_from").alias("product_valid_from"),
         "category",
         "price",
         "cost",
@@ -112,30 +110,27 @@ def allocate_order_discounts(order_items: DataFrame, orders: DataFrame) -> DataF
     Shares follow the lines' positive net revenue and are cut to whole cents. The order's largest line takes what is
     left, so the shares of an order add up to its discount exactly.
     """
-    lines = order_items.selectExpr("order_item_id", "order_id", "net_revenue", "greatest(net_revenue, 0) AS weight")
-    per_order = (
+    lines = order_items.withColumn("weight", F.greatest("net_revenue", F.lit(0)))
+    discounted = (
         lines.groupBy("order_id")
-        .agg(F.expr("sum(weight) AS order_weight"))
+        .agg(F.nullifzero(F.sum("weight")).alias("order_weight"))
         .join(orders.select("order_id", "discount_amount").where("discount_amount != 0"), "order_id")
     )
-    share = "coalesce((100 * discount_amount * weight) DIV nullif(order_weight, 0), 0) * 0.01"
-    shares = lookup(lines, per_order, "order_id").selectExpr("*", f"{share} AS share")
+    share = F.expr("((100 * discount_amount * weight) DIV order_weight) * 0.01")
+    shares = lookup(lines, discounted, "order_id").withColumn("share", F.zeroifnull(share))
     leftovers = (
         shares.where("discount_amount IS NOT NULL")
         .groupBy("order_id", "discount_amount")
-        .agg(F.expr("max(struct(weight, order_item_id)) AS largest"), F.expr("sum(share) AS shared"))
-        .selectExpr("largest.order_item_id", "discount_amount - shared AS leftover")
+        .agg(F.max(F.struct("weight", "order_item_id")).alias("largest"), F.sum("share").alias("shared"))
+        .select("largest.order_item_id", (F.col("discount_amount") - F.col("shared")).alias("leftover"))
     )
-    return (
-        shares.join(leftovers, "order_item_id", "left")
-        .selectExpr("*", "CAST(share + coalesce(leftover, 0) AS DECIMAL(12,2)) AS allocated_discount")
-        .selectExpr(
-            "order_item_id",
-            "order_id",
-            "net_revenue",
-            "allocated_discount",
-            "net_revenue - allocated_discount AS revenue_after_discount",
-        )
+    allocated = (F.col("share") + F.zeroifnull("leftover")).cast("decimal(12,2)")
+    return shares.join(leftovers, "order_item_id", "left").select(
+        "order_item_id",
+        "order_id",
+        "net_revenue",
+        allocated.alias("allocated_discount"),
+        (F.col("net_revenue") - allocated).alias("revenue_after_discount"),
     )
 
 
@@ -145,15 +140,20 @@ def fct_payments(
     dim_customer: DataFrame,
     dim_store: DataFrame,
     rule: RefundRule = RefundRule.TYPE_OR_SIGN,
+    point_in_time: bool = False,
 ) -> DataFrame:
-    """One row per valid payment or refund. The customer is the payer; the store is that of the order.
+    """One row per valid payment or refund, with the store of its order and the customer who paid.
 
-    The method dimension is made from these same payments, so a method's key is computed rather than looked up.
+    That is the customer's current version or, with ``point_in_time``, the one valid at the payment. The method
+    dimension is made from these same payments, so a method's key is computed rather than looked up.
     """
     paid = lookup(valid_payments(payments, rule), orders.select("order_id", "store_id"), "order_id")
-    paid = join_current(paid, dim_customer, "customer_id", "customer_sk")
-    paid = lookup(paid, dim_store.select("store_id", "store_sk"), "store_id")
-    return paid.select(
+    if point_in_time:
+        versions = dim_customer.select("customer_id", "customer_sk", "valid_from", "valid_to")
+        paid = join_as_of(paid, versions, "customer_id", "paid_at")
+    else:
+        paid = join_current(paid, dim_customer, "customer_id", "customer_sk")
+    return lookup(paid, dim_store.select("store_id", "store_sk"), "store_id").select(
         surrogate_key("payment_id").alias("payment_sk"),
         "payment_id",
         "order_id",
@@ -166,13 +166,12 @@ def fct_payments(
     )
 
 
-def _stage_times_from_status() -> dict[str, str]:
+def _stage_times_from_status() -> dict[str, Column]:
     """Every stage up to the current one gets the order's last change time, so the days between them are 0 or null."""
-    times = {"pending_at": "IF(status = 'pending', created_at, NULL)"}
-    for path in (FULFILMENT, ("cancelled",)):
-        progress = f"array_position(array({', '.join(map(repr, path))}), status)"
-        for step, name in enumerate(path, start=1):
-            times[f"{name}_at"] = f"IF({progress} >= {step}, updated_at, NULL)"
+    times = {"pending_at": F.when(F.col("status") == "pending", F.col("created_at"))}
+    for path in ORDER_PATHS:
+        for step, name in enumerate(path):
+            times[f"{name}_at"] = F.when(F.col("status").isin(*path[step:]), F.col("updated_at"))
     return times
 
 
@@ -185,10 +184,9 @@ def fct_order_lifecycle(
 ) -> DataFrame:
     """One row per order, with the time of each stage it has reached and the whole days between them."""
     from_status = StageTimes(stage_times) is StageTimes.FROM_STATUS
-    times = _stage_times_from_status() if from_status else {"pending_at": "created_at"}
     return (
         _keyed_orders(orders, dim_customer, dim_store, dim_employee)
-        .withColumns({column: F.expr(time) for column, time in times.items()})
+        .withColumns(_stage_times_from_status() if from_status else {"pending_at": F.col("created_at")})
         .select(
             surrogate_key("order_id").alias("lifecycle_sk"),
             "order_id",
@@ -201,7 +199,7 @@ def fct_order_lifecycle(
             "shipped_at",
             "delivered_at",
             "cancelled_at",
-            F.expr("status AS current_status"),
+            F.col("status").alias("current_status"),
             whole_days("paid_at", "shipped_at").alias("days_to_ship"),
             whole_days("shipped_at", "delivered_at").alias("days_to_deliver"),
         )

@@ -6,67 +6,71 @@ with no more rows than the calendar has days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import date_key, surrogate_key
 from tillhouse.functions.measures import units_in, units_out
+from tillhouse.functions.times import period_start
 from tillhouse.models.calendar import Calendar
 from tillhouse.operators.joins import join_current, lookup
 
-_DAY = "CAST(movement_date AS DATE)"
+_SHELF = ("product_id", "store_id")
 
 
 def _flows() -> list[Column]:
     return [
         F.sum(units_in("quantity")).alias("quantity_in"),
         F.sum(units_out("quantity")).alias("quantity_out"),
-        F.expr("sum(quantity) AS net_quantity"),
+        F.sum("quantity").alias("net_quantity"),
     ]
 
 
 def _complete(movements: DataFrame) -> DataFrame:
-    return movements.dropna(subset=["product_id", "store_id", "movement_date", "quantity"])
+    return movements.dropna(subset=[*_SHELF, "movement_date", "quantity"])
+
+
+def _in_order_of(time: str) -> WindowSpec:
+    return Window.partitionBy(*_SHELF).orderBy(time)
 
 
 def daily_flow(movements: DataFrame) -> DataFrame:
     """Units in, out and net per product, store and ``snapshot_date``; null is a value of its own in each."""
-    return movements.groupBy("product_id", "store_id", F.expr(f"{_DAY} AS snapshot_date")).agg(*_flows())
+    return movements.groupBy(*_SHELF, F.to_date("movement_date").alias("snapshot_date")).agg(*_flows())
 
 
 def fct_inventory_daily(movements: DataFrame, dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
     """The daily flow with dimension keys. ``quantity_on_hand`` is the day's net; ``running_stock`` has the level."""
     flow = join_current(daily_flow(movements), dim_product, "product_id", "product_sk")
     return lookup(flow, dim_store.select("store_id", "store_sk"), "store_id").select(
-        surrogate_key("snapshot_date", "product_id", "store_id").alias("inventory_sk"),
+        surrogate_key("snapshot_date", *_SHELF).alias("inventory_sk"),
         date_key("snapshot_date").alias("snapshot_date_sk"),
         "product_sk",
         "store_sk",
         "quantity_in",
         "quantity_out",
-        F.expr("net_quantity AS quantity_on_hand"),
+        F.col("net_quantity").alias("quantity_on_hand"),
     )
 
 
 def running_stock(movements: DataFrame) -> DataFrame:
     """The stock of each product in each store after each day with movements, counted from zero."""
-    so_far = "(PARTITION BY product_id, store_id ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING)"
-    return daily_flow(_complete(movements)).selectExpr(
-        "product_id", "store_id", "snapshot_date", "net_quantity", f"sum(net_quantity) OVER {so_far} AS running_on_hand"
-    )
+    on_hand = F.sum("net_quantity").over(_in_order_of("snapshot_date"))
+    flow = daily_flow(_complete(movements))
+    return flow.select(*_SHELF, "snapshot_date", "net_quantity", on_hand.alias("running_on_hand"))
 
 
 def stockouts(movements: DataFrame) -> DataFrame:
     """Each stretch of days that a store ended without stock of a product; ``restocked_on`` is null while it lasts."""
-    in_order = "(PARTITION BY product_id, store_id ORDER BY snapshot_date)"
+    by_day = _in_order_of("snapshot_date")
     return (
         running_stock(movements)
-        .selectExpr("*", "running_on_hand <= 0 AS is_out")
-        .selectExpr("*", f"lag(is_out, 1, false) OVER {in_order} AS was_out")
+        .withColumn("is_out", F.col("running_on_hand") <= 0)
+        .withColumn("was_out", F.lag("is_out", default=False).over(by_day))
         .where("is_out != was_out")
-        .selectExpr("*", "snapshot_date AS ran_out_on", f"lead(snapshot_date) OVER {in_order} AS restocked_on")
+        .withColumn("restocked_on", F.lead("snapshot_date").over(by_day))
         .where("is_out")
-        .select("product_id", "store_id", "ran_out_on", "restocked_on")
+        .select(*_SHELF, F.col("snapshot_date").alias("ran_out_on"), "restocked_on")
         .withColumn("days_out", F.datediff("restocked_on", "ran_out_on"))
     )
 
@@ -76,29 +80,26 @@ def month_end_stock(movements: DataFrame, calendar: Calendar = Calendar()) -> Da
 
     Each month with movements fills the idle months after it, so no grid of all products, stores and months is built.
     """
-    first_month, last_month = (f"DATE '{day.replace(day=1)}'" for day in (calendar.first_day, calendar.last_day))
-    in_order = "PARTITION BY product_id, store_id ORDER BY month"
+    first_month, last_month = (F.lit(day.replace(day=1)) for day in (calendar.first_day, calendar.last_day))
+    # Everything before the calendar is folded into the month before it, as opening stock.
+    month = F.greatest(period_start("movement_date", "month"), F.add_months(first_month, -1))
+    by_month = _in_order_of("month")
+    next_month = F.coalesce(F.lead("month").over(by_month), F.add_months(last_month, 1))
+    has_moved = F.col("idle_months") == 0
     return (
         _complete(movements)
-        # Everything before the range is folded into the month before it, as opening stock.
-        .selectExpr("*", f"greatest(trunc({_DAY}, 'month'), add_months({first_month}, -1)) AS month")
-        .where(f"month <= {last_month}")
-        .groupBy("product_id", "store_id", "month")
-        .agg(*_flows(), F.expr(f"max({_DAY}) AS last_moved_on"))
-        .selectExpr(
-            "*",
-            f"sum(net_quantity) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS on_hand",
-            f"lead(month, 1, add_months({last_month}, 1)) OVER ({in_order}) AS next_month",
-        )
-        .selectExpr("*", "explode(sequence(0, CAST(months_between(next_month, month) AS INT) - 1)) AS idle_months")
-        .selectExpr(
-            "product_id",
-            "store_id",
-            "last_day(add_months(month, idle_months)) AS month_end",
-            "IF(idle_months = 0, quantity_in, 0) AS quantity_in",
-            "IF(idle_months = 0, quantity_out, 0) AS quantity_out",
+        .groupBy(*_SHELF, month.alias("month"))
+        .agg(*_flows(), F.to_date(F.max("movement_date")).alias("last_moved_on"))
+        .where(F.col("last_moved_on") <= F.last_day(last_month))
+        .withColumns({"on_hand": F.sum("net_quantity").over(by_month), "next_month": next_month})
+        .withColumn("months_held", F.months_between("next_month", "month").cast("int"))
+        .withColumn("idle_months", F.explode(F.sequence(F.lit(0), F.col("months_held") - 1)))
+        .select(
+            *_SHELF,
+            F.last_day(F.add_months("month", "idle_months")).alias("month_end"),
+            *(F.when(has_moved, F.col(flow)).otherwise(0).alias(flow) for flow in ("quantity_in", "quantity_out")),
             "on_hand",
             "last_moved_on",
         )
-        .where(f"month_end >= {first_month}")
+        .where(F.col("month_end") >= first_month)
     )

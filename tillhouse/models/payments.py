@@ -24,22 +24,23 @@ class RefundRule(StrEnum):
 
 def is_refund(rule: RefundRule = RefundRule.TYPE_OR_SIGN) -> Column:
     """Whether a typed payment is a refund; never null."""
-    by_sign = "amount_paid < 0" if RefundRule(rule) is RefundRule.TYPE_OR_SIGN else "false"
-    return F.expr(f"coalesce(payment_type RLIKE '(?i)refund' OR {by_sign}, false)")
+    refund = F.col("payment_type").rlike("(?i)refund")
+    if RefundRule(rule) is RefundRule.TYPE_OR_SIGN:
+        refund |= F.col("amount_paid") < 0
+    return F.coalesce(refund, F.lit(False))
+
+
+def flag_reason(rule: RefundRule = RefundRule.TYPE_OR_SIGN) -> Column:
+    """Why a typed payment is an anomaly; null if it is none."""
+    amount = F.col("amount_paid")
+    return F.when(amount == 0, "zero_amount").when((amount < 0) & ~is_refund(rule), "unexplained_negative")
 
 
 def route_payments(payments: DataFrame, rule: RefundRule = RefundRule.TYPE_OR_SIGN) -> DataFrame:
     """Give every staged payment exactly one ``route``, and the flagged ones a ``flag_reason``."""
-    reason = """CASE
-        WHEN amount_paid = 0 THEN 'zero_amount'
-        WHEN amount_paid < 0 AND NOT is_refund THEN 'unexplained_negative'
-    END"""
-    route = "CASE WHEN amount_paid IS NULL THEN 'unrouted' WHEN flag_reason IS NULL THEN 'valid' ELSE 'flagged' END"
-    return (
-        payments.withColumn("is_refund", is_refund(rule))
-        .selectExpr("*", f"{reason} AS flag_reason")
-        .selectExpr("*", f"{route} AS route")
-    )
+    route = F.when(F.isnull("amount_paid"), "unrouted").when(F.isnull("flag_reason"), "valid").otherwise("flagged")
+    verdicts = {"is_refund": is_refund(rule), "flag_reason": flag_reason(rule)}
+    return payments.withColumns(verdicts).withColumn("route", route)
 
 
 def valid_payments(payments: DataFrame, rule: RefundRule = RefundRule.TYPE_OR_SIGN) -> DataFrame:
@@ -66,7 +67,7 @@ def flagged_payments(payments: DataFrame, run_time: datetime, rule: RefundRule =
 def write_routes(routed: DataFrame, table: Table) -> DataFrame:
     """Store routed payments in one pass and return them; raise unless the stored routes add up to the payments."""
     seen = Observation()
-    stored = table.replace(routed.observe(seen, F.expr("count(*) AS payments"))).read()
+    stored = table.replace(routed.observe(seen, F.count("*").alias("payments"))).read()
     found = stored.where(F.col("route").isin(*ROUTES)).count()
     if found != seen.get["payments"]:
         raise RuntimeError(f"the routes hold {found} of {seen.get['payments']} payments")

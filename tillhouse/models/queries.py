@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.defaults import HALF_YEAR_CLOSE, RUN_TIME
 from tillhouse.models import facts, inventory, payments, snapshots
@@ -152,6 +153,14 @@ def fct_payments(spark: SparkSession, source: str, output: str | None = None) ->
     return _publish("fct_payments", open_models(spark, source).fact("fct_payments"), output)
 
 
+def fct_payments_as_of(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The point-in-time payments fact: each payment with its customer as they were when they paid."""
+    models = open_models(spark, source)
+    dimensions = map(models.dimension, ("dim_customer", "dim_store"))
+    fact = facts.fct_payments(models.staged("payments"), models.staged("orders"), *dimensions, point_in_time=True)
+    return _publish("fct_payments_as_of", fact, output)
+
+
 def fct_inventory_daily(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The inventory fact: units in, out and net per product, store and day."""
     return _publish("fct_inventory_daily", open_models(spark, source).fact("fct_inventory_daily"), output)
@@ -199,7 +208,7 @@ def flagged_payments_type_only(
 
 
 def _routed_payments(spark: SparkSession, source: str) -> DataFrame:
-    raw = open_models(spark, source).raw("payments").selectExpr("*", "amount_paid AS raw_amount")
+    raw = open_models(spark, source).raw("payments").withColumn("raw_amount", F.col("amount_paid"))
     return payments.route_payments(stage("payments", raw, keep=["raw_amount"]))
 
 
@@ -212,6 +221,6 @@ def payments_routed(spark: SparkSession, source: str, output: str | None = None)
 
 def payments_unrouted(spark: SparkSession, source: str) -> DataFrame:
     """The payments that are in neither the fact nor the quarantine, because their amount is absent or unreadable."""
-    reason = "IF(raw_amount IS NULL, 'no_amount', 'unreadable_amount') AS reason"
+    reason = F.when(F.isnull("raw_amount"), "no_amount").otherwise("unreadable_amount").alias("reason")
     unrouted = _routed_payments(spark, source).where("route = 'unrouted'")
-    return unrouted.selectExpr("payment_id", "order_id", "customer_id", "paid_at", "raw_amount", reason)
+    return unrouted.select("payment_id", "order_id", "customer_id", "paid_at", "raw_amount", reason)

@@ -35,7 +35,7 @@ def stage(entity: str, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     source.require_columns(raw.columns, also=keep)
     typed = {column: read_as(kind, column) for column, kind in source.kinds.items() if kind is not Kind.TEXT}
     if "changed_at" in raw.columns:
-        typed["updated_at"] = F.expr("changed_at")
+        typed["updated_at"] = F.col("changed_at")
     stand_ins = _stand_ins(entity)
     columns = [staged for column in source.columns for staged in stand_ins.get(column, [column])]
     return raw.withColumns(typed).select(*columns, *keep).withColumnsRenamed(_RENAMED[entity])
@@ -54,10 +54,10 @@ def _stand_ins(entity: str) -> dict[str, list[Column | str]]:
                 "address": [F.lit(masking.REDACTED).alias("address")],
             }
         case "employees":
-            return {"last_name": ["last_name", F.expr("concat(first_name, ' ', last_name) AS employee_name")]}
+            return {"last_name": ["last_name", F.concat("first_name", F.lit(" "), "last_name").alias("employee_name")]}
         case "order_items":
-            revenue = [F.expr("unit_price * quantity AS gross_revenue"), F.expr("line_total AS net_revenue")]
-            return {"line_total": ["line_total", *revenue]}
+            gross_revenue = (F.col("unit_price") * F.col("quantity")).alias("gross_revenue")
+            return {"line_total": ["line_total", gross_revenue, F.col("line_total").alias("net_revenue")]}
         case "payments":
             return {"payment_type": ["payment_type", is_refund().alias("is_refund")]}
     return {}

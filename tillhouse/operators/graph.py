@@ -33,7 +33,7 @@ def tree_roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
                 "hops + coalesce(more_hops, 0) AS hops",
                 "coalesce(next_done, true) AS done",
             )
-        pointers, still_waiting = scratch.keep_and_count(pointers.where("done").unionByName(moving), "NOT done")
+        pointers, still_waiting = scratch.keep_and_count(pointers.where("done").unionByName(moving), ~F.col("done"))
         # Each pass finishes some node that has a root, so once none finishes only loops are left.
         if still_waiting in (0, waiting):
             return pointers.where("done").drop("done")
@@ -74,16 +74,18 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     starts = starts.groupBy("node").agg(F.min("origin").alias("origin"))
     edges = orphans(edges.where("node != parent"), starts, "node")
     chosen = edges.groupBy("node").agg(F.min_by("parent", "preference").alias("parent"))
+    one_more_hop = F.struct((F.col("path.hops") + 1).alias("hops"), "path.origin")
     while True:
         chosen = scratch.keep(chosen)
         reached = lookup(tree_roots(chosen, scratch), starts.withColumnRenamed("node", "root"), "root", "inner")
         reached = reached.drop("root").unionByName(starts.selectExpr("node", "0L AS hops", "origin"))
+        paths = reached.select("node", F.struct("hops", "origin").alias("path"))
         better, switches = scratch.keep_and_count(
-            lookup(edges, reached.withColumnRenamed("node", "parent"), "parent", "inner")
+            lookup(edges, paths.toDF("parent", "path"), "parent", "inner")
             .groupBy("node")
-            .agg(F.expr("min(struct(struct(hops + 1 AS hops, origin) AS path, parent)) AS best"))
-            .join(reached, "node", "left")
-            .where("hops IS NULL OR best.path < struct(hops, origin)")
+            .agg(F.min(F.struct(one_more_hop.alias("path"), "parent")).alias("best"))
+            .join(paths, "node", "left")
+            .where("path IS NULL OR best.path < path")
             .select("node", "best.parent")
         )
         if not switches:

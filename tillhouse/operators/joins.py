@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", condition: str = "true") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where: Column | None = None) -> DataFrame:
     """Join ``rows`` to ``table`` on the text column ``key``, of which ``table`` holds each value once or a few times.
 
     Nothing is broadcast by force: Spark does so once it has found ``table`` small enough, and otherwise shuffles and
@@ -14,8 +14,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", condi
     which a table that was just reduced to one row per key does not. Comparing the keys as bytes gives that side its
     own shuffle, and keeps later steps from relying on a partitioning that the split would break.
     """
-    same_key = F.expr(f"CAST({key} AS BINARY) = CAST(_match AS BINARY) AND ({condition})")
-    return rows.join(table.withColumnRenamed(key, "_match"), same_key, how).drop("_match")
+    same_key = F.col(key).cast("binary") == F.col("_match").cast("binary")
+    condition = same_key if where is None else same_key & where
+    return rows.join(table.withColumnRenamed(key, "_match"), condition, how).drop("_match")
 
 
 def having_key_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -43,20 +44,22 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, few_ve
     time as it has versions, and a row meets only the versions that touch its slice. That at most doubles those
     versions, and spreads the key's rows over as many tasks as it has slices.
     """
-    slicing = (
+    long_histories = (
         versions.groupBy(key)
-        .agg(F.expr("count(*) AS _slices"), F.expr("min(valid_from) AS _first"), F.expr("max(valid_from) AS _last"))
-        .where(f"_slices > {few_versions}")
-        .selectExpr(key, "_first", "_last", "CAST(_last - _first AS BIGINT) DIV _slices + 1 AS _seconds")
+        .agg(F.count("*").alias("_slices"), F.min("valid_from").alias("_first"), F.max("valid_from").alias("_last"))
+        .where(F.col("_slices") > few_versions)
     )
-
-    def slice_of(instant: str) -> str:
-        # least() skips nulls, so the open end of a history falls in its last slice.
-        return f"coalesce(CAST(greatest(least({instant}, _last), _first) - _first AS BIGINT) DIV _seconds, 0)"
-
-    sliced_rows = lookup(rows, slicing, key).selectExpr(*rows.columns, f"{slice_of(time)} AS _slice")
-    sliced_versions = lookup(versions, slicing, key).selectExpr(
-        *versions.columns, f"explode(sequence({slice_of('valid_from')}, {slice_of('valid_to')})) AS _touches"
-    )
-    valid = f"_slice = _touches AND {time} >= valid_from AND (valid_to IS NULL OR {time} < valid_to)"
-    return lookup(sliced_rows, sliced_versions, key, condition=valid).drop("_slice", "_touches")
+    touched = F.explode(F.sequence(_slice_of("valid_from"), _slice_of("valid_to")))
+    sliced_versions = lookup(versions, long_histories, key).select(*versions.columns, touched.alias("_touched"))
+    sliced_rows = lookup(rows, long_histories, key).select(*rows.columns, _slice_of(time).alias("_slice"))
+    is_valid = (F.col(time) >= F.col("valid_from")) & (F.isnull("valid_to") | (F.col(time) < F.col("valid_to")))
+    in_slice = F.col("_slice") == F.col("_touched")
+    return lookup(sliced_rows, sliced_versions, key, where=in_slice & is_valid).drop("_slice", "_touched")
+
+
+def _slice_of(instant: str) -> Column:
+    """The slice of a long history that holds an instant; a short history is all slice 0."""
+    first, last = F.col("_first"), F.col("_last")
+    # least() skips nulls, so the open end of a history falls in its last slice.
+    seconds_in = (F.greatest(F.least(instant, last), first) - first).cast("long")
+    return F.zeroifnull(F.floor(seconds_in / ((last - first).cast("long") + 1) * F.col("_slices")))

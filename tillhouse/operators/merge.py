@@ -1,15 +1,14 @@
-"""Choosing one row per key, and merging such rows into a table."""
+"""Choosing one row per key, and merging such rows into a table. In a key, null equals null."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The order in which records of one id outrank each other. A null change time sorts last, as the earliest.
-NEWEST_FIRST = ("changed_at DESC", "record_no DESC")
+from tillhouse.functions.columns import ColumnOrName
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -17,51 +16,47 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=fill_missing), frames)
 
 
-def top_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], count: int) -> DataFrame:
-    """Each key's first ``count`` rows in the order of the SQL sort terms ``order_by``.
-
-    Spark applies a limit on a row number before the shuffle as well, so a hot key sends ``count`` rows per task.
-    """
-    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order_by)})"
-    return rows.selectExpr("*", f"{place} AS _place").where(f"_place <= {count}").drop("_place")
-
-
-def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = NEWEST_FIRST) -> DataFrame:
-    """Each key's winning row, by default its newest record."""
-    return top_per_key(rows, key, order_by, 1)
+def newest_first(time: str = "changed_at") -> list[Column]:
+    """The order in which the records of one id outrank each other. A null time sorts last, as the earliest."""
+    return [F.desc(time), F.desc("record_no")]
 
 
-def _same_key(key: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{column} <=> _other_{column}" for column in key))
+def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName], count: int = 1) -> DataFrame:
+    """Each key's first row, or first ``count`` rows, in the given order.
 
-
-def _keys_of(rows: DataFrame, key: Sequence[str], *more: str) -> DataFrame:
-    return rows.selectExpr(*(f"{column} AS _other_{column}" for column in key), *more)
+    Spark applies a limit on a row number before the shuffle as well, so a hot key sends ``count`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order_by))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
 def with_keys_of(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in the batch; null equals null. A small batch filters them without a shuffle."""
-    return stored.join(_keys_of(batch, key), _same_key(key), "left_semi")
+    """The stored rows whose key is in the batch. A small batch filters them without a shuffle."""
+    return _join_by_key(stored, batch, key, "left_semi")
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored`` with the batch's rows added or put in place of those with their key. The batch holds a key once."""
-    kept = stored.join(_keys_of(batch, key), _same_key(key), "left_anti")
-    return union_all([kept, batch], fill_missing=True)
+    return union_all([_join_by_key(stored, batch, key, "left_anti"), batch], fill_missing=True)
 
 
 def outranking(batch: DataFrame, stored: DataFrame, key: Sequence[str], rank_by: Sequence[str]) -> DataFrame:
     """The batch's rows whose key is new, or that are above the stored row in ``rank_by``, null being the lowest."""
-    rank = f"struct({', '.join(rank_by)})"
-    held = _keys_of(stored, key, f"{rank} AS _held")
-    return batch.join(held, _same_key(key), "left").where(f"_held IS NULL OR {rank} > _held").select(*batch.columns)
+    rank, held = F.struct(*rank_by), F.col("_held")
+    compared = _join_by_key(batch, stored, key, "left", rank.alias("_held"))
+    return compared.where(held.isNull() | (rank > held)).select(*batch.columns)
 
 
 def changed_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
     """The fresh rows, with a ``change_kind``, that are new ('insert') or differ from the stored ones ('update')."""
-    whole_row = f"struct({', '.join(fresh.columns)})"
+    whole_row, held = F.struct(*fresh.columns), F.col("_held")
     return (
-        fresh.join(_keys_of(stored, key, f"{whole_row} AS _stored"), _same_key(key), "left")
-        .where(f"NOT _stored <=> {whole_row}")
-        .selectExpr(*fresh.columns, "IF(_stored IS NULL, 'insert', 'update') AS change_kind")
+        _join_by_key(fresh, stored, key, "left", whole_row.alias("_held"))
+        .where(~held.eqNullSafe(whole_row))
+        .select(*fresh.columns, F.when(held.isNull(), "insert").otherwise("update").alias("change_kind"))
     )
+
+
+def _join_by_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, *taken: Column) -> DataFrame:
+    keys = other.select(*(F.col(name).alias(f"_other_{name}") for name in key), *taken)
+    return rows.join(keys, [F.equal_null(name, f"_other_{name}") for name in key], how)

@@ -2,51 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import top_per_key
+from tillhouse.operators.merge import first_per_key
 from tillhouse.sources.folders import Scratch
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 64) -> DataFrame:
     """(``item_a``, ``item_b``, ``baskets``) for the pairs, a before b, that share at least ``min_baskets`` baskets.
 
-    ``members`` holds distinct (``basket``, ``item``) rows of text. Two items that share n baskets still meet when
-    each sits out its n - 1 largest ones. So items sit out their largest baskets above ``block_size``, candidates come
-    from the rest, and the baskets sat out are then checked for those candidates alone. The few giant baskets thus
-    cost one lookup per candidate rather than the square of their size, and the counts stay exact.
+    ``members`` holds distinct (``basket``, ``item``) rows of text. Two items that share n baskets still meet in the
+    smallest of them when each sits out its n - 1 largest ones. So items sit out their largest baskets above
+    ``block_size``, candidates come from the rest, and the baskets sat out are then checked for those candidates
+    alone. The few giant baskets thus cost one lookup per candidate rather than the square of their size.
     """
     sized = Scratch(members.sparkSession, "pairs").keep(_with_basket_size(members))
-    large = sized.where(f"size > {block_size}")
-    sat_out = top_per_key(large, ["item"], ["size DESC", "basket"], min_baskets - 1).select("basket", "item")
+    is_large = F.col("size") > block_size
+    small, large = sized.where(~is_large), sized.where(is_large)
+    sat_out = first_per_key(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1).select("basket", "item")
     large_rest = _with_basket_size(large.drop("size").join(sat_out, ["basket", "item"], "left_anti"))
-    candidates = _count_by_block(sized.where(f"size <= {block_size}"), large_rest, block_size)
-
-    absences = sat_out.groupBy("item").agg(F.collect_list("basket").alias("sat_out"))
-    for side in "ab":
-        candidates = lookup(candidates, absences.toDF(f"item_{side}", f"sat_out_{side}"), f"item_{side}")
-    # A basket that one item sat out counts if it holds the other.
-    checks = """concat(
-        transform(coalesce(sat_out_a, array()), basket -> struct(basket AS basket, item_b AS item)),
-        transform(array_except(coalesce(sat_out_b, array()), coalesce(sat_out_a, array())),
-                  basket -> struct(basket AS basket, item_a AS item)))"""
-    to_check = (
-        candidates.selectExpr("item_a", "item_b", "met", f"{checks} AS checks")
-        .where(f"met + size(checks) >= {min_baskets}")
-        .selectExpr("item_a", "item_b", "met", "inline_outer(checks)")
-    )
-    return (
-        to_check.join(large, ["basket", "item"], "left")
-        .groupBy("item_a", "item_b")
-        .agg(F.expr("max(met) + count(size) AS baskets"))
-        .where(f"baskets >= {min_baskets}")
-    )
+    return _add_sat_out(_count_by_block(small, large_rest, block_size), sat_out, large, min_baskets)
 
 
 def _with_basket_size(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("basket").agg(F.expr("count(*) AS size"))
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     return lookup(members, sizes, "basket", "inner")
 
 
@@ -54,18 +35,41 @@ def _count_by_block(small: DataFrame, large: DataFrame, block_size: int) -> Data
     """Count how often pairs ``met``. A large basket is hashed into blocks, and each two blocks are a unit of work."""
     items = F.collect_list("item").alias("items")
     blocks = (
-        large.selectExpr("basket", "item", f"ceil(size / {block_size}) AS blocks")
-        .groupBy("basket", "blocks", F.expr("pmod(xxhash64(item), blocks) AS block"))
+        large.withColumn("blocks", F.ceil(F.col("size") / block_size))
+        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(items)
-        .selectExpr("basket", "block", "explode(sequence(0L, blocks - 1)) AS partner", "items")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     partners = blocks.selectExpr("basket", "partner AS block", "block AS partner", "items AS others")
-    units = blocks.join(partners, ["basket", "block", "partner"]).select("items", "others")
+    of_large = blocks.join(partners, ["basket", "block", "partner"]).select("items", "others")
+    of_small = small.groupBy("basket").agg(items).selectExpr("items", "items AS others")
     return (
-        units.unionByName(small.groupBy("basket").agg(items).selectExpr("items", "items AS others"))
-        .selectExpr("explode(items) AS item_a", "others")
-        .selectExpr("item_a", "explode(others) AS item_b")
+        of_large.unionByName(of_small)
+        .select(F.explode("items").alias("item_a"), "others")
+        .select("item_a", F.explode("others").alias("item_b"))
         .where("item_a < item_b")
         .groupBy("item_a", "item_b")
-        .agg(F.expr("count(*) AS met"))
+        .agg(F.count("*").alias("met"))
+    )
+
+
+def _add_sat_out(candidates: DataFrame, sat_out: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """Complete the candidates' counts: a basket that one item sat out counts if it holds the other."""
+
+    def to_check(baskets: Column, item: str) -> Column:
+        return F.transform(baskets, lambda basket: F.struct(basket.alias("basket"), F.col(item).alias("item")))
+
+    absences = sat_out.groupBy("item").agg(F.collect_list("basket"))
+    for side in "ab":
+        candidates = lookup(candidates, absences.toDF(f"item_{side}", f"sat_out_{side}"), f"item_{side}")
+    by_a, by_b = F.coalesce("sat_out_a", F.array()), F.coalesce("sat_out_b", F.array())
+    checks = F.concat(to_check(by_a, "item_b"), to_check(F.array_except(by_b, by_a), "item_a"))
+    return (
+        candidates.withColumn("checks", checks)
+        .where(F.col("met") + F.size("checks") >= min_baskets)
+        .select("item_a", "item_b", "met", F.inline_outer("checks"))
+        .join(large, ["basket", "item"], "left")
+        .groupBy("item_a", "item_b")
+        .agg((F.max("met") + F.count("size")).alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
     )

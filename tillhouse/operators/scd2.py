@@ -10,28 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.merge import latest_per_key, with_keys_of
+from tillhouse.operators.merge import first_per_key, newest_first, with_keys_of
 
-_NEWEST_FIRST = ("updated_at DESC", "record_no DESC")
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _MAX_HOT_KEYS = 10_000
 
 
 def run_offers(records: DataFrame, key: str) -> DataFrame:
     """What each run sees of each key: its newest record. A key is left with at most one row per day."""
-    return latest_per_key(records, [key, "run_date"], _NEWEST_FIRST).drop("record_no")
+    return first_per_key(records, [key, "run_date"], newest_first("updated_at")).drop("record_no")
 
 
 def snapshot_history(offers: DataFrame, key: str) -> DataFrame:
     """The history that applying the runs in order gives: an offer opens a version if it is later than all before."""
-    by_run = f"PARTITION BY {key} ORDER BY run_date"
+    by_run = Window.partitionBy(key).orderBy("run_date")
     return (
-        offers.selectExpr("*", f"max(updated_at) OVER ({by_run} {_EARLIER_ROWS}) AS _open_from")
+        offers.withColumn("_open_from", F.max("updated_at").over(by_run.rowsBetween(Window.unboundedPreceding, -1)))
         .where("coalesce(updated_at > _open_from, updated_at IS NOT NULL)")
-        .selectExpr("*", "updated_at AS valid_from", f"lead(updated_at) OVER ({by_run}) AS valid_to")
+        .withColumns({"valid_from": F.col("updated_at"), "valid_to": F.lead("updated_at").over(by_run)})
         .drop("_open_from", "run_date")
     )
 
@@ -39,9 +37,9 @@ def snapshot_history(offers: DataFrame, key: str) -> DataFrame:
 def open_versions(records: DataFrame, key: str) -> DataFrame:
     """The open rows of ``snapshot_history`` in one shuffle: a key's latest time, as the first run to see it did."""
     return (
-        latest_per_key(records, [key], ["updated_at DESC", "run_date", "record_no DESC"])
+        first_per_key(records, [key], [F.desc("updated_at"), "run_date", F.desc("record_no")])
         .where("updated_at IS NOT NULL")
-        .selectExpr("*", "updated_at AS valid_from", "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to")
+        .withColumns({"valid_from": F.col("updated_at"), "valid_to": F.lit(None).cast("timestamp_ntz")})
         .drop("run_date", "record_no")
     )
 
@@ -53,7 +51,7 @@ def snapshot_changes(history: DataFrame, offers: DataFrame, key: str) -> DataFra
     offered stay open.
     """
     touched = with_keys_of(history.where("valid_to IS NULL"), offers, [key])
-    reopened = touched.drop("valid_from", "valid_to").selectExpr("*", "true AS _stored")
+    reopened = touched.drop("valid_from", "valid_to").withColumn("_stored", F.lit(True))
     # A stored version has no run_date, so it sorts before the new offers and is closed by the first of them.
     chained = snapshot_history(offers.unionByName(reopened, allowMissingColumns=True), key)
     return chained.where("_stored IS NULL OR valid_to IS NOT NULL").drop("_stored")
@@ -61,11 +59,11 @@ def snapshot_changes(history: DataFrame, offers: DataFrame, key: str) -> DataFra
 
 def changes_only(history: DataFrame, key: str, watched: Sequence[str]) -> DataFrame:
     """A snapshot reduced to the ``watched`` columns, with consecutive versions that agree on them joined into one."""
-    in_time, values = f"(PARTITION BY {key} ORDER BY valid_from)", f"struct({', '.join(watched)})"
+    in_time, values = Window.partitionBy(key).orderBy("valid_from"), F.struct(*watched)
     return (
-        history.selectExpr("*", f"lag({values}) OVER {in_time} AS _before")
-        .where(f"NOT _before <=> {values}")
-        .selectExpr(key, "valid_from", f"lead(valid_from) OVER {in_time} AS valid_to", *watched)
+        history.withColumn("_before", F.lag(values).over(in_time))
+        .where(~F.equal_null("_before", values))
+        .select(key, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), *watched)
     )
 
 
@@ -75,42 +73,46 @@ def log_history(records: DataFrame, key: str, hot_rows: int = 1000) -> DataFrame
     Nothing bounds the versions of one key, so the largest keys above ``hot_rows`` records are chained hour by hour
     in many tasks. All other keys take a single shuffle; both ways give the same rows.
     """
-    counts = records.groupBy(key).count().where(f"count > {hot_rows}")
+    counts = records.groupBy(key).count().where(F.col("count") > hot_rows)
     hot_keys = F.broadcast(counts.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS).select(key))
     changes = records.withColumnRenamed("updated_at", "valid_from").where("valid_from IS NOT NULL")
     ordinary = changes.join(hot_keys, key, "left_anti").repartition(key)
     hot = changes.join(hot_keys, key, "left_semi")
 
     def one_per_instant(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [key, "valid_from"], ["record_no DESC"])
+        return first_per_key(rows, [key, "valid_from"], [F.desc("record_no")])
 
     return _chain(one_per_instant(ordinary), key).unionByName(_chain_by_hour(one_per_instant(hot), key))
 
 
 def _chain(versions: DataFrame, *group: str) -> DataFrame:
-    in_time = f"(PARTITION BY {', '.join(group)} ORDER BY valid_from)"
-    return versions.selectExpr(
-        "*", f"lead(valid_from) OVER {in_time} AS valid_to", f"row_number() OVER {in_time} AS version_no"
+    in_time = Window.partitionBy(*group).orderBy("valid_from")
+    return versions.withColumns(
+        {"valid_to": F.lead("valid_from").over(in_time), "version_no": F.row_number().over(in_time)}
     )
 
 
 def _chain_by_hour(versions: DataFrame, key: str) -> DataFrame:
     """Chain each hour of a key on its own, then link the hours through one summary row each."""
-    hourly = versions.selectExpr("*", "unix_date(CAST(valid_from AS DATE)) * 24 + hour(valid_from) AS _hour")
-    by_hour = f"PARTITION BY {key} ORDER BY _hour"
+    hourly = versions.withColumn("_hour", F.unix_date(F.to_date("valid_from")) * 24 + F.hour("valid_from"))
+    by_hour = Window.partitionBy(key).orderBy("_hour")
     links = (
         hourly.groupBy(key, "_hour")
-        .agg(F.expr("count(*) AS versions"), F.expr("min(valid_from) AS starts"))
-        .selectExpr(
+        .agg(F.count("*").alias("versions"), F.min("valid_from").alias("starts"))
+        .select(
             key,
             "_hour",
-            f"coalesce(sum(versions) OVER ({by_hour} {_EARLIER_ROWS}), 0) AS _before",
-            f"lead(starts) OVER ({by_hour}) AS _next",
+            (F.sum("versions").over(by_hour) - F.col("versions")).alias("_before"),
+            F.lead("starts").over(by_hour).alias("_next"),
         )
     )
-    linked = {"valid_to": F.coalesce("valid_to", "_next"), "version_no": F.expr("CAST(_before + version_no AS INT)")}
-    chained = _chain(hourly, key, "_hour").join(links, [key, "_hour"])
-    return chained.withColumns(linked).drop("_hour", "_before", "_next")
+    return (
+        _chain(hourly, key, "_hour")
+        .join(links, [key, "_hour"])
+        .withColumn("valid_to", F.coalesce("valid_to", "_next"))
+        .withColumn("version_no", (F.col("_before") + F.col("version_no")).cast("int"))
+        .drop("_hour", "_before", "_next")
+    )
 
 
 def roster_history(records: DataFrame, key: str) -> DataFrame:
@@ -120,34 +122,31 @@ def roster_history(records: DataFrame, key: str) -> DataFrame:
     'missing' when a list lacks the key. A key that returns opens a new version.
     """
     # One row per list: the calendar bounds both this window and the broadcast.
-    lists = (
-        records.select("run_date")
-        .distinct()
-        .selectExpr(
-            "run_date",
-            "row_number() OVER (ORDER BY run_date) AS _list_no",
-            "lead(run_date) OVER (ORDER BY run_date) AS _next_list",
-        )
-    )
+    by_list = Window.orderBy("run_date")
+    places = {"_list_no": F.row_number().over(by_list), "_next_list": F.lead("run_date").over(by_list)}
+    lists = F.broadcast(records.select("run_date").distinct().withColumns(places))
+
     # A stint is a stretch of consecutive lists that all hold the key.
-    stint = f"PARTITION BY {key}, _stint"
+    stint_no = F.col("_list_no") - F.row_number().over(Window.partitionBy(key).orderBy("run_date"))
+    stint = Window.partitionBy(key, "_stint")
+    in_stint = stint.orderBy("run_date")
+    # Inside a struct, null compares as lower than any time.
+    change_time = F.struct("updated_at")
     return (
         run_offers(records, key)
-        .join(F.broadcast(lists), "run_date")
-        .selectExpr("*", f"_list_no - row_number() OVER (PARTITION BY {key} ORDER BY run_date) AS _stint")
-        .selectExpr(
-            "*",
-            f"max(struct(updated_at)) OVER ({stint} ORDER BY run_date {_EARLIER_ROWS}) AS _open",
-            f"max_by(_next_list, run_date) OVER ({stint}) AS _missed_on",
-        )
-        .where("_open IS NULL OR struct(updated_at) > _open")
-        .selectExpr("*", f"lead(run_date) OVER ({stint} ORDER BY run_date) AS _changed_on")
-        .selectExpr(
+        .join(lists, "run_date")
+        .withColumn("_stint", stint_no)
+        .withColumn("_open", F.max(change_time).over(in_stint.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_missed_on", F.max_by("_next_list", "run_date").over(stint))
+        .where(F.isnull("_open") | (change_time > F.col("_open")))
+        .withColumn("_changed_on", F.lead("run_date").over(in_stint))
+        .select(
             key,
-            "run_date AS opened_on",
-            "coalesce(_changed_on, _missed_on) AS closed_on",
-            "CASE WHEN _changed_on IS NOT NULL THEN 'changed' WHEN _missed_on IS NOT NULL THEN 'missing' END"
-            " AS close_reason",
+            F.col("run_date").alias("opened_on"),
+            F.coalesce("_changed_on", "_missed_on").alias("closed_on"),
+            F.when(F.isnotnull("_changed_on"), "changed")
+            .when(F.isnotnull("_missed_on"), "missing")
+            .alias("close_reason"),
             *(column for column in records.columns if column not in (key, "run_date", "record_no")),
         )
     )

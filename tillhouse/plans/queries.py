@@ -43,7 +43,7 @@ def _stored_or_built(warehouse: Warehouse, source: str) -> dict[str, DataFrame]:
 def staging_build(spark: SparkSession, source: str) -> DataFrame:
     """Register the eight staging views, and count the rows and nulls of each of their columns."""
     views = publish.register_staging(FeedModels(Feeds(spark, source).verified()))
-    return union_all(null_counts(rows).selectExpr(f"'{name}' AS view_name", "*") for name, rows in views.items())
+    return union_all(null_counts(rows).select(F.lit(name).alias("view_name"), "*") for name, rows in views.items())
 
 
 def marts_build(
@@ -88,7 +88,7 @@ def daily_warehouse_run(
     """Do the daily run, and give each mart's row count, control total and number of failed tests."""
     warehouse = Warehouse(spark, output)
     tests = run_daily(spark, source, warehouse.root, run_time)
-    failed = tests.results.groupBy("table_name").agg(F.expr("count_if(status = 'fail') AS failed_tests"))
+    failed = tests.results.groupBy("table_name").agg(F.count_if(F.col("status") == "fail").alias("failed_tests"))
     return mart_totals({name: warehouse.mart(name).read() for name in MARTS}).join(failed, "table_name")
 
 

@@ -12,7 +12,7 @@ from tillhouse.models import facts
 from tillhouse.models.staging import stage
 from tillhouse.models.star import FeedModels
 from tillhouse.operators.joins import having_key_in, lookup
-from tillhouse.operators.merge import changed_rows, latest_per_key
+from tillhouse.operators.merge import changed_rows, first_per_key, newest_first
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.folders import Scratch
 from tillhouse.sources.warehouse import Warehouse
@@ -36,25 +36,26 @@ def refresh_sales(feeds: Feeds, warehouse: Warehouse, built_through: date) -> Da
 
 
 def _current(feeds: Feeds, entity: str, ids: DataFrame) -> DataFrame:
-    return stage(entity, latest_per_key(having_key_in(feeds.records(entity), ids, "id"), ["id"]))
+    return stage(entity, first_per_key(having_key_in(feeds.records(entity), ids, "id"), ["id"], newest_first()))
 
 
 def _affected_lines(feeds: Feeds, built_through: date) -> DataFrame:
     """The ids of the lines that may have changed, found from id columns alone. Too many do no harm."""
-    is_new = f"run_date > DATE '{built_through}'"
+    is_new = F.col("run_date") > built_through
 
     def delivered_again(entity: str) -> DataFrame:
         return feeds.records(entity).where(is_new).select("id").distinct()
 
     # Full lists repeat every id, but the key of a store or employee changes only when it first becomes known.
     def first_delivered(entity: str) -> DataFrame:
-        return feeds.records(entity).groupBy("id").agg(F.expr("min(run_date) AS run_date")).where(is_new)
+        first_runs = feeds.records(entity).groupBy("id").agg(F.min("run_date").alias("run_date"))
+        return first_runs.where(is_new).select("id")
 
     def touched(entity: str, changed_parents: Mapping[str, DataFrame]) -> DataFrame:
-        records = feeds.records(entity).selectExpr("id", *changed_parents, f"{is_new} AS touched")
+        records = feeds.records(entity).withColumn("touched", is_new)
         for column, ids in changed_parents.items():
-            marked = lookup(records, ids.selectExpr(f"id AS {column}", "true AS hit"), column)
-            records = marked.selectExpr("id", *changed_parents, "coalesce(hit, touched) AS touched")
+            marked = lookup(records, ids.toDF(column).withColumn("hit", F.lit(True)), column)
+            records = marked.withColumn("touched", F.coalesce("hit", "touched")).drop("hit")
         return records.where("touched").select("id").distinct()
 
     orders = touched(

@@ -7,30 +7,31 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import TOTAL_TYPE
+from tillhouse.functions.columns import struct_of
+from tillhouse.functions.measures import TOTAL_TYPE, difference
 from tillhouse.functions.readers import Kind, read_as
 from tillhouse.models.star import Models
 from tillhouse.operators.joins import orphans
-from tillhouse.operators.merge import union_all
 from tillhouse.sources.entities import ENTITIES
+from tillhouse.sources.feeds import across_entities
 from tillhouse.sources.literals import literal_rows
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """One row per column with the table's ``row_count`` and the column's ``null_count``, from a single pass."""
-    columns = ", ".join(
-        f"struct('{column}' AS column_name, count(*) AS row_count, count_if({column} IS NULL) AS null_count)"
-        for column in rows.columns
-    )
-    return rows.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
+    nulls = (F.count_if(F.isnull(column)).alias(column) for column in rows.columns)
+    counts = rows.agg(F.count("*").alias("row_count"), *nulls)
+    entries = F.map_from_arrays(F.lit(rows.columns), F.array(*rows.columns))
+    by_column = counts.select(F.explode(entries).alias("column_name", "null_count"), "row_count")
+    return by_column.select("column_name", "row_count", "null_count")
 
 
 def cast_rejects(entity: str, records: DataFrame) -> DataFrame:
     """One row per record and typed column whose text is present but unreadable, so that staging makes it null."""
     rejects = [
         F.when(
-            F.isnull(read_as(kind, column)),
-            F.expr(f"struct('{column}' AS column_name, '{kind}' AS expected_kind, {column} AS raw_value)"),
+            read_as(kind, column).isNull(),
+            struct_of(column_name=F.lit(column), expected_kind=F.lit(kind.value), raw_value=column),
         )
         for column, kind in ENTITIES[entity].kinds.items()
         if kind is not Kind.TEXT
@@ -45,9 +46,10 @@ def cast_rejects(entity: str, records: DataFrame) -> DataFrame:
 
 def fingerprints(entity: str, records: DataFrame) -> DataFrame:
     """Each row of a feed with a 64-bit hash of its ``content``, which is all of it but id and change time."""
-    # The hash passes over nulls, so each value goes in with a flag that keeps its place.
-    values = (f"{name} IS NULL, {name}" for name in ENTITIES[entity].columns if name not in ("id", "updated_at"))
-    return records.selectExpr("id", "record_no", "changed_at", f"xxhash64({', '.join(values)}) AS content")
+    values = [column for column in ENTITIES[entity].columns if column not in ("id", "updated_at")]
+    # The hash passes over nulls, so it is also told where they are.
+    content = F.xxhash64(*values, *map(F.isnull, values))
+    return records.select("id", "record_no", "changed_at", content.alias("content"))
 
 
 def repeated_ids(fingerprinted: DataFrame) -> DataFrame:
@@ -61,16 +63,16 @@ def repeated_ids(fingerprinted: DataFrame) -> DataFrame:
         .count()
         .groupBy("entity", "id", "changed_at")
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("count(*) AS records"),
-            F.expr("min(content) != max(content) AS differ"),
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("records"),
+            (F.min("content") != F.max("content")).alias("differ"),
         )
         .groupBy("entity", "id")
         .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(records) AS records"),
-            F.expr("count(changed_at) AS change_times"),
-            F.expr("bool_or(differ AND changed_at IS NOT NULL) AS has_conflict"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("records").alias("records"),
+            F.count("changed_at").alias("change_times"),
+            F.bool_or(F.col("differ") & F.isnotnull("changed_at")).alias("has_conflict"),
         )
         .where("row_count > 1")
     )
@@ -81,65 +83,57 @@ def dangling_ids(models: Models) -> DataFrame:
 
     Rows are counted per value before the join, so a hot id is looked up once.
     """
-    links = [(entity, column, parent) for entity in ENTITIES for column, parent in ENTITIES[entity].parents.items()]
+    links = {name: entity.parents for name, entity in ENTITIES.items() if entity.parents}
+    parents = sorted({parent for columns in links.values() for parent in columns.values()})
 
     def named_ids(entity: str) -> DataFrame:
-        entries = ", ".join(
-            f"struct('{entity}' AS entity, '{column}' AS column_name, '{parent}' AS parent, {column} AS id)"
-            for column, parent in ENTITIES[entity].parents.items()
-        )
-        return models.raw(entity).selectExpr(f"inline(array({entries}))")
+        entries = [
+            struct_of(column_name=F.lit(column), parent=F.lit(parent), id=column)
+            for column, parent in links[entity].items()
+        ]
+        return models.raw(entity).select(F.inline(F.array(*entries)))
 
-    named = union_all(named_ids(entity) for entity in ENTITIES if ENTITIES[entity].parents)
-    existing = union_all(
-        models.ids(parent).selectExpr("id", f"'{parent}' AS parent", "true AS found")
-        for parent in sorted({parent for _, _, parent in links})
-    )
+    existing = across_entities(models.ids, parents).toDF("parent", "id").withColumn("found", F.lit(True))
     every_link = literal_rows(
-        named.sparkSession,
-        ({"entity": entity, "column_name": column, "count": 0} for entity, column, _ in links),
+        models.spark,
+        ({"entity": entity, "column_name": column, "count": 0} for entity in links for column in links[entity]),
         "entity STRING, column_name STRING, count BIGINT",
     )
-    is_orphan = "id IS NOT NULL AND found IS NULL"
+    rows, is_orphan = F.col("count"), F.isnotnull("id") & F.isnull("found")
     return (
-        named.groupBy("entity", "column_name", "parent", "id")
+        across_entities(named_ids, links)
+        .groupBy("entity", "column_name", "parent", "id")
         .count()
         .join(existing, ["id", "parent"], "left")
         .unionByName(every_link, allowMissingColumns=True)
         .groupBy("entity", "column_name")
         .agg(
-            F.expr("sum(count) AS checked_rows"),
-            F.expr("sum(IF(id IS NULL, count, 0)) AS null_rows"),
-            F.expr(f"sum(IF({is_orphan}, count, 0)) AS orphan_rows"),
-            F.expr(f"count_if({is_orphan}) AS orphan_keys"),
+            F.sum(rows).alias("checked_rows"),
+            F.sum(F.when(F.isnull("id"), rows).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(is_orphan, rows).otherwise(0)).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_keys"),
         )
     )
 
 
 def orphan_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """The order lines without an order, a sign that the source's two tables are out of step."""
-    reason = "IF(order_id IS NULL, 'no_order_id', 'unknown_order') AS reason"
+    reason = F.when(F.isnull("order_id"), "no_order_id").otherwise("unknown_order")
     lines = orphans(order_items, orders, "order_id")
-    return lines.selectExpr("order_item_id", "order_id", "product_id", "created_at", "net_revenue", reason)
+    return lines.select("order_item_id", "order_id", "product_id", "created_at", "net_revenue", reason.alias("reason"))
 
 
 def line_total_mismatches(order_items: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """The order lines whose total is negative, or more than ``tolerance`` off price, quantity and discount."""
-    expected = "round(gross_revenue * (100 - coalesce(discount_pct, 0.00)) * 0.01, 2)"
-    issue = f"""CASE
-        WHEN line_total < 0 THEN 'negative'
-        WHEN line_total - expected < -{tolerance} THEN 'too_low'
-        WHEN line_total - expected > {tolerance} THEN 'too_high'
-    END"""
+    expected = F.round(F.col("gross_revenue") * (100 - F.zeroifnull("discount_pct")) * Decimal("0.01"), 2)
+    issue = (
+        F.when(F.col("line_total") < 0, "negative")
+        .when(F.col("difference") < -tolerance, "too_low")
+        .when(F.col("difference") > tolerance, "too_high")
+    )
     return (
-        order_items.selectExpr("*", f"{expected} AS expected")
-        .selectExpr(
-            "order_item_id",
-            "order_id",
-            "line_total",
-            f"CAST(expected AS {TOTAL_TYPE}) AS expected_total",
-            f"CAST(line_total - expected AS {TOTAL_TYPE}) AS difference",
-            f"{issue} AS issue",
-        )
+        order_items.select("order_item_id", "order_id", "line_total", expected.cast(TOTAL_TYPE).alias("expected_total"))
+        .withColumn("difference", difference("line_total", "expected_total"))
+        .withColumn("issue", issue)
         .where("issue IS NOT NULL")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.masking import normal_email
@@ -14,16 +14,18 @@ from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import having_key_in, join_as_of, join_current, lookup
 from tillhouse.sources.folders import Scratch
 
+HIGH_VALUE_FROM = Decimal("100000.00")
+MAX_IDLE_DAYS = 180
+
 
 def segments(order_sales: DataFrame, current_customers: DataFrame) -> DataFrame:
     """Orders, net revenue and average order value per current segment, highest revenue first."""
-    per_customer = order_sales.groupBy("customer_id").agg(
-        F.expr("count(*) AS orders"), F.expr("sum(net_revenue) AS revenue")
-    )
     return (
-        per_customer.join(current_customers, "customer_id")
+        order_sales.groupBy("customer_id")
+        .agg(F.count("*").alias("orders"), F.sum("net_revenue").alias("revenue"))
+        .join(current_customers, "customer_id")
         .groupBy("segment")
-        .agg(F.expr("sum(orders) AS total_orders"), total("revenue").alias("total_revenue"))
+        .agg(F.sum("orders").alias("total_orders"), total("revenue").alias("total_revenue"))
         .withColumn("avg_order_value", ratio("total_revenue", "total_orders"))
         .orderBy(F.desc("total_revenue"), "segment")
     )
@@ -33,27 +35,27 @@ def value_bands(
     sales: DataFrame,
     current_customers: DataFrame,
     as_of: date,
-    high_value_from: Decimal = Decimal("100000.00"),
-    max_idle_days: int = 180,
+    high_value_from: Decimal = HIGH_VALUE_FROM,
+    max_idle_days: int = MAX_IDLE_DAYS,
 ) -> DataFrame:
     """Each customer who had bought by ``as_of``: 'at_risk' if idle too long, else 'high_value' or 'regular'."""
-    band = f"""CASE
-        WHEN idle_days > {max_idle_days} THEN 'at_risk'
-        WHEN revenue >= {high_value_from} THEN 'high_value'
-        ELSE 'regular'
-    END"""
+    sold_on = F.to_date("sale_time")
+    band = (
+        F.when(F.col("idle_days") > max_idle_days, "at_risk")
+        .when(F.col("revenue") >= high_value_from, "high_value")
+        .otherwise("regular")
+    )
     return (
-        sales.selectExpr("*", "CAST(sale_time AS DATE) AS sold_on")
-        .where(f"sold_on <= DATE '{as_of}'")
+        sales.where(sold_on <= as_of)
         .groupBy("customer_id")
         .agg(
-            F.expr("count(DISTINCT order_id) AS orders"),
+            F.count_distinct("order_id").alias("orders"),
             total_or_zero("net_revenue").alias("revenue"),
-            F.expr("max(sold_on) AS last_sale_on"),
+            F.max(sold_on).alias("last_sale_on"),
         )
         .join(current_customers, "customer_id", "left_semi")
-        .selectExpr("*", f"datediff(DATE '{as_of}', last_sale_on) AS idle_days")
-        .selectExpr("*", f"{band} AS band")
+        .withColumn("idle_days", F.datediff(F.lit(as_of), "last_sale_on"))
+        .withColumn("band", band)
     )
 
 
@@ -63,62 +65,64 @@ def deleted_account_sales(sales: DataFrame, current_customers: DataFrame) -> Dat
         having_key_in(sales, current_customers.where("is_deleted"), "customer_id")
         .groupBy("customer_id", "product_id")
         .agg(
-            F.expr("count(DISTINCT order_id) AS orders"),
-            F.expr("sum(quantity) AS units"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("quantity").alias("units"),
             total("net_revenue").alias("revenue"),
-            F.expr("max(sale_time) AS last_sale_at"),
+            F.max("sale_time").alias("last_sale_at"),
         )
     )
 
 
 def city_moves(history: DataFrame) -> DataFrame:
     """How often customers moved from one city to another between two consecutive versions."""
-    before = "lag(city) OVER (PARTITION BY customer_id ORDER BY valid_from)"
+    city_before = F.lag("city").over(Window.partitionBy("customer_id").orderBy("valid_from"))
     return (
-        history.selectExpr("customer_id", "valid_from", f"{before} AS from_city", "city AS to_city")
+        history.withColumns({"from_city": city_before, "to_city": F.col("city")})
         .where("from_city != to_city")
         .groupBy("from_city", "to_city")
         .agg(
-            F.expr("count(*) AS moves"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
-            F.expr("min(valid_from) AS first_move_at"),
-            F.expr("max(valid_from) AS last_move_at"),
+            F.count("*").alias("moves"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.min("valid_from").alias("first_move_at"),
+            F.max("valid_from").alias("last_move_at"),
         )
     )
 
 
 def city_at_purchase(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Each order with the city its customer lived in when it was placed, and the one they live in now."""
-    versions = dim_customer.selectExpr("customer_id", "city AS city_at_purchase", "valid_from", "valid_to")
+    versions = dim_customer.select("customer_id", F.col("city").alias("city_at_purchase"), "valid_from", "valid_to")
     placed = join_as_of(orders.select("order_id", "customer_id", "ordered_at"), versions, "customer_id", "ordered_at")
-    return join_current(placed, dim_customer, "customer_id", "city").selectExpr(
+    return join_current(placed, dim_customer, "customer_id", "city").select(
         "order_id",
         "customer_id",
         "ordered_at",
-        "valid_from IS NOT NULL AS has_version",
+        F.isnotnull("valid_from").alias("has_version"),
         "city_at_purchase",
-        "city AS current_city",
-        "city_at_purchase != city AS has_moved",
+        F.col("city").alias("current_city"),
+        (F.col("city_at_purchase") != F.col("city")).alias("has_moved"),
     )
 
 
 def linked_accounts(raw_customers: DataFrame) -> DataFrame:
     """Each account with the lowest id and the size of its group: the accounts chained to it by an email or phone.
 
-    This takes raw records, since staging withholds the phone; contact data is neither returned nor stored. The
+    This takes raw records, since staging withholds the phone; contact data is hashed at once and is not returned. The
     accounts that share a contact are each linked to the lowest among them, not to each other.
     """
     # An email holds an '@' and a phone only digits, so the two kinds of contact cannot be confused.
-    email = F.when(F.expr("contains(email, '@')"), normal_email("email"))
-    phone = F.expr("nullif(regexp_replace(phone, '[^0-9]', ''), '')")
+    email = F.when(F.col("email").contains("@"), normal_email("email"))
+    phone = F.nullif(F.regexp_replace("phone", "[^0-9]", ""), F.lit(""))
     accounts = Scratch(raw_customers.sparkSession, "accounts").keep(
         raw_customers.select("id", F.array(F.sha2(email, 256), F.sha2(phone, 256)).alias("contacts"))
     )
-    contacts = accounts.selectExpr("id AS a", "explode(contacts) AS contact").where("contact IS NOT NULL")
-    shared = contacts.groupBy("contact").agg(F.expr("min(a) AS b"), F.expr("count(*) AS holders")).where("holders > 1")
+    contacts = accounts.select(F.col("id").alias("a"), F.explode("contacts").alias("contact")).dropna()
+    shared = contacts.groupBy("contact").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
     followers = connected_components(lookup(contacts, shared, "contact", "inner")).toDF("id", "group_id")
-    sizes = followers.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
-    members = lookup(followers, sizes, "group_id").unionByName(sizes.selectExpr("*", "group_id AS id"))
-    return accounts.join(members, "id", "left").selectExpr(
-        "id AS customer_id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size"
+    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    members = lookup(followers, sizes, "group_id").unionByName(sizes.withColumn("id", F.col("group_id")))
+    return accounts.join(members, "id", "left").select(
+        F.col("id").alias("customer_id"),
+        F.coalesce("group_id", "id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )

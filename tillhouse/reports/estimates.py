@@ -7,36 +7,39 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import elapsed_seconds, period_start
 
+_PERCENTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+
 
 def buyer_sketches(orders: DataFrame, lg_buckets: int = 14) -> DataFrame:
     """Per store and month, the orders and a HyperLogLog sketch of their customers, with an error near 1%."""
+    # The sketch ignores empty text, so it is given the id's hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), lg_buckets)
     return (
-        orders.dropna(subset=["customer_id", "store_id"])
+        orders.dropna(subset=["customer_id", "store_id", "ordered_at"])
         .groupBy("store_id", period_start("ordered_at", "month").alias("month"))
-        # The sketch ignores empty text, so it is given the id's hash.
-        .agg(F.expr("count(*) AS orders"), F.expr(f"hll_sketch_agg(xxhash64(customer_id), {lg_buckets}) AS sketch"))
-        .where("month IS NOT NULL")
+        .agg(F.count("*").alias("orders"), sketch.alias("sketch"))
     )
 
 
 def buyers(sketches: DataFrame) -> DataFrame:
     """Orders and estimated distinct buyers per month and 'all', per store and for the chain (null store)."""
     return (
-        sketches.selectExpr("*", "explode(array(left(CAST(month AS STRING), 7), 'all')) AS period")
+        sketches.withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
         .groupingSets([["period", "store_id"], ["period"]], "period", "store_id")
-        .agg(F.expr("sum(orders) AS orders"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS buyers"))
+        .agg(F.sum("orders").alias("orders"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"))
     )
 
 
 def delivery_percentiles(orders: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per store, the median, 90th and 99th percentile of the whole seconds from order to delivery."""
-    percentiles = f"percentile_approx(CAST(seconds AS BIGINT), array(0.5, 0.9, 0.99), {int(1 / rank_error)})"
+    estimates = F.percentile_approx(F.col("seconds").cast("long"), list(_PERCENTILES.values()), int(1 / rank_error))
     return (
         orders.withColumn("seconds", elapsed_seconds("ordered_at", "delivered_at"))
         .where("store_id IS NOT NULL AND seconds >= 0")
         .groupBy("store_id")
-        .agg(F.expr("count(*) AS deliveries"), F.expr(f"{percentiles} AS at"))
-        .selectExpr("store_id", "deliveries", "at[0] AS p50_seconds", "at[1] AS p90_seconds", "at[2] AS p99_seconds")
+        .agg(F.count("*").alias("deliveries"), estimates.alias("estimates"))
+        .withColumns({name: F.col("estimates")[place] for place, name in enumerate(_PERCENTILES)})
+        .drop("estimates")
     )
 
 
@@ -46,12 +49,12 @@ def bestsellers(order_items: DataFrame, min_share: float = 0.01) -> DataFrame:
     A frequent-items sketch with n counters errs by less than 3.5 / n of the lines. It is sized to err by less than a
     quarter of ``min_share``, and the cut is made midway between the two bounds.
     """
-    top = f"approx_top_k(product_id, {int(2 / min_share)}, {int(16 / min_share)})"
+    most_products, counters = int(2 / min_share), int(16 / min_share)
+    top = F.call_function("approx_top_k", F.col("product_id"), F.lit(most_products), F.lit(counters))
     return (
-        order_items.where("product_id IS NOT NULL")
+        order_items.dropna(subset=["product_id", "created_at"])
         .groupBy(period_start("created_at", "month").alias("month_start"))
-        .agg(F.expr("count(*) AS month_lines"), F.expr(f"{top} AS top"))
-        .where("month_start IS NOT NULL")
-        .selectExpr("month_start", "inline(top) AS (product_id, estimated_lines)", "month_lines")
-        .where(f"estimated_lines >= {0.75 * min_share} * month_lines")
+        .agg(F.count("*").alias("month_lines"), top.alias("top"))
+        .select("month_start", F.inline("top").alias("product_id", "estimated_lines"), "month_lines")
+        .where(F.col("estimated_lines") >= 0.75 * min_share * F.col("month_lines"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio, total_or_zero, units_in, units_out
@@ -14,29 +14,22 @@ from tillhouse.operators.merge import union_all
 
 def lifecycle_kpis(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store: its orders, those paid but not shipped, its mean days from order to delivery, and its rank in that."""
-    rank = "rank() OVER (ORDER BY mean_days_to_delivery NULLS LAST)"
-    return (
+    # Dividing exact sums gives equal means the same value, and so the same rank.
+    mean_seconds = F.try_divide(F.sum("seconds"), F.count("seconds"))
+    rank = F.rank().over(Window.orderBy(F.asc_nulls_last("mean_days_to_delivery")))
+    per_store = (
         orders.withColumn("elapsed", elapsed_seconds("ordered_at", "delivered_at"))
-        .selectExpr("*", "IF(elapsed >= 0, elapsed, NULL) AS seconds")
+        .withColumn("seconds", F.when(F.col("elapsed") >= 0, F.col("elapsed")))
         .groupBy("store_id")
         .agg(
-            F.expr("count(*) AS orders"),
-            F.expr("count_if(status = 'paid' AND shipped_at IS NULL) AS stuck_in_paid"),
-            F.expr("count(seconds) AS timed_deliveries"),
-            # Dividing exact sums gives equal means the same value, and so the same rank.
-            ratio("try_divide(sum(seconds), count(seconds))", str(SECONDS_PER_DAY)).alias("mean_days_to_delivery"),
-        )
-        .join(stores, "store_id")
-        .selectExpr(
-            "store_id",
-            "store_name",
-            "orders",
-            "stuck_in_paid",
-            "timed_deliveries",
-            "mean_days_to_delivery",
-            f"IF(timed_deliveries > 0, {rank}, NULL) AS speed_rank",
+            F.count("*").alias("orders"),
+            F.count_if((F.col("status") == "paid") & F.isnull("shipped_at")).alias("stuck_in_paid"),
+            F.count("seconds").alias("timed_deliveries"),
+            (mean_seconds.cast("double") / SECONDS_PER_DAY).alias("mean_days_to_delivery"),
         )
     )
+    named = stores.select("store_id", "store_name").join(per_store, "store_id")
+    return named.withColumn("speed_rank", F.when(F.col("timed_deliveries") > 0, rank))
 
 
 def status_transitions(order_history: DataFrame) -> DataFrame:
@@ -46,15 +39,15 @@ def status_transitions(order_history: DataFrame) -> DataFrame:
     """
     before = order_history.selectExpr("order_id", "valid_to AS changed_at", "valid_from", "status AS from_status")
     after = order_history.selectExpr("order_id", "valid_from AS changed_at", "status AS to_status")
+    seconds = elapsed_seconds("valid_from", "changed_at")
     return (
         before.join(after, ["order_id", "changed_at"])
-        .where("NOT from_status <=> to_status")
-        .withColumn("seconds", elapsed_seconds("valid_from", "changed_at"))
+        .where(~F.equal_null("from_status", "to_status"))
         .groupBy("from_status", "to_status")
         .agg(
-            F.expr("count(*) AS transitions"),
-            F.expr("count(DISTINCT order_id) AS orders"),
-            ratio("sum(seconds)", f"count(*) * {SECONDS_PER_HOUR}").alias("mean_hours"),
+            F.count("*").alias("transitions"),
+            F.count_distinct("order_id").alias("orders"),
+            ratio(F.sum(seconds), F.count("*") * SECONDS_PER_HOUR).alias("mean_hours"),
         )
     )
 
@@ -73,18 +66,17 @@ def daily_scorecard(
     ]
     places = orders.select("order_id", "store_id", "ordered_at")
     placed = lookup(union_all(about_orders, fill_missing=True), places, "order_id")
+    time = F.coalesce(F.when(F.col("is_sale"), F.col("ordered_at")), "own_time")
     events = [
         orders.selectExpr("store_id", "created_at AS time", "true AS is_order"),
-        placed.selectExpr(
-            "store_id", "coalesce(IF(is_sale, ordered_at, NULL), own_time) AS time", "net_revenue", "amount_paid"
-        ),
+        placed.select("store_id", time.alias("time"), "net_revenue", "amount_paid"),
         movements.selectExpr("store_id", "movement_date AS time", "quantity"),
     ]
     daily = (
         union_all(events, fill_missing=True)
-        .groupBy("store_id", F.expr("CAST(time AS DATE) AS business_date"))
+        .groupBy("store_id", F.to_date("time").alias("business_date"))
         .agg(
-            F.expr("count(is_order) AS orders"),
+            F.count("is_order").alias("orders"),
             total_or_zero("net_revenue").alias("net_revenue"),
             total_or_zero("amount_paid").alias("amount_paid"),
             F.sum(units_in("quantity")).alias("quantity_in"),
@@ -97,8 +89,9 @@ def daily_scorecard(
 
 def employee_ranking(order_sales: DataFrame, stores: DataFrame, employees: DataFrame) -> DataFrame:
     """Each employee's orders and net revenue in each store they sold in, with their share and rank there."""
+    in_store = Window.partitionBy("store_id")
     sold = order_sales.groupBy("store_id", "employee_id").agg(
-        F.expr("count(*) AS orders"), total_or_zero("net_revenue").alias("revenue")
+        F.count("*").alias("orders"), total_or_zero("net_revenue").alias("revenue")
     )
     return (
         having_key_in(sold, stores, "store_id")
@@ -109,7 +102,7 @@ def employee_ranking(order_sales: DataFrame, stores: DataFrame, employees: DataF
             "role",
             "orders",
             "revenue",
-            ratio("revenue", "sum(revenue) OVER (PARTITION BY store_id)").alias("revenue_share"),
-            F.expr("rank() OVER (PARTITION BY store_id ORDER BY revenue DESC) AS store_rank"),
+            ratio("revenue", F.sum("revenue").over(in_store)).alias("revenue_share"),
+            F.rank().over(in_store.orderBy(F.desc("revenue"))).alias("store_rank"),
         )
     )

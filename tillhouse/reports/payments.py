@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import TOTAL_TYPE, ratio, total, total_or_zero
+from tillhouse.functions.columns import struct_of
+from tillhouse.functions.measures import difference, ratio, total, total_or_zero
 from tillhouse.functions.times import period_start
-from tillhouse.models.payments import RefundRule, route_payments, valid_payments
+from tillhouse.models.payments import RefundRule, flag_reason, valid_payments
 from tillhouse.operators.merge import union_all
 
 
@@ -16,41 +17,37 @@ def method_split(payments: DataFrame) -> DataFrame:
     return (
         valid_payments(payments)
         .where("payment_method IS NOT NULL AND NOT is_refund")
-        .groupBy(F.expr("payment_method AS method_name"))
-        .agg(F.expr("count(*) AS transactions"), total("amount_paid").alias("total_amount"))
+        .groupBy(F.col("payment_method").alias("method_name"))
+        .agg(F.count("*").alias("transactions"), total("amount_paid").alias("total_amount"))
         .orderBy(F.desc("total_amount"), "method_name")
     )
 
 
 def flagged_by_reason(payments: DataFrame) -> DataFrame:
     """The number and amount of flagged payments per reason, under each refund rule."""
+    verdicts = (struct_of(refund_rule=F.lit(rule.value), flag_reason=flag_reason(rule)) for rule in RefundRule)
     return (
-        union_all(route_payments(payments, rule).selectExpr("*", f"'{rule}' AS refund_rule") for rule in RefundRule)
+        payments.select("amount_paid", F.inline(F.array(*verdicts)))
         .where("flag_reason IS NOT NULL")
         .groupBy("refund_rule", "flag_reason")
-        .agg(F.expr("count(*) AS records"), total("amount_paid").alias("total_amount"))
+        .agg(F.count("*").alias("records"), total("amount_paid").alias("total_amount"))
     )
 
 
 def flagged_by_week(payments: DataFrame) -> DataFrame:
     """Payments and flagged payments per week, with the change from the week before if that had any payment."""
     weekly = (
-        route_payments(payments)
-        .groupBy(period_start("coalesce(paid_at, created_at)", "week").alias("week_start"))
-        .agg(F.expr("count(*) AS payments"), F.expr("count(flag_reason) AS flagged"))
+        payments.groupBy(period_start(F.coalesce("paid_at", "created_at"), "week").alias("week_start"))
+        .agg(F.count("*").alias("payments"), F.count(flag_reason()).alias("flagged"))
         .where("week_start IS NOT NULL")
     )
-    week_before = weekly.selectExpr("week_start + 7 AS week_start", "flagged AS flagged_before")
-    return (
-        weekly.unionByName(week_before, allowMissingColumns=True)
-        .groupBy("week_start")
-        .agg(
-            F.expr("sum(payments) AS payments"),
-            F.expr("sum(flagged) AS flagged"),
-            ratio("sum(flagged)", "sum(payments)").alias("flagged_share"),
-            F.expr("sum(flagged) - sum(flagged_before) AS flagged_change"),
-        )
-        .where("payments IS NOT NULL")
+    # The window holds one row per week.
+    week_before = Window.orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    return weekly.withColumns(
+        {
+            "flagged_share": ratio("flagged", "payments"),
+            "flagged_change": F.col("flagged") - F.sum("flagged").over(week_before),
+        }
     )
 
 
@@ -60,18 +57,19 @@ def reconcile_orders(orders: DataFrame, order_items: DataFrame, payments: DataFr
     The three are stacked and summed in one aggregation, so no join can repeat an amount.
     """
     entries = [
-        orders.selectExpr("order_id", "true AS is_order", "total_amount", "discount_amount"),
+        orders.select("order_id", F.lit(True).alias("is_order"), "total_amount", "discount_amount"),
         order_items.select("order_id", "net_revenue"),
         payments.select("order_id", "amount_paid", "is_refund"),
     ]
-    outcome = """CASE
-        WHEN is_order IS NULL THEN 'no_order'
-        WHEN total_amount IS NULL THEN 'no_total'
-        WHEN paid = total_amount THEN 'settled'
-        WHEN paid = 0 THEN 'unpaid'
-        WHEN paid < total_amount THEN 'underpaid'
-        ELSE 'overpaid'
-    END"""
+    due, paid = F.col("total_amount"), F.col("paid")
+    outcome = (
+        F.when(F.isnull("is_order"), "no_order")
+        .when(due.isNull(), "no_total")
+        .when(paid == due, "settled")
+        .when(paid == 0, "unpaid")
+        .when(paid < due, "underpaid")
+        .otherwise("overpaid")
+    )
     return (
         union_all(entries, fill_missing=True)
         .where("order_id IS NOT NULL")
@@ -79,17 +77,17 @@ def reconcile_orders(orders: DataFrame, order_items: DataFrame, payments: DataFr
         .agg(
             *(F.max(column).alias(column) for column in ("is_order", "total_amount", "discount_amount")),
             total_or_zero("net_revenue").alias("lines_net"),
-            total_or_zero("IF(is_refund, NULL, amount_paid)").alias("paid"),
-            total_or_zero("IF(is_refund, abs(amount_paid), NULL)").alias("refunded"),
+            total_or_zero(F.when(~F.col("is_refund"), F.col("amount_paid"))).alias("paid"),
+            total_or_zero(F.when(F.col("is_refund"), F.abs("amount_paid"))).alias("refunded"),
         )
-        .selectExpr(
+        .select(
             "order_id",
             "total_amount",
             "lines_net",
-            f"CAST(lines_net - coalesce(discount_amount, 0) - total_amount AS {TOTAL_TYPE}) AS lines_gap",
+            difference("lines_net", due + F.zeroifnull("discount_amount")).alias("lines_gap"),
             "paid",
             "refunded",
-            f"CAST(total_amount - paid AS {TOTAL_TYPE}) AS balance",
-            f"{outcome} AS outcome",
+            difference(due, paid).alias("balance"),
+            outcome.alias("outcome"),
         )
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import TOTAL_TYPE, ratio, total, total_or_zero
+from tillhouse.functions.columns import ColumnOrName
+from tillhouse.functions.measures import difference, ratio, total, total_or_zero
 from tillhouse.functions.times import period_start
 from tillhouse.operators.joins import having_key_in, join_as_of, lookup
 from tillhouse.operators.pairs import frequent_pairs
@@ -17,10 +18,10 @@ def top_sellers(order_items: DataFrame, current_products: DataFrame, count: int
     ranking = [F.desc("total_revenue"), F.asc_nulls_last("product_name"), F.asc_nulls_last("category")]
     return (
         order_items.groupBy("product_id")
-        .agg(F.expr("sum(net_revenue) AS revenue"), F.expr("sum(quantity) AS units"))
+        .agg(F.sum("net_revenue").alias("revenue"), F.sum("quantity").alias("units"))
         .join(current_products, "product_id")
         .groupBy("product_name", "category")
-        .agg(total("revenue").alias("total_revenue"), F.expr("sum(units) AS units_sold"))
+        .agg(total("revenue").alias("total_revenue"), F.sum("units").alias("units_sold"))
         .orderBy(*ranking)
         .limit(count)
         .select(F.row_number().over(Window.orderBy(*ranking)).alias("position"), "*")
@@ -29,41 +30,44 @@ def top_sellers(order_items: DataFrame, current_products: DataFrame, count: int
 
 def category_margin(order_items: DataFrame, current_products: DataFrame) -> DataFrame:
     """Per category, the margin that its sold units earn at today's list prices, beside the mean discount given."""
+    revenue = total(F.col("units") * F.col("price"))
+    margin = total(F.col("units") * (F.col("price") - F.col("cost")))
     return (
         order_items.groupBy("product_id")
         .agg(
-            F.expr("count(quantity) AS lines"),
-            F.expr("sum(quantity) AS units"),
-            F.expr("sum(discount_pct) FILTER (WHERE quantity IS NOT NULL) AS discount_points"),
+            F.count("quantity").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum(F.when(F.isnotnull("quantity"), F.col("discount_pct"))).alias("discount_points"),
         )
         .where("lines > 0")
         .join(current_products.dropna(subset=["price", "cost"]), "product_id")
         .groupBy("category")
         .agg(
-            F.expr("sum(lines) AS lines"),
-            total("units * price").alias("list_revenue"),
-            total("units * (price - cost)").alias("list_margin"),
-            ratio("sum(units * (price - cost))", "sum(units * price)").alias("margin_rate"),
-            ratio("coalesce(sum(discount_points), 0)", "100 * sum(lines)").alias("discount_rate"),
+            F.sum("lines").alias("lines"),
+            revenue.alias("list_revenue"),
+            margin.alias("list_margin"),
+            ratio(margin, revenue).alias("margin_rate"),
+            ratio(total_or_zero("discount_points"), 100 * F.sum("lines")).alias("discount_rate"),
         )
     )
 
 
-def _with_version_sold(sales: DataFrame, history: DataFrame, *columns: str) -> DataFrame:
-    versions = history.selectExpr("product_id", "valid_from", "valid_to", *columns)
+def _with_version_sold(sales: DataFrame, history: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    versions = history.select("product_id", "valid_from", "valid_to", *columns)
     return join_as_of(sales, versions, "product_id", "sale_time").where("valid_from IS NOT NULL")
 
 
 def category_revenue_as_of(sales: DataFrame, history: DataFrame) -> DataFrame:
     """Quarterly revenue by the category a product had when sold, and how much of it is in another category today."""
-    today = "first(category) OVER (PARTITION BY product_id ORDER BY valid_from DESC)"
+    today = F.first("category").over(Window.partitionBy("product_id").orderBy(F.desc("valid_from")))
+    is_recategorised = ~F.equal_null("category", "category_today")
     return (
-        _with_version_sold(sales, history, "category", f"NOT category <=> {today} AS is_recategorised")
+        _with_version_sold(sales, history, "category", today.alias("category_today"))
         .groupBy(period_start("sale_time", "quarter").alias("quarter_start"), "category")
         .agg(
-            F.expr("count(*) AS lines"),
+            F.count("*").alias("lines"),
             total_or_zero("net_revenue").alias("revenue"),
-            total_or_zero("IF(is_recategorised, net_revenue, NULL)").alias("recategorised_revenue"),
+            total_or_zero(F.when(is_recategorised, F.col("net_revenue"))).alias("recategorised_revenue"),
         )
     )
 
@@ -75,18 +79,14 @@ def realised_margin(sales: DataFrame, history: DataFrame) -> DataFrame:
         .dropna(subset=["gross_revenue", "net_revenue", "cost"])
         .groupBy("product_id")
         .agg(
-            F.expr("sum(quantity) AS units"),
+            F.sum("quantity").alias("units"),
             total("gross_revenue").alias("gross_revenue"),
             total("net_revenue").alias("net_revenue"),
-            total("quantity * cost").alias("cost_of_goods"),
-        )
-        .withColumns(
-            {
-                "margin": F.expr(f"CAST(net_revenue - cost_of_goods AS {TOTAL_TYPE})"),
-                "discount_rate": ratio("gross_revenue - net_revenue", "gross_revenue"),
-                "is_losing": F.expr("net_revenue < cost_of_goods"),
-            }
+            total(F.col("quantity") * F.col("cost")).alias("cost_of_goods"),
         )
+        .withColumn("margin", difference("net_revenue", "cost_of_goods"))
+        .withColumn("discount_rate", ratio(difference("gross_revenue", "net_revenue"), "gross_revenue"))
+        .withColumn("is_losing", F.col("margin") < 0)
     )
 
 
@@ -94,13 +94,15 @@ def price_changes(history: DataFrame) -> DataFrame:
     """Each version that changed a product's price, cost or category, with the values before and after."""
     watched = ("price", "cost", "category")
     return (
-        history.selectExpr("product_id", "valid_from AS changed_at", f"struct({', '.join(watched)}) AS new")
-        .selectExpr("*", "lag(new) OVER (PARTITION BY product_id ORDER BY changed_at) AS old")
+        history.withColumn("new", F.struct(*watched))
+        .withColumn("old", F.lag("new").over(Window.partitionBy("product_id").orderBy("valid_from")))
         .where("old != new")
-        .selectExpr(
-            "product_id", "changed_at", *(f"{age}.{name} AS {age}_{name}" for name in watched for age in ("old", "new"))
+        .select(
+            "product_id",
+            F.col("valid_from").alias("changed_at"),
+            *(F.col(age)[name].alias(f"{age}_{name}") for name in watched for age in ("old", "new")),
         )
-        .withColumn("price_change_ratio", ratio("new_price - old_price", "old_price"))
+        .withColumn("price_change_ratio", ratio(difference("new_price", "old_price"), "old_price"))
     )
 
 
@@ -108,10 +110,11 @@ def bought_together(order_items: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The product pairs that share at least ``min_baskets`` orders, with their lift over independent buying."""
     scratch = Scratch(order_items.sparkSession, "baskets")
     members = scratch.keep(order_items.selectExpr("order_id AS basket", "product_id AS item").dropna().distinct())
-    popular = members.groupBy("item").count().where(f"count >= {min_baskets}")
+    popular = members.groupBy("item").count().where(F.col("count") >= min_baskets)
     pairs = frequent_pairs(having_key_in(members, popular, "item"), min_baskets)
     pairs = pairs.toDF("product_a", "product_b", "baskets_both")
     for side in "ab":
         pairs = lookup(pairs, popular.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
-    return pairs.withColumn("lift", ratio("baskets_both", "CAST(baskets_a AS DOUBLE) * baskets_b") * all_baskets)
+    by_chance = F.col("baskets_a") * ratio("baskets_b", all_baskets)
+    return pairs.withColumn("lift", ratio("baskets_both", by_chance))

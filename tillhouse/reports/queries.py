@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,10 +46,17 @@ def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     return customers.segments(models.order_sales(), models.open_versions("customers"))
 
 
-def customer_value_bands(spark: SparkSession, source: str, as_of: date = REPORTING_DAY) -> DataFrame:
+def customer_value_bands(
+    spark: SparkSession,
+    source: str,
+    as_of: date = REPORTING_DAY,
+    high_value_from: Decimal = customers.HIGH_VALUE_FROM,
+    max_idle_days: int = customers.MAX_IDLE_DAYS,
+) -> DataFrame:
     """Buying customers sorted into high value, regular and at risk."""
     models = open_models(spark, source)
-    return customers.value_bands(models.sales(), models.open_versions("customers"), as_of)
+    accounts = models.open_versions("customers")
+    return customers.value_bands(models.sales(), accounts, as_of, high_value_from, max_idle_days)
 
 
 def deleted_customer_sales(spark: SparkSession, source: str) -> DataFrame:

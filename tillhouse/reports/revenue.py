@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import TOTAL_TYPE, ratio, total, total_or_zero
+from tillhouse.functions.measures import difference, ratio, total, total_or_zero
 from tillhouse.functions.times import period_start
 from tillhouse.operators.joins import having_key_in
 
+# How a month, a quarter and a year are written: '2024-03', '2024-Q1' and '2024'.
+_PERIOD_FORMATS = ("yyyy-MM", "yyyy-'Q'Q", "yyyy")
+
 
 def by_store(order_sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Net revenue per store name and city, highest first."""
-    per_store = order_sales.groupBy("store_id").agg(total("net_revenue").alias("revenue"))
     return (
-        per_store.join(stores, "store_id")
+        order_sales.groupBy("store_id")
+        .agg(total("net_revenue").alias("revenue"))
+        .join(stores, "store_id")
         .groupBy("store_name", "city")
         .agg(total("revenue").alias("total_revenue"))
         .orderBy(F.desc("total_revenue"), "store_name", "city")
@@ -28,12 +32,11 @@ def week_over_week(sales: DataFrame, stores: DataFrame) -> DataFrame:
         .agg(total_or_zero("net_revenue").alias("revenue"))
         .where("week_start IS NOT NULL")
     )
-    by_week = "(PARTITION BY store_id ORDER BY week_start)"
-    previous = f"IF(lag(week_start) OVER {by_week} = week_start - 7, lag(revenue) OVER {by_week}, NULL)"
+    week_before = Window.partitionBy("store_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return (
         having_key_in(weekly, stores, "store_id")
-        .selectExpr("*", f"{previous} AS previous_revenue")
-        .selectExpr("*", f"CAST(revenue - previous_revenue AS {TOTAL_TYPE}) AS revenue_change")
+        .withColumn("previous_revenue", F.max("revenue").over(week_before))
+        .withColumn("revenue_change", difference("revenue", "previous_revenue"))
         .withColumn("change_ratio", ratio("revenue_change", "previous_revenue"))
     )
 
@@ -44,21 +47,18 @@ def calendar_rollup(order_sales: DataFrame, stores: DataFrame) -> DataFrame:
     Orders are summed per month, store and customer before the eight groupings multiply the rows.
     """
     amounts = ("gross_revenue", "net_revenue", "order_discounts")
-    per_customer = (
+    periods = F.array(*(F.date_format("month", written) for written in _PERIOD_FORMATS), F.lit("all"))
+    return (
         having_key_in(order_sales, stores, "store_id")
         .withColumnRenamed("discount_amount", "order_discounts")
         .groupBy(period_start("ordered_at", "month").alias("month"), "store_id", "customer_id")
-        .agg(F.expr("count(*) AS orders"), *(F.sum(amount).alias(amount) for amount in amounts))
+        .agg(F.count("*").alias("orders"), *(F.sum(amount).alias(amount) for amount in amounts))
         .where("month IS NOT NULL")
-    )
-    year, month = "left(CAST(month AS STRING), 4)", "left(CAST(month AS STRING), 7)"
-    quarter = f"concat({year}, '-Q', quarter(month))"
-    return (
-        per_customer.selectExpr("*", f"explode(array({month}, {quarter}, {year}, 'all')) AS period")
+        .withColumn("period", F.explode(periods))
         .groupingSets([["period", "store_id"], ["period"]], "period", "store_id")
         .agg(
-            F.expr("sum(orders) AS orders"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
+            F.sum("orders").alias("orders"),
+            F.count_distinct("customer_id").alias("customers"),
             *(total_or_zero(amount).alias(amount) for amount in amounts),
         )
     )
@@ -69,21 +69,22 @@ def holiday_uplift(sales: DataFrame, stores: DataFrame, dim_date: DataFrame) ->
 
     All calendar days from a store's first sale to its last count, also those without one.
     """
-    kind = "CASE WHEN is_public_holiday THEN 'holiday' WHEN is_weekend THEN 'weekend' ELSE 'weekday' END"
-    calendar = dim_date.selectExpr("date", f"{kind} AS day_kind")
-    day = F.expr("CAST(sale_time AS DATE) AS date")
-    daily = sales.groupBy("store_id", day).agg(F.expr("sum(net_revenue) AS revenue"))
-    next_sale = "lead(date) OVER (PARTITION BY store_id ORDER BY date)"
+    kind = F.when(F.col("is_public_holiday"), "holiday").when(F.col("is_weekend"), "weekend").otherwise("weekday")
+    calendar = dim_date.select("date", kind.alias("day_kind"))
+    daily = sales.groupBy("store_id", F.to_date("sale_time").alias("date")).agg(F.sum("net_revenue").alias("revenue"))
+    in_store = Window.partitionBy("store_id")
+    idle_until = F.coalesce(F.date_sub(F.lead("date").over(in_store.orderBy("date")), 1), "date")
     every_day = (
         having_key_in(daily.join(calendar, "date", "left_semi"), stores, "store_id")
-        .selectExpr("store_id", "revenue", "date AS sold_on", f"coalesce({next_sale} - 1, date) AS idle_until")
-        .selectExpr("*", "explode(sequence(sold_on, idle_until)) AS date")
+        .withColumn("idle_until", idle_until)
+        .select("store_id", "revenue", F.posexplode(F.sequence("date", "idle_until")).alias("idle_days", "date"))
     )
-    on_weekdays = "max(IF(day_kind = 'weekday', revenue_per_day, NULL)) OVER (PARTITION BY store_id)"
+    taken = F.when(F.col("idle_days") == 0, F.col("revenue"))
+    on_weekdays = F.max(F.when(F.col("day_kind") == "weekday", F.col("revenue_per_day"))).over(in_store)
     return (
         every_day.join(calendar, "date")
         .groupBy("store_id", "day_kind")
-        .agg(F.expr("count(*) AS days"), total_or_zero("IF(date = sold_on, revenue, NULL)").alias("revenue"))
+        .agg(F.count("*").alias("days"), total_or_zero(taken).alias("revenue"))
         .withColumn("revenue_per_day", ratio("revenue", "days"))
         .withColumn("uplift", ratio("revenue_per_day", on_weekdays))
     )

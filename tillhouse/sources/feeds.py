@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import MAXYEAR, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.readers import read_time
-from tillhouse.operators.merge import latest_per_key, union_all
+from tillhouse.functions.times import time_literal
+from tillhouse.operators.merge import first_per_key, newest_first, union_all
 from tillhouse.session import concurrently
 from tillhouse.sources.entities import ENTITIES, PAGES_SCHEMA, WATERMARKS_SCHEMA
 
@@ -26,12 +27,14 @@ def changed_between(records: DataFrame, first: datetime, last: datetime | None =
     Parquet cannot filter on a parsed time, so a wider condition on the text goes with it: the day written in any
     zone is at most one off the UTC day. Text that starts with a space sorts before '!' and always passes.
     """
-    exact = f"changed_at >= TIMESTAMP_NTZ '{first}'"
-    near = f"updated_at >= CAST(DATE '{first.date()}' - 1 AS STRING)"
+    text, instant = F.col("updated_at"), F.col("changed_at")
+    exact = instant >= time_literal(first)
+    near = text >= F.date_sub(F.to_date(time_literal(first)), 1).cast("string")
     if last:
-        exact += f" AND changed_at <= TIMESTAMP_NTZ '{last}'"
-        near += f" AND updated_at < concat(least(DATE '{last.date()}' + 1, DATE '{date.max}'), '~')"
-    return records.where(f"(({near}) OR updated_at < '!') AND {exact}")
+        exact &= instant <= time_literal(last)
+        if last.year < MAXYEAR:
+            near &= text < (last.date() + timedelta(days=2)).isoformat()
+    return records.where((near | (text < "!")) & exact)
 
 
 def across_entities(rows_of: Callable[[str], DataFrame], entities: Iterable[str] = ENTITIES) -> DataFrame:
@@ -68,14 +71,14 @@ class Feeds:
         """Every delivered row of an entity, with its ``changed_at``."""
         rows = self.spark.read.schema(ENTITIES[entity].feed_schema).parquet(self.path(entity))
         if self.after_run:
-            rows = rows.where(f"run_date > DATE '{self.after_run}'")
+            rows = rows.where(F.col("run_date") > self.after_run)
         if self.through_run:
-            rows = rows.where(f"run_date <= DATE '{self.through_run}'")
+            rows = rows.where(F.col("run_date") <= self.through_run)
         return with_change_time(rows)
 
     def current(self, entity: str) -> DataFrame:
         """Each id's current record: the latest ``changed_at``, then the highest ``record_no``."""
-        return latest_per_key(self.records(entity), ["id"])
+        return first_per_key(self.records(entity), ["id"], newest_first())
 
     def pages(self) -> DataFrame:
         """The API's responses in the run that is still to be landed."""

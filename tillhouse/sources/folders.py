@@ -6,7 +6,7 @@ import tempfile
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -88,8 +88,8 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_and_count(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    def keep_and_count(self, rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
         """Like ``keep``, and count the rows that meet a condition while they are written."""
         seen = Observation()
-        kept = self.keep(rows.observe(seen, F.expr(f"count_if({condition}) AS rows")))
+        kept = self.keep(rows.observe(seen, F.count_if(F.lit(condition)).alias("rows")))
         return kept, seen.get["rows"]

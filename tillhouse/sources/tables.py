@@ -20,11 +20,11 @@ from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.merge import latest_per_key, outranking, upsert, with_keys_of
+from tillhouse.operators.merge import first_per_key, newest_first, outranking, upsert, with_keys_of
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.literals import no_rows
 
@@ -38,6 +38,14 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this one was writing it. The other job's write stands."""
 
 
+def _within_range(batch: DataFrame, column: str) -> Column:
+    """Whether a column is null or within the batch's range of it, as constants that Parquet can filter by."""
+    # The two ends travel as text, which spares times the conversions between Python's zone and the session's.
+    ends = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(end).cast(batch.schema[column].dataType) for end in ends)
+    return F.col(column).between(low, high) | F.isnull(column)
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table: its commit folders, oldest first. Under a key, a later commit's row wins."""
@@ -65,9 +73,8 @@ class Version:
         if not self.commits:
             return self.read()
         key, on = self.table.key, on or self.table.key
-        low, high = batch.agg(F.min(on[0]), F.max(on[0])).first()
         stored, wanted = self._scan(self.commits), batch.select(*on).distinct()
-        found = with_keys_of(stored.where(F.col(on[0]).between(low, high) | F.isnull(on[0])), wanted, on)
+        found = with_keys_of(stored.where(_within_range(batch, on[0])), wanted, on)
         if key and len(self.commits) > 1:
             if set(on) <= set(key):
                 found = self._winners(found)
@@ -81,7 +88,7 @@ class Version:
         return dataclasses.replace(self, commits=self.commits[start:stop])
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.table.key, ["commit DESC"])
+        return first_per_key(rows, self.table.key, [F.desc("commit")])
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         spark, path = self.table.spark, self.table.path
@@ -148,7 +155,7 @@ class Table:
 
         The table then ends the same however the records are batched, ordered or repeated.
         """
-        newest = latest_per_key(records, self.key, [f"{time} DESC", "record_no DESC"])
+        newest = first_per_key(records, self.key, newest_first(time))
         if self.exists():
             newest = outranking(newest, self.current().read_matching(records), self.key, [time, "record_no"])
         return self.upsert(newest, label)

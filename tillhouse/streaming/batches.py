@@ -77,10 +77,10 @@ def move_totals(table: Table, before: DataFrame, after: DataFrame, label: str) -
     measures = {name: kind for name, kind in after.dtypes if name not in table.key}
 
     def summed(rows: DataFrame) -> DataFrame:
-        sums = (F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in measures.items())
+        sums = (F.sum(name).cast(kind).alias(name) for name, kind in measures.items())
         return rows.groupBy(*table.key).agg(*sums)
 
-    taken_back = before.selectExpr(*table.key, *(f"-{name} AS {name}" for name in measures))
+    taken_back = before.withColumns({name: -F.col(name) for name in measures})
     change = summed(after.unionByName(taken_back))
     if not table.exists():
         table.upsert(change, label)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.readers import read_time
-from tillhouse.ingest.landing import landing_rows, landing_table
+from tillhouse.ingest.landing import landing_rows, landing_table, with_fields
 from tillhouse.models.payments import route_payments
 from tillhouse.models.staging import stage
+from tillhouse.sources.feeds import with_change_time
 from tillhouse.sources.pages import distinct_pages
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -33,20 +33,18 @@ def page_landing_job(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def landing_summary(landing: DataFrame) -> DataFrame:
     """Per entity: its pages, what became of their records, and the latest change landed."""
-    rows = landing.select(
-        "entity",
-        "outcome",
-        F.expr("coalesce(position, 1) = 1 AS opens_page"),
-        F.expr("fields['id'] AS id"),
-        read_time("fields['updated_at']").alias("changed_at"),
-    )
-    return rows.groupBy("entity").agg(
-        F.expr("count_if(opens_page) AS pages"),
-        F.expr("count_if(outcome = 'bad_page') AS bad_pages"),
-        F.expr("count_if(outcome = 'landed') AS landed"),
-        F.expr("count_if(outcome = 'no_id') AS rejected"),
-        F.expr("count(DISTINCT id) AS distinct_ids"),
-        F.expr("max(IF(outcome = 'landed', changed_at, NULL)) AS latest_updated_at"),
+    outcome, opens_page = F.col("outcome"), F.coalesce("position", F.lit(1)) == 1
+    return (
+        with_change_time(with_fields(landing, "id", "updated_at"))
+        .groupBy("entity")
+        .agg(
+            F.count_if(opens_page).alias("pages"),
+            F.count_if(outcome == "bad_page").alias("bad_pages"),
+            F.count_if(outcome == "landed").alias("landed"),
+            F.count_if(outcome == "no_id").alias("rejected"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.max(F.when(outcome == "landed", F.col("changed_at"))).alias("latest_updated_at"),
+        )
     )
 
 

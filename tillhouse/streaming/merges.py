@@ -40,8 +40,8 @@ def merge_product_batch(products: DataFrame, warehouse: Warehouse, label: str) -
     """
     table, records = live_product_history(warehouse), products
     if table.exists():
-        earliest = products.groupBy("product_id").agg(F.expr("min(updated_at) AS earliest")).dropna()
-        reaches_past = "valid_to IS NULL OR valid_to > earliest"
+        earliest = products.groupBy("product_id").agg(F.min("updated_at").alias("earliest")).dropna()
+        reaches_past = F.isnull("valid_to") | (F.col("valid_to") > F.col("earliest"))
         versions = table.current().read_matching(products, ["product_id"])
         affected = lookup(versions, earliest, "product_id", "left_semi", reaches_past)
         records = products.unionByName(affected.drop("valid_to").withColumnRenamed("valid_from", "updated_at"))

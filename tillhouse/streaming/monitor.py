@@ -38,13 +38,16 @@ def payment_monitor_job(records: DataFrame, warehouse: Warehouse, patience: str
 
     A file may go uncounted if it turns up after those of a run that is more than ``patience`` later.
     """
+    # Days become instants and back by plain arithmetic, so that the session's time zone cannot move a week.
+    delivered = F.timestamp_seconds(F.unix_date("run_date").cast("long") * SECONDS_PER_DAY)
+    week_start = F.date_from_unix_date((F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int"))
     weeks = (
         route_payments(stage("payments", records, keep=["run_date", "record_no"]))
-        .selectExpr("record_no", "route", f"timestamp_seconds(unix_date(run_date) * {SECONDS_PER_DAY}L) AS delivered")
+        .select("record_no", "route", delivered.alias("delivered"))
         .withWatermark("delivered", patience)
         .dropDuplicates(["record_no", "delivered"])
         .groupBy(F.window("delivered", "7 days", startTime=_TO_MONDAY))
-        .agg(*(F.expr(f"count_if(route = '{route}') AS {route}") for route in ROUTES))
+        .agg(*(F.count_if(F.col("route") == route).alias(route) for route in ROUTES))
+        .select(week_start.alias("week_start"), *ROUTES)
     )
-    week_start = f"date_from_unix_date(unix_seconds(window.start) DIV {SECONDS_PER_DAY}) AS week_start"
-    return StreamJob("payment_monitor", weeks.selectExpr(week_start, *ROUTES), warehouse, store_week_batch)
+    return StreamJob("payment_monitor", weeks, warehouse, store_week_batch)

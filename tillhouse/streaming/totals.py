@@ -35,13 +35,13 @@ def live_stock_flow(warehouse: Warehouse) -> DataFrame:
 
 def _stock_entries(movements: DataFrame) -> DataFrame:
     return movements.select(
-        F.expr("CAST(movement_date AS DATE) AS snapshot_date"),
+        F.to_date("movement_date").alias("snapshot_date"),
         "product_id",
         "store_id",
-        F.expr("1L AS movements"),
+        F.lit(1).cast("long").alias("movements"),
         units_in("quantity").alias("quantity_in"),
         units_out("quantity").alias("quantity_out"),
-        F.expr("coalesce(quantity, 0L) AS net_quantity"),
+        F.zeroifnull("quantity").cast("long").alias("net_quantity"),
     ).dropna(subset=_STOCK_KEY)
 
 
@@ -74,11 +74,11 @@ def _revenue_entries(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return (
         sales(lines, orders.drop("record_no"))
         .where("sale_time IS NOT NULL")
-        .selectExpr(
-            "CAST(sale_time AS DATE) AS sale_date",
+        .select(
+            F.to_date("sale_time").alias("sale_date"),
             "store_id",
-            "1L AS lines",
-            f"CAST(coalesce(net_revenue, 0) AS {TOTAL_TYPE}) AS revenue",
+            F.lit(1).cast("long").alias("lines"),
+            F.zeroifnull("net_revenue").cast(TOTAL_TYPE).alias("revenue"),
         )
     )
 
