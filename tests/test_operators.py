@@ -13,6 +13,7 @@ from tillhouse.operators.joins import having_key_in, join_as_of, lookup, orphans
 from tillhouse.operators.merge import changed_rows, first_per_key, newest_first
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.session import concurrently
+from tillhouse.sources.folders import Scratch
 from tillhouse.sources.tables import Table
 
 START = datetime(2024, 1, 1)
@@ -103,6 +104,18 @@ def test_shortest_paths_equal_a_breadth_first_search(spark):
     assert rows_of(found, "node", "hops", "origin") == in_order((node, *path) for node, path in reached.items())
 
 
+def test_a_long_chain_with_many_loops_and_dead_ends_takes_few_passes(spark, monkeypatch):
+    chain = [(f"c{number}", f"c{number + 1}", 2) for number in range(1000)]
+    loops = [(f"c{number + 3}", f"c{number}", 1) for number in range(5, 1000, 10)]
+    dead_ends = [(f"lost {number}", f"c{number}", 1) for number in range(10, 1000, 10)]
+    passes, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: passes.append(rows) or keep(scratch, rows))
+    edges = frame(spark, "parent STRING, node STRING, preference INT", [*chain, *loops, *dead_ends])
+    found = shortest_paths(edges, frame(spark, "node STRING, origin INT", [("c0", 1)]))
+    assert dict(rows_of(found, "node", "hops")) == {f"c{number}": number for number in range(1001)}
+    assert len(passes) < 15
+
+
 @pytest.mark.parametrize("min_baskets, block_size", [(1, 4), (3, 4), (5, 64)])
 def test_frequent_pairs_are_exact_with_giant_baskets(spark, min_baskets, block_size):
     random = Random(5)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, orphans
+from tillhouse.operators.joins import having_key_in, lookup, orphans
 from tillhouse.operators.merge import union_all, upsert
 from tillhouse.sources.folders import Scratch
 
@@ -18,21 +18,23 @@ _JUMPS_PER_PASS = 3
 def tree_roots(parents: DataFrame, scratch: Scratch) -> DataFrame:
     """For (``node``, ``parent``) rows, one per node: each node's ``root`` and the ``hops`` to it.
 
-    A root is a parent without a row of its own; nodes that lead into a loop are left out. In each pass a node takes
-    over the pointers of its ancestors, which multiplies its reach.
+    A link is one hop long unless the rows say otherwise in ``hops``. A root is a parent without a row of its own;
+    nodes that lead into a loop are left out. In each pass a node takes over the pointers of its ancestors, which
+    multiplies its reach.
     """
-    pointers = parents.selectExpr("node", "parent AS root", "1L AS hops", "false AS done")
+    length = F.col("hops") if "hops" in parents.columns else F.lit(1)
+    pointers = parents.select("node", "parent", length.cast("long"), F.lit(False)).toDF("node", "root", "hops", "done")
+    jumped = [
+        "node",
+        F.coalesce("next_root", "root").alias("root"),
+        (F.col("hops") + F.zeroifnull("more_hops")).alias("hops"),
+        F.coalesce("next_done", F.lit(True)).alias("done"),
+    ]
     waiting = None
     while True:
-        ahead = pointers.selectExpr("node AS root", "root AS next_root", "hops AS more_hops", "done AS next_done")
-        moving = pointers.where("NOT done")
+        moving, ahead = pointers.where("NOT done"), pointers.toDF("root", "next_root", "more_hops", "next_done")
         for _ in range(_JUMPS_PER_PASS):
-            moving = lookup(moving, ahead, "root").selectExpr(
-                "node",
-                "coalesce(next_root, root) AS root",
-                "hops + coalesce(more_hops, 0) AS hops",
-                "coalesce(next_done, true) AS done",
-            )
+            moving = lookup(moving, ahead, "root").select(*jumped)
         pointers, still_waiting = scratch.keep_and_count(pointers.where("done").unionByName(moving), ~F.col("done"))
         # Each pass finishes some node that has a root, so once none finishes only loops are left.
         if still_waiting in (0, waiting):
@@ -67,27 +69,57 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its fewest ``hops`` from any start and that start's ``origin``, the lowest on ties.
 
     ``edges`` lead from ``parent`` to ``node`` and may fork and loop; ``starts`` holds (``node``, ``origin``).
-    Instead of one pass per hop, each node picks one parent, at first by the lowest ``preference``, and the trees so
-    formed are measured at once. Nodes that see a better parent switch to it, until none does.
+
+    Nodes with a single parent form unbranched stretches, which are measured at once. That leaves only the junctions,
+    the nodes with several parents, and shortcuts between them. Plain loops and dead ends drop out on the way.
     """
     scratch = Scratch(edges.sparkSession, "paths")
-    starts = starts.groupBy("node").agg(F.min("origin").alias("origin"))
-    edges = orphans(edges.where("node != parent"), starts, "node")
-    chosen = edges.groupBy("node").agg(F.min_by("parent", "preference").alias("parent"))
-    one_more_hop = F.struct((F.col("path.hops") + 1).alias("hops"), "path.origin")
+    reached = starts.groupBy("node").agg(F.min("origin").alias("origin"), F.lit(0).cast("long").alias("hops"))
+    links = (
+        orphans(edges.where("node != parent"), reached, "node")
+        .groupBy("node", "parent")
+        .agg(F.min("preference").alias("preference"))
+    )
+    junctions, junction_count = scratch.keep_and_count(links.groupBy("node").count().where("count > 1").select("node"))
+    stretches = tree_roots(orphans(links, junctions, "node"), scratch)
+    if junction_count:
+        shortcuts = (
+            lookup(having_key_in(links, junctions, "node"), stretches.withColumnRenamed("node", "parent"), "parent")
+            .withColumns({"parent": F.coalesce("root", "parent"), "hops": F.zeroifnull("hops") + 1})
+            .where("node != parent")
+        )
+        may_be_reached = junctions.union(reached.select("node")).toDF("parent")
+        reached = _settle(scratch.keep(having_key_in(shortcuts, may_be_reached, "parent")), reached, scratch)
+    return _with_descendants(reached, stretches)
+
+
+def _settle(edges: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Shortest paths over edges of any length in ``hops``.
+
+    Instead of one pass per edge, each node picks one parent, at first by the lowest ``preference``, and the trees so
+    formed are measured at once. Nodes that see a better parent switch to it, until none does.
+    """
+    first_choice = F.min_by(F.struct("parent", "hops"), "preference")
+    chosen = edges.groupBy("node").agg(first_choice.alias("edge")).select("node", "edge.*")
+    over_edge = F.struct((F.col("path.hops") + F.col("hops")).alias("hops"), "path.origin")
     while True:
-        chosen = scratch.keep(chosen)
-        reached = lookup(tree_roots(chosen, scratch), starts.withColumnRenamed("node", "root"), "root", "inner")
-        reached = reached.drop("root").unionByName(starts.selectExpr("node", "0L AS hops", "origin"))
+        reached = _with_descendants(starts, tree_roots(chosen, scratch))
         paths = reached.select("node", F.struct("hops", "origin").alias("path"))
         better, switches = scratch.keep_and_count(
             lookup(edges, paths.toDF("parent", "path"), "parent", "inner")
             .groupBy("node")
-            .agg(F.min(F.struct(one_more_hop.alias("path"), "parent")).alias("best"))
+            .agg(F.min(F.struct(over_edge.alias("path"), "parent", "hops")).alias("best"))
             .join(paths, "node", "left")
             .where("path IS NULL OR best.path < path")
-            .select("node", "best.parent")
+            .select("node", "best.parent", "best.hops")
         )
         if not switches:
             return reached
-        chosen = upsert(chosen, better, ["node"])
+        chosen = scratch.keep(upsert(chosen, better, ["node"]))
+
+
+def _with_descendants(reached: DataFrame, trees: DataFrame) -> DataFrame:
+    """The reached nodes, and those whose root in ``trees`` is one of them."""
+    roots = reached.withColumnsRenamed({"node": "root", "hops": "root_hops"})
+    below = lookup(trees, roots, "root", "inner").withColumn("hops", F.col("hops") + F.col("root_hops"))
+    return reached.unionByName(below.select(*reached.columns))

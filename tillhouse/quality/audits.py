@@ -19,11 +19,12 @@ from tillhouse.sources.literals import literal_rows
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """One row per column with the table's ``row_count`` and the column's ``null_count``, from a single pass."""
-    nulls = (F.count_if(F.isnull(column)).alias(column) for column in rows.columns)
-    counts = rows.agg(F.count("*").alias("row_count"), *nulls)
-    entries = F.map_from_arrays(F.lit(rows.columns), F.array(*rows.columns))
-    by_column = counts.select(F.explode(entries).alias("column_name", "null_count"), "row_count")
-    return by_column.select("column_name", "row_count", "null_count")
+    filled = F.map_from_arrays(F.lit(rows.columns), F.array(*map(F.count, rows.columns)))
+    return (
+        rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        .select("row_count", F.explode("filled").alias("column_name", "value_count"))
+        .select("column_name", "row_count", (F.col("row_count") - F.col("value_count")).alias("null_count"))
+    )
 
 
 def cast_rejects(entity: str, records: DataFrame) -> DataFrame:
