@@ -36,7 +36,8 @@ def store_week_batch(weeks: DataFrame, warehouse: Warehouse, label: str) -> None
 def payment_monitor_job(records: DataFrame, warehouse: Warehouse, patience: str = "35 days") -> StreamJob:
     """Keep ``weekly_routes`` up to date from a stream of payment records.
 
-    A file may go uncounted if it turns up after those of a run that is more than ``patience`` later.
+    A file may go uncounted if it turns up after those of a run that is more than ``patience`` later. So do runs
+    dated before 1970, where Spark's watermark starts.
     """
     # Days become instants and back by plain arithmetic, so that the session's time zone cannot move a week.
     delivered = F.timestamp_seconds(F.unix_date("run_date").cast("long") * SECONDS_PER_DAY)
