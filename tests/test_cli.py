@@ -12,10 +12,12 @@ from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module", autouse=True)
-def same_session(spark):
+def requested_settings(spark):
+    """Gives the commands the tests' session, and lists the settings that they asked for."""
+    requests = []
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("tillhouse.cli.build_session", lambda: spark)
-        yield
+        patch.setattr("tillhouse.cli.build_session", lambda settings: requests.append(settings) or spark)
+        yield requests
 
 
 def run(*arguments) -> int:
@@ -76,6 +78,13 @@ def test_extract_load_backfill_and_repair_work_on_their_own(spark, small, tmp_pa
     assert warehouse.raw("orders").read().count() == warehouse.lake("orders").read().count() > 1
 
 
+def test_the_sales_fact_is_built_and_refreshed_under_given_settings(small, tmp_path, capsys, requested_settings):
+    folders = ("--source", small, "--warehouse", tmp_path)
+    assert run("--conf", "spark.app.name=a=b", "refresh-sales", *folders, "--build-through", "2025-06-30") == 0
+    assert "change_kind" in capsys.readouterr().out
+    assert requested_settings[-1] == {"spark.app.name": "a=b"}
+
+
 def test_queries_are_listed_and_take_parameters(spark, small, tmp_path, capsys):
     assert run("list") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
@@ -84,7 +93,9 @@ def test_queries_are_listed_and_take_parameters(spark, small, tmp_path, capsys):
     assert rows_of(spark.read.csv(str(saved), header=True), "position") == [("1",), ("2",), ("3",)]
 
 
-@pytest.mark.parametrize("assignment, message", [("size=3", "no parameter 'size'"), ("count=many", "cannot read")])
+@pytest.mark.parametrize(
+    "assignment, message", [("size=3", "no parameter 'size'"), ("count=many", "cannot read"), ("3", "not of the form")]
+)
 def test_wrong_parameters_are_explained(small, capsys, assignment, message):
     with pytest.raises(SystemExit, match="2"):
         run("query", "top_products", "--source", small, "--set", assignment)

@@ -7,12 +7,12 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import named_queries
 from tillhouse.ingest import lake
@@ -24,6 +24,7 @@ from tillhouse.models.payments import RefundRule
 from tillhouse.models.star import Rules, WarehouseModels
 from tillhouse.plans.daily import STEPS, Retry, run_daily
 from tillhouse.plans.publish import publish_to_catalog, register_marts, register_staging
+from tillhouse.plans.refresh import build_sales, refresh_sales
 from tillhouse.plans.status import warehouse_status
 from tillhouse.quality.suite import check_marts
 from tillhouse.session import build_session
@@ -41,8 +42,19 @@ class UsageError(ValueError):
     """The arguments are well-formed but do not fit the chosen job."""
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"'{text}' is not of the form NAME=VALUE")
+    return name, value
+
+
+def _session(args: Namespace) -> SparkSession:
+    return build_session(settings=dict(args.conf))
+
+
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
+    return Warehouse(_session(args), args.warehouse)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -60,7 +72,7 @@ def _daily(args: Namespace) -> int | None:
     """Run the daily job, or some of its steps: land, load, snapshot, rebuild the marts and test them."""
     calendar = Calendar(args.calendar_from, args.calendar_to, (*PUBLIC_HOLIDAYS, *args.holiday))
     tests = run_daily(
-        build_session(),
+        _session(args),
         args.source,
         args.warehouse,
         args.run_time,
@@ -104,6 +116,15 @@ def _backfill(args: Namespace) -> None:
         print(f"{entity}: loaded {days} day(s)")
 
 
+def _refresh_sales(args: Namespace) -> None:
+    """Bring a sales fact that is built from the feeds up to their latest run, and show the rows that changed."""
+    warehouse = _warehouse(args)
+    feeds = Feeds(warehouse.spark, args.source)
+    if args.build_through:
+        build_sales(feeds, warehouse, args.build_through)
+    _deliver(refresh_sales(feeds, warehouse), args)
+
+
 def _test(args: Namespace) -> int | None:
     """Run the data tests on the stored marts."""
     tests = check_marts(_warehouse(args))
@@ -150,14 +171,13 @@ def _query(args: Namespace) -> None:
     """Run a named query."""
     query = named_queries()[args.name]
     parameters = _parameters(query, args.set)
-    _deliver(query(build_session(), args.source, **parameters), args)
+    _deliver(query(_session(args), args.source, **parameters), args)
 
 
-def _parameters(query: Callable, assignments: Sequence[str]) -> dict[str, object]:
+def _parameters(query: Callable, assignments: Sequence[tuple[str, str]]) -> dict[str, object]:
     defaults = {name: parameter.default for name, parameter in list(inspect.signature(query).parameters.items())[2:]}
     values = {}
-    for assignment in assignments:
-        name, _, text = assignment.partition("=")
+    for name, text in assignments:
         if name not in defaults:
             raise UsageError(f"{query.__name__} has no parameter '{name}'; it has: {', '.join(defaults) or 'none'}")
         try:
@@ -177,6 +197,8 @@ def _parser() -> ArgumentParser:
     result.add_argument("--format", choices=("parquet", "csv", "json", "orc"), default="parquet")
 
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", **assignments, help="a Spark setting, which overrides the recommended ones")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[Namespace], int | None], *shared: ArgumentParser) -> ArgumentParser:
@@ -194,6 +216,8 @@ def _parser() -> ArgumentParser:
     days.add_argument("last_day", type=date.fromisoformat)
     days.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP, help="progress is saved after each step")
     days.add_argument("--redo", action="store_true", help="also load the days that are recorded as done")
+    refresh = command("refresh-sales", _refresh_sales, source, warehouse, result)
+    refresh.add_argument("--build-through", type=date.fromisoformat, help="first build the fact up to this run day")
     command("test", _test, warehouse, result)
     command("publish", _publish, warehouse).add_argument("schema")
     sql = command("sql", _sql, warehouse, result)
@@ -204,7 +228,7 @@ def _parser() -> ArgumentParser:
     command("list", _list)
     query = command("query", _query, source, result)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="such as output=FOLDER")
+    query.add_argument("--set", **assignments, help="a parameter of the query, such as output=FOLDER")
     return parser
 
 

@@ -12,7 +12,7 @@ from tillhouse.models.star import MARTS, FeedModels
 from tillhouse.operators.merge import union_all
 from tillhouse.plans import publish
 from tillhouse.plans.daily import run_daily
-from tillhouse.plans.refresh import refresh_sales
+from tillhouse.plans.refresh import build_sales, refresh_sales
 from tillhouse.plans.status import mart_totals, warehouse_status
 from tillhouse.quality.audits import null_counts
 from tillhouse.quality.checks import failing_values
@@ -78,8 +78,8 @@ def fct_sales_refresh(
 ) -> DataFrame:
     """Store the sales fact as of a cut-off, merge in the later runs, and return the rows that changed."""
     feeds, warehouse = Feeds(spark, source), Warehouse(spark, output)
-    warehouse.mart("fct_sales").replace(FeedModels(feeds.through(cut_off)).fact("fct_sales"))
-    return refresh_sales(feeds, warehouse, cut_off)
+    build_sales(feeds, warehouse, through=cut_off)
+    return refresh_sales(feeds, warehouse)
 
 
 def daily_warehouse_run(

@@ -1,4 +1,8 @@
-"""Bringing the stored sales fact up to date by rebuilding only the lines that new runs can have changed."""
+"""Keeping a sales fact that is built from the feeds up to date, by rebuilding only the lines that new runs touch.
+
+Each version of the fact is labelled with the last run that it covers. Rows and label are published together, so a
+stopped refresh is simply started again.
+"""
 
 from __future__ import annotations
 
@@ -15,23 +19,39 @@ from tillhouse.operators.joins import having_key_in, lookup
 from tillhouse.operators.merge import changed_rows, first_per_key, newest_first
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.folders import Scratch
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 _DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_employee")
+_ENTITIES = ("order_items", "orders", "customers", "products", "stores", "employees")
+
 
+def build_sales(feeds: Feeds, warehouse: Warehouse, through: date) -> Table:
+    """Replace ``fct_sales`` with the fact as it stood after the run of a day."""
+    fact = FeedModels(feeds.through(through)).fact("fct_sales")
+    return warehouse.mart("fct_sales").replace(fact, label=through.isoformat())
 
-def refresh_sales(feeds: Feeds, warehouse: Warehouse, built_through: date) -> DataFrame:
-    """Merge the runs after ``built_through`` into the stored ``fct_sales``, which then equals a full rebuild.
 
-    Returns the rows that changed, with their ``change_kind``; they are stored as ``audit/sales_changes`` too.
+def refresh_sales(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
+    """Merge the runs that the stored ``fct_sales`` does not cover yet, after which it equals a full rebuild.
+
+    Returns the rows that changed, with their ``change_kind``; they are stored as ``audit/sales_changes`` too. Start
+    it only when a run has been delivered in full, since no run is looked at twice.
     """
-    table, models = warehouse.mart("fct_sales"), FeedModels(feeds)
+    table = warehouse.mart("fct_sales")
+    stored = table.current()
+    if stored.label is None:
+        raise ValueError(f"{table.path} does not say which runs it covers; make it with build_sales first")
+    built_through = date.fromisoformat(stored.label)
+    through = feeds.after(built_through).last_run(_ENTITIES) or built_through
+    feeds = feeds.through(through)
+
     lines = Scratch(feeds.spark, "refresh").keep(_current(feeds, "order_items", _affected_lines(feeds, built_through)))
     orders = _current(feeds, "orders", lines.selectExpr("order_id AS id").distinct())
-    rebuilt = facts.fct_sales(lines, orders, *(models.dimension(name, current_only=True) for name in _DIMENSIONS))
-    changed = changed_rows(table.current().read_matching(lines), rebuilt, table.key)
+    dimensions = (FeedModels(feeds).dimension(name, current_only=True) for name in _DIMENSIONS)
+    changed = changed_rows(stored.read_matching(lines), facts.fct_sales(lines, orders, *dimensions), table.key)
     changes = warehouse.audit("sales_changes").replace(changed).read()
-    table.upsert(changes.drop("change_kind"))
+    table.upsert(changes.drop("change_kind"), label=through.isoformat())
     return changes
 
 

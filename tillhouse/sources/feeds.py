@@ -80,6 +80,11 @@ class Feeds:
         """Each id's current record: the latest ``changed_at``, then the highest ``record_no``."""
         return first_per_key(self.records(entity), ["id"], newest_first())
 
+    def last_run(self, entities: Iterable[str] = ENTITIES) -> date | None:
+        """The day of the latest run that delivered a record of any of the entities."""
+        runs = union_all(self.records(entity).select("run_date") for entity in entities)
+        return runs.agg(F.max("run_date")).first()[0]
+
     def pages(self) -> DataFrame:
         """The API's responses in the run that is still to be landed."""
         return self.spark.read.schema(PAGES_SCHEMA).parquet(self.path("api_pages"))

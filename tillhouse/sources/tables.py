@@ -133,9 +133,9 @@ class Table:
         version = self.current()
         return version.part(0, -1), version.part(-1).read()
 
-    def replace(self, rows: DataFrame) -> Table:
-        """Make ``rows`` the whole table."""
-        self._commit(self._latest().part(0, 0), rows, None)
+    def replace(self, rows: DataFrame, label: str | None = None) -> Table:
+        """Make ``rows`` the whole table. The new version keeps the ``label``, so it can say what it was made from."""
+        self._commit(self._latest().part(0, 0), rows, label)
         return self
 
     def append(self, rows: DataFrame, label: str | None = None) -> Table:
