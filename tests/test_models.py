@@ -1,4 +1,4 @@
-"""Rules of the models and data tests that the comparisons with SQL do not reach. All records are made up."""
+"""Rules of the models, reports and data tests that the comparisons with SQL do not reach. All records are made up."""
 
 from datetime import date
 from decimal import Decimal
@@ -16,6 +16,7 @@ from tillhouse.models.staging import stage
 from tillhouse.models.star import Rules, open_models
 from tillhouse.plans.publish import register_staging
 from tillhouse.quality import checks
+from tillhouse.reports import queries as reports
 from tillhouse.sources.entities import MissingColumnsError
 from tillhouse.sources.warehouse import Warehouse
 
@@ -120,3 +121,16 @@ def test_each_kind_of_check_counts_its_own_faults_and_none_stops_another(spark):
         ("unique", "a", 1),
         ("unique", "x", 1),
     ]
+
+
+@pytest.mark.parametrize(
+    "report, amount",
+    [
+        (reports.revenue_by_store, "total_revenue"),
+        (reports.customer_segments, "total_revenue"),
+        (reports.payment_method_split, "total_amount"),
+    ],
+)
+def test_ranked_reports_come_highest_first_and_null_last(spark, awkward, report, amount):
+    amounts = [row[amount] for row in report(spark, awkward).collect()]
+    assert amounts == sorted(amounts, key=lambda value: (value is not None, value), reverse=True)

@@ -37,12 +37,14 @@ def test_upsert_replaces_whole_rows_and_treats_null_as_a_key(spark, keyed):
     assert rows_of(before.read_matching(written)) == [(None, 3), ("b", 2)]
 
 
-def test_matching_rows_are_the_present_ones_whatever_column_is_matched(spark, keyed):
+def test_matching_rows_are_the_present_ones(spark, keyed):
     keyed.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 2))).upsert(pairs(spark, ("b", 2), ("c", 1)))
     wanted = pairs(spark, ("b", 1), ("b", 1))
     assert rows_of(keyed.current().read_matching(wanted)) == [("b", 2)]
-    assert rows_of(keyed.current().read_matching(wanted, ["value"])) == [("a", 1), ("c", 1)]
     assert rows_of(keyed.current().read_matching(pairs(spark))) == []
+    assert rows_of(keyed.current().keys_ever_matching(pairs(spark, (None, 2)), ["value"])) == [("b",), ("c",)]
+    with pytest.raises(ValueError, match="not part of the key"):
+        keyed.current().read_matching(wanted, ["value"])
 
 
 def test_a_stopped_write_leaves_the_earlier_table(spark, keyed):

@@ -65,28 +65,32 @@ class Version:
         return upsert(self._scan(oldest), changes, self.table.key).select(*self.schema.names)
 
     def read_matching(self, batch: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The rows that agree with some row of the batch on the key, or on the columns ``on``.
+        """The rows that agree with some row of the batch on the key, or on the part of it named in ``on``.
 
         Files outside the batch's range of the first such column are skipped, and the rest is filtered before the
-        commits are merged. So a small batch never shuffles a large table.
+        commits are merged. A small batch thus never shuffles a large table, provided that Spark knows it to be small:
+        it should come from files or from the cache.
         """
-        if not self.commits:
-            return self.read()
-        key, on = self.table.key, on or self.table.key
-        stored, wanted = self._scan(self.commits), batch.select(*on).distinct()
-        found = with_keys_of(stored.where(_within_range(batch, on[0])), wanted, on)
-        if key and len(self.commits) > 1:
-            if set(on) <= set(key):
-                found = self._winners(found)
-            else:
-                # A row that matches may since have been replaced by one that does not.
-                found = with_keys_of(self._winners(with_keys_of(stored, found, key)), wanted, on)
-        return found.select(*self.schema.names)
+        key = self.table.key
+        if key and not set(on) <= set(key):
+            raise ValueError(f"{', '.join(on)} is not part of the key of {self.table.path}")
+        found = self._matching(batch, on or key)
+        return (self._winners(found) if key and len(self.commits) > 1 else found).select(*self.schema.names)
+
+    def keys_ever_matching(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The keys of the rows that agree with the batch on any given columns, and perhaps of some that used to."""
+        return self._matching(batch, on).select(*self.table.key)
 
     def part(self, start: int, stop: int | None = None) -> Version:
         """The state that a slice of the commits makes up on its own."""
         return dataclasses.replace(self, commits=self.commits[start:stop])
 
+    def _matching(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+        stored = self._scan(self.commits)
+        if not self.commits:
+            return stored
+        return with_keys_of(stored.where(_within_range(batch, on[0])), batch.select(*on).distinct(), on)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.table.key, [F.desc("commit")])
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import cached
 from tillhouse.sources.entities import ENTITIES, PAGES_SCHEMA
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.folders import Folder
@@ -82,11 +83,8 @@ def move_totals(table: Table, before: DataFrame, after: DataFrame, label: str) -
 
     taken_back = before.withColumns({name: -F.col(name) for name in measures})
     change = summed(after.unionByName(taken_back))
-    if not table.exists():
+    if table.exists():
+        with cached(change):
+            table.upsert(summed(table.current().read_matching(change).unionByName(change)), label)
+    else:
         table.upsert(change, label)
-        return
-    change.persist()
-    try:
-        table.upsert(summed(table.current().read_matching(change).unionByName(change)), label)
-    finally:
-        change.unpersist()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.staging import stage
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scd2 import log_history
+from tillhouse.session import cached
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import StreamJob
@@ -38,14 +39,19 @@ def merge_product_batch(products: DataFrame, warehouse: Warehouse, label: str) -
 
     Only the versions that reach past a product's earliest new record are chained again.
     """
-    table, records = live_product_history(warehouse), products
-    if table.exists():
-        earliest = products.groupBy("product_id").agg(F.min("updated_at").alias("earliest")).dropna()
-        reaches_past = F.isnull("valid_to") | (F.col("valid_to") > F.col("earliest"))
-        versions = table.current().read_matching(products, ["product_id"])
-        affected = lookup(versions, earliest, "product_id", "left_semi", reaches_past)
-        records = products.unionByName(affected.drop("valid_to").withColumnRenamed("valid_from", "updated_at"))
-    table.upsert(log_history(records, "product_id").drop("version_no"), label)
+    table = live_product_history(warehouse)
+
+    def chain(records: DataFrame) -> None:
+        table.upsert(log_history(records, "product_id").drop("version_no"), label)
+
+    if not table.exists():
+        chain(products)
+        return
+    versions = table.current().read_matching(products, ["product_id"])
+    earliest = products.groupBy("product_id").agg(F.min("updated_at").alias("earliest")).dropna()
+    reaches_past = F.isnull("valid_to") | (F.col("valid_to") > F.col("earliest"))
+    with cached(lookup(versions, earliest, "product_id", "left_semi", reaches_past)) as affected:
+        chain(products.unionByName(affected.drop("valid_to").withColumnRenamed("valid_from", "updated_at")))
 
 
 def product_history_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:

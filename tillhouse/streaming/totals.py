@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import TOTAL_TYPE, units_in, units_out
 from tillhouse.models.facts import sales
 from tillhouse.models.staging import stage
-from tillhouse.operators.merge import union_all, upsert
-from tillhouse.session import concurrently
+from tillhouse.operators.merge import upsert
+from tillhouse.session import cached, concurrently
 from tillhouse.sources.tables import Table, Version
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.batches import StreamJob, move_totals
@@ -99,14 +99,20 @@ def apply_sales_batch(batch: DataFrame, warehouse: Warehouse, label: str) -> Non
     written = concurrently(warehouse.spark, store, parts)
     (stored_orders, new_orders), (stored_lines, new_lines) = written["orders"], written["lines"]
 
-    replaced_lines = stored_lines.read_matching(new_lines)
-    lines_of_new_orders = stored_lines.read_matching(new_orders, order_key)
-    touched_orders = union_all(rows.select("order_id") for rows in (replaced_lines, new_lines, new_orders))
-    orders_before = stored_orders.read_matching(touched_orders)
-    orders_after = upsert(orders_before, new_orders, order_key)
-    before = _revenue_entries(upsert(lines_of_new_orders, replaced_lines, line_key), orders_before)
-    after = _revenue_entries(upsert(lines_of_new_orders, new_lines, line_key), orders_after)
-    move_totals(_revenue_table(warehouse), before, after, label)
+    def recount(lines: DataFrame, orders: DataFrame) -> None:
+        after = _revenue_entries(upsert(lines, new_lines, line_key), upsert(orders, new_orders, order_key))
+        move_totals(_revenue_table(warehouse), _revenue_entries(lines, orders), after, label)
+
+    if not stored_lines.commits:
+        recount(new_lines.limit(0), new_orders.limit(0))
+        return
+    of_new_orders = stored_lines.keys_ever_matching(new_orders, order_key)
+    with (
+        cached(of_new_orders.union(new_lines.select(*line_key))) as affected,
+        cached(stored_lines.read_matching(affected)) as lines,
+        cached(stored_orders.read_matching(lines.union(new_lines))) as orders,
+    ):
+        recount(lines, orders)
 
 
 def store_revenue_job(order_records: DataFrame, line_records: DataFrame, warehouse: Warehouse) -> StreamJob:
