@@ -4,6 +4,7 @@ import json
 
 from tests.support import frame, rows_of
 from tillhouse.ingest.landing import landed_records, landing_rows
+from tillhouse.ingest.paging import cursor_chains
 from tillhouse.sources.pages import parse_pages, read_page_files
 
 
@@ -38,6 +39,22 @@ def test_values_are_kept_as_written(spark):
     assert fields_of(spark, body) == [written | {"g": 'cost: 1.50, "net": 2.0 ', "h": None, "H": "é"}]
 
 
+def test_nested_values_keep_their_spaces_and_escapes(spark):
+    written = {"id": "[2024, 1, 5]", "a": '{"a": 1 ,\n\t"b": [ {}, [1.50] ]}', "b": r'["\u00e9 é \"]} \/ \\", null]'}
+    record = "{" + ", ".join(f'"{name}" : {text}' for name, text in written.items()) + r', "c": "[ \u00e9"}'
+    body = f'{{"meta": {{"of": [[[1]]]}}, "data": [{record}, [[ 1 ]], {record}]}}'
+    assert fields_of(spark, body) == [written | {"c": "[ é"}, None, written | {"c": "[ é"}]
+
+
+def test_cursors_are_followed_as_written_and_only_true_is_true(spark):
+    cursors = [None, "1700000000.50", "1e999", '{"after": [1, 2.0]}', "7"]
+    bodies = [f'{{"data": [], "has_more": true, "next_cursor": {cursor}}}' for cursor in cursors[1:]]
+    bodies.append('{"has_more": "true", "next_cursor": "8"}')
+    rows = [(number, "orders", cursor, 200, body) for number, (cursor, body) in enumerate(zip(cursors, bodies))]
+    pages = frame(spark, "page_id BIGINT, entity STRING, request_cursor STRING, http_status INT, body STRING", rows)
+    assert rows_of(cursor_chains(pages), "page_no", "ending") == [*((n, "continues") for n in range(1, 5)), (5, "last")]
+
+
 def test_stray_values_keep_their_place_without_becoming_records(spark):
     body = '{"data": [5, {"id": "a"}, "{}", null, {"id": "b", "id": "c"}]}'
     assert fields_of(spark, body) == [None, {"id": "a"}, None, None, {"id": "c"}]

@@ -1,6 +1,7 @@
 -- A breadth-first search that carries the pages seen so far along with each level.
 WITH RECURSIVE pages AS (
-    SELECT *, (body ->> 'has_more') IS NOT DISTINCT FROM 'true' AS has_more, body ->> 'next_cursor' AS next_cursor
+    SELECT *, (body -> 'has_more')::VARCHAR IS NOT DISTINCT FROM 'true' AS has_more,
+           body ->> 'next_cursor' AS next_cursor
     FROM good_pages
 ), follows AS (
     SELECT a.page_id, b.page_id AS next_id
