@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arrays import let
 from tillhouse.functions.columns import struct_of
 from tillhouse.llm.documents import IDENTITY, identity, join_side, text_or_empty, unpack, with_findings
-from tillhouse.llm.expressions import let, with_computed
+from tillhouse.llm.expressions import with_computed
 from tillhouse.sources.folders import Scratch
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +12,6 @@ from tillhouse.functions.columns import ColumnOrName
 WHITE_SPACE = " \t\n\v\f\r"
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, even if ``use`` refers to it for each element of an array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def with_computed(rows: DataFrame, **values: Column) -> DataFrame:
     """Add costly columns through a generator, so that the optimiser cannot copy them into filters and lambdas."""
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
@@ -43,18 +37,6 @@ def total(numbers: ColumnOrName, kind: str = "double") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
 
 
-def running_sums(numbers: Column) -> Column:
-    """The sums of each beginning of an array, by doubling: appending to an array would take quadratic time."""
-
-    def add_earlier(sums: Column, step: Column) -> Column:
-        return F.transform(sums, lambda value, at: value + F.zeroifnull(F.get(sums, at - F.pow(2, step).cast("int"))))
-
-    def steps(values: Column) -> Column:
-        return F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)))
-
-    return let(numbers, lambda values: F.aggregate(steps(values), values, add_earlier))
-
-
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division, exact beyond the range of a double."""
     return F.call_function("div", dividend, F.lit(divisor))

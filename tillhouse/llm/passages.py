@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tillhouse.functions.arrays import let
 from tillhouse.functions.columns import struct_of
 from tillhouse.llm.batches import bounded_batches, opens_run
 from tillhouse.llm.documents import IDENTITY, identity, text_or_empty, unpack, with_findings
-from tillhouse.llm.expressions import let, total, with_computed
+from tillhouse.llm.expressions import total, with_computed
 
 # One random number per byte. The hash is (hash << 1) + GEAR[byte], so a byte is shifted out after 16 more.
 GEAR = np.array([xxh3_64_intdigest(bytes([byte])) >> 48 for byte in range(256)], np.uint16)

@@ -14,9 +14,10 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arrays import let
 from tillhouse.functions.columns import struct_of
 from tillhouse.llm.documents import text_or_empty, unpack, whole_row
-from tillhouse.llm.expressions import WHITE_SPACE, count_characters, let, total, with_blanks, with_computed, words
+from tillhouse.llm.expressions import WHITE_SPACE, count_characters, total, with_blanks, with_computed, words
 from tillhouse.operators.merge import first_per_key
 from tillhouse.sources.folders import Scratch
 

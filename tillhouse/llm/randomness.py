@@ -12,8 +12,9 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arrays import let
 from tillhouse.functions.columns import struct_of
-from tillhouse.llm.expressions import count_characters, let, total
+from tillhouse.llm.expressions import count_characters, total
 
 _ALPHANUMERIC = digits + ascii_uppercase + ascii_lowercase
 

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arrays import let
 from tillhouse.llm.documents import join_on, join_side, unpack, whole_row
-from tillhouse.llm.expressions import let, quotient, uniform_lot, with_computed
+from tillhouse.llm.expressions import quotient, uniform_lot, with_computed
 from tillhouse.llm.ordering import running_totals
 from tillhouse.sources.folders import Scratch
 
