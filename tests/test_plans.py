@@ -4,6 +4,7 @@ import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, settings
 from tillhouse.ingest.backfill import changed_on_days
@@ -69,6 +70,28 @@ def test_runs_days_and_cursors_are_pushed_to_parquet(spark, small):
 def test_a_batch_is_matched_against_a_stored_table_without_shuffling_the_table(spark):
     table = Warehouse(spark).table("live/numbers", key=["id"])
     table.upsert(spark.range(1000)).upsert(spark.range(500, 1500))
-    found = table.current().read_matching(spark.range(700, 703))
-    assert "GreaterThanOrEqual(id,700),LessThanOrEqual(id,702)" in plan_of(found, "formatted")
+    found = table.current().read_matching(spark.range(700, 1003))
+    assert "GreaterThanOrEqual(id,700),LessThanOrEqual(id,1002)" in plan_of(found, "formatted")
     assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Filter .*\n.*FileScan", plan_of(found))
+
+
+def test_a_small_batch_reads_no_more_of_a_state_ten_times_as_large(spark):
+    def keys(*numbers: int):
+        return spark.range(*numbers).selectExpr("md5(string(id)) AS key", "id AS value")
+
+    def rows_scanned(size: int) -> int:
+        state = Warehouse(spark).state("live/keys", found_by="key", key=["key"]).upsert(keys(size))
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = state.current().read_matching(keys(0, 20_000, 1000))
+            assert len(found.collect()) == 20
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert 20 < rows_scanned(400_000) < 1.5 * rows_scanned(40_000) < 20_000
+
+
+def test_a_month_of_sales_lies_in_few_of_the_facts_files(spark, medium):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        folder = Warehouse(spark).mart("fct_sales").replace(FeedModels(Feeds(spark, medium)).fact("fct_sales")).single_folder()
+    spans = spark.read.parquet(folder).groupBy("_metadata.file_name").agg(F.min("date_sk"), F.max("date_sk")).collect()
+    assert len(spans) == 8 and sum(first <= 20250331 and 20250301 <= last for _, first, last in spans) <= 2

@@ -42,7 +42,6 @@ def test_matching_rows_are_the_present_ones(spark, keyed):
     wanted = pairs(spark, ("b", 1), ("b", 1))
     assert rows_of(keyed.current().read_matching(wanted)) == [("b", 2)]
     assert rows_of(keyed.current().read_matching(pairs(spark))) == []
-    assert rows_of(keyed.current().keys_ever_matching(pairs(spark, (None, 2)), ["value"])) == [("b",), ("c",)]
     with pytest.raises(ValueError, match="not part of the key"):
         keyed.current().read_matching(wanted, ["value"])
 

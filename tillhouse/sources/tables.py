@@ -32,18 +32,32 @@ VERSIONS_FOLDER = "_versions"
 
 # Compaction leaves a commit alone while it is this many times larger than all later ones together.
 _SETTLED_RATIO = 4
+_MAX_NAMED_VALUES = 256
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this one was writing it. The other job's write stands."""
 
 
-def _within_range(batch: DataFrame, column: str) -> Column:
-    """Whether a column is null or within the batch's range of it, as constants that Parquet can filter by."""
-    # The two ends travel as text, which spares times the conversions between Python's zone and the session's.
+def _may_match(batch: DataFrame, column: str) -> Column:
+    """Whether a column may have one of the batch's values, as constants that Parquet can skip files and pages by.
+
+    A few values are named one by one. More of them touch most pages anyway, and only their range is given.
+    """
+    stored, kind = F.col(column), batch.schema[column].dataType
+    # Values travel as text, which spares times the conversions between Python's zone and the session's.
+    few = batch.select(stored.cast("string")).distinct().limit(_MAX_NAMED_VALUES + 1).collect()
+    if len(few) <= _MAX_NAMED_VALUES:
+        return _any_of([stored.isNull() if text is None else stored == F.lit(text).cast(kind) for (text,) in few])
     ends = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(end).cast(batch.schema[column].dataType) for end in ends)
-    return F.col(column).between(low, high) | F.isnull(column)
+    return stored.between(*(F.lit(end).cast(kind) for end in ends)) | stored.isNull()
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A shallow tree of ORs. Parquet tests each against a page's statistics, but an IN list only by its two ends."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
 
 
 @dataclass(frozen=True)
@@ -67,7 +81,7 @@ class Version:
     def read_matching(self, batch: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The rows that agree with some row of the batch on the key, or on the part of it named in ``on``.
 
-        Files outside the batch's range of the first such column are skipped, and the rest is filtered before the
+        Files and pages are skipped by their statistics on the first such column, and the rest is filtered before the
         commits are merged. A small batch thus never shuffles a large table, provided that Spark knows it to be small:
         it should come from files or from the cache.
         """
@@ -77,10 +91,6 @@ class Version:
         found = self._matching(batch, on or key)
         return (self._winners(found) if key and len(self.commits) > 1 else found).select(*self.schema.names)
 
-    def keys_ever_matching(self, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The keys of the rows that agree with the batch on any given columns, and perhaps of some that used to."""
-        return self._matching(batch, on).select(*self.table.key)
-
     def part(self, start: int, stop: int | None = None) -> Version:
         """The state that a slice of the commits makes up on its own."""
         return dataclasses.replace(self, commits=self.commits[start:stop])
@@ -89,7 +99,7 @@ class Version:
         stored = self._scan(self.commits)
         if not self.commits:
             return stored
-        return with_keys_of(stored.where(_within_range(batch, on[0])), batch.select(*on).distinct(), on)
+        return with_keys_of(stored.where(_may_match(batch, on[0])), batch.select(*on).distinct(), on)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.table.key, [F.desc("commit")])
@@ -106,8 +116,9 @@ class Version:
 class Table:
     """The table at ``path``. With a ``key`` it holds one row per key.
 
-    ``partition_by`` gives each value of those columns a folder. ``sort_by`` orders the rows within each file, so that
-    Parquet's statistics let a filter on those columns skip most of it.
+    ``partition_by`` gives each value of those columns a folder. ``sort_by`` orders the rows of a write across and
+    within its files, so that Parquet's statistics let a filter on the first of those columns skip most files, and most
+    pages of ``page_rows`` in the others.
     """
 
     spark: SparkSession
@@ -115,6 +126,7 @@ class Table:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    page_rows: int = 20_000
     max_commits: int = 16
 
     def exists(self) -> bool:
@@ -216,8 +228,10 @@ class Table:
         """Write rows on top of the commits of ``below``, and publish the result as the version after it."""
         number = below.number + 1
         commits = [*below.commits, f"commit={number:010d}-{uuid4().hex[:8]}"]
-        ordered = rows.sortWithinPartitions(*self.partition_by, *self.sort_by) if self.sort_by else rows
-        ordered.write.parquet(f"{self.path}/{commits[-1]}", partitionBy=list(self.partition_by) or None)
+        order = [*self.partition_by, *self.sort_by]
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order) if self.sort_by else rows
+        writer = ordered.write.option("parquet.page.row.count.limit", self.page_rows)
+        writer.parquet(f"{self.path}/{commits[-1]}", partitionBy=list(self.partition_by) or None)
         listed = {"number": number, "commits": commits, "schema": rows.schema.jsonValue(), "label": label}
         try:
             self._folder.publish_text(f"{VERSIONS_FOLDER}/{number:010d}.json", json.dumps(listed))

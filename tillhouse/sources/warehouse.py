@@ -10,13 +10,20 @@ from tillhouse.sources.entities import HISTORY_KEYS
 from tillhouse.sources.folders import Folder, new_shared_folder
 from tillhouse.sources.tables import VERSIONS_FOLDER, Table
 
-# Each fact's date key. Analysts mostly ask for a period, so the facts' files are ordered by it.
+# Analysts mostly ask for a period, so each fact is laid out by its date key. Its row key splits a hot or null day.
 FACT_DATE_KEYS = {
     "fct_sales": "date_sk",
     "fct_payments": "date_sk",
     "fct_inventory_daily": "snapshot_date_sk",
     "fct_order_lifecycle": "order_date_sk",
 }
+_FACT_ROW_KEYS = {
+    "fct_sales": "order_item_id",
+    "fct_payments": "payment_id",
+    "fct_inventory_daily": "inventory_sk",
+    "fct_order_lifecycle": "order_id",
+}
+_STATE_PAGE_ROWS = 500
 
 
 class Warehouse:
@@ -24,12 +31,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_shared_folder(spark, "warehouse")
+        self.root = str(root).rstrip("/") if root else new_shared_folder(spark, "warehouse")
 
     def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         """The table named like 'layer/table'."""
         return Table(self.spark, f"{self.root}/{name}", key, partition_by)
 
+    def state(self, name: str, found_by: str, key: Sequence[str] = ()) -> Table:
+        """A table in which small batches look rows up by one column, so it is sorted by that and has small pages."""
+        order = list(dict.fromkeys([found_by, *key]))
+        return Table(self.spark, f"{self.root}/{name}", key, sort_by=order, page_rows=_STATE_PAGE_ROWS)
+
     def table_names(self) -> list[str]:
         """The names of all tables that have been written."""
         found = Folder(self.spark, self.root).matching(f"*/*/{VERSIONS_FOLDER}")
@@ -62,7 +74,7 @@ class Warehouse:
     def mart(self, name: str) -> Table:
         """A dimension, fact or quarantine. The sales fact has a key, since it is also refreshed in place."""
         key = ["order_item_id"] if name == "fct_sales" else []
-        sort_by = [FACT_DATE_KEYS[name]] if name in FACT_DATE_KEYS else []
+        sort_by = [FACT_DATE_KEYS[name], _FACT_ROW_KEYS[name]] if name in FACT_DATE_KEYS else []
         return Table(self.spark, f"{self.root}/marts/{name}", key, sort_by=sort_by)
 
     def audit(self, name: str) -> Table:

@@ -16,7 +16,7 @@ from tillhouse.streaming.batches import StreamJob
 
 def live_orders(warehouse: Warehouse) -> Table:
     """Each order's newest staged record, as of the last batch."""
-    return warehouse.table("live/orders", key=["order_id"])
+    return warehouse.state("live/orders", found_by="order_id", key=["order_id"])
 
 
 def merge_order_batch(orders: DataFrame, warehouse: Warehouse, label: str) -> None:
@@ -31,7 +31,7 @@ def order_upsert_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def live_product_history(warehouse: Warehouse) -> Table:
     """Every state of every product with its period, as of the last batch."""
-    return warehouse.table("live/product_history", key=["product_id", "valid_from"])
+    return warehouse.state("live/product_history", found_by="product_id", key=["product_id", "valid_from"])
 
 
 def merge_product_batch(products: DataFrame, warehouse: Warehouse, label: str) -> None:

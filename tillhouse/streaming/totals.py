@@ -25,7 +25,7 @@ _LINE_COLUMNS = ["order_item_id", "order_id", "net_revenue", "created_at", "upda
 
 
 def _stock_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live/stock_flow", key=_STOCK_KEY)
+    return warehouse.state("live/stock_flow", found_by="product_id", key=_STOCK_KEY)
 
 
 def live_stock_flow(warehouse: Warehouse) -> DataFrame:
@@ -47,7 +47,7 @@ def _stock_entries(movements: DataFrame) -> DataFrame:
 
 def apply_movement_batch(movements: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Add the batch's newer movements to the daily sums, and take back the records that they replace."""
-    state = warehouse.table("live/stock_flow_movements", key=["movement_id"])
+    state = warehouse.state("live/stock_flow_movements", found_by="movement_id", key=["movement_id"])
     stored, newer = state.upsert_newer(movements, "updated_at", label).last_write()
     replaced = stored.read_matching(newer)
     move_totals(_stock_table(warehouse), _stock_entries(replaced), _stock_entries(newer), label)
@@ -93,11 +93,14 @@ def apply_sales_batch(batch: DataFrame, warehouse: Warehouse, label: str) -> Non
 
     def store(part: str) -> tuple[Version, DataFrame]:
         key, records = parts[part]
-        state = warehouse.table(f"live/store_revenue_{part}", key)
+        state = warehouse.state(f"live/store_revenue_{part}", found_by=key[0], key=key)
         return state.upsert_newer(records, "updated_at", label).last_write()
 
     written = concurrently(warehouse.spark, store, parts)
     (stored_orders, new_orders), (stored_lines, new_lines) = written["orders"], written["lines"]
+    # Lines are stored by their own id, so a second, narrow table says which of them an order has ever had.
+    by_order = warehouse.state("live/store_revenue_lines_by_order", found_by="order_id")
+    earlier_by_order, _ = by_order.append(new_lines.select(*order_key, *line_key).dropna(), label).last_write()
 
     def recount(lines: DataFrame, orders: DataFrame) -> None:
         after = _revenue_entries(upsert(lines, new_lines, line_key), upsert(orders, new_orders, order_key))
@@ -106,7 +109,7 @@ def apply_sales_batch(batch: DataFrame, warehouse: Warehouse, label: str) -> Non
     if not stored_lines.commits:
         recount(new_lines.limit(0), new_orders.limit(0))
         return
-    of_new_orders = stored_lines.keys_ever_matching(new_orders, order_key)
+    of_new_orders = earlier_by_order.read_matching(new_orders, order_key).select(*line_key)
     with (
         cached(of_new_orders.union(new_lines.select(*line_key))) as affected,
         cached(stored_lines.read_matching(affected)) as lines,
