@@ -1,5 +1,6 @@
 """Each stream ends as its SQL states, however its files are cut and ordered and wherever it is stopped."""
 
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -10,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_spec, fail_writes, rows_of
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import merges, monitor, queries
+from tillhouse.streaming import merges, queries
 from tillhouse.streaming.batches import read_stream
 
 # Each stream with the feeds that it reads and the table that it writes last in a batch.
 STREAMS = [
     (queries.stream_ingest_pages, ["api_pages"], "landing/stream"),
     (queries.stream_quarantine_payments, ["payments"], "live/payments"),
+    (queries.stream_payment_monitor, ["payments"], "live/weekly_routes"),
     (queries.stream_upsert_orders, ["orders"], "live/orders"),
     (queries.stream_scd2_products, ["products"], "live/product_history"),
     (queries.stream_inventory_daily, ["inventory_movements"], "live/stock_flow"),
@@ -107,20 +109,11 @@ def test_a_running_stream_keeps_one_open_row_per_product(spark, awkward, tmp_pat
         running.stop()
 
 
-def test_the_monitor_counts_copies_once_across_restarts_and_forgets_old_weeks(spark, medium, tmp_path):
-    payments = pq.read_table(f"{medium}/erp_payments.parquet").sort_by("run_date")
-    folder, warehouse = tmp_path / "erp_payments.parquet", Warehouse(spark, str(tmp_path / "output"))
+def test_the_monitor_counts_a_year_of_runs_that_arrives_last(spark, medium, tmp_path):
+    folder = tmp_path / "erp_payments.parquet"
     folder.mkdir()
-
-    def catch_up():
-        running = monitor.payment_monitor_job(read_stream(Feeds(spark, str(tmp_path)), "payments"), warehouse).start()
-        running.awaitTermination()
-        return running.lastProgress
-
-    half = len(payments) // 2
-    pq.write_table(payments[: half + 20], folder / "earlier.parquet")
-    catch_up()
-    forget_last_commit(tmp_path / "output")
-    pq.write_table(payments[half:], folder / "later.parquet")
-    assert sum(state.numRowsTotal for state in catch_up().stateOperators) < len(payments) / 5
-    assert_matches_spec(monitor.weekly_routes(warehouse).read(), "stream_payment_monitor", medium)
+    for name, comparison in (("later", ">="), ("earlier", "<=")):
+        runs = pq.read_table(f"{medium}/erp_payments.parquet", filters=[("run_date", comparison, date(2025, 1, 1))])
+        pq.write_table(runs, folder / f"{name}.parquet")
+        weeks = queries.stream_payment_monitor(spark, str(tmp_path), str(tmp_path / "output"))
+    assert_matches_spec(weeks, "stream_payment_monitor", medium)

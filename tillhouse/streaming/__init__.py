@@ -3,5 +3,5 @@
 Records can be months late and corrections can touch any day, so no watermark on their times could be both safe and
 useful. The jobs that merge records therefore keep their state in stored tables, which others can query too. Each
 batch looks up its own keys and writes only what it changes, and the tables end the same however the stream is cut,
-ordered or restarted. Only ``monitor``, which counts by day of delivery, uses a watermark and Spark's state store.
+ordered or restarted.
 """

@@ -1,7 +1,7 @@
 """A stream that shows within the week, rather than after it, whether anomalous payments are on the rise.
 
-It counts by the day of delivery. Unlike change times, that day only moves forward as files arrive, so a watermark
-on it lets Spark's state store forget old weeks and old record numbers.
+It counts by the week of delivery. The numbers of the records counted so far are stored beside the counts, so a file
+is counted once however late it turns up.
 """
 
 from __future__ import annotations
@@ -9,15 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import SECONDS_PER_DAY
+from tillhouse.functions.times import period_start
 from tillhouse.models.payments import ROUTES, route_payments
 from tillhouse.models.staging import stage
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.batches import StreamJob
-
-# Spark's windows are aligned with 1970-01-01, a Thursday.
-_TO_MONDAY = "4 days"
+from tillhouse.streaming.batches import StreamJob, move_totals, not_yet_stored
 
 
 def weekly_routes(warehouse: Warehouse) -> Table:
@@ -25,30 +22,16 @@ def weekly_routes(warehouse: Warehouse) -> Table:
     return warehouse.table("live/weekly_routes", key=["week_start"])
 
 
-def store_week_batch(weeks: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Upsert the weeks whose counts a batch changed.
-
-    A replayed batch is written again, which does no harm: skipping it would leave Spark's state without it.
-    """
-    weekly_routes(warehouse).upsert(weeks)
-
-
-def payment_monitor_job(records: DataFrame, warehouse: Warehouse, patience: str = "35 days") -> StreamJob:
-    """Keep ``weekly_routes`` up to date from a stream of payment records.
-
-    A file may go uncounted if it turns up after those of a run that is more than ``patience`` later. So do runs
-    dated before 1970, where Spark's watermark starts.
-    """
-    # Days become instants and back by plain arithmetic, so that the session's time zone cannot move a week.
-    delivered = F.timestamp_seconds(F.unix_date("run_date").cast("long") * SECONDS_PER_DAY)
-    week_start = F.date_from_unix_date((F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int"))
-    weeks = (
-        route_payments(stage("payments", records, keep=["run_date", "record_no"]))
-        .select("record_no", "route", delivered.alias("delivered"))
-        .withWatermark("delivered", patience)
-        .dropDuplicates(["record_no", "delivered"])
-        .groupBy(F.window("delivered", "7 days", startTime=_TO_MONDAY))
-        .agg(*(F.count_if(F.col("route") == route).alias(route) for route in ROUTES))
-        .select(week_start.alias("week_start"), *ROUTES)
-    )
-    return StreamJob("payment_monitor", weeks, warehouse, store_week_batch)
+def count_payment_batch(routed: DataFrame, warehouse: Warehouse, label: str) -> None:
+    """Store the records not seen before, then add just those to their weeks. A replay finds the same ones."""
+    seen = warehouse.state("live/weekly_routes_records", found_by="record_no")
+    _, new = seen.append(not_yet_stored(routed.distinct(), seen, "record_no"), label).last_write()
+    counts = new.select("week_start", *((F.col("route") == route).cast("long").alias(route) for route in ROUTES))
+    move_totals(weekly_routes(warehouse), counts.limit(0), counts, label)
+
+
+def payment_monitor_job(records: DataFrame, warehouse: Warehouse) -> StreamJob:
+    """Keep ``weekly_routes`` up to date from a stream of payment records."""
+    routed = route_payments(stage("payments", records, keep=["run_date", "record_no"]))
+    rows = routed.select("record_no", "route", period_start("run_date", "week").alias("week_start"))
+    return StreamJob("payment_monitor", rows, warehouse, count_payment_batch)
