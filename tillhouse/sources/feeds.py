@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import MAXYEAR, date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,7 @@ class Feeds:
     folder: str
     after_run: date | None = None
     through_run: date | None = None
+    _checked: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def after(self, run_date: date) -> Feeds:
         """The same feeds, with only the runs later than ``run_date``."""
@@ -68,7 +70,8 @@ class Feeds:
         return f"{self.folder}/erp_{name}.parquet"
 
     def records(self, entity: str) -> DataFrame:
-        """Every delivered row of an entity, with its ``changed_at``."""
+        """Every delivered row of an entity, with its ``changed_at``. Raises if the feed lacks a column."""
+        self._check(entity)
         rows = self.spark.read.schema(ENTITIES[entity].feed_schema).parquet(self.path(entity))
         if self.after_run:
             rows = rows.where(F.col("run_date") > self.after_run)
@@ -95,10 +98,18 @@ class Feeds:
 
     def verified(self, entities: Iterable[str] = ENTITIES) -> Feeds:
         """These feeds, once their files are known to have every declared column: an absent one would read as null."""
+        concurrently(self.spark, self._check, entities)
+        return self
 
-        def verify(entity: str) -> None:
+    def _check(self, entity: str) -> None:
+        if entity in self._checked:
+            return
+        try:
             present = self.spark.read.parquet(self.path(entity)).columns
-            ENTITIES[entity].require_columns(present, also=["run_date", "record_no"])
-
-        concurrently(self.spark, verify, entities)
-        return self
+        except AnalysisException as error:
+            # A feed's folder may be waiting for its first file.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
+        ENTITIES[entity].require_columns(present, also=["run_date", "record_no"])
+        self._checked.add(entity)

@@ -21,7 +21,7 @@ from tillhouse.sources.warehouse import Warehouse
 def read_stream(feeds: Feeds, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files of an entity's feed, or of 'api_pages', as a stream with the declared schema."""
     schema = PAGES_SCHEMA if name == "api_pages" else ENTITIES[name].feed_schema
-    path = feeds.path(name)
+    path = feeds.verified({name} & ENTITIES.keys()).path(name)
     if Folder(feeds.spark, path).is_file():
         # A stream reads a folder or a pattern, so a feed that is a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
