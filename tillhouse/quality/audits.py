@@ -45,28 +45,28 @@ def cast_rejects(entity: str, records: DataFrame) -> DataFrame:
     )
 
 
-def fingerprints(entity: str, records: DataFrame) -> DataFrame:
-    """Each row of a feed with a 64-bit hash of its ``content``, which is all of it but id and change time."""
+def contents(entity: str, records: DataFrame) -> DataFrame:
+    """Each row of a feed with its ``content``: the list of all its source values but id and change time."""
     values = [column for column in ENTITIES[entity].columns if column not in ("id", "updated_at")]
-    # The hash passes over nulls, so it is also told where they are.
-    content = F.xxhash64(*values, *map(F.isnull, values))
-    return records.select("id", "record_no", "changed_at", content.alias("content"))
+    return records.select("id", "record_no", "changed_at", F.array(*values).alias("content"))
 
 
-def repeated_ids(fingerprinted: DataFrame) -> DataFrame:
-    """The ids in more than one row of their ``entity``, from the stacked ``fingerprints`` of the feeds.
+def repeated_ids(stacked: DataFrame) -> DataFrame:
+    """The ids in more than one row of their ``entity``, from the stacked ``contents`` of the feeds.
 
-    ``has_conflict`` marks a change made without a new change time, which snapshots cannot see. Rows are summed per
-    record, then per change time, then per id, so a hot id never gathers in one task.
+    ``has_conflict`` marks a change made without a new change time, which snapshots cannot see. The texts themselves
+    are compared, and pass through one shuffle. Rows are counted per record and per content, then per change time, then
+    per id, so a hot id never gathers in one task.
     """
+    change, is_record = ["entity", "id", "changed_at"], F.isnull("content")
     return (
-        fingerprinted.groupBy("entity", "id", "changed_at", "record_no", "content")
+        stacked.groupingSets([[*change, "record_no"], [*change, "content"]], *change, "record_no", "content")
         .count()
-        .groupBy("entity", "id", "changed_at")
+        .groupBy(*change)
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("records"),
-            (F.min("content") != F.max("content")).alias("differ"),
+            F.sum(F.when(is_record, F.col("count"))).alias("row_count"),
+            F.count_if(is_record).alias("records"),
+            (F.count("content") > 1).alias("differ"),
         )
         .groupBy("entity", "id")
         .agg(

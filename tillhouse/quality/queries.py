@@ -20,7 +20,7 @@ def staging_cast_rejects(spark: SparkSession, source: str, output: str | None =
 def dq_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     """The ids that a feed holds more than once, and whether one changed without a new change time."""
     feeds = Feeds(spark, source)
-    return audits.repeated_ids(across_entities(lambda entity: audits.fingerprints(entity, feeds.records(entity))))
+    return audits.repeated_ids(across_entities(lambda entity: audits.contents(entity, feeds.records(entity))))
 
 
 def dq_source_relationships(spark: SparkSession, source: str) -> DataFrame:
