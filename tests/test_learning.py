@@ -59,7 +59,7 @@ def test_cancellations_are_ranked_well_on_held_out_orders(spark, request, tmp_pa
     area = area_under_roc(ended.was_cancelled, ended.cancel_probability)
     assert area >= least_area
     reported = Warehouse(spark, str(tmp_path)).audit("cancellation_model").read().first()
-    assert (reported.orders, reported.area_under_roc) == (len(ended), pytest.approx(area, abs=0.001))
+    assert (reported.orders, reported.estimated_area_under_roc) == (len(ended), pytest.approx(area, abs=0.001))
 
 
 @pytest.mark.parametrize("feeds", ["awkward", "empty"])

@@ -92,7 +92,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """One row on the scored orders that have ended: their number, the area under the ROC curve, the Brier score.
 
-    The curve is taken over a fixed number of score bins, so the orders need no global sort.
+    The area is an estimate: the curve is taken over a fixed number of score bins, so the orders need no global sort.
     """
     chance, was_cancelled = F.col("cancel_probability"), F.col("was_cancelled")
     bins = (
@@ -110,6 +110,6 @@ def quality(scored: DataFrame) -> DataFrame:
     return bins.withColumn("pairs_in_order", F.col("cancelled") * outranked).agg(
         F.zeroifnull(cancelled + delivered).alias("orders"),
         F.zeroifnull(cancelled).alias("cancelled"),
-        ratio(F.sum("pairs_in_order"), cancelled.cast("double") * delivered).alias("area_under_roc"),
+        ratio(F.sum("pairs_in_order"), cancelled.cast("double") * delivered).alias("estimated_area_under_roc"),
         ratio(F.sum("squared_error"), cancelled + delivered).alias("brier_score"),
     )

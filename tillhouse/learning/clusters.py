@@ -54,7 +54,7 @@ class Clustering:
     def fit(cls, behaviour: DataFrame, clusters: int = 3, seed: int = 1) -> Clustering:
         """Learn the centres from all customers by k-means, starting anew if a cluster is left empty.
 
-        With no more distinct customers than clusters, each of them is a centre.
+        With no more distinct customers than clusters, each of them is a centre. Raises if no start fills them all.
         """
         means, spreads = behaviour.select(
             *(F.array(*(measure(F.log1p(feature)) for feature in FEATURES)) for measure in (F.avg, F.stddev_pop))
@@ -69,8 +69,8 @@ class Clustering:
         for start in range(_MAX_STARTS):
             model = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, maxIter=40, tol=0.01).fit(vectors)
             if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-                break
-        return cls(means, spreads, sorted(centre.tolist() for centre in model.clusterCenters()))
+                return cls(means, spreads, sorted(centre.tolist() for centre in model.clusterCenters()))
+        raise RuntimeError(f"each of {_MAX_STARTS} starts left one of the {clusters} clusters empty; ask for fewer")
 
     def nearest(self) -> Column:
         """The number of the centre nearest to a customer's features."""
