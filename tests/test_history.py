@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_matches_spec, fail_writes, frame, rows_of, write_feeds
+from tests.support import assert_matches_spec, fail_writes, frame, rows_of, settings, write_feeds
 from tillhouse.models import queries
 from tillhouse.models.snapshots import extend_snapshot, feed_offers
 from tillhouse.models.star import FeedModels
@@ -79,6 +79,16 @@ def test_hot_keys_get_the_same_log_history_as_others(spark):
     assert rows_of(scd2.log_history(records, "id", hot_rows=100)) == rows_of(scd2.log_history(records, "id"))
 
 
+def test_a_burst_within_one_second_is_chained_in_many_tasks(spark):
+    instant = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MICROSECOND AS updated_at"
+    records = spark.range(9000).selectExpr("string(IF(id % 3 = 0, 0, id)) AS key", instant, "id AS record_no")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history = scd2.log_history(records, "key").selectExpr("*", "spark_partition_id() AS task").where("key = '0'")
+        numbers, starts, ends, tasks = zip(*rows_of(history, "version_no", "valid_from", "valid_to", "task"))
+    assert numbers == tuple(range(1, 3001)) and ends == (*starts[1:], None)
+    assert max(map(tasks.count, set(tasks))) < 1500
+
+
 def test_staff_who_leave_the_list_are_closed_and_may_return(spark, tmp_path):
     lists = ["2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01"]
     stays = [change("stays", "2023-01-01", run=day) for day in lists]

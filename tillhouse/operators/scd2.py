@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import first_per_key, newest_first, with_keys_of
+from tillhouse.operators.running import in_ranges
+from tillhouse.sources.folders import Scratch
 
 _MAX_HOT_KEYS = 10_000
 
@@ -70,19 +72,22 @@ def changes_only(history: DataFrame, key: str, watched: Sequence[str]) -> DataFr
 def log_history(records: DataFrame, key: str, hot_rows: int = 1000) -> DataFrame:
     """One version per key and distinct ``updated_at``, numbered by ``version_no``, whenever its record arrived.
 
-    Nothing bounds the versions of one key, so the largest keys above ``hot_rows`` records are chained hour by hour
-    in many tasks. All other keys take a single shuffle; both ways give the same rows.
+    Nothing bounds the versions of one key, so the largest keys above ``hot_rows`` records are cut at quantiles of
+    their times and chained in many tasks. All other keys take a single shuffle; both ways give the same rows.
     """
     counts = records.groupBy(key).count().where(F.col("count") > hot_rows)
-    hot_keys = F.broadcast(counts.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS).select(key))
+    largest = counts.orderBy(F.desc("count"), key).limit(_MAX_HOT_KEYS).select(key)
+    hot_keys, any_hot = Scratch(records.sparkSession, "hot-keys").keep_and_count(largest)
     changes = records.withColumnRenamed("updated_at", "valid_from").where("valid_from IS NOT NULL")
-    ordinary = changes.join(hot_keys, key, "left_anti").repartition(key)
-    hot = changes.join(hot_keys, key, "left_semi")
 
     def one_per_instant(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, [key, "valid_from"], [F.desc("record_no")])
 
-    return _chain(one_per_instant(ordinary), key).unionByName(_chain_by_hour(one_per_instant(hot), key))
+    ordinary = _chain(one_per_instant(changes.join(F.broadcast(hot_keys), key, "left_anti").repartition(key)), key)
+    if not any_hot:
+        return ordinary
+    hot = one_per_instant(changes.join(F.broadcast(hot_keys), key, "left_semi"))
+    return ordinary.unionByName(_chain_in_ranges(hot, key))
 
 
 def _chain(versions: DataFrame, *group: str) -> DataFrame:
@@ -92,26 +97,25 @@ def _chain(versions: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def _chain_by_hour(versions: DataFrame, key: str) -> DataFrame:
-    """Chain each hour of a key on its own, then link the hours through one summary row each."""
-    hourly = versions.withColumn("_hour", F.unix_date(F.to_date("valid_from")) * 24 + F.hour("valid_from"))
-    by_hour = Window.partitionBy(key).orderBy("_hour")
+def _chain_in_ranges(versions: DataFrame, key: str) -> DataFrame:
+    """Chain each range of a key's times on its own, then link the ranges through one summary row each."""
+    ranged, by_range = in_ranges(versions, key, "valid_from"), Window.partitionBy(key).orderBy("_range")
     links = (
-        hourly.groupBy(key, "_hour")
+        ranged.groupBy(key, "_range")
         .agg(F.count("*").alias("versions"), F.min("valid_from").alias("starts"))
         .select(
             key,
-            "_hour",
-            (F.sum("versions").over(by_hour) - F.col("versions")).alias("_before"),
-            F.lead("starts").over(by_hour).alias("_next"),
+            "_range",
+            (F.sum("versions").over(by_range) - F.col("versions")).alias("_before"),
+            F.lead("starts").over(by_range).alias("_next"),
         )
     )
     return (
-        _chain(hourly, key, "_hour")
-        .join(links, [key, "_hour"])
+        _chain(ranged, key, "_range")
+        .join(links, [key, "_range"])
         .withColumn("valid_to", F.coalesce("valid_to", "_next"))
         .withColumn("version_no", (F.col("_before") + F.col("version_no")).cast("int"))
-        .drop("_hour", "_before", "_next")
+        .drop("_range", "_before", "_next")
     )
 
 
