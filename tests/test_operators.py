@@ -116,6 +116,17 @@ def test_a_long_chain_with_many_loops_and_dead_ends_takes_few_passes(spark, monk
     assert len(passes) < 15
 
 
+def test_a_long_series_of_forks_takes_few_passes(spark, monkeypatch):
+    detours = [edge for n in range(1000) for edge in ((f"c{n}", f"d{n}", 1), (f"d{n}", f"c{n + 1}", 1))]
+    direct = [(f"c{n}", f"c{n + 1}", 2) for n in range(1000)]
+    passes, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: passes.append(rows) or keep(scratch, rows))
+    edges = frame(spark, "parent STRING, node STRING, preference INT", detours + direct)
+    found = shortest_paths(edges, frame(spark, "node STRING, origin INT", [("c0", 1)]))
+    expected = {f"c{n}": n for n in range(1001)} | {f"d{n}": n + 1 for n in range(1000)}
+    assert dict(rows_of(found, "node", "hops")) == expected and len(passes) < 12
+
+
 @pytest.mark.parametrize("min_baskets, block_size", [(1, 4), (3, 4), (5, 64)])
 def test_frequent_pairs_are_exact_with_giant_baskets(spark, min_baskets, block_size):
     random = Random(5)

@@ -71,25 +71,36 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     ``edges`` lead from ``parent`` to ``node`` and may fork and loop; ``starts`` holds (``node``, ``origin``).
 
     Nodes with a single parent form unbranched stretches, which are measured at once. That leaves only the junctions,
-    the nodes with several parents, and shortcuts between them. Plain loops and dead ends drop out on the way.
+    the nodes with several parents, and shortcuts between them. Plain loops and dead ends drop out on the way, and of
+    parallel shortcuts only the shortest stays. That turns forks into plain links, so the graph is contracted again for
+    as long as this halves its junctions.
     """
-    scratch = Scratch(edges.sparkSession, "paths")
     reached = starts.groupBy("node").agg(F.min("origin").alias("origin"), F.lit(0).cast("long").alias("hops"))
-    links = (
-        orphans(edges.where("node != parent"), reached, "node")
-        .groupBy("node", "parent")
-        .agg(F.min("preference").alias("preference"))
-    )
-    junctions, junction_count = scratch.keep_and_count(links.groupBy("node").count().where("count > 1").select("node"))
+    links = _shortest_links(orphans(edges, reached, "node").withColumn("hops", F.lit(1).cast("long")))
+    return _contract(links, reached, Scratch(edges.sparkSession, "paths"))
+
+
+def _shortest_links(edges: DataFrame) -> DataFrame:
+    least = (F.min(name).alias(name) for name in ("hops", "preference"))
+    return edges.where("node != parent").groupBy("node", "parent").agg(*least)
+
+
+def _junctions(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").count().where("count > 1").select("node")
+
+
+def _contract(links: DataFrame, reached: DataFrame, scratch: Scratch) -> DataFrame:
+    junctions, junction_count = scratch.keep_and_count(_junctions(links))
     stretches = tree_roots(orphans(links, junctions, "node"), scratch)
     if junction_count:
-        shortcuts = (
-            lookup(having_key_in(links, junctions, "node"), stretches.withColumnRenamed("node", "parent"), "parent")
-            .withColumns({"parent": F.coalesce("root", "parent"), "hops": F.zeroifnull("hops") + 1})
-            .where("node != parent")
+        above = stretches.withColumnsRenamed({"node": "parent", "hops": "more_hops"})
+        stretched = lookup(having_key_in(links, junctions, "node"), above, "parent").withColumns(
+            {"parent": F.coalesce("root", "parent"), "hops": F.col("hops") + F.zeroifnull("more_hops")}
         )
         may_be_reached = junctions.union(reached.select("node")).toDF("parent")
-        reached = _settle(scratch.keep(having_key_in(shortcuts, may_be_reached, "parent")), reached, scratch)
+        shortcuts = scratch.keep(having_key_in(_shortest_links(stretched), may_be_reached, "parent"))
+        search = _contract if 2 * _junctions(shortcuts).count() <= junction_count else _settle
+        reached = search(shortcuts, reached, scratch)
     return _with_descendants(reached, stretches)
 
 
