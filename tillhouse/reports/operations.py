@@ -10,6 +10,8 @@ from tillhouse.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, elapsed
 from tillhouse.models.payments import valid_payments
 from tillhouse.operators.joins import having_key_in, lookup
 from tillhouse.operators.merge import union_all
+from tillhouse.operators.scd2 import log_history
+from tillhouse.sources.folders import Scratch
 
 
 def lifecycle_kpis(orders: DataFrame, stores: DataFrame) -> DataFrame:
@@ -33,16 +35,26 @@ def lifecycle_kpis(orders: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def status_transitions(order_history: DataFrame) -> DataFrame:
-    """How often orders went from one status to another, and the mean hours since their change before that one.
+    """How often orders went from one status to another, and the mean hours that they had spent in the first.
 
-    A state is joined to the one that ends where it begins, so the states of a busy order need not meet in one task.
+    Edits that leave the status as it is are passed over: the states that enter a status are chained again. A state is
+    joined to the one that ends where it begins, so the states of a busy order need not meet in one task.
     """
-    before = order_history.selectExpr("order_id", "valid_to AS changed_at", "valid_from", "status AS from_status")
-    after = order_history.selectExpr("order_id", "valid_from AS changed_at", "status AS to_status")
-    seconds = elapsed_seconds("valid_from", "changed_at")
+
+    def with_state_before(states: DataFrame, earlier: DataFrame, how: str) -> DataFrame:
+        ended = earlier.selectExpr("order_id", "valid_to AS valid_from", "valid_from AS since", "status AS from_status")
+        return states.join(ended, ["order_id", "valid_from"], how)
+
+    entries = Scratch(order_history.sparkSession, "status-entries").keep(
+        with_state_before(order_history, order_history, "left")
+        .where(F.isnull("since") | ~F.equal_null("from_status", "status"))
+        .select("order_id", "valid_from", "status")
+    )
+    stays = log_history(entries.selectExpr("order_id", "valid_from AS updated_at", "status", "0 AS record_no"), "order_id")
+    seconds = elapsed_seconds("since", "valid_from")
     return (
-        before.join(after, ["order_id", "changed_at"])
-        .where(~F.equal_null("from_status", "to_status"))
+        with_state_before(entries, stays, "inner")
+        .withColumnRenamed("status", "to_status")
         .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("transitions"),
