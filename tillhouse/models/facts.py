@@ -15,6 +15,7 @@ from tillhouse.functions.keys import date_key, surrogate_key
 from tillhouse.functions.times import whole_days
 from tillhouse.models.payments import RefundRule, valid_payments
 from tillhouse.operators.joins import join_as_of, join_current, lookup
+from tillhouse.operators.running import with_running_total
 
 # The two ways on which an order can leave the status 'pending', each as its statuses in order.
 ORDER_PATHS = (("paid", "shipped", "delivered"), ("cancelled",))
@@ -107,25 +108,27 @@ def fct_sales_as_of(sold: DataFrame, dim_customer: DataFrame, dim_product: DataF
 def allocate_order_discounts(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each order line with its share of the order's discount, which unlike the whole can be summed over lines.
 
-    Shares follow the lines' positive net revenue and are cut to whole cents. The order's largest line takes what is
-    left, so the shares of an order add up to its discount exactly.
+    Shares follow the lines' positive net revenue, or are equal if no line has any. A line takes the step by which
+    the order's running share, cut to whole cents, grows with it. So each line is within a cent of its exact share, and
+    the shares of an order add up to its discount exactly.
     """
-    lines = order_items.withColumn("weight", F.greatest("net_revenue", F.lit(0)))
-    discounted = (
+    lines = order_items.select("order_item_id", "order_id", "net_revenue")
+    discounts = (
         lines.groupBy("order_id")
-        .agg(F.nullifzero(F.sum("weight")).alias("order_weight"))
+        .agg(F.bool_or(F.col("net_revenue") > 0).alias("has_revenue"))
         .join(orders.select("order_id", "discount_amount").where("discount_amount != 0"), "order_id")
     )
-    share = F.expr("((100 * discount_amount * weight) DIV order_weight) * 0.01")
-    shares = lookup(lines, discounted, "order_id").withColumn("share", F.zeroifnull(share))
-    leftovers = (
-        shares.where("discount_amount IS NOT NULL")
-        .groupBy("order_id", "discount_amount")
-        .agg(F.max(F.struct("weight", "order_item_id")).alias("largest"), F.sum("share").alias("shared"))
-        .select("largest.order_item_id", (F.col("discount_amount") - F.col("shared")).alias("leftover"))
+    weight = F.when(F.col("has_revenue"), F.greatest("net_revenue", F.lit(0))).otherwise(1)
+    weighted = lookup(lines, discounts, "order_id", "inner").withColumn("weight", (100 * weight).cast("long"))
+
+    def cents_up_to(total: str) -> Column:
+        return F.expr(f"(100 * discount_amount * ({total})) DIV grand_total")
+
+    shares = with_running_total(weighted, ["order_id"], ["order_item_id"], "weight").select(
+        "order_item_id", (cents_up_to("running_total") - cents_up_to("running_total - weight")).alias("cents")
     )
-    allocated = (F.col("share") + F.zeroifnull("leftover")).cast("decimal(12,2)")
-    return shares.join(leftovers, "order_item_id", "left").select(
+    allocated = F.expr("zeroifnull(cents) * 0.01").cast("decimal(12,2)")
+    return lines.join(shares, "order_item_id", "left").select(
         "order_item_id",
         "order_id",
         "net_revenue",

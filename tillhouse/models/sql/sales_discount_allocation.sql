@@ -1,16 +1,16 @@
 WITH cents AS (
     SELECT order_item_id, order_id, net_revenue,
            (100 * coalesce(discount_amount, 0))::HUGEINT AS discount,
-           (100 * IF(net_revenue > 0, net_revenue, 0))::HUGEINT AS weight
+           IF(max(net_revenue) OVER (PARTITION BY order_id) > 0, 100 * IF(net_revenue > 0, net_revenue, 0), 1)::HUGEINT
+               AS weight
     FROM sales
-), shares AS (
-    SELECT *, discount * weight // greatest(sum(weight) OVER (PARTITION BY order_id), 1) AS share,
-           row_number() OVER (PARTITION BY order_id ORDER BY weight DESC, order_item_id DESC) AS place
+), running AS (
+    SELECT *, sum(weight) OVER (PARTITION BY order_id ORDER BY order_item_id) AS so_far,
+           sum(weight) OVER (PARTITION BY order_id) AS whole
     FROM cents
-), allocated AS (
-    SELECT *, (share + IF(place = 1, discount - sum(share) OVER (PARTITION BY order_id), 0))::BIGINT AS taken
-    FROM shares
 )
-SELECT order_item_id, order_id, net_revenue, (taken * 0.01)::DECIMAL(12,2) AS allocated_discount,
+SELECT order_item_id, order_id, net_revenue,
+       ((discount * so_far // whole - discount * (so_far - weight) // whole)::BIGINT * 0.01)::DECIMAL(12,2)
+           AS allocated_discount,
        net_revenue - allocated_discount AS revenue_after_discount
-FROM allocated
+FROM running
