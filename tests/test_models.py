@@ -4,9 +4,10 @@ from datetime import date
 from decimal import Decimal
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_equals_sql, frame, rows_of, write_feeds
+from tests.support import assert_equals_sql, frame, rows_of, settings, write_feeds
 from tillhouse import specs
 from tillhouse.defaults import RUN_TIME
 from tillhouse.models import queries
@@ -16,9 +17,12 @@ from tillhouse.models.staging import stage
 from tillhouse.models.star import Rules, open_models
 from tillhouse.plans.publish import register_staging
 from tillhouse.quality import checks
+from tillhouse.quality.queries import dq_duplicate_keys
 from tillhouse.reports import queries as reports
+from tillhouse.reports.queries import order_status_transitions, stock_valuation
 from tillhouse.sources.entities import MissingColumnsError
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.queries import stream_payment_monitor
 
 
 def test_the_calendar_has_the_stated_days_and_holidays(spark):
@@ -89,6 +93,51 @@ def test_an_orders_discount_is_shared_to_the_cent(spark, tmp_path):
     assert shares == {"a": Decimal("0.33"), "b": Decimal("0.33"), "c": Decimal("0.34"), "returned": 0, "unpriced": 0}
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_the_last_cents_of_a_discount_spread_over_many_lines(spark, tmp_path, sign):
+    lines = [{"id": f"L{number}", "order_id": "O1", "line_total": "1.00"} for number in range(1000)]
+    source = write_feeds(tmp_path, orders=[{"id": "O1", "discount_amount": str(sign * 9.99)}], order_items=lines)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shares = queries.sales_discount_allocation(spark, source).groupBy("allocated_discount").count()
+        assert dict(rows_of(shares)) == {sign * Decimal("0.01"): 999, 0: 1}
+
+
+def test_time_in_a_status_runs_from_entering_it(spark, tmp_path):
+    states = [("01 00", "pending"), ("01 23", "pending"), ("02 00", "paid"), ("02 01", "paid"), ("02 03", "shipped")]
+    orders = [{"id": "O1", "updated_at": f"2024-01-{time}:00:00", "status": status} for time, status in states]
+    steps = order_status_transitions(spark, write_feeds(tmp_path, orders=orders))
+    assert rows_of(steps) == [("paid", "shipped", 1, 1, 3.0), ("pending", "paid", 1, 1, 24.0)]
+
+
+def test_texts_with_one_hash_still_conflict(spark, tmp_path):
+    # The second name was constructed to have the 64-bit hash of the first.
+    names = {"S1": ["Lagos Main Store", "S00285417Eeo7577"], "S2": ["Same", "Same"], "S3": ["", None]}
+    stores = [{"id": key, "name": name, "updated_at": "2024-01-01 00:00:00"} for key in names for name in names[key]]
+    repeated = dq_duplicate_keys(spark, write_feeds(tmp_path, stores=stores))
+    assert rows_of(repeated, "id", "has_conflict") == [("S1", True), ("S2", False), ("S3", True)]
+
+
+def test_a_model_or_stream_raises_if_its_feed_lacks_a_column(spark, tmp_path):
+    source, path = write_feeds(tmp_path, payments=[{"id": "Y1"}]), tmp_path / "erp_payments.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("amount_paid"), path)
+    for query in (queries.fct_payments, stream_payment_monitor):
+        with pytest.raises(ValueError, match="amount_paid"):
+            query(spark, source)
+
+
+def test_stock_is_valued_by_its_last_receipts(spark, tmp_path):
+    products = [
+        {"id": "P1", "cost_price": cost, "updated_at": f"2024-01-0{day} 00:00:00", "run_date": date(2024, 1, day)}
+        for day, cost in ((2, "2.00"), (5, "3.00"))
+    ]
+    movements = [
+        {"id": f"M{day}", "product_id": "P1", "store_id": "S1", "quantity": units, "moved_at": f"2024-01-0{day} 08:00:00"}
+        for day, units in ((1, "10"), (3, "4"), (5, "4"), (6, "-8"), (9, "50"))
+    ]
+    valued = stock_valuation(spark, write_feeds(tmp_path, products=products, inventory_movements=movements), date(2024, 1, 7))
+    assert rows_of(valued) == [("P1", "S1", 10, Decimal(20), 2, date(2024, 1, 1), 3.6)]
+
+
 def test_each_kind_of_check_counts_its_own_faults_and_none_stops_another(spark):
     values = [("a", 1), ("a", -1), ("a", 2), ("x", -1), ("x", 3), (None, None), (None, 0)]
     tables = {

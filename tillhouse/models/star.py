@@ -141,9 +141,16 @@ class WarehouseModels(Models):
         return self.warehouse.snapshot(entity).read()
 
 
+def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame] | None:
+    """The last build of the star schema by name, or None unless all of it has been stored."""
+    if not all(warehouse.mart(name).exists() for name in MARTS):
+        return None
+    return {name: warehouse.mart(name).read() for name in MARTS}
+
+
 def open_models(spark: SparkSession, source: str, rules: Rules = Rules()) -> Models:
     """The models over ``source``, which is either the root of a loaded warehouse or a folder of feeds."""
-    warehouse = Warehouse(spark, str(source))
+    warehouse = Warehouse(spark, source)
     if warehouse.is_loaded():
         return WarehouseModels(warehouse, rules)
     return FeedModels(Feeds(spark, source), rules)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.masking import normal_email
 from tillhouse.functions.measures import ratio, total, total_or_zero
+from tillhouse.functions.times import period_start
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import having_key_in, join_as_of, join_current, lookup
 from tillhouse.sources.folders import Scratch
@@ -31,6 +32,32 @@ def segments(order_sales: DataFrame, current_customers: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(order_sales: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: how many of those customers bought, and their revenue so far.
+
+    Orders are summed per customer and month first, so the windows hold a row per month however busy an account is.
+    """
+    cohort = Window.partitionBy("cohort_month")
+    return (
+        order_sales.dropna(subset=["customer_id", "ordered_at"])
+        .groupBy("customer_id", period_start("ordered_at", "month").alias("month"))
+        .agg(total_or_zero("net_revenue").alias("revenue"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), total("revenue").alias("revenue"))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
+        .select(
+            "cohort_month",
+            "months_since",
+            "cohort_size",
+            "active_customers",
+            ratio("active_customers", "cohort_size").alias("retention"),
+            "revenue",
+            ratio(F.sum("revenue").over(cohort.orderBy("months_since")), "cohort_size").alias("value_per_customer"),
+        )
+    )
+
+
 def value_bands(
     sales: DataFrame,
     current_customers: DataFrame,

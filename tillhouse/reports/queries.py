@@ -1,4 +1,7 @@
-"""Each report by name. ``source`` is a folder of feeds or the root of a loaded warehouse."""
+"""Each report by name. ``source`` is a folder of feeds or the root of a loaded warehouse.
+
+In a warehouse, the published reports read the last build of the marts wherever those hold what they need.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.defaults import REPORTING_DAY
 from tillhouse.models.snapshots import order_history
-from tillhouse.models.star import open_models
-from tillhouse.reports import customers, estimates, operations, payments, products, revenue
+from tillhouse.models.star import open_models, stored_marts
+from tillhouse.reports import customers, estimates, operations, payments, products, published, revenue, stock
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.folders import Scratch
 from tillhouse.sources.warehouse import Warehouse
@@ -18,6 +21,8 @@ from tillhouse.sources.warehouse import Warehouse
 
 def revenue_by_store(spark: SparkSession, source: str) -> DataFrame:
     """Net revenue by store, highest first."""
+    if marts := stored_marts(Warehouse(spark, source)):
+        return published.revenue_by_store(marts)
     models = open_models(spark, source)
     return revenue.by_store(models.order_sales(), models.staged("stores"))
 
@@ -42,10 +47,17 @@ def holiday_sales_uplift(spark: SparkSession, source: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:
     """Orders, revenue and average order value by customer segment."""
+    if marts := stored_marts(Warehouse(spark, source)):
+        return published.customer_segments(marts)
     models = open_models(spark, source)
     return customers.segments(models.order_sales(), models.open_versions("customers"))
 
 
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each month's first-time buyers come back in later months, and what each has brought so far."""
+    return customers.cohort_retention(open_models(spark, source).order_sales())
+
+
 def customer_value_bands(
     spark: SparkSession,
     source: str,
@@ -83,6 +95,8 @@ def customer_account_linking(spark: SparkSession, source: str) -> DataFrame:
 
 def top_products(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
     """The best-selling products by net revenue."""
+    if marts := stored_marts(Warehouse(spark, source)):
+        return published.top_products(marts, count)
     models = open_models(spark, source)
     return products.top_sellers(models.staged("order_items"), models.open_versions("products"), count)
 
@@ -115,8 +129,22 @@ def basket_product_pairs(spark: SparkSession, source: str, min_baskets: int = 5)
     return products.bought_together(open_models(spark, source).staged("order_items"), min_baskets)
 
 
+def stock_sales_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Sales that were never booked out of stock, and stock that left without a shipped sale."""
+    entities = ("orders", "order_items", "inventory_movements")
+    return stock.reconcile_with_sales(*map(open_models(spark, source).staged, entities))
+
+
+def stock_valuation(spark: SparkSession, source: str, day: date = REPORTING_DAY) -> DataFrame:
+    """Each store's stock at what it cost when received, first in, first out, and how long it has been lying there."""
+    models = open_models(spark, source)
+    return stock.first_in_first_out_value(models.staged("inventory_movements"), models.history("products"), day)
+
+
 def payment_method_split(spark: SparkSession, source: str) -> DataFrame:
     """The number and amount of payments by method, without refunds and anomalies."""
+    if marts := stored_marts(Warehouse(spark, source)):
+        return published.payment_method_split(marts)
     return payments.method_split(open_models(spark, source).staged("payments"))
 
 
