@@ -27,7 +27,7 @@ def run(*arguments) -> int:
 @pytest.fixture(scope="module")
 def root(small, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warehouse")
-    calendar = ("--calendar-to", "2026-12-31", "--holiday", "2026-10-01")
+    calendar = ("--run-time", "2026-02-01", "--holiday", "2026-10-01")
     assert run("daily", "--source", small, "--warehouse", folder, *calendar, "--stage-times", "events") == TESTS_FAILED
     return folder
 
@@ -50,6 +50,7 @@ def test_sql_may_name_a_schema_and_agrees_with_the_report(spark, root, tmp_path)
 def test_other_sessions_see_published_marts(spark, root):
     assert run("publish", "marts", "--warehouse", root) == 0
     assert spark.newSession().table("marts.dim_date").count() == 4 * 365 + 1
+    assert rows_of(spark.newSession().sql("SELECT DISTINCT phone = address FROM raw_staging.stg_customers")) == [(True,)]
 
 
 def test_status_staging_tests_and_superseded_folders_are_shown(root, capsys):
@@ -61,7 +62,7 @@ def test_status_staging_tests_and_superseded_folders_are_shown(root, capsys):
     assert "no_flagged" in capsys.readouterr().out
     assert run("superseded", "--warehouse", root) == 0
     tables = {line.split("/commit=")[0] for line in capsys.readouterr().out.splitlines()}
-    assert tables == {f"{root}/audit/test_results", f"{root}/raw/cursors"}
+    assert tables == {f"{root}/audit/test_results", f"{root}/raw/cursors", f"{root}/published/views"}
 
 
 def test_extract_load_backfill_and_repair_work_on_their_own(spark, small, tmp_path, capsys):

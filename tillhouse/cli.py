@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import named_queries
+from tillhouse.functions.times import as_utc
 from tillhouse.ingest import lake
 from tillhouse.ingest.backfill import DAYS_PER_STEP, backfill
 from tillhouse.ingest.load import load_warehouse, repair_warehouse
@@ -22,8 +23,8 @@ from tillhouse.models.calendar import PUBLIC_HOLIDAYS, Calendar
 from tillhouse.models.facts import StageTimes
 from tillhouse.models.payments import RefundRule
 from tillhouse.models.star import Rules, WarehouseModels
+from tillhouse.plans import publish
 from tillhouse.plans.daily import STEPS, Retry, run_daily
-from tillhouse.plans.publish import publish_to_catalog, register_marts, register_staging
 from tillhouse.plans.refresh import build_sales, refresh_sales
 from tillhouse.plans.status import warehouse_status
 from tillhouse.quality.suite import check_marts
@@ -70,7 +71,8 @@ def _summary(function: Callable) -> str:
 
 def _daily(args: Namespace) -> int | None:
     """Run the daily job, or some of its steps: land, load, snapshot, rebuild the marts and test them."""
-    calendar = Calendar(args.calendar_from, args.calendar_to, (*PUBLIC_HOLIDAYS, *args.holiday))
+    last_day = args.calendar_to or max(Calendar.last_day, date(as_utc(args.run_time).year, 12, 31))
+    calendar = Calendar(args.calendar_from, last_day, (*PUBLIC_HOLIDAYS, *args.holiday))
     tests = run_daily(
         _session(args),
         args.source,
@@ -133,18 +135,21 @@ def _test(args: Namespace) -> int | None:
 
 
 def _publish(args: Namespace) -> None:
-    """Make the stored marts lasting views in a schema of Spark's catalog."""
-    publish_to_catalog(_warehouse(args), args.schema)
+    """Make the marts and staged rows lasting views in Spark's catalog, which every later run keeps up to date."""
+    warehouse = _warehouse(args)
+    publish.publish_marts(warehouse, args.schema)
+    if warehouse.is_loaded():
+        publish.publish_staging(warehouse, args.staging_schema)
 
 
 def _sql(args: Namespace) -> None:
     """Run a SQL statement that names the stored marts or, in a loaded warehouse, the staging views."""
     warehouse = _warehouse(args)
-    register_marts(warehouse)
+    publish.register_marts(warehouse)
     if warehouse.is_loaded():
-        register_staging(WarehouseModels(warehouse))
+        publish.register_staging(WarehouseModels(warehouse))
     if args.schema:
-        publish_to_catalog(warehouse, args.schema)
+        publish.publish_marts(warehouse, args.schema)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -154,11 +159,9 @@ def _status(args: Namespace) -> None:
 
 
 def _superseded(args: Namespace) -> None:
-    """List the folders that no table needs any more. Nothing is removed."""
-    warehouse = _warehouse(args)
-    for name in warehouse.table_names():
-        for folder in warehouse.table(name).superseded_folders():
-            print(folder)
+    """List the folders that no table or published view needs any more. Nothing is removed."""
+    for folder in publish.unused_folders(_warehouse(args)):
+        print(folder)
 
 
 def _list(args: Namespace) -> None:
@@ -219,7 +222,9 @@ def _parser() -> ArgumentParser:
     refresh = command("refresh-sales", _refresh_sales, source, warehouse, result)
     refresh.add_argument("--build-through", type=date.fromisoformat, help="first build the fact up to this run day")
     command("test", _test, warehouse, result)
-    command("publish", _publish, warehouse).add_argument("schema")
+    views = command("publish", _publish, warehouse)
+    views.add_argument("schema", nargs="?", default=publish.MARTS_SCHEMA, help="for the marts")
+    views.add_argument("--staging-schema", default=publish.STAGING_SCHEMA)
     sql = command("sql", _sql, warehouse, result)
     sql.add_argument("statement")
     sql.add_argument("--schema", help="publish the marts in this schema first, for SQL that names one")
@@ -238,7 +243,7 @@ def _add_daily_options(daily: ArgumentParser) -> None:
     daily.add_argument("--retries", type=int, default=Retry.times, help="how often a failed step is tried again")
     daily.add_argument("--retry-pause", type=float, default=Retry.pause, help="seconds before the first retry")
     daily.add_argument("--calendar-from", type=date.fromisoformat, default=Calendar.first_day, metavar="DAY")
-    daily.add_argument("--calendar-to", type=date.fromisoformat, default=Calendar.last_day, metavar="DAY")
+    daily.add_argument("--calendar-to", type=date.fromisoformat, metavar="DAY", help="default: the run's year end")
     daily.add_argument("--holiday", type=date.fromisoformat, action="append", default=[], help="a further holiday")
     daily.add_argument("--refunds", type=RefundRule, choices=list(RefundRule), default=Rules.refunds)
     daily.add_argument("--stage-times", type=StageTimes, choices=list(StageTimes), default=Rules.stage_times)

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_TIME, YEAR_CLOSE
-from tillhouse.models.star import MARTS, FeedModels
+from tillhouse.models.star import MARTS, FeedModels, stored_marts
 from tillhouse.operators.merge import union_all
 from tillhouse.plans import publish
 from tillhouse.plans.daily import run_daily
 from tillhouse.plans.refresh import build_sales, refresh_sales
-from tillhouse.plans.status import mart_totals, warehouse_status
+from tillhouse.plans.status import mart_totals, published_status, warehouse_status
 from tillhouse.quality.audits import null_counts
 from tillhouse.quality.checks import failing_values
 from tillhouse.quality.suite import MART_CHECKS, check_marts
+from tillhouse.reports.published import report_pack
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.folders import Scratch
 from tillhouse.sources.warehouse import Warehouse
 
 QUARTERLY_REVENUE_BY_CITY_AND_CATEGORY = """
@@ -73,6 +75,12 @@ def analyst_sql_over_marts(
     return spark.sql(sql)
 
 
+def mart_report_pack(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The five published reports from the stored marts. ``source`` is a built warehouse, or feeds to build one from."""
+    marts = stored_marts(Warehouse(spark, source)) or _rebuild(Warehouse(spark, output), source, RUN_TIME)
+    return report_pack(marts)
+
+
 def fct_sales_refresh(
     spark: SparkSession, source: str, output: str | None = None, cut_off: date = YEAR_CLOSE
 ) -> DataFrame:
@@ -92,6 +100,29 @@ def daily_warehouse_run(
     return mart_totals({name: warehouse.mart(name).read() for name in MARTS}).join(failed, "table_name")
 
 
+def warehouse_publish(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run_time: datetime = RUN_TIME,
+    staging_schema: str = publish.STAGING_SCHEMA,
+    marts_schema: str = publish.MARTS_SCHEMA,
+) -> DataFrame:
+    """Publish a warehouse once, do the daily run, and show what another session sees before and after it."""
+    warehouse, scratch = Warehouse(spark, output), Scratch(spark, "published")
+    for step in ("seed", "rebuild_marts"):
+        run_daily(spark, source, warehouse.root, run_time, first_step=step, last_step=step)
+    publish.publish_staging(warehouse, staging_schema)
+    publish.publish_marts(warehouse, marts_schema)
+
+    before = scratch.keep(published_status(spark.newSession(), staging_schema, marts_schema))
+    run_daily(spark, source, warehouse.root, run_time)
+    after = scratch.keep(published_status(spark.newSession(), staging_schema, marts_schema))
+    sides = {"before": before, "after": after}
+    compared = (seen[name].alias(f"{name}_{side}") for name in ("rows", "total", "latest") for side, seen in sides.items())
+    return before.join(after, ["layer", "table_name"]).select("layer", "table_name", *compared)
+
+
 def daily_run_restart(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from tillhouse.models.staging import stage
 from tillhouse.models.star import FeedModels
 from tillhouse.operators.joins import having_key_in, lookup
 from tillhouse.operators.merge import changed_rows, first_per_key, newest_first
+from tillhouse.plans.publish import publish_marts
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.folders import Scratch
 from tillhouse.sources.tables import Table
@@ -52,6 +53,7 @@ def refresh_sales(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     changed = changed_rows(stored.read_matching(lines), facts.fct_sales(lines, orders, *dimensions), table.key)
     changes = warehouse.audit("sales_changes").replace(changed).read()
     table.upsert(changes.drop("change_kind"), label=through.isoformat())
+    publish_marts(warehouse)
     return changes
 
 
