@@ -123,12 +123,10 @@ def _components(docs: DataFrame, width: int, threshold: float, boundary: int | N
 
 def _signed(sets: DataFrame, shared: DataFrame, bar: Fraction, scratch: Scratch) -> DataFrame:
     """The sets that share enough to have a link, with their shared ``tokens`` and their ``signature``."""
-    tokens = F.sort_array(F.array_distinct(F.flatten(F.collect_set("tokens"))))
     needed = quotient(F.col("n_shingles") * bar.numerator + bar.denominator - 1, bar.denominator)
-    spare = F.size("tokens") - needed
-    per_set = shared.groupBy("set_key").agg(tokens.alias("tokens"))
-    kept = scratch.keep(per_set.join(sets.select("set_key", "n_shingles", "copies"), "set_key").where(spare >= 0))
-    return with_computed(kept, signature=F.slice("tokens", 1, spare.cast("int") + _SUBSET), may_be_light=needed >= _SUBSET)
+    spare = (F.size("tokens") - needed).cast("int")
+    kept = scratch.keep(shared.join(sets.select("set_key", "n_shingles", "copies"), "set_key").where(spare >= 0))
+    return with_computed(kept, signature=F.slice("tokens", 1, spare + _SUBSET), may_be_light=needed >= _SUBSET)
 
 
 def _boundary_by_cost(signed: DataFrame) -> int:

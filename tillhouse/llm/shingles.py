@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.batches import bounded_batches, equal_runs, lists_from, opens_run
@@ -23,10 +24,12 @@ from tillhouse.llm.documents import IDENTITY, identity, shuffle_partitions, text
 HASH_BITS = 47
 COMMON_CLASS = 40
 
-_POSTING_BYTES = 6
-_POSTINGS_PER_BUCKET = 2_500_000
-_BATCH_BYTES = 6 << 20
+_POSTING_BYTES, _TOKEN_BYTES = 6, 7
+_POSTINGS_PER_BUCKET = 1_500_000
+_BATCH_BYTES = 3 << 20
 _COMMON_IN_BATCH = 16
+# A parcel holds numbers for one bucket. Those of a set follow each other, and a bit marks where the next set opens.
+_PARCEL = pa.schema({"bucket": pa.int32(), "set_keys": pa.binary(), "opens_set": pa.binary(), "numbers": pa.binary()})
 
 
 def set_digests(docs: DataFrame, width: int) -> DataFrame:
@@ -36,17 +39,21 @@ def set_digests(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shared_tokens(docs: DataFrame, width: int, postings: int) -> DataFrame:
-    """Rows of ``set_key`` and ``tokens`` that together hold each set's shared shingles, given the sets' total size.
+    """Each ``set_key`` with the sorted ``tokens`` of its shared shingles, given the sets' total size.
 
-    Shingles are dealt to buckets of bounded size by their hash. Copies of a set count once. A shingle that is common
-    even within one batch is known to be shared, so only one of its postings there reports to its bucket and the others
-    spread over all buckets: boilerplate overloads none.
+    Shingles are dealt to buckets of bounded size by their hash, and the shared ones then by their set. Copies of a set
+    count once. A shingle that is common even within one batch is known to be shared, so only one of its postings there
+    reports to its bucket and the others spread over all buckets: boilerplate overloads none.
     """
     buckets = max(shuffle_partitions(docs.sparkSession), -(-postings // _POSTINGS_PER_BUCKET))
-    parcels = docs.select(text_or_empty()).mapInArrow(
-        partial(_parcels, width=width, buckets=buckets), "bucket int, set_keys binary, opens_set binary, postings binary"
+    return (
+        docs.select(text_or_empty())
+        .mapInArrow(partial(_postings, width=width, buckets=buckets), from_arrow_schema(_PARCEL))
+        .groupBy("bucket")
+        .applyInArrow(lambda parcels: _shared_in_bucket(parcels, buckets), from_arrow_schema(_PARCEL))
+        .groupBy("bucket")
+        .applyInArrow(_tokens_per_set, "set_key long, tokens array<long>")
     )
-    return parcels.groupBy("bucket").applyInArrow(_shared_in_bucket, "set_key long, tokens array<long>")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -88,8 +95,8 @@ def _digest_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
         yield pa.record_batch({name: batch[name] for name in IDENTITY} | described)
 
 
-def _parcels(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per batch and bucket. A posting is a shingle's leading bits and a last bit that says 'common'."""
+def _postings(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """A parcel per batch and bucket. A posting is a shingle's leading bits and a last bit that says 'common'."""
     for batch in bounded_batches(batches, _BATCH_BYTES):
         sets = shingle_sets(batch["text"], width)
         keys, distinct = np.unique(_digests(sets)[0], return_index=True)
@@ -102,46 +109,17 @@ def _parcels(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Ite
         is_common[by_shingle] = np.repeat(counts >= _COMMON_IN_BATCH, counts)
         spreads = is_common.copy()
         spreads[by_shingle[starts]] = False
-        targets = (np.where(spreads, owners.view(np.uint64), shingles) % buckets).astype(np.min_scalar_type(buckets))
-
-        by_bucket = np.argsort(targets, kind="stable")
-        targets, owners = targets[by_bucket], owners[by_bucket]
-        postings = ((shingles >> (64 - HASH_BITS) << 1) | is_common)[by_bucket].astype("<u8")
-        packed = postings.view(np.uint8).reshape(-1, 8)[:, :_POSTING_BYTES]
-        opens_set = opens_run(targets, owners)
-        if parts := [slice(start, start + count) for start, count in zip(*equal_runs(targets))]:
-            yield pa.record_batch(
-                {
-                    "bucket": pa.array([int(targets[part.start]) for part in parts], pa.int32()),
-                    "set_keys": [owners[part][opens_set[part]].tobytes() for part in parts],
-                    "opens_set": [np.packbits(opens_set[part]).tobytes() for part in parts],
-                    "postings": [packed[part].tobytes() for part in parts],
-                }
-            )
-
-
-def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A bucket's postings, the keys of their sets, and for each posting the place of its key."""
-    packed = parcels["postings"].to_pylist()
-    opens_set = np.concatenate(
-        [
-            np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part) // _POSTING_BYTES)
-            for bits, part in zip(parcels["opens_set"].to_pylist(), packed)
-        ]
-    )
-    postings = np.zeros((len(opens_set), 8), np.uint8)
-    postings[:, :_POSTING_BYTES] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, _POSTING_BYTES)
-    keys = np.frombuffer(b"".join(parcels["set_keys"].to_pylist()), np.int64)
-    return postings.view("<i8").ravel(), keys, np.cumsum(opens_set, dtype=np.int32) - 1
+        targets = np.where(spreads, owners.view(np.uint64), shingles) % buckets
+        yield _packed(targets, owners, (shingles >> (64 - HASH_BITS) << 1) | is_common, _POSTING_BYTES)
 
 
-def _shared_in_bucket(parcels: pa.Table) -> pa.Table:
-    postings, keys, places = _unpacked(parcels)
+def _shared_in_bucket(parcels: pa.Table, buckets: int) -> pa.Table:
+    postings, owners = _unpacked(parcels, _POSTING_BYTES)
     order = np.argsort(postings)
     postings = postings[order]
     is_first = opens_run(postings >> 1)
     repeats = ~(is_first & np.roll(is_first, -1)) | (postings & 1 == 1)
-    postings, owners = postings[repeats], keys[places[order[repeats]]]
+    postings, owners = postings[repeats], owners[order[repeats]]
 
     order = np.lexsort((owners, postings >> 1))
     shingles, is_common, owners = postings[order] >> 1, postings[order] & 1, owners[order]
@@ -150,8 +128,44 @@ def _shared_in_bucket(parcels: pa.Table) -> pa.Table:
     holders = np.bincount(groups, weights=is_new_holder)
     classes = np.where(np.bincount(groups, weights=is_common), COMMON_CLASS, np.log2(holders)).astype(np.int64)[groups]
 
-    is_shared = is_new_holder & (classes > 0)
-    tokens, owners = (classes << HASH_BITS | shingles)[is_shared], owners[is_shared]
-    by_set = np.argsort(owners, kind="stable")
-    starts, _ = equal_runs(owners[by_set])
-    return pa.table({"set_key": owners[by_set][starts], "tokens": lists_from(starts, tokens[by_set])})
+    shared = np.flatnonzero(is_new_holder & (classes > 0))
+    by_set = shared[np.argsort(owners[shared], kind="stable")]
+    tokens, owners = (classes << HASH_BITS | shingles)[by_set], owners[by_set]
+    return pa.Table.from_batches([_packed(owners % buckets, owners, tokens, _TOKEN_BYTES)])
+
+
+def _tokens_per_set(parcels: pa.Table) -> pa.Table:
+    tokens, owners = _unpacked(parcels, _TOKEN_BYTES)
+    order = np.lexsort((tokens, owners))
+    order = order[opens_run(owners[order], tokens[order])]
+    starts, _ = equal_runs(owners[order])
+    return pa.table({"set_key": owners[order[starts]], "tokens": lists_from(starts, tokens[order])})
+
+
+def _packed(buckets: np.ndarray, owners: np.ndarray, numbers: np.ndarray, size: int) -> pa.RecordBatch:
+    """Parcels of the lowest ``size`` bytes of numbers that come set by set."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    buckets, owners = buckets[order], owners[order]
+    digits = numbers[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size]
+    opens_set = opens_run(buckets, owners)
+    parcels = [
+        {
+            "bucket": int(buckets[part.start]),
+            "set_keys": owners[part][opens_set[part]].tobytes(),
+            "opens_set": np.packbits(opens_set[part]).tobytes(),
+            "numbers": digits[part].tobytes(),
+        }
+        for part in (slice(start, start + count) for start, count in zip(*equal_runs(buckets)))
+    ]
+    return pa.RecordBatch.from_pylist(parcels, _PARCEL)
+
+
+def _unpacked(parcels: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in parcels, and the key of each one's set."""
+    keys, marks, digits = (parcels[name].to_pylist() for name in ("set_keys", "opens_set", "numbers"))
+    opens_set = np.concatenate(
+        [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part) // size) for bits, part in zip(marks, digits)]
+    )
+    numbers = np.zeros((len(opens_set), 8), np.uint8)
+    numbers[:, :size] = np.frombuffer(b"".join(digits), np.uint8).reshape(-1, size)
+    return numbers.view("<i8").ravel(), np.frombuffer(b"".join(keys), np.int64)[np.cumsum(opens_set, dtype=np.int32) - 1]
