@@ -59,7 +59,7 @@ class LanguageModel:
         return self.languages[losses.argmin()], float(score), bool((behind[1:] < min_gap).any())
 
 
-def train_language_model(labelled: DataFrame, max_samples: int = 1200, sample_characters: int = 4000) -> LanguageModel:
+def train_language_model(labelled: DataFrame, max_samples: int = 800, sample_characters: int = 4000) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of rows that have a label and a letter.
 
     It sees ``sample_characters`` each of at most ``max_samples`` different texts, but of one per language at least.
