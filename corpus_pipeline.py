@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next stage.
 
     Null and empty texts go in the first stage, and repeated rows in the second. Null ids, languages and sources stay,
-    as do further columns. An empty table gives an empty one, and so does a table without any language label.
+    as do further columns. Without any language label no text counts as ambiguous. An empty table gives an empty one.
     """
     scratch = Scratch(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")

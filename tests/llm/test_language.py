@@ -95,4 +95,6 @@ def test_no_language_and_a_single_one(spark):
     untrained = train_language_model(empty)
     assert identify_language(empty, untrained).collect() == []
     assert untrained.identify("word", 0.05) == ("und", 0.0, True)
+    unlabelled = documents(spark, [(1, "word", None), (2, "12", None), (3, None, None)])
+    assert [row.doc_id for row in drop_unidentified(unlabelled, train_language_model(unlabelled)).collect()] == [1]
     assert fit([("aa", "word")]).identify("other", 0.05) == ("aa", 1.0, False)

@@ -31,6 +31,7 @@ _RIDGE = 0.1
 _LONGEST_EXHAUSTIVE_CODE = 6
 _EXCERPT_CHARACTERS = (20, 40, 80, 160)
 _SHARPNESS = 4.0
+_LETTER = r"\p{L}"
 # ASCII other than small letters separates words. All bytes of other characters are kept.
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).islower() else 32 for byte in range(256))
 _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
@@ -68,7 +69,7 @@ def train_language_model(labelled: DataFrame, max_samples: int = 800, sample_cha
     """
     rows = (
         labelled.select(F.col("lang").cast("string").alias("lang"), text_or_empty())
-        .where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+        .where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
         .withColumn("lot", uniform_lot("text"))
     )
     sizes = dict(rows.groupBy("lang").agg(F.count_distinct("lot")).limit(MAX_LANGUAGES + 1).collect())
@@ -103,7 +104,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_gap: float = 0.
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_gap: float = 0.05) -> DataFrame:
-    """The rows, unchanged, to which ``identify_language`` gives a language without ambiguity."""
+    """The rows, unchanged, to which ``identify_language`` gives a language without ambiguity.
+
+    A model that knows no language has nothing against any text, so then only those without a letter go.
+    """
+    if not model.languages:
+        return docs.where(text_or_empty().rlike(_LETTER))
     return unpack(identify_language(docs.select(whole_row(), "text"), model, min_gap).where("NOT ambiguous"))
 
 
