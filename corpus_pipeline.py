@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def lay_out_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order the documents along the curve, and add their ``curve_index``, ``shard`` and ``slot``. Shards weigh alike."""
+    """Cut the curve into shards of like size, and add each document's ``curve_index``, ``shard`` and ``slot``."""
     return hilbert_shards(docs, SHARD_DIMENSIONS, SHARDS, size=stored_size())
 
 

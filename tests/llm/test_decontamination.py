@@ -4,8 +4,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import assert_columns_passed, assert_native, documents, edited, odd_rows, prose
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import (
+    assert_columns_passed,
+    assert_native,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from tillhouse.llm import documents as document_rules
 from tillhouse.llm.decontamination import benchmark_leaks, decontaminate, flag_contamination, template_of, tokens_of
 
@@ -46,8 +53,8 @@ def benchmark(spark, items):
 def test_numbers_names_and_units_become_typed_placeholders(spark):
     text = F.lit("then Zoë Li ran 3.5km in TWO hours, 20% faster for €1,000$$$ as hours pass")
     found = spark.range(1).select(template_of(tokens_of(text))).first()[0]
-    expected = "then <name> ran <number> <unit> in <number> <unit> <number> <unit> faster for <unit> <number> as hours pass"
-    assert found == expected.split()
+    expected = "then <name> ran <number> <unit> in <number> <unit> <number> <unit> faster for <unit> <number>"
+    assert found == [*expected.split(), "as", "hours", "pass"]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [document_rules.MAX_BROADCAST_BYTES, 0])

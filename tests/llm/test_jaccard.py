@@ -79,7 +79,8 @@ def test_the_boundary_lies_where_subsets_stop_saving_scans():
 
 
 def test_odd_rows(spark):
-    found = jaccard_components(documents(spark, odd_rows() + [(None, edited(prose(7, 80), 0))], clashing=True)).collect()
+    rows = odd_rows() + [(None, edited(prose(7, 80), 0))]
+    found = jaccard_components(documents(spark, rows, clashing=True)).collect()
     assert_columns_passed(found)
     expected = [(1, 76, 1, 1), (2, 76, 1, 1), (3, 0, 3, 0), (4, 0, 4, 0), (5, 0, 5, 0), (7, 76, 7, 1), (None, 76, 7, 1)]
     expected += [(8, 76, 8, 0)] * 2 + [(9, 76, 9, 0)] * 2 + [(None, 76, None, 0), (None, 0, None, 0), (-3, 1, -3, 0)]

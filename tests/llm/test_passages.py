@@ -4,7 +4,14 @@ import numpy as np
 import pytest
 
 from tests.llm.support import assert_columns_passed, documents, odd_rows, prose
-from tillhouse.llm.passages import GEAR, Chunking, chunk_bounds, gear_hashes, remove_repeated_passages, repeated_passages
+from tillhouse.llm.passages import (
+    GEAR,
+    Chunking,
+    chunk_bounds,
+    gear_hashes,
+    remove_repeated_passages,
+    repeated_passages,
+)
 
 
 def chunks_of(text: str) -> list[bytes]:

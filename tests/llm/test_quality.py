@@ -5,8 +5,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import SYLLABLES, assert_columns_passed, assert_native, documents, odd_rows, plan_of, prose
-from tests.llm.support import split_words
+from tests.llm.support import (
+    SYLLABLES,
+    assert_columns_passed,
+    assert_native,
+    documents,
+    odd_rows,
+    plan_of,
+    prose,
+    split_words,
+)
 from tillhouse.llm.quality import jensen_shannon_distance, language_references, score_quality
 
 
@@ -64,7 +72,8 @@ def test_prose_is_kept_and_text_of_another_make_up_is_not(spark, references):
     text = prose(77, 400)
     junk = [text.upper(), text.replace(" ", "### "), " ".join(word for word in text.split() if len(word) > 2)]
     junk += [" ".join(str(7 * n) for n in range(400)), prose(77, 400, "bb")]
-    good = [(prose(n, 50 + 9 * n, lang), label) for n in range(30) for lang in SYLLABLES for label in (lang, None, "zz")]
+    labels = [(lang, label) for lang in SYLLABLES for label in (lang, None, "zz")]
+    good = [(prose(n, 50 + 9 * n, lang), label) for n in range(30) for lang, label in labels]
     rows = [(0, one, "aa") for one in junk] + [(1, *one) for one in good]
     found = score_quality(documents(spark, rows), references).collect()
     assert {(row.doc_id, row.base_failed, row.kept) for row in found} == {(0, False, False), (1, False, True)}

@@ -61,7 +61,8 @@ def test_quality_verdicts_follow_the_labels(spark, medium):
 
 def test_just_the_documents_that_quote_the_benchmark_are_contaminated(spark, medium):
     items = [item["text"].lower() for item in rows_of(medium, "benchmark")]
-    quoting = {row["doc_id"] for row in rows_of(medium, "documents") if any(item in row["text"].lower() for item in items)}
+    texts = {row["doc_id"]: row["text"].lower() for row in rows_of(medium, "documents")}
+    quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     found = queries.benchmark_contamination(spark, medium).collect()
     assert quoting and {row.doc_id for row in found if row.contaminated} == quoting
 
@@ -90,7 +91,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert mixed.keys() < uncontaminated.keys()
     assert {mixed[doc_id] / rows for doc_id, rows in uncontaminated.items()} == {0, 1, 2}
     placed = docs.collect()
-    assert Counter(row.doc_id for row in placed) == mixed and len({(row.shard, row.slot) for row in placed}) == len(placed)
+    assert Counter(row.doc_id for row in placed) == mixed
+    assert len({(row.shard, row.slot) for row in placed}) == len(placed)
 
 
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):

@@ -45,7 +45,8 @@ def test_rule_spans_equal_those_of_plain_matching(spark):
     parts += ["EXAMPLE0", "0123456789ab", "token=", "passwd: ", "x.y-z"]
     draw = random.Random(4)
     rows = [(n, "".join(draw.choices(parts, k=150))) for n in range(300)]
-    rows += [(300, "token:token:abcdefg"), (301, "f" * 24), (302, "secret=AKIA" + "0" * 24), (303, "token=abcdef " * 5000)]
+    rows += [(300, "token:token:abcdefg"), (301, "f" * 24), (302, "secret=AKIA" + "0" * 24)]
+    rows.append((303, "token=abcdef " * 5000))
     scanned = scan_secrets(documents(spark, rows + odd_rows(), clashing=True))
     found = scanned.collect()
     assert_native(scanned)

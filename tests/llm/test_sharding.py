@@ -25,7 +25,8 @@ def test_the_curve_visits_every_cell_by_steps_to_a_neighbour(spark, axes, bits):
 
 
 def test_a_filter_on_either_dimension_skips_most_shards(spark):
-    rows = spark.range(8000).selectExpr("id AS doc_id", "md5(string(id)) AS host", "pow(1.01, pmod(hash(id), 999)) AS size")
+    skewed_size = "pow(1.01, pmod(hash(id), 999)) AS size"
+    rows = spark.range(8000).selectExpr("id AS doc_id", "md5(string(id)) AS host", skewed_size)
     bounds = shard_bounds(hilbert_shards(rows, ["host", "size"], 64), ["host", "size"]).collect()
     assert {shard.rows for shard in bounds} == {125}
     for name, value in (("host", "5"), ("host", "b"), ("size", 2.0), ("size", 900.0)):

@@ -64,7 +64,7 @@ def jaccard_components(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One unchanged row of each component of ``jaccard_components``: that with the lowest id, once if it is repeated."""
+    """One unchanged row of each of the ``jaccard_components``: that with the lowest id, once if it is repeated."""
     components = _components(docs, width, threshold, None)
     leads = F.col("leader") == F.struct(*IDENTITY)
     affected = Scratch(docs.sparkSession, "duplicates").keep(
@@ -104,8 +104,8 @@ def _components(docs: DataFrame, width: int, threshold: float, boundary: int | N
     visits = scratch.keep(_neighbourhoods(signed, _boundary_by_cost(signed) if boundary is None else boundary))
     links = scratch.keep(_verified(signed, visits, bar))
 
-    roots = connected_components(links.select(F.col("set_key").cast("string"), F.col("root").cast("string")).toDF("a", "b"))
-    roots = roots.select(F.col("node").cast("long"), F.col("component").cast("long")).toDF("set_key", "root")
+    roots = connected_components(links.selectExpr("string(set_key) AS a", "string(root) AS b"))
+    roots = roots.selectExpr("bigint(node) AS set_key", "bigint(component) AS root")
     degrees = links.groupBy("set_key").agg(F.sum("links").alias("links"))
     linked = join_on(join_on(sets, degrees, ["set_key"]), roots, ["set_key"], "left")
     linked = scratch.keep(linked.select("set_key", "first", "links", F.coalesce("root", "set_key").alias("root")))

@@ -103,7 +103,8 @@ class LineIndex:
         """The ``holders`` and ``owner`` of each held line, or of those with the given keys."""
         versions = self._among(self._table("counts"), keys)
         if len(self._state["counts"]) > 1:
-            versions = versions.groupBy(*_KEY).agg(*(F.max_by(name, "version").alias(name) for name in ("holders", "owner")))
+            latest = (F.max_by(name, "version").alias(name) for name in ("holders", "owner"))
+            versions = versions.groupBy(*_KEY).agg(*latest)
         return versions.where("holders > 0").select(*_KEY, "holders", "owner")
 
     def compact(self) -> None:
@@ -144,7 +145,8 @@ class LineIndex:
         """The distinct keys that pass their shard's filter. A shard with many to test is dealt to several groups."""
         groups = lines.count() // (self._state["shards"] * _PROBES_PER_GROUP) + 1
         keys = lines.select(*_KEY).distinct().select("*", self._shard(), F.pmod("low", F.lit(groups)).alias("group"))
-        filters = self._table("filters").withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1))))
+        every_group = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1)))
+        filters = self._table("filters").withColumn("group", every_group)
         together = keys.groupBy("shard", "group").cogroup(filters.groupBy("shard", "group"))
         return together.applyInArrow(_probe, "high long, low long")
 
@@ -168,7 +170,8 @@ class LineIndex:
     def _updated_filters(self, recounted: DataFrame) -> DataFrame:
         """A filter without room for its changes is built anew from the exact counts, with room for as many again."""
         is_shared, filters = F.col("holders") > 1, self._table("filters")
-        flips = recounted.where(is_shared != F.col("was_shared")).select(self._shard(), "low", is_shared.alias("enters"))
+        change = (self._shard(), "low", is_shared.alias("enters"))
+        flips = recounted.where(is_shared != F.col("was_shared")).select(*change)
         full = (
             flips.groupBy("shard")
             .agg(F.sum(F.when(F.col("enters"), 1).otherwise(-1)).alias("growth"))
@@ -176,7 +179,7 @@ class LineIndex:
             .where("growth > room")
             .select("shard")
         )
-        held = self.counts().where(is_shared).select(self._shard(), "low", F.lit(True).alias("enters"))
+        held = self.counts().where(is_shared).select(*change)
         changes = flips.unionByName(join_on(held, full, ["shard"], "left_semi"))
         together = changes.groupBy("shard").cogroup(join_on(filters, full, ["shard"], "left_anti").groupBy("shard"))
         return together.applyInArrow(_update_filter, _SCHEMAS["filters"])
@@ -245,5 +248,5 @@ def _update_filter(shard: tuple[pa.Scalar, ...], changes: pa.Table, stored: pa.T
     cuckoo = _stored_filter(stored) if len(stored) else CuckooFilter.with_capacity(2 * enters.sum())
     cuckoo.add(hashes[enters])
     cuckoo.remove(hashes[~enters])
-    row = {"shard": shard[0].as_py(), "buckets": len(cuckoo.table), "room": cuckoo.room, "slots": cuckoo.table.tobytes()}
-    return pa.Table.from_pylist([row])
+    content = {"buckets": len(cuckoo.table), "room": cuckoo.room, "slots": cuckoo.table.tobytes()}
+    return pa.Table.from_pylist([{"shard": shard[0].as_py(), **content}])

@@ -107,7 +107,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_bounds(text: bytes, chunking: Chunking = Chunking()) -> np.ndarray:
-    """The offsets of all cuts, with 0 and the text's length. A cut moves on to a word's start, or else a character's."""
+    """The offsets of all cuts, with both ends of the text. A cut moves on to a word's start, else a character's."""
     data, radius = np.frombuffer(text, np.uint8), chunking.radius
     hashes = gear_hashes(data)
     edge = np.zeros(radius, np.uint16)
@@ -115,8 +115,8 @@ def chunk_bounds(text: bytes, chunking: Chunking = Chunking()) -> np.ndarray:
     minima = np.flatnonzero((hashes < lowest[: len(data)]) & (hashes <= lowest[radius + 1 :]))
 
     cuts = np.concatenate([[0], minima, [len(data)]])
-    forced = [np.arange(*cuts[at : at + 2], chunking.max_bytes) for at in np.flatnonzero(np.diff(cuts) > chunking.max_bytes)]
-    cuts = np.concatenate([cuts, *forced])
+    too_long = np.flatnonzero(np.diff(cuts) > chunking.max_bytes)
+    cuts = np.concatenate([cuts, *(np.arange(cuts[at], cuts[at + 1], chunking.max_bytes) for at in too_long)])
 
     word_starts = np.concatenate([[0], np.flatnonzero(data <= 0x20) + 1, [len(data)]])
     next_word = word_starts[np.searchsorted(word_starts, cuts)]

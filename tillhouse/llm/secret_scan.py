@@ -82,7 +82,7 @@ def _matches(text: Column, rule: Rule) -> Column:
 
 
 def _discoveries(tokens: Column, rate: float) -> Column:
-    """The step-up rule of Sun and Cai (2007) on local false discovery rates, among tokens more likely random than not."""
+    """The step-up rule of Sun and Cai (2007) on local false discovery rates, among tokens that are likely random."""
     rated = F.transform(
         F.filter(tokens, lambda token: ~token.value.rlike(_WORDS_OR_NUMBERS)),
         lambda token: struct_of(chance=false_discovery_chance(token.value), start=token.start, end=token.end),

@@ -168,4 +168,5 @@ def _unpacked(parcels: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     )
     numbers = np.zeros((len(opens_set), 8), np.uint8)
     numbers[:, :size] = np.frombuffer(b"".join(digits), np.uint8).reshape(-1, size)
-    return numbers.view("<i8").ravel(), np.frombuffer(b"".join(keys), np.int64)[np.cumsum(opens_set, dtype=np.int32) - 1]
+    owners = np.frombuffer(b"".join(keys), np.int64)[np.cumsum(opens_set, dtype=np.int32) - 1]
+    return numbers.view("<i8").ravel(), owners

@@ -92,7 +92,8 @@ def write_archives(
         .drop("holders")
     )
     planned = join_on(rows, join_side(originals, Scratch(spark, "revisits")), ["digest"], "left")
-    write = partial(_write_files, folder=folder, date=date, dictionary=_dictionary(rows, date, options), options=options)
+    dictionary = _dictionary(rows, date, options)
+    write = partial(_write_files, folder=folder, date=date, dictionary=dictionary, options=options)
     planned.mapInArrow(write, from_arrow_schema(_MANIFEST)).write.parquet(f"{folder}/manifest")
     return _manifest(spark, folder)
 
