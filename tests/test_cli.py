@@ -50,7 +50,8 @@ def test_sql_may_name_a_schema_and_agrees_with_the_report(spark, root, tmp_path)
 def test_other_sessions_see_published_marts(spark, root):
     assert run("publish", "marts", "--warehouse", root) == 0
     assert spark.newSession().table("marts.dim_date").count() == 4 * 365 + 1
-    assert rows_of(spark.newSession().sql("SELECT DISTINCT phone = address FROM raw_staging.stg_customers")) == [(True,)]
+    both_masked = spark.newSession().sql("SELECT DISTINCT phone = address FROM raw_staging.stg_customers")
+    assert rows_of(both_masked) == [(True,)]
 
 
 def test_status_staging_tests_and_superseded_folders_are_shown(root, capsys):

@@ -131,10 +131,11 @@ def test_stock_is_valued_by_its_last_receipts(spark, tmp_path):
         for day, cost in ((2, "2.00"), (5, "3.00"))
     ]
     movements = [
-        {"id": f"M{day}", "product_id": "P1", "store_id": "S1", "quantity": units, "moved_at": f"2024-01-0{day} 08:00:00"}
-        for day, units in ((1, "10"), (3, "4"), (5, "4"), (6, "-8"), (9, "50"))
+        {"id": f"M{n}", "product_id": "P1", "store_id": "S1", "quantity": units, "moved_at": f"2024-01-0{n} 08:00:00"}
+        for n, units in ((1, "10"), (3, "4"), (5, "4"), (6, "-8"), (9, "50"))
     ]
-    valued = stock_valuation(spark, write_feeds(tmp_path, products=products, inventory_movements=movements), date(2024, 1, 7))
+    source = write_feeds(tmp_path, products=products, inventory_movements=movements)
+    valued = stock_valuation(spark, source, date(2024, 1, 7))
     assert rows_of(valued) == [("P1", "S1", 10, Decimal(20), 2, date(2024, 1, 1), 3.6)]
 
 

@@ -92,6 +92,7 @@ def test_a_small_batch_reads_no_more_of_a_state_ten_times_as_large(spark):
 
 def test_a_month_of_sales_lies_in_few_of_the_facts_files(spark, medium):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        folder = Warehouse(spark).mart("fct_sales").replace(FeedModels(Feeds(spark, medium)).fact("fct_sales")).single_folder()
+        fact = FeedModels(Feeds(spark, medium)).fact("fct_sales")
+        folder = Warehouse(spark).mart("fct_sales").replace(fact).single_folder()
     spans = spark.read.parquet(folder).groupBy("_metadata.file_name").agg(F.min("date_sk"), F.max("date_sk")).collect()
     assert len(spans) == 8 and sum(first <= 20250331 and 20250301 <= last for _, first, last in spans) <= 2

@@ -32,4 +32,5 @@ def with_running_total(rows: DataFrame, key: Sequence[str], order: Sequence[str]
         .withColumn("grand_total", F.sum("_sum").over(whole_key))
     )
     so_far = F.sum(value).over(Window.partitionBy(*piece).orderBy(*order))
-    return ranged.join(sums, piece).withColumn("running_total", F.col("_before") + so_far).drop("_range", "_sum", "_before")
+    totals = ranged.join(sums, piece).withColumn("running_total", F.col("_before") + so_far)
+    return totals.drop("_range", "_sum", "_before")

@@ -118,8 +118,8 @@ def warehouse_publish(
     before = scratch.keep(published_status(spark.newSession(), staging_schema, marts_schema))
     run_daily(spark, source, warehouse.root, run_time)
     after = scratch.keep(published_status(spark.newSession(), staging_schema, marts_schema))
-    sides = {"before": before, "after": after}
-    compared = (seen[name].alias(f"{name}_{side}") for name in ("rows", "total", "latest") for side, seen in sides.items())
+    sides, measures = {"before": before, "after": after}, ("rows", "total", "latest")
+    compared = (seen[name].alias(f"{name}_{side}") for name in measures for side, seen in sides.items())
     return before.join(after, ["layer", "table_name"]).select("layer", "table_name", *compared)
 
 

@@ -50,7 +50,8 @@ def status_transitions(order_history: DataFrame) -> DataFrame:
         .where(F.isnull("since") | ~F.equal_null("from_status", "status"))
         .select("order_id", "valid_from", "status")
     )
-    stays = log_history(entries.selectExpr("order_id", "valid_from AS updated_at", "status", "0 AS record_no"), "order_id")
+    changes = entries.selectExpr("order_id", "valid_from AS updated_at", "status", "0 AS record_no")
+    stays = log_history(changes, "order_id")
     seconds = elapsed_seconds("since", "valid_from")
     return (
         with_state_before(entries, stays, "inner")

@@ -70,9 +70,8 @@ def report_pack(marts: Marts) -> DataFrame:
         for report, names in _PACK.items()
     )
     ranking = Window.partitionBy("report").orderBy(F.desc("amount"), *map(F.asc_nulls_last, ("label", "detail")))
-    return union_all(reports, fill_missing=True).select(
-        "report", F.row_number().over(ranking).alias("position"), "label", "detail", "volume", "amount", "avg_order_value"
-    )
+    numbered = union_all(reports, fill_missing=True).withColumn("position", F.row_number().over(ranking))
+    return numbered.select("report", "position", "label", "detail", "volume", "amount", "avg_order_value")
 
 
 def _by_key(marts: Marts, dimension: str, entity: str) -> list[DataFrame]:

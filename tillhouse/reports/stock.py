@@ -16,7 +16,7 @@ _SHELF = ["product_id", "store_id"]
 
 
 def reconcile_with_sales(orders: DataFrame, order_items: DataFrame, movements: DataFrame) -> DataFrame:
-    """Each order and product whose shipped units differ from those booked out of stock, with the kind of ``outcome``."""
+    """Each order and product whose shipped units differ from those booked out of stock, with its ``outcome``."""
     is_shipped = F.col("status").isin("shipped", "delivered").eqNullSafe(True)
     outcome = (
         F.when(F.isnull("has_order"), "no_order")
