@@ -6,6 +6,7 @@ null key. Soft-deleted records and cancelled orders count like any others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -56,8 +57,9 @@ def fct_sales(
     dim_product: DataFrame,
     dim_store: DataFrame,
     dim_employee: DataFrame,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per order line, tied to the current customer and product versions.
+    """One row per order line, tied to the current customer and product versions, with the staged columns in ``keep``.
 
     ``discount_amount`` is the whole order's, repeated on each line: do not sum it at this grain. The order's keys are
     looked up once per order, before its lines multiply it.
@@ -77,6 +79,7 @@ def fct_sales(
         "discount_amount",
         "gross_revenue",
         "net_revenue",
+        *keep,
     )
 
 

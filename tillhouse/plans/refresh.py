@@ -1,13 +1,19 @@
 """Keeping a sales fact that is built from the feeds up to date, by rebuilding only the lines that new runs touch.
 
-Each version of the fact is labelled with the last run that it covers. Rows and label are published together, so a
-stopped refresh is simply started again.
+Two tables beside the fact stand in for the history of the order and line feeds, of which only new runs are read:
+
+- ``refresh/lines`` holds the fact's rows, each traced to the ids of its parents and to the record it was made from.
+  One scan of it, without a shuffle, finds the lines that a run touches and what they were before.
+- ``refresh/orders`` holds each order's current record, sorted by id.
+
+Each version of the three is labelled with the last run that it covers. The fact is written first and the lines last,
+so the labels tell how far a stopped refresh came, and it is simply started again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +22,46 @@ from tillhouse.models import facts
 from tillhouse.models.staging import stage
 from tillhouse.models.star import FeedModels
 from tillhouse.operators.joins import having_key_in, lookup
-from tillhouse.operators.merge import changed_rows, first_per_key, newest_first
+from tillhouse.operators.merge import changed_rows, first_per_key, newest_first, union_all
 from tillhouse.plans.publish import publish_marts
-from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.feeds import Feeds, across_entities
 from tillhouse.sources.folders import Scratch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 _DIMENSIONS = ("dim_customer", "dim_product", "dim_store", "dim_employee")
-_ENTITIES = ("order_items", "orders", "customers", "products", "stores", "employees")
+_IDS = {
+    "order_items": "order_item_id",
+    "orders": "order_id",
+    "customers": "customer_id",
+    "products": "product_id",
+    "stores": "store_id",
+    "employees": "employee_id",
+}
+# Full lists repeat every id, but these keys change only when a store or employee first becomes known.
+_LASTING_KEYS = {"stores": "store_sk", "employees": "employee_sk"}
+_RANK = ("updated_at", "record_no")
+_NEEDED = {
+    "order_items": ("order_id", "product_id", "quantity", "unit_price", "gross_revenue", "net_revenue", "created_at"),
+    "orders": ("customer_id", "store_id", "employee_id", "ordered_at", "discount_amount"),
+}
+_TRACE = ("customer_id", "product_id", "store_id", "employee_id", "created_at", *_RANK)
+
+
+class _Tables(NamedTuple):
+    """What a refresh writes, in that order."""
+
+    fact: Table
+    orders: Table
+    lines: Table
 
 
 def build_sales(feeds: Feeds, warehouse: Warehouse, through: date) -> Table:
-    """Replace ``fct_sales`` with the fact as it stood after the run of a day."""
-    fact = FeedModels(feeds.through(through)).fact("fct_sales")
-    return warehouse.mart("fct_sales").replace(fact, label=through.isoformat())
+    """Replace ``fct_sales`` with the fact as it stood after the run of a day, and store what refreshing it takes."""
+    tables, feeds, label = _tables(warehouse), feeds.through(through).verified(_IDS), through.isoformat()
+    orders = tables.orders.replace(_current(feeds, "orders"), label).read()
+    lines = tables.lines.replace(_traced_sales(_current(feeds, "order_items"), orders, feeds), label).read()
+    return tables.fact.replace(lines.drop(*_TRACE), label)
 
 
 def refresh_sales(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
@@ -39,53 +70,68 @@ def refresh_sales(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     Returns the rows that changed, with their ``change_kind``; they are stored as ``audit/sales_changes`` too. Start
     it only when a run has been delivered in full, since no run is looked at twice.
     """
-    table = warehouse.mart("fct_sales")
-    stored = table.current()
-    if stored.label is None:
-        raise ValueError(f"{table.path} does not say which runs it covers; make it with build_sales first")
-    built_through = date.fromisoformat(stored.label)
-    through = feeds.after(built_through).last_run(_ENTITIES) or built_through
-    feeds = feeds.through(through)
-
-    lines = Scratch(feeds.spark, "refresh").keep(_current(feeds, "order_items", _affected_lines(feeds, built_through)))
-    orders = _current(feeds, "orders", lines.selectExpr("order_id AS id").distinct())
-    dimensions = (FeedModels(feeds).dimension(name, current_only=True) for name in _DIMENSIONS)
-    changed = changed_rows(stored.read_matching(lines), facts.fct_sales(lines, orders, *dimensions), table.key)
-    changes = warehouse.audit("sales_changes").replace(changed).read()
-    table.upsert(changes.drop("change_kind"), label=through.isoformat())
+    tables = _tables(warehouse)
+    labels = [table.current().label if table.exists() else None for table in tables]
+    if None in labels or labels != sorted(labels, reverse=True):
+        raise ValueError(f"{tables.fact.path} does not say which runs it covers; make it with build_sales first")
+    published, _, finished = map(date.fromisoformat, labels)
+    through = feeds.verified(_IDS).after(published).last_run(_IDS) or published
+    if finished < published < through:
+        _merge_runs(feeds, warehouse, finished, published)
+        finished = published
+    changes = _merge_runs(feeds, warehouse, finished, through)
     publish_marts(warehouse)
     return changes
 
 
-def _current(feeds: Feeds, entity: str, ids: DataFrame) -> DataFrame:
-    return stage(entity, first_per_key(having_key_in(feeds.records(entity), ids, "id"), ["id"], newest_first()))
+def _tables(warehouse: Warehouse) -> _Tables:
+    return _Tables(
+        fact=warehouse.mart("fct_sales"),
+        orders=warehouse.state("refresh/orders", found_by="order_id", key=["order_id"]),
+        lines=warehouse.table("refresh/lines", key=["order_item_id"]),
+    )
+
+
+def _merge_runs(feeds: Feeds, warehouse: Warehouse, after: date, through: date) -> DataFrame:
+    """Each step is stored, so that Spark knows its true size and does not shuffle a large table to meet a small one."""
+    tables, scratch, label = _tables(warehouse), Scratch(feeds.spark, "refresh"), through.isoformat()
+    runs = feeds.after(after).through(through)
+    delivered = scratch.keep(across_entities(lambda entity: runs.records(entity).select("id"), _IDS).distinct())
+    before = scratch.keep(_touched(tables.lines.read(), delivered))
+    lines = scratch.keep(_current(runs, "order_items", before))
+    delivered_orders = _ids_of(delivered, "orders")
+    stored_orders = tables.orders.current().read_matching(lines.select("order_id").union(delivered_orders))
+    orders = scratch.keep(_current(runs, "orders", stored_orders))
+    fresh = scratch.keep(_traced_sales(lines, orders, feeds.through(through)))
+
+    changed = changed_rows(before.drop(*_TRACE), fresh.drop(*_TRACE), tables.fact.key)
+    changes = warehouse.audit("sales_changes").replace(changed).read()
+    tables.fact.upsert(changes.drop("change_kind"), label)
+    tables.orders.upsert(having_key_in(orders, delivered_orders, "order_id"), label)
+    tables.lines.upsert(fresh, label)
+    return changes
+
+
+def _current(runs: Feeds, entity: str, *stored: DataFrame) -> DataFrame:
+    """Each id's newest record among those of some runs and those stored from earlier ones."""
+    delivered = stage(entity, runs.records(entity), keep=["record_no"])
+    records = union_all(rows.select(_IDS[entity], *_NEEDED[entity], *_RANK) for rows in (delivered, *stored))
+    return first_per_key(records, [_IDS[entity]], newest_first("updated_at"))
 
 
-def _affected_lines(feeds: Feeds, built_through: date) -> DataFrame:
-    """The ids of the lines that may have changed, found from id columns alone. Too many do no harm."""
-    is_new = F.col("run_date") > built_through
+def _traced_sales(lines: DataFrame, orders: DataFrame, feeds: Feeds) -> DataFrame:
+    dimensions = (FeedModels(feeds).dimension(name, current_only=True) for name in _DIMENSIONS)
+    return facts.fct_sales(lines, orders.drop(*_RANK), *dimensions, keep=_TRACE)
 
-    def delivered_again(entity: str) -> DataFrame:
-        return feeds.records(entity).where(is_new).select("id").distinct()
 
-    # Full lists repeat every id, but the key of a store or employee changes only when it first becomes known.
-    def first_delivered(entity: str) -> DataFrame:
-        first_runs = feeds.records(entity).groupBy("id").agg(F.min("run_date").alias("run_date"))
-        return first_runs.where(is_new).select("id")
+def _ids_of(delivered: DataFrame, entity: str) -> DataFrame:
+    return delivered.where(F.col("entity") == entity).select(F.col("id").alias(_IDS[entity]))
 
-    def touched(entity: str, changed_parents: Mapping[str, DataFrame]) -> DataFrame:
-        records = feeds.records(entity).withColumn("touched", is_new)
-        for column, ids in changed_parents.items():
-            marked = lookup(records, ids.toDF(column).withColumn("hit", F.lit(True)), column)
-            records = marked.withColumn("touched", F.coalesce("hit", "touched")).drop("hit")
-        return records.where("touched").select("id").distinct()
 
-    orders = touched(
-        "orders",
-        {
-            "customer_id": delivered_again("customers"),
-            "store_id": first_delivered("stores"),
-            "employee_id": first_delivered("employees"),
-        },
-    )
-    return touched("order_items", {"order_id": orders, "product_id": delivered_again("products")})
+def _touched(lines: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored lines that were delivered again, or one of whose parents was. Too many do no harm."""
+    marked = lines
+    for entity, column in _IDS.items():
+        may_change = F.isnull(_LASTING_KEYS[entity]) if entity in _LASTING_KEYS else None
+        marked = lookup(marked, _ids_of(delivered, entity).withColumn(entity, F.lit(True)), column, where=may_change)
+    return marked.where(F.coalesce(*_IDS)).select(*lines.columns)
