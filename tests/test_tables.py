@@ -100,6 +100,12 @@ def test_batches_as_large_as_the_table_are_merged_into_it(spark, keyed):
     assert rows_of(spark.read.parquet(keyed.single_folder())) == [("a", 0), ("b", 3)]
 
 
+def test_keys_are_matched_whatever_characters_they_hold(spark, keyed):
+    wanted = [(None, 0), ("", 1), ("${x} \\n", 2), ("it's", 3), ("é😀", 4)]
+    keyed.replace(pairs(spark, *wanted, ("other", 5)))
+    assert rows_of(keyed.current().read_matching(pairs(spark, *wanted))) == wanted
+
+
 def test_a_batch_may_add_columns_but_not_drop_them(spark, keyed):
     keyed.upsert(pairs(spark, ("a", 1))).upsert(pairs(spark, ("b", 2)).withColumn("note", F.lit("new")))
     assert rows_of(keyed.read()) == [("a", 1, None), ("b", 2, "new")]

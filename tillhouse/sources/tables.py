@@ -44,20 +44,29 @@ def _may_match(batch: DataFrame, column: str) -> Column:
 
     A few values are named one by one. More of them touch most pages anyway, and only their range is given.
     """
-    stored, kind = F.col(column), batch.schema[column].dataType
-    # Values travel as text, which spares times the conversions between Python's zone and the session's.
-    few = batch.select(stored.cast("string")).distinct().limit(_MAX_NAMED_VALUES + 1).collect()
+    stored, kind = f"`{column}`", batch.schema[column].dataType.simpleString()
+
+    # Values travel as text, which spares times the conversions between Python's zone and the session's. In hex they
+    # can stand in one SQL expression, where the column API would make thousands of calls into the JVM.
+    def as_hex(value: Column) -> Column:
+        return F.hex(value.cast("string"))
+
+    def constant(digits: str | None) -> str:
+        return "NULL" if digits is None else f"CAST(CAST(X'{digits}' AS STRING) AS {kind})"
+
+    few = batch.select(as_hex(F.col(column))).distinct().limit(_MAX_NAMED_VALUES + 1).collect()
     if len(few) <= _MAX_NAMED_VALUES:
-        return _any_of([stored.isNull() if text is None else stored == F.lit(text).cast(kind) for (text,) in few])
-    ends = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return stored.between(*(F.lit(end).cast(kind) for end in ends)) | stored.isNull()
+        named = [f"{stored} IS NULL" if digits is None else f"{stored} = {constant(digits)}" for (digits,) in few]
+        return F.expr(_any_of(named))
+    low, high = map(constant, batch.agg(as_hex(F.min(column)), as_hex(F.max(column))).first())
+    return F.expr(f"{stored} >= {low} AND {stored} <= {high} OR {stored} IS NULL")
 
 
-def _any_of(conditions: Sequence[Column]) -> Column:
+def _any_of(conditions: Sequence[str]) -> str:
     """A shallow tree of ORs. Parquet tests each against a page's statistics, but an IN list only by its two ends."""
     if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
-    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+        return conditions[0] if conditions else "false"
+    return f"({_any_of(conditions[::2])} OR {_any_of(conditions[1::2])})"
 
 
 @dataclass(frozen=True)
