@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.folders import Scratch
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where: Column | None = None) -> DataFrame:
     """Join ``rows`` to ``table`` on the text column ``key``, of which ``table`` holds each value once or a few times.
@@ -43,7 +45,10 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, few_ve
     of their versions. So the history of a key with more than ``few_versions`` is cut into as many equal slices of
     time as it has versions, and a row meets only the versions that touch its slice. That at most doubles those
     versions, and spreads the key's rows over as many tasks as it has slices.
+
+    The versions are read twice, so they are first written to scratch space: pass only the columns that are wanted.
     """
+    versions = Scratch(versions.sparkSession, "versions").keep(versions)
     long_histories = (
         versions.groupBy(key)
         .agg(F.count("*").alias("_slices"), F.min("valid_from").alias("_first"), F.max("valid_from").alias("_last"))
