@@ -33,3 +33,16 @@ def equal_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def lists_from(starts: np.ndarray, values: np.ndarray) -> pa.ListArray:
     """The values cut into lists that begin at the given positions."""
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+
+
+def binaries_from(lengths: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values, cut into strings of the given lengths."""
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def joined_bytes(binaries: pa.ChunkedArray) -> np.ndarray:
+    """The bytes of all strings, none of them null, one after the other."""
+    as_one_list = pa.ListArray.from_arrays([0, len(binaries)], binaries.combine_chunks())
+    return np.frombuffer(pc.binary_join(as_one_list, pa.scalar(b"", binaries.type))[0].as_buffer(), np.uint8)

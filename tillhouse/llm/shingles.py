@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from tillhouse.llm.batches import bounded_batches, equal_runs, lists_from, opens_run
+from tillhouse.llm.batches import binaries_from, bounded_batches, equal_runs, joined_bytes, lists_from, opens_run
 from tillhouse.llm.documents import IDENTITY, identity, shuffle_partitions, text_or_empty
 
 # A token is a shingle's hash under its frequency class, so that tokens sort from rare to common.
@@ -43,7 +43,8 @@ def shared_tokens(docs: DataFrame, width: int, postings: int) -> DataFrame:
 
     Shingles are dealt to buckets of bounded size by their hash, and the shared ones then by their set. Copies of a set
     count once. A shingle that is common even within one batch is known to be shared, so only one of its postings there
-    reports to its bucket and the others spread over all buckets: boilerplate overloads none.
+    reports to its bucket and the others spread over all buckets. What a batch has in common with the one before does
+    not report again, so a text or boilerplate that fills the corpus sends a bucket one posting per task.
     """
     buckets = max(shuffle_partitions(docs.sparkSession), -(-postings // _POSTINGS_PER_BUCKET))
     return (
@@ -97,18 +98,23 @@ def _digest_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
 
 def _postings(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """A parcel per batch and bucket. A posting is a shingle's leading bits and a last bit that says 'common'."""
+    keys_before, common_before = np.empty(0, np.int64), np.empty(0, np.uint64)
     for batch in bounded_batches(batches, _BATCH_BYTES):
         sets = shingle_sets(batch["text"], width)
         keys, distinct = np.unique(_digests(sets)[0], return_index=True)
-        shingles = np.concatenate([sets[at] for at in distinct])
-        owners = np.repeat(keys, [len(sets[at]) for at in distinct])
+        is_new, keys_before = ~np.isin(keys, keys_before), keys
+        if not is_new.any():
+            continue
+        shingles = np.concatenate([sets[at] for at in distinct[is_new]])
+        owners = np.repeat(keys[is_new], [len(sets[at]) for at in distinct[is_new]])
 
         by_shingle = np.argsort(shingles)
         starts, counts = equal_runs(shingles[by_shingle])
         is_common = np.empty(len(shingles), bool)
         is_common[by_shingle] = np.repeat(counts >= _COMMON_IN_BATCH, counts)
+        reporters = by_shingle[starts[counts >= _COMMON_IN_BATCH]]
         spreads = is_common.copy()
-        spreads[by_shingle[starts]] = False
+        spreads[reporters], common_before = np.isin(shingles[reporters], common_before), shingles[reporters]
         targets = np.where(spreads, owners.view(np.uint64), shingles) % buckets
         yield _packed(targets, owners, (shingles >> (64 - HASH_BITS) << 1) | is_common, _POSTING_BYTES)
 
@@ -143,30 +149,36 @@ def _tokens_per_set(parcels: pa.Table) -> pa.Table:
 
 
 def _packed(buckets: np.ndarray, owners: np.ndarray, numbers: np.ndarray, size: int) -> pa.RecordBatch:
-    """Parcels of the lowest ``size`` bytes of numbers that come set by set."""
+    """Parcels of the lowest ``size`` bytes of numbers that come set by set.
+
+    A large corpus has more buckets than a batch has numbers, so nothing here may take a Python step per parcel.
+    """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets, owners = buckets[order], owners[order]
     digits = numbers[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size]
     opens_set = opens_run(buckets, owners)
-    parcels = [
-        {
-            "bucket": int(buckets[part.start]),
-            "set_keys": owners[part][opens_set[part]].tobytes(),
-            "opens_set": np.packbits(opens_set[part]).tobytes(),
-            "numbers": digits[part].tobytes(),
-        }
-        for part in (slice(start, start + count) for start, count in zip(*equal_runs(buckets)))
+    starts, counts = equal_runs(buckets)
+    in_use = _bits_in_use(counts)
+    marks = np.zeros_like(in_use)
+    marks[in_use] = opens_set
+    columns = [
+        pa.array(buckets[starts], pa.int32()),
+        binaries_from(np.add.reduceat(opens_set, starts) * owners.itemsize, owners[opens_set]),
+        binaries_from((counts + 7) // 8, np.packbits(marks)),
+        binaries_from(counts * size, digits),
     ]
-    return pa.RecordBatch.from_pylist(parcels, _PARCEL)
+    return pa.record_batch(columns, schema=_PARCEL)
 
 
 def _unpacked(parcels: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in parcels, and the key of each one's set."""
-    keys, marks, digits = (parcels[name].to_pylist() for name in ("set_keys", "opens_set", "numbers"))
-    opens_set = np.concatenate(
-        [np.unpackbits(np.frombuffer(bits, np.uint8), count=len(part) // size) for bits, part in zip(marks, digits)]
-    )
+    keys, marks, digits = (joined_bytes(parcels[name]) for name in ("set_keys", "opens_set", "numbers"))
+    opens_set = np.unpackbits(marks)[_bits_in_use(pc.binary_length(parcels["numbers"]).to_numpy() // size)]
     numbers = np.zeros((len(opens_set), 8), np.uint8)
-    numbers[:, :size] = np.frombuffer(b"".join(digits), np.uint8).reshape(-1, size)
-    owners = np.frombuffer(b"".join(keys), np.int64)[np.cumsum(opens_set, dtype=np.int32) - 1]
-    return numbers.view("<i8").ravel(), owners
+    numbers[:, :size] = digits.reshape(-1, size)
+    return numbers.view("<i8").ravel(), keys.view(np.int64)[np.cumsum(opens_set, dtype=np.int32) - 1]
+
+
+def _bits_in_use(counts: np.ndarray) -> np.ndarray:
+    """Which bits hold a mark if parcels of so many numbers each fill their marks up to whole bytes."""
+    return np.repeat(np.tile([True, False], len(counts)), np.column_stack([counts, -counts % 8]).ravel())
