@@ -18,7 +18,7 @@ from tillhouse.llm.jaccard import drop_near_duplicates
 from tillhouse.llm.language import drop_unidentified, train_language_model
 from tillhouse.llm.mixing import cyclic_weights, mix_documents
 from tillhouse.llm.queries import MIX, SHARD_DIMENSIONS, SHARDS, SOURCE_WEIGHTS, stored_size
-from tillhouse.llm.sharding import hilbert_shards
+from tillhouse.llm.sharding import hilbert_shards, write_shards
 from tillhouse.session import build_session
 from tillhouse.sources.folders import Scratch
 
@@ -71,13 +71,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline and write one folder per shard."""
+    """Run the pipeline and write one folder per shard, with the bounds by which ``read_shards`` skips them."""
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
     options = parser.parse_args()
     shards = run(build_session("corpus-pipeline"), options.corpus)
-    shards.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(options.output)
+    write_shards(shards, options.output, SHARD_DIMENSIONS)
 
 
 if __name__ == "__main__":

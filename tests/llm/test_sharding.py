@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_columns_passed, assert_native, documents, odd_rows, plan_of
-from tillhouse.llm.sharding import hilbert_index, hilbert_shards, shard_bounds
+from tillhouse.llm.sharding import hilbert_index, hilbert_shards, read_shards, shard_bounds, write_shards
 
 
 def assert_gapless_runs(rows) -> None:
@@ -33,6 +33,17 @@ def test_a_filter_on_either_dimension_skips_most_shards(spark):
         assert 0 < sum(shard[name].low <= value <= shard[name].high for shard in bounds) <= 16
 
 
+def test_a_box_is_read_whole_from_a_few_of_the_stored_shards(spark, tmp_path):
+    grid = spark.range(1600).selectExpr("id AS doc_id", "id % 40 AS x", "nullif(id div 40, 0) AS y")
+    write_shards(hilbert_shards(grid, ["x", "y"], 16), str(tmp_path), ["x", "y"])
+    assert read_shards(spark, str(tmp_path)).count() == 1600
+
+    box = read_shards(spark, str(tmp_path), {"x": (22, 27), "y": (0, 6)})
+    assert sorted(row.doc_id for row in box.collect()) == [40 * y + x for y in range(1, 7) for x in range(22, 28)]
+    scan = box._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() <= 3
+
+
 def test_a_hot_cell_spreads_over_tasks_and_shards_of_equal_size(spark):
     rows = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 > 0, 0, id % 50) AS source", "id % 100 AS bytes")
     sharded = hilbert_shards(rows, ["source"], 7, size=F.col("bytes"))
@@ -55,5 +66,8 @@ def test_odd_rows(spark, shards):
     assert {row.curve_index for row in found if row.doc_id is None and row.text is None} == {0}
 
 
-def test_an_empty_table(spark):
-    assert hilbert_shards(documents(spark, []), ["source", "n_chars"], 4).collect() == []
+def test_an_empty_table(spark, tmp_path):
+    sharded = hilbert_shards(documents(spark, []), ["source", "n_chars"], 4)
+    assert sharded.collect() == []
+    write_shards(sharded, str(tmp_path), ["source", "n_chars"])
+    assert read_shards(spark, str(tmp_path), {"n_chars": (0, 9)}).collect() == []

@@ -6,16 +6,18 @@ neighbouring cells, so every run of it covers a compact box, and the files' mini
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.arrays import let
 from tillhouse.llm.documents import join_on, join_side, unpack, whole_row
 from tillhouse.llm.expressions import quotient, uniform_lot, with_computed
 from tillhouse.llm.ordering import running_totals
-from tillhouse.sources.folders import Scratch
+from tillhouse.sources.folders import Folder, Scratch
 
 # The totals of the occupied cells pass through one task, which bounds the grid.
 MAX_GRID_BITS = 20
@@ -62,6 +64,33 @@ def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return sharded.groupBy("shard").agg(F.count("*").alias("rows"), *boxes)
 
 
+def write_shards(sharded: DataFrame, folder: str, dimensions: Sequence[str]) -> None:
+    """Store the result of ``hilbert_shards`` in a new folder, as ``rows/shard=N`` beside the shards' ``bounds``.
+
+    The schema is written last, so a write that was stopped cannot be read as a whole one. An empty shard has no folder.
+    """
+    spark = sharded.sparkSession
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(f"{folder}/rows")
+    stored = spark.read.schema(sharded.schema).parquet(f"{folder}/rows")
+    shard_bounds(stored, dimensions).write.parquet(f"{folder}/bounds")
+    Folder(spark, folder).publish_text("schema.json", sharded.schema.json())
+
+
+def read_shards(spark: SparkSession, folder: str, ranges: Mapping[str, tuple] | None = None) -> DataFrame:
+    """The stored rows within a (low, high) range, ends included, in each named dimension. Null is in no range.
+
+    Only the files of shards whose bounds meet all ranges are opened.
+    """
+    schema = StructType.fromJson(json.loads(Folder(spark, folder).read_text("schema.json")))
+    rows, bounds = spark.read.schema(schema).parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/bounds")
+    if not ranges:
+        return rows
+    for name, (low, high) in ranges.items():
+        rows = rows.where(F.col(name).between(low, high))
+        bounds = bounds.where((F.col(name).low <= high) & (F.col(name).high >= low))
+    return rows.where(F.col("shard").isin([found.shard for found in bounds.select("shard").collect()]))
+
+
 def quantised(docs: DataFrame, dimensions: Sequence[str], levels: int, scratch: Scratch) -> list[Column]:
     """Per dimension, a row's level: the exact share of all rows with a lower value, in steps of ``1 / levels``."""
     values = [f"value_{axis}" for axis in range(len(dimensions))]
