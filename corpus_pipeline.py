@@ -1,7 +1,8 @@
 """From raw documents to training shards: identify, deduplicate, decontaminate, mix and shard.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the corpus folder. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. Every stage works on whole texts however long, passes further columns through
+whatever their names, unless the last adds one of that name, and turns an empty table into an empty one.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -24,27 +25,42 @@ from tillhouse.sources.folders import Scratch
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without letters or with an ambiguous language."""
+    """Learn the languages from the labelled documents, and drop those without letters or with an ambiguous language.
+
+    Null and empty texts go, as does a tie of two languages. Repeated rows share a verdict; a null label is no fault.
+    """
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that a Jaccard similarity of 0.8 on five-word shingles links."""
+    """Keep the lowest id of each group that a Jaccard similarity of 0.8 on five-word shingles links.
+
+    Exactly 0.8 links, and a text without words links with nothing. A null id ranks last. Repeated rows stay once.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the corpus's benchmark, as it is or with other values."""
+    """Drop the documents that hold an item of the corpus's benchmark, as it is or with other values.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: twice, once or not at all."""
+    """Give each document as often as the mix takes it: twice, once or not at all.
+
+    Null is the last source, and ties go to the first. A text without words is never taken. Repeated rows each count.
+    """
     return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS), MIX)
 
 
 def lay_out_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the curve into shards of like size, and add each document's ``curve_index``, ``shard`` and ``slot``."""
+    """Cut the curve into shards of like size, and add each document's ``curve_index``, ``shard`` and ``slot``.
+
+    Null metadata is the lowest level, and a null text has no bytes. Every row gets its own slot, tied or repeated.
+    """
     return hilbert_shards(docs, SHARD_DIMENSIONS, SHARDS, size=stored_size())
 
 
