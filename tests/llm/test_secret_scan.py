@@ -27,7 +27,7 @@ AbstractSingletonProxyFactoryBean MAX_RETRY_COUNT_FOR_HTTP2 2024-01-05T10-00-00Z
 
 def by_patterns(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -53,7 +53,16 @@ def test_rule_spans_equal_those_of_plain_matching(spark):
     assert_columns_passed(found)
     assert "Exchange" not in plan_of(scanned) and len(found) == len(rows + odd_rows())
     for row in found:
-        assert [tuple(span) for span in row.secrets if span.kind != "random"] == by_patterns(row.text)
+        assert [span[:3] for span in row.secrets if span.kind != "random"] == by_patterns(row.text)
+
+
+def test_a_span_is_the_whole_match_and_says_where_the_secret_starts(spark):
+    text = f"😀 API_KEY = 'made-up' token=short {'ab' * 12}"
+    spans = scan_secrets(documents(spark, [(1, text)])).first().secrets
+    assert [(span.kind, text[span.start : span.end], text[span.value_start : span.end]) for span in spans] == [
+        ("assign", "API_KEY = 'made-up", "made-up"),
+        ("hex", "ab" * 12, "ab" * 12),
+    ]
 
 
 def test_the_battery_agrees_with_plain_statistics(spark):

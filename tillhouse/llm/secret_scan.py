@@ -43,9 +43,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``: spans with a ``kind``, ``start`` and ``end``, in code points from 0 and with the end excluded.
 
-    Each rule gives its leftmost matches that do not overlap. Spans of the kind 'random' are added for tokens that pass
-    the randomness battery: a document's tokens are taken from the most convincing on, for as long as the expected share
-    of false ones stays within ``false_discovery_rate``. Spans of different kinds may overlap. They are ordered by
+    Each rule gives its leftmost matches that do not overlap. A span is the whole match, such as an assignment with its
+    name, and the secret itself is its tail from ``value_start``. Spans of the kind 'random' are added for tokens that
+    pass the randomness battery: a document's tokens are taken from the most convincing on, for as long as the expected
+    share of false ones stays within ``false_discovery_rate``. Spans of different kinds may overlap. They are ordered by
     start, then as the rules are listed, 'random' last; of equally convincing tokens the earlier is taken first.
 
     A null or empty text has no spans, and a long one is scanned to its end. Every row is scanned on its own, repeated
@@ -57,20 +58,20 @@ def scan_secrets(
     found.append(_discoveries(_matches(text, Rule(RANDOM, token)), false_discovery_rate))
 
     def numbered(number: int, spans: Column) -> Column:
-        return F.transform(spans, lambda span: struct_of(start=span.start, rule=F.lit(number), end=span.end))
+        return F.transform(spans, lambda span: struct_of(start=span.start, rule=F.lit(number), span=span))
 
-    kinds = F.lit([*(rule.kind for rule in rules), RANDOM])
     ordered = F.sort_array(F.concat(*(numbered(number, spans) for number, spans in enumerate(found))))
-    secrets = F.transform(ordered, lambda span: struct_of(kind=kinds[span.rule], start=span.start, end=span.end))
+    secrets = F.transform(ordered, lambda entry: entry.span.dropFields("value"))
     return unpack(with_computed(docs.select(whole_row(), text_or_empty()), secrets=secrets), "secrets")
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """The ``value``, ``start`` and ``end`` of each secret. Positions follow from the lengths of matches and gaps."""
+    """The span of each match, with the secret's ``value``. Positions follow from the lengths of matches and gaps."""
 
     def span(match: Column, end: Column) -> Column:
         value = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-        return struct_of(value=value, start=end - F.length(value), end=end)
+        start, value_start = end - F.length(match), end - F.length(value)
+        return struct_of(kind=F.lit(rule.kind), start=start, end=end, value_start=value_start, value=value)
 
     def located(matches: Column) -> Column:
         gaps = F.when(F.size(matches) > 0, F.slice(F.split(text, rule.pattern), 1, F.size(matches))).otherwise(matches)
@@ -78,14 +79,14 @@ def _matches(text: Column, rule: Rule) -> Column:
         return F.zip_with(matches, ends, span)
 
     spans = let(F.regexp_extract_all(text, F.lit(rule.pattern), 0), located)
-    return F.filter(spans, lambda found: found.end - found.start >= rule.min_length)
+    return F.filter(spans, lambda found: found.end - found.value_start >= rule.min_length)
 
 
 def _discoveries(tokens: Column, rate: float) -> Column:
     """The step-up rule of Sun and Cai (2007) on local false discovery rates, among tokens that are likely random."""
     rated = F.transform(
         F.filter(tokens, lambda token: ~token.value.rlike(_WORDS_OR_NUMBERS)),
-        lambda token: struct_of(chance=false_discovery_chance(token.value), start=token.start, end=token.end),
+        lambda token: struct_of(chance=false_discovery_chance(token.value), token=token),
     )
 
     def step_up(ranked: Column) -> Column:
@@ -94,4 +95,4 @@ def _discoveries(tokens: Column, rate: float) -> Column:
             lambda false_ones: F.filter(ranked, lambda _, place: false_ones[place] <= rate * (place + 1)),
         )
 
-    return let(F.sort_array(F.filter(rated, lambda token: token.chance < 0.5)), step_up)
+    return let(F.sort_array(F.filter(rated, lambda token: token.chance < 0.5)), step_up).token
