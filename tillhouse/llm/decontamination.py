@@ -18,6 +18,7 @@ from tillhouse.functions.arrays import let
 from tillhouse.functions.columns import struct_of
 from tillhouse.llm.documents import IDENTITY, identity, join_side, text_or_empty, unpack, with_findings
 from tillhouse.llm.expressions import with_computed
+from tillhouse.llm.sieve import sift
 from tillhouse.sources.folders import Scratch
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -59,10 +60,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence =
     """One row per document and leaked item of a benchmark with ``item_id`` and ``text``.
 
     Beside the document's identity stand the ``item_id``, the ``coverage`` of the item and whether it was
-    ``reparameterised``. The benchmark's windows are broadcast if they measure small, so that only matches are shuffled.
+    ``reparameterised``. The documents' windows are sifted where they are made, so that little more than the matches is
+    shuffled even if the benchmark's windows measure too large to broadcast.
     """
     index = join_side(_item_windows(benchmark, evidence.window), Scratch(docs.sparkSession, "benchmark"))
-    hits = _windows(docs.select(*identity(), text_or_empty()), evidence.window).select(
+    windows = _windows(docs.select(*identity(), text_or_empty()), evidence.window)
+    hits = sift(windows, index, "window").select(
         *IDENTITY, "window", "at", F.slice("tokens", F.col("at") + 1, evidence.window).alias("found")
     )
     bindings = F.transform(
