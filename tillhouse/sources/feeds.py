@@ -15,6 +15,9 @@ from tillhouse.functions.times import time_literal
 from tillhouse.operators.merge import first_per_key, newest_first, union_all
 from tillhouse.session import concurrently
 from tillhouse.sources.entities import ENTITIES, PAGES_SCHEMA, WATERMARKS_SCHEMA
+from tillhouse.sources.folders import Folder
+
+_DELIVERY_COLUMNS = ("run_date", "record_no")
 
 
 def with_change_time(records: DataFrame) -> DataFrame:
@@ -71,8 +74,7 @@ class Feeds:
 
     def records(self, entity: str) -> DataFrame:
         """Every delivered row of an entity, with its ``changed_at``. Raises if the feed lacks a column."""
-        self._check(entity)
-        rows = self.spark.read.schema(ENTITIES[entity].feed_schema).parquet(self.path(entity))
+        rows = self._scan(entity)
         if self.after_run:
             rows = rows.where(F.col("run_date") > self.after_run)
         if self.through_run:
@@ -98,18 +100,25 @@ class Feeds:
 
     def verified(self, entities: Iterable[str] = ENTITIES) -> Feeds:
         """These feeds, once their files are known to have every declared column: an absent one would read as null."""
-        concurrently(self.spark, self._check, entities)
+        concurrently(self.spark, self._scan, entities)
         return self
 
+    def _scan(self, entity: str) -> DataFrame:
+        rows = self.spark.read.schema(ENTITIES[entity].feed_schema).parquet(self.path(entity))
+        if entity not in self._checked:
+            self._check(entity)
+        return rows
+
     def _check(self, entity: str) -> None:
-        if entity in self._checked:
-            return
-        try:
-            present = self.spark.read.parquet(self.path(entity)).columns
-        except AnalysisException as error:
-            # A feed's folder may be waiting for its first file.
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return
-            raise
-        ENTITIES[entity].require_columns(present, also=["run_date", "record_no"])
+        """A footer usually shows all columns. Only a job finds those that are folder names, such as ``run_date=``."""
+        present = Folder(self.spark, self.path(entity)).parquet_columns()
+        if not {*ENTITIES[entity].columns, *_DELIVERY_COLUMNS} <= set(present):
+            try:
+                present = self.spark.read.parquet(self.path(entity)).columns
+            except AnalysisException as error:
+                # A feed's folder may be waiting for its first file.
+                if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                    return
+                raise
+        ENTITIES[entity].require_columns(present, also=_DELIVERY_COLUMNS)
         self._checked.add(entity)

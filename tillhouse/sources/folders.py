@@ -15,7 +15,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -36,6 +37,18 @@ class Folder:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
+    def parquet_columns(self) -> list[str]:
+        """The columns in the footer of one Parquet file at or directly below the path; none without such a file."""
+        entries = self._files.listStatusIterator(self._root)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile() and entry.getLen() and not entry.getPath().getName().startswith(("_", ".")):
+                opener = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                with closing(opener.open(self._files.getConf(), entry.getPath())) as reader:
+                    schema = reader.getFileMetaData().getSchema()
+                return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+        return []
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._child(name))) as stream:
