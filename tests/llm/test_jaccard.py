@@ -98,3 +98,14 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
+
+
+def test_a_crowd_of_edits_is_dropped_with_the_texts_that_only_one_of_its_members_reaches(spark):
+    text = prose(1, 200)
+    crowd = [(10 + n, f"{text} end{n}") for n in range(1200)]
+    bridge, apart = edited(text, 10, 20, 30, 40), edited(text, 100, 110, 120, 130, 140, 150)
+    beyond = edited(bridge, 50, 60, 70)
+    # The excerpts have only shingles of the crowd, and the shorter is linked to nothing but the longer.
+    longer, shorter = (" ".join(text.split()[:words]) for words in (175, 145))
+    docs = documents(spark, crowd + [(1, beyond), (2, bridge), (3, apart), (4, longer), (5, shorter), (6, text)])
+    assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == [1, 3]

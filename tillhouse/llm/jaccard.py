@@ -11,7 +11,8 @@ more than the set may miss. That makes this an overlap join on signatures, plann
 No list is expanded into pairs. Each names one member as its anchor, the lists of one anchor form a neighbourhood, and
 a neighbourhood is verified in tiles of bounded size, which return one row per set. Exact copies are one set
 throughout, however many there are. Counting the links among n different texts that all resemble each other takes
-n² steps by any method; they are spread over as many tiles as it takes.
+n² steps, which are spread over as many tiles as it takes. Dropping duplicates needs no count, so there the sets that
+are linked to their anchor are never compared with each other, and a crowd of edits of one text takes n steps.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import IDENTITY, NULL_KEY, join_on, unpack, with_findings
+from tillhouse.llm.documents import IDENTITY, NULL_KEY, join_on, join_side, unpack, with_findings
 from tillhouse.llm.expressions import quotient, total, with_computed
 from tillhouse.llm.shingles import COMMON_CLASS, HASH_BITS, set_digests, shared_tokens
 from tillhouse.operators.graph import connected_components
@@ -58,14 +59,14 @@ def jaccard_components(
     A null text, or one without words, has the empty set and no link. Long texts are compared whole. Repeated rows are
     one document, and a component of null ids alone has a null id. An empty table gives an empty one.
     """
-    found = with_findings(docs, _components(docs, width, threshold, boundary))
+    found = with_findings(docs, _components(docs, width, threshold, boundary, count_links=True))
     component_id = F.nullif(F.col("leader.doc_key"), F.lit(NULL_KEY))
     return unpack(found, n_shingles="n_shingles", component_id=component_id, n_links="n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One unchanged row of each of the ``jaccard_components``: that with the lowest id, once if it is repeated."""
-    components = _components(docs, width, threshold, None)
+    components = _components(docs, width, threshold, None, count_links=False)
     leads = F.col("leader") == F.struct(*IDENTITY)
     affected = Scratch(docs.sparkSession, "duplicates").keep(
         components.where(~leads | (F.col("rows") > 1)).select(*IDENTITY, leads.alias("leads"))
@@ -85,8 +86,8 @@ def cheapest_boundary(sizes: Iterable[tuple[int, int, float]]) -> int:
     return min([(0, 0), *zip(extra_costs, (size for size, _, _ in ordered))])[1]
 
 
-def _components(docs: DataFrame, width: int, threshold: float, boundary: int | None) -> DataFrame:
-    """Each document's identity and ``rows``, its ``n_shingles``, ``n_links``, and the identity of its ``leader``."""
+def _components(docs: DataFrame, width: int, threshold: float, boundary: int | None, count_links: bool) -> DataFrame:
+    """Each document's identity, ``rows``, ``n_shingles``, the identity of its ``leader``, and if asked ``n_links``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word or more, and the threshold must be above 0 and at most 1")
     bar = Fraction(threshold).limit_denominator(10_000)
@@ -102,7 +103,7 @@ def _components(docs: DataFrame, width: int, threshold: float, boundary: int | N
     postings = sets.agg(F.sum("n_shingles")).first()[0] or 0
     signed = _signed(sets, shared_tokens(docs, width, postings), bar, scratch)
     visits = scratch.keep(_neighbourhoods(signed, _boundary_by_cost(signed) if boundary is None else boundary))
-    links = scratch.keep(_verified(signed, visits, bar))
+    links = scratch.keep(_verified(signed, visits, bar) if count_links else _connecting(signed, visits, bar, scratch))
 
     roots = connected_components(links.selectExpr("string(set_key) AS a", "string(root) AS b"))
     roots = roots.selectExpr("bigint(node) AS set_key", "bigint(component) AS root")
@@ -116,7 +117,7 @@ def _components(docs: DataFrame, width: int, threshold: float, boundary: int | N
         *IDENTITY,
         "rows",
         "n_shingles",
-        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
+        F.when(F.lit(count_links), F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
         F.coalesce("leader", "first", F.struct(*IDENTITY)).alias("leader"),
     )
 
@@ -178,17 +179,62 @@ def _neighbourhoods(signed: DataFrame, boundary: int) -> DataFrame:
     )
 
 
-def _verified(signed: DataFrame, visits: DataFrame, bar: Fraction) -> DataFrame:
-    """Split each neighbourhood into blocks, and verify each block against itself and each other one."""
-    load = F.sum(F.greatest("load", F.lit(_BLOCK_TOKENS // _BLOCK_SETS)))
-    sizes = visits.groupBy("anchor").agg(F.ceil(load / _BLOCK_TOKENS).alias("blocks"))
+def _blocks_for(members: Column) -> Column:
+    """How many blocks some members of a neighbourhood fill."""
+    load = F.greatest("load", F.lit(_BLOCK_TOKENS // _BLOCK_SETS))
+    return F.ceil(F.sum(F.when(members, load).otherwise(0)) / _BLOCK_TOKENS)
+
+
+def _connecting(signed: DataFrame, visits: DataFrame, bar: Fraction, scratch: Scratch) -> DataFrame:
+    """Enough links to give the components of ``_verified``, without their counts.
+
+    In a neighbourhood of several blocks each set is first held against the anchor. Those that are linked to it are in
+    one component already, so no link between two of them can change the result.
+    """
+    crowded, crowds = scratch.keep_and_count(
+        visits.groupBy("anchor").agg(_blocks_for(F.lit(True)).alias("blocks")).where("blocks > 1")
+    )
+    if not crowds:
+        return _verified(signed, visits, bar)
+    sets = signed.select("set_key", "n_shingles", "tokens")
+    members, anchors = (
+        join_side(join_on(rows, crowded, ["anchor"], "left_semi"), scratch)
+        for rows in (visits.select("set_key", "anchor"), sets.toDF("anchor", "anchor_shingles", "anchor_tokens"))
+    )
+    shared = F.size(F.array_intersect("tokens", "anchor_tokens")).cast("long")
+    sizes = F.col("n_shingles") + F.col("anchor_shingles")
+    spokes = join_side(
+        join_on(join_on(sets, members, ["set_key"]), anchors, ["anchor"])
+        .where((shared * (bar.denominator + bar.numerator) >= sizes * bar.numerator) | F.expr("set_key = anchor"))
+        .select("set_key", "anchor", F.col("anchor").alias("root")),
+        scratch,
+    )
+    marked = scratch.keep(join_on(visits, spokes, ["set_key", "anchor"], "left"))
+    others = _verified(signed, marked, bar, settled=F.isnotnull("root"))
+    return others.unionByName(spokes.drop("anchor"), allowMissingColumns=True)
+
+
+def _verified(signed: DataFrame, visits: DataFrame, bar: Fraction, settled: Column | bool = False) -> DataFrame:
+    """Split each neighbourhood into blocks, and verify each block against itself and each other one.
+
+    Members that are ``settled`` get blocks of their own, which meet only the blocks of the others.
+    """
+    visits = visits.select("set_key", "probes", "load", "anchor", "earlier", F.lit(settled).alias("settled"))
+    is_settled, blocks, settled_blocks = F.col("settled"), F.col("blocks"), F.col("settled_blocks")
+    sizes = (
+        visits.groupBy("anchor")
+        .agg(_blocks_for(~is_settled).alias("blocks"), _blocks_for(is_settled).alias("settled_blocks"))
+        .where(blocks > 0)
+    )
+    block = F.when(is_settled, blocks + F.pmod("set_key", settled_blocks)).otherwise(F.pmod("set_key", blocks))
+    partners = F.when(is_settled, blocks).otherwise(blocks + settled_blocks)
     sets = signed.select("set_key", "n_shingles", "copies", "tokens")
     return (
         join_on(sets, join_on(visits, sizes, ["anchor"]), ["set_key"])
-        .withColumn("block", F.pmod("set_key", "blocks"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", block)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")})
-        .drop("load", "blocks")
+        .drop("load", "settled", "blocks", "settled_blocks")
         .groupBy("anchor", "low", "high")
         .applyInArrow(lambda tile: _verify_tile(tile, bar), "set_key long, root long, links long")
     )
