@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One daily run generates several hundred classes, which the default cache of 100 would compile again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A session with a class loader of its own asks over the network for each name that generated code may refer to.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
