@@ -1,4 +1,6 @@
 import random
+import re
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -41,27 +43,54 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(before) > 200 and len(set(before) - set(after)) <= 3
 
 
-def test_runs_equal_those_of_a_plain_count_of_all_chunks(spark):
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(6, 16), Chunking(60, 256)], ids=str)
+def test_passages_equal_those_of_a_plain_count_of_all_windows(spark, chunking):
     draw = random.Random(3)
     texts = [" ".join(prose(draw.randrange(40), draw.choice((10, 60))) for _ in range(5)) for _ in range(30)]
+    # Junk made up for the test: loops of one word, in which the hash has no local minimum.
+    loops = [f"{word} " * count for word in ("as", "a", "thonornd") for count in (20, 26, 49, 70)]
+    texts += [f"{prose(100 + n, n)} {''.join(draw.sample(loops, 3))}{prose(200 + n, 9)}" for n in range(1, 30)]
     places = {}
     for doc_id, text in enumerate(texts):
-        for start, chunk in zip(chunk_bounds(text.encode()).tolist(), chunks_of(text)):
-            places.setdefault(chunk, []).append((doc_id, start, start + len(chunk)))
+        words = text.split()
+        starts = [*(word.start() for word in re.finditer(r"\S+", text)), len(text)]
+        for at in range(len(words) - 49):
+            places.setdefault(tuple(words[at : at + 50]), []).append((doc_id, starts[at], starts[at + 50]))
 
-    def runs(chunks) -> list[tuple]:
+    def runs(windows) -> list[tuple]:
         merged = []
-        for doc_id, start, end in sorted(chunks):
-            joins = merged and merged[-1][::2] == (doc_id, start)
+        for doc_id, start, end in sorted(windows):
+            joins = merged and merged[-1][0] == doc_id and merged[-1][2] >= start
             merged.append((doc_id, merged.pop()[1] if joins else start, end))
-        return [run for run in merged if run[2] - run[1] >= 160]
+        return merged
 
-    found = repeated_passages(documents(spark, enumerate(texts)).repartition(4)).collect()
+    found = repeated_passages(documents(spark, enumerate(texts)).repartition(4), chunking=chunking).collect()
     for column, skipped in (("repeated", 0), ("copied", 1)):
         expected = runs(place for shared in places.values() if len(shared) > 1 for place in shared[skipped:])
         assert expected and sorted((row.doc_key, *span) for row in found for span in row[column]) == expected
 
 
+@pytest.mark.parametrize("words", [49, 50, 51])
+def test_passages_of_short_words_are_measured_in_words_and_cut_at_their_true_ends(spark, words):
+    draw, rows, expected = random.Random(4), [], {}
+    for n in range(100):
+        passage = "".join("".join(draw.choices(ascii_lowercase, k=1 + n % 4)) + " " for _ in range(words))
+        size = len(passage) if words >= 50 else 0
+        for doc_id, removed in ((n, 0), (100 + n, size)):
+            before, after = f"{prose(doc_id, n)} in{doc_id} ", f"out{doc_id} {prose(500 + doc_id, 30)}"
+            rows.append((doc_id, before + passage + after))
+            expected[doc_id] = (size, removed, before + passage[removed:] + after)
+    cleaned = remove_repeated_passages(documents(spark, rows).repartition(4)).collect()
+    assert {row.doc_id: (row.repeated_bytes, row.removed_bytes, row.text) for row in cleaned} == expected
+
+
+def test_copies_are_found_with_other_white_space_and_in_scripts_without_any(spark):
+    spaced, unspaced = prose(5, 51, "cc"), "".join(map(chr, random.Random(5).sample(range(0x4E00, 0x9FFF), 60)))
+    rows = [(1, spaced), (2, "\t" + spaced.replace(" ", " \n") + "\n"), (3, f"あ{unspaced}い"), (4, f"う{unspaced}え")]
+    cleaned = sorted(remove_repeated_passages(documents(spark, rows)).collect())
+    assert [row.text for row in cleaned] == [spaced, "", f"あ{unspaced}い", "うえ"]
+
+
 def test_passages_are_cut_from_all_but_their_first_document_wherever_they_stand(spark):
     footer = prose(0, 8)
     rows = [(n, f"{prose(n, 20 + n)} {prose(1000 + n // 2, 51)} {prose(500 + n, 30)}\n{footer}") for n in range(2, 102)]

@@ -2,7 +2,8 @@
 
 A gear hash rolls over each text, and a chunk ends where that hash is the lowest in its surroundings. Cuts thus depend
 on nearby bytes alone: a passage falls into the same chunks wherever it stands, and an insertion disturbs only the
-chunks that it touches. Chunks are compared by digest, and long unbroken runs of repeated ones are the passages.
+chunks that it touches. Chunks are compared by digest, and one that occurs only once rules out every window of words
+that holds it well inside. All other windows are compared word for word, by digest, which gives a passage its true ends.
 
 Cutting at local minima, not where the hash matches a mask, keeps chunks close to their mean size without a minimum
 size that would depend on the cut before (Bjørner, Blass and Gurevich, 2010).
@@ -10,13 +11,12 @@ size that would depend on the cut before (Bjørner, Blass and Gurevich, 2010).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -25,13 +25,16 @@ from tillhouse.functions.arrays import let
 from tillhouse.functions.columns import struct_of
 from tillhouse.llm.batches import bounded_batches, opens_run
 from tillhouse.llm.documents import IDENTITY, identity, text_or_empty, unpack, with_findings
-from tillhouse.llm.expressions import total, with_computed
+from tillhouse.llm.expressions import WHITE_SPACE, total, with_computed
 
 # One random number per byte. The hash is (hash << 1) + GEAR[byte], so a byte is shifted out after 16 more.
 GEAR = np.array([xxh3_64_intdigest(bytes([byte])) >> 48 for byte in range(256)], np.uint16)
 _GEAR_WINDOW = 16
 _BATCH_BYTES = 4 << 20
-_CHUNKS = "doc_key long, text_crc long, start int, end int, digest long, known_copy boolean, known_repeat boolean"
+_PIECES = "doc_key long, text_crc long, known_copy boolean, known_repeat boolean, digest long, at int"
+_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
+# The first two bytes of a character in scripts without spaces: Thai, Lao and Tibetan, Burmese, Khmer, kana and Han.
+_IS_UNSPACED = np.isin(np.arange(1 << 16), np.r_[0xE0B8:0xE0C0, 0xE180:0xE182, 0xE19E:0xE1A0, 0xE380:0xEA80])
 
 
 @dataclass(frozen=True)
@@ -42,41 +45,38 @@ class Chunking:
     max_bytes: int = 256
 
 
-def repeated_passages(docs: DataFrame, min_bytes: int = 160, chunking: Chunking = Chunking()) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 50, chunking: Chunking = Chunking()) -> DataFrame:
     """The identity of each document with passages, as UTF-8 byte ranges from ``start`` up to ``end``.
 
-    ``repeated`` are the runs of at least ``min_bytes`` whose chunks all occur elsewhere too, in any document.
-    ``copied`` are those whose chunks all occur earlier, by id and then position. The chunks at a passage's two ends
-    differ with its neighbours, so runs fall some 70 bytes short of it; the default suits passages of 50 words and more.
-    Digests have 64 bits, which is enough because a passage takes several matching chunks in a row.
+    ``repeated`` covers each window of ``min_words`` words that occurs elsewhere too, in any document, and ``copied``
+    each that occurs earlier, by id and then position. ``chunking`` changes only the cost, never the result.
+
+    Words lie between ASCII white space, whose kind and amount do not matter; a range takes in what follows its last
+    word. In scripts without spaces each character begins a word. Windows are compared by digests of 64 bits.
     """
-    texts = docs.select(*identity(), text_or_empty().cast("binary").alias("text"))
-    chunks = texts.mapInArrow(partial(_chunk_rows, chunking=chunking), _CHUNKS)
-
-    # Chunks already known as copies need not meet their digest. A hot one sends one row per batch to its task.
-    salt = F.when(F.col("known_copy"), F.xxhash64(*IDENTITY, "start"))
-    place = F.struct(*IDENTITY, "start")
-    occurrences = Window.partitionBy("digest", salt).orderBy(*IDENTITY, "start")
-    marked = chunks.withColumns(
-        {
-            "is_copy": F.col("known_copy") | (F.rank().over(occurrences) > 1),
-            "has_copy": F.col("known_repeat") | (F.lead(place).over(occurrences) != place),
-        }
+    text = text_or_empty().cast("binary").alias("text")
+    chunks = docs.select(*identity(), text).mapInArrow(
+        partial(_piece_rows, cut=partial(_chunks, min_words=min_words, chunking=chunking)),
+        f"{_PIECES}, start int, end int",
     )
-    span = F.struct("start", "end")
-    per_document = (
-        marked.where("is_copy OR has_copy")
-        .groupBy(*IDENTITY)
-        .agg(F.collect_set(span).alias("repeats"), F.collect_set(F.when(F.col("is_copy"), span)).alias("copies"))
+    candidates = with_computed(_repeats(chunks, "start", "end"), ranges=_window_ranges(F.col("pieces")))
+    candidates = candidates.where(F.size("ranges") > 0).select(*IDENTITY, "ranges")
+    windows = (
+        with_findings(docs.select("doc_id", "text"), candidates, "inner")
+        .select(*IDENTITY, "ranges", "row.text")
+        .withColumn("text", text)
+        .mapInArrow(partial(_piece_rows, cut=partial(_windows, min_words=min_words)), f"{_PIECES}, end int")
     )
-    runs = with_computed(per_document, repeated=_runs("repeats", min_bytes), copied=_runs("copies", min_bytes))
-    return runs.where(F.size("repeated") > 0).select(*IDENTITY, "repeated", "copied")
+    copies = F.filter("pieces", lambda window: window.is_copy)
+    passages = with_computed(_repeats(windows, "end"), repeated=_covered(F.col("pieces")), copied=_covered(copies))
+    return passages.select(*IDENTITY, "repeated", "copied")
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 160, chunking: Chunking = Chunking()) -> DataFrame:
-    """Cut each copied passage out of ``text``, and add ``repeated_bytes`` and ``removed_bytes``.
+def remove_repeated_passages(docs: DataFrame, min_words: int = 50, chunking: Chunking = Chunking()) -> DataFrame:
+    """Cut each copied passage of ``min_words`` or more from ``text``, and add ``repeated_bytes`` and ``removed_bytes``.
 
-    The first occurrence of every chunk stays. A null text stays null and an empty one empty; a full copy becomes empty.
+    A word goes only with a passage that also stands earlier, so a text that runs in a loop keeps its first turn. A null
+    text stays null and an empty one empty; a full copy becomes empty unless it is too short to be a passage.
     Long texts are chunked to their end and may repeat themselves. Repeated rows are one document, so they do not copy
     from each other; a null id is the last to keep a passage. An empty table gives an empty one.
     """
@@ -90,7 +90,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 160, chunking: Ch
         return F.array_join(kept, "")
 
     return unpack(
-        with_findings(docs, repeated_passages(docs, min_bytes, chunking)),
+        with_findings(docs, repeated_passages(docs, min_words, chunking)),
         text=F.coalesce(let(F.col("row.text").cast("binary"), without_copies), "row.text"),
         repeated_bytes=bytes_in("repeated"),
         removed_bytes=bytes_in("copied"),
@@ -134,36 +134,131 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _chunk_rows(batches: Iterator[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
-    """The chunks of each text, with what their own batch shows about them."""
+def _word_bounds(text: bytes) -> np.ndarray:
+    """Where each word starts, and the text ends. White space belongs to the word before it, or else to the first."""
+    data = np.frombuffer(text, np.uint8)
+    spaces = _IS_SPACE[data]
+    opens = ~spaces
+    opens[1:] &= spaces[:-1]
+    wide = np.flatnonzero(data[:-1] >= 0xE0)
+    opens[wide] |= _IS_UNSPACED[data[wide].astype(np.uint16) << 8 | data[wide + 1]]
+    bounds = np.append(np.flatnonzero(opens), len(data))
+    bounds[0] = 0
+    return bounds
+
+
+def _word_windows(text: bytes, min_words: int) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The text with single blanks for its white space, and where each window starts and ends in that."""
+    plain = b" ".join(text.split())
+    bounds = _word_bounds(plain)
+    ends = bounds[min_words:]
+    return plain, bounds[:-min_words], ends - _IS_SPACE[np.frombuffer(plain, np.uint8)[ends - 1]]
+
+
+def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    digests = [xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    return np.array(digests, np.uint64).view(np.int64)
+
+
+def _chunks(text: bytes, min_words: int, chunking: Chunking) -> dict[str, np.ndarray] | None:
+    """A text's chunks, if it has a window. The neighbours of each rule out no window from ``start`` up to ``end``."""
+    plain, window_starts, window_ends = _word_windows(text, min_words)
+    if not len(window_starts):
+        return None
+    bounds = chunk_bounds(plain, chunking)
+    starts, ends = bounds[:-1], bounds[1:]
+
+    # The windows from ``enters`` up to ``leaves`` hold a chunk together with all bytes that decide on its two cuts.
+    enters = np.append(np.searchsorted(window_ends, ends + chunking.radius, "right"), len(window_ends))
+    leaves = np.searchsorted(window_starts, starts - 2 * chunking.radius - _GEAR_WINDOW, "right")
+
+    # A chunk counts as repeated where being alone would prove nothing: beside a cut that may be forced, which depends
+    # on bytes far away, and before a window that holds no chunk.
+    forced = ends - starts >= chunking.max_bytes - chunking.radius
+    return {
+        "known_repeat": forced | np.append(False, forced[:-1]) | (leaves < enters[1:]),
+        "digest": _digests(plain, starts, ends),
+        "at": np.arange(len(starts), dtype=np.int32),
+        "start": np.append(0, leaves[:-1]).astype(np.int32),
+        "end": enters[1:].astype(np.int32),
+    }
+
+
+def _windows(text: bytes, ranges: list[dict], min_words: int) -> dict[str, np.ndarray]:
+    """The windows whose numbers lie in the ranges, each with its bytes in the text from ``at`` up to ``end``."""
+    plain, starts, ends = _word_windows(text, min_words)
+    wanted = np.zeros(len(starts), bool)
+    for numbers in ranges:
+        wanted[numbers["start"] : numbers["end"]] = True
+    bounds = _word_bounds(text).astype(np.int32)
+    return {
+        "known_repeat": np.zeros(wanted.sum(), bool),
+        "digest": _digests(plain, starts[wanted], ends[wanted]),
+        "at": bounds[:-min_words][wanted],
+        "end": bounds[min_words:][wanted],
+    }
+
+
+def _piece_rows(batches: Iterator[pa.RecordBatch], cut: Callable[..., dict | None]) -> Iterator[pa.RecordBatch]:
+    """The chunks or windows of each text, with what their own batch shows about them.
+
+    They stay in the order of their texts, in which they compress best.
+    """
     for batch in bounded_batches(batches, _BATCH_BYTES):
-        starts, ends, digests = [], [], []
-        for text in batch["text"].to_pylist():
-            bounds = chunk_bounds(text, chunking).tolist()
-            starts.append(bounds[:-1])
-            ends += bounds[1:]
-            digests += [xxh3_64_intdigest(text[start:end]) for start, end in zip(bounds, bounds[1:])]
-        starts = pa.array(starts, pa.list_(pa.int32()))
-        owners = batch.select(IDENTITY).take(pc.list_parent_indices(starts))
-        chunks = (
-            owners.append_column("start", starts.flatten())
-            .append_column("end", pa.array(ends, pa.int32()))
-            .append_column("digest", pa.array(digests, pa.uint64()).view(pa.int64()))
-            .sort_by([(name, "ascending") for name in ("digest", *IDENTITY, "start")])
-        )
-        distinct = chunks.filter(opens_run(*(chunks[name].to_numpy() for name in ("digest", *IDENTITY, "start"))))
-        is_copy = ~opens_run(distinct["digest"].to_numpy())
-        yield distinct.append_column("known_copy", pa.array(is_copy)).append_column(
-            "known_repeat", pa.array(np.roll(is_copy, -1))
-        )
-
-
-def _runs(chunks: str, min_bytes: int) -> Column:
-    """Adjoining chunks merged into spans, of which the long ones are kept."""
+        parts = [cut(**row) for row in batch.drop_columns(list(IDENTITY)).to_pylist()]
+        owners = np.repeat(np.arange(len(parts)), [len(part["at"]) if part else 0 for part in parts])
+        if not len(owners):
+            continue
+        parts = [part for part in parts if part]
+        ids = {name: batch[name].to_numpy()[owners] for name in IDENTITY}
+        pieces = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+        keys = [pieces["digest"], *ids.values(), pieces["at"]]
+        order = np.lexsort(keys[::-1])
+        distinct = order[opens_run(*(key[order] for key in keys))]
+        is_copy = ~opens_run(pieces["digest"][distinct])
+        known_copy = np.zeros(len(owners), bool)
+        known_copy[distinct] = is_copy
+        pieces["known_repeat"][distinct] |= np.roll(is_copy, -1)
+        yield pa.record_batch({**ids, "known_copy": known_copy, **pieces}).take(np.sort(distinct))
+
+
+def _repeats(pieces: DataFrame, *fields: str) -> DataFrame:
+    """Each document's repeated ``pieces`` in order, with ``at``, the given fields and whether each ``is_copy``."""
+    # Pieces already known as copies need not meet their digest. A hot one sends one row per batch to its task.
+    salt = F.when(F.col("known_copy"), F.xxhash64(*IDENTITY, "at"))
+    place = F.struct(*IDENTITY, "at")
+    occurrences = Window.partitionBy("digest", salt).orderBy(*IDENTITY, "at")
+    marked = pieces.withColumns(
+        {
+            "is_copy": F.col("known_copy") | (F.rank().over(occurrences) > 1),
+            "has_copy": F.col("known_repeat") | (F.lead(place).over(occurrences) != place),
+        }
+    )
+    return (
+        marked.where("is_copy OR has_copy")
+        .groupBy(*IDENTITY)
+        .agg(F.sort_array(F.collect_set(F.struct("at", *fields, "is_copy"))).alias("pieces"))
+    )
+
+
+def _window_ranges(chunks: Column) -> Column:
+    """For each run of repeated chunks, however short, the windows that the chunks around it leave possible."""
+    runs = _runs(chunks, "start", lambda chunk, following: following.at == chunk.at + 1)
+    return F.filter(runs, lambda run: run.start < run.end)
+
+
+def _covered(windows: Column) -> Column:
+    """The byte ranges that windows cover."""
+    return _runs(windows, "at", lambda window, following: following.at <= window.end)
+
+
+def _runs(pieces: Column, start: str, joined: Callable[[Column, Column], Column]) -> Column:
+    """Ordered pieces merged into spans, each from the field ``start`` of its first up to the ``end`` of its last."""
 
     def merged(spans: Column) -> Column:
-        firsts = F.filter(spans, lambda span, at: ~F.get(spans, at - 1).end.eqNullSafe(span.start))
-        lasts = F.filter(spans, lambda span, at: ~F.get(spans, at + 1).start.eqNullSafe(span.end))
-        return F.zip_with(firsts, lasts, lambda first, last: struct_of(start=first.start, end=last.end))
+        firsts = F.filter(spans, lambda span, at: ~joined(F.get(spans, at - 1), span).eqNullSafe(True))
+        lasts = F.filter(spans, lambda span, at: ~joined(span, F.get(spans, at + 1)).eqNullSafe(True))
+        return F.zip_with(firsts, lasts, lambda first, last: struct_of(start=first[start], end=last.end))
 
-    return F.filter(let(F.sort_array(chunks), merged), lambda span: span.end - span.start >= min_bytes)
+    return let(pieces, merged)
