@@ -67,6 +67,29 @@ def test_copies_and_reparameterised_items_leak_and_other_questions_do_not(spark,
     assert (found[0].leak.coverage, found[0].n_items, found[7].n_items) == (1.0, 1, 2)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [document_rules.MAX_BROADCAST_BYTES, 0])
+def test_copies_of_items_full_of_numbers_and_names_leak_and_other_lists_do_not(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(document_rules, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    items = {
+        1: "Sort these numbers: 12, 7, 45, 3, 88, 21, 9, 60, 34, 15",
+        2: "Compute 12 + 37 * 45 - 9 / 3",
+        3: "Ann, Bo: 1 2 3 4 5 6 7",
+        4: "Eve, Max, Mary Jane, Émile, Zoë, Li",
+        5: "3 kg, $4, five miles, 20%",
+    }
+    copies = [(item, spell(text)) for item, text in items.items() for spell in (str, str.lower, str.upper)]
+    copies.append((4, f"Question\n{items[4].replace(' ', '  ')}\nAnswer"))
+    others = ["Compute 13 + 38 * 46 - 8 / 2", "Cy, Di, Ed, Flo, Gus, Hal", "1 2 3 4 5 6 7 8 9", "4 kg, $5, six m, 9%"]
+    texts = [text for _, text in copies] + others
+    docs = documents(spark, [(n, f"{prose(n, 40)} {text} {prose(n + 50, 40)}") for n, text in enumerate(texts)])
+    table = benchmark(spark, items.items())
+    found = sorted(flag_contamination(docs, table).collect())
+    expected = [(item, 1.0) for item, _ in copies] + [None] * len(others)
+    assert [row.leak and (row.leak.item_id, row.leak.coverage) for row in found] == expected
+    assert not any(row.leak.reparameterised for row in found[: 3 * len(items)])
+    assert sorted(row.doc_id for row in decontaminate(docs, table).collect()) == list(range(len(copies), len(texts)))
+
+
 def test_odd_rows(spark):
     leaking = [(20, f"{prose(20, 60_000)} {ITEM}"), (None, ITEM), (9, ITEM), (21, ITEM * 50), (21, ITEM * 50)]
     docs, items = documents(spark, odd_rows() + leaking, clashing=True), benchmark(spark, ITEMS)

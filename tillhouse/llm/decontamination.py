@@ -5,11 +5,15 @@ name and unit. Windows of the templates are joined by hash. The windows that mat
 alignment, which counts only if its slots are consistent: where the item repeats a value, the document must repeat
 its own. "Ann gives Bo 3 kg ... how much has Ann?" thus matches "Eve gives Max 7 lb ... how much has Eve?", and not
 the different question that ends in "Max". An alignment that keeps half of the values is an edited copy, and counts too.
+
+A window of placeholders alone has the template of every table or list of names, so it is hashed by its values instead.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,6 +166,14 @@ def _slot_value(token: Column) -> Column:
     return F.lower(F.regexp_extract(token, r"\S+\z", 0))
 
 
+def _literal_values(tokens: Column) -> Column:
+    """The tokens as one lower-case text.
+
+    A name at either end counts by its innermost word, since it may have taken in capitalised words around a copy.
+    """
+    return F.lower(F.regexp_replace(F.array_join(tokens, "|"), r"\A[^|]*\s|\s++(?:[^|]*+\z)?", ""))
+
+
 def _union(elements: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(elements)))
 
@@ -169,20 +181,20 @@ def _union(elements: Column) -> Column:
 def _windows(texts: DataFrame, width: int) -> DataFrame:
     """One row per template ``window``, a hash, with its position ``at`` and the text's ``tokens`` and ``template``."""
     both = let(tokens_of(F.col("text")), lambda tokens: struct_of(tokens=tokens, template=template_of(tokens)))
+    template = [F.col("template")[F.col("at") + step] for step in range(width)]
+    only_slots = reduce(and_, (token.isin(NUMBER, NAME, UNIT) for token in template))
+    values = _literal_values(F.slice("tokens", F.col("at") + 1, width))
     return (
         with_computed(texts, both=both)
         .select(*texts.drop("text").columns, "both.*")
         .where(F.size("tokens") >= width)
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("tokens") - width)))
-        .withColumn("window", F.xxhash64(*(F.col("template")[F.col("at") + step] for step in range(width))))
+        .withColumn("window", F.when(only_slots, F.xxhash64(values)).otherwise(F.xxhash64(*template)))
     )
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The items' windows with their slots. A text in one case shows no names, so items are indexed in both as well.
-
-    A window of placeholders alone would match every table and list of names, and is left out.
-    """
+    """The items' windows with their slots. A text in one case shows no names, so items are indexed in both as well."""
     text = text_or_empty()
     spellings = (
         benchmark.select("item_id", F.explode(F.array(text, F.lower(text), F.upper(text))).alias("text"))
@@ -195,6 +207,5 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     return (
         _windows(spellings, width)
         .withColumns({"item_at": at, "item_tokens": F.size("tokens"), "slots": slots})
-        .where(F.size("slots") < width)
         .select("window", "item_id", "spelling", "item_at", "item_tokens", "slots")
     )
