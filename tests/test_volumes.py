@@ -8,6 +8,7 @@ import pytest
 from tests.support import rows_of, settings
 from tillhouse.models.snapshots import extend_snapshot
 from tillhouse.operators import sifting
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import Warehouse
 
 ROWS = 20_000
@@ -60,3 +61,8 @@ def test_offers_that_repeat_the_open_version_are_not_shuffled_whole(spark):
     with shuffling_less_than(spark, 60):
         _, written = extend_snapshot(warehouse, "customers", offers("IF(id % 100 = 0, 2, 1)")).last_write()
     assert rows_of(written, "count(*)", "count(valid_to)") == [(400, 200)]
+
+
+def test_a_stored_key_takes_little_more_than_its_sixteen_bytes(spark):
+    table = Warehouse(spark).mart("dim_store").replace(spark.range(ROWS).selectExpr("md5(string(id)) AS store_sk"))
+    assert Folder(spark, table.path).size(table.current().commits[0]) / ROWS < 22
