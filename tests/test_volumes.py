@@ -6,6 +6,8 @@ from contextlib import contextmanager
 import pytest
 
 from tests.support import rows_of, settings
+from tillhouse.defaults import RUN_TIME
+from tillhouse.ingest import load
 from tillhouse.models.snapshots import extend_snapshot
 from tillhouse.operators import sifting
 from tillhouse.sources.folders import Folder
@@ -66,3 +68,14 @@ def test_offers_that_repeat_the_open_version_are_not_shuffled_whole(spark):
 def test_a_stored_key_takes_little_more_than_its_sixteen_bytes(spark):
     table = Warehouse(spark).mart("dim_store").replace(spark.range(ROWS).selectExpr("md5(string(id)) AS store_sk"))
     assert Folder(spark, table.path).size(table.current().commits[0]) / ROWS < 22
+
+
+def test_a_repair_compares_every_value_without_shuffling_whole_rows(spark, monkeypatch):
+    monkeypatch.setattr(load, "INCREMENTAL", ["orders"])
+    warehouse, rows = Warehouse(spark), wide_rows(spark, 1)
+    warehouse.raw("orders").upsert(rows.where("record_no != 9").selectExpr("*", "'x' AS a", "string(NULL) AS b"))
+    warehouse.lake("orders").upsert(rows.selectExpr("*", "IF(id = 7, NULL, 'x') AS a", "IF(id = 7, 'x', NULL) AS b"))
+    with shuffling_less_than(spark, 80):
+        mended = rows_of(load.repair_warehouse(warehouse, RUN_TIME), "id", "change_kind")
+    assert mended == [("7", "update"), ("9", "insert")]
+    assert rows_of(warehouse.raw("orders").read(), "count(*)", "count(b)") == [(ROWS, 1)]
