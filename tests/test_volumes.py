@@ -79,3 +79,10 @@ def test_a_repair_compares_every_value_without_shuffling_whole_rows(spark, monke
         mended = rows_of(load.repair_warehouse(warehouse, RUN_TIME), "id", "change_kind")
     assert mended == [("7", "update"), ("9", "insert")]
     assert rows_of(warehouse.raw("orders").read(), "count(*)", "count(b)") == [(ROWS, 1)]
+
+
+def test_a_first_load_shuffles_only_the_records_of_repeated_ids(spark):
+    table, again = Warehouse(spark).lake("orders"), wide_rows(spark, 2, step=100)
+    with shuffling_less_than(spark, 30):
+        table.upsert_newer(wide_rows(spark, 1).union(again).union(again), "version")
+    assert versions_in(table.read()) == [(1, 128, ROWS - 200), (2, 128, 200)]
