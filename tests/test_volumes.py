@@ -10,6 +10,7 @@ from tillhouse.defaults import RUN_TIME
 from tillhouse.ingest import load
 from tillhouse.models.snapshots import extend_snapshot
 from tillhouse.operators import sifting
+from tillhouse.quality.checks import run_checks, unique
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -86,3 +87,9 @@ def test_a_first_load_shuffles_only_the_records_of_repeated_ids(spark):
     with shuffling_less_than(spark, 30):
         table.upsert_newer(wide_rows(spark, 1).union(again).union(again), "version")
     assert versions_in(table.read()) == [(1, 128, ROWS - 200), (2, 128, 200)]
+
+
+def test_uniqueness_is_checked_without_shuffling_every_value(spark):
+    tables = {"notes": wide_rows(spark, 1).union(wide_rows(spark, 2, step=100))}
+    with shuffling_less_than(spark, 30):
+        assert rows_of(run_checks(tables, [unique("notes", "note")]), "failures") == [(200,)]
