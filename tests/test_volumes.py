@@ -5,12 +5,12 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.support import rows_of, settings
+from tests.support import frame, rows_of, settings
 from tillhouse.defaults import RUN_TIME
 from tillhouse.ingest import load
 from tillhouse.models.snapshots import extend_snapshot
 from tillhouse.operators import sifting
-from tillhouse.quality.checks import run_checks, unique
+from tillhouse.quality.checks import failing_values, relationships, run_checks, unique
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -93,3 +93,12 @@ def test_uniqueness_is_checked_without_shuffling_every_value(spark):
     tables = {"notes": wide_rows(spark, 1).union(wide_rows(spark, 2, step=100))}
     with shuffling_less_than(spark, 30):
         assert rows_of(run_checks(tables, [unique("notes", "note")]), "failures") == [(200,)]
+
+
+def test_references_are_shuffled_as_bytes_and_reported_as_they_were_written(spark):
+    keys = spark.range(ROWS).selectExpr("md5(string(id)) AS key")
+    strays = sorted(["", "0", "00", "é" * 32, "0" * 32, "g" * 32, keys.first().key.upper()])
+    tables = {"child": keys.union(frame(spark, "key STRING", zip([*strays, None]))), "parent": keys}
+    with shuffling_less_than(spark, 60):
+        found = rows_of(failing_values(tables, [relationships("child", "key", "parent", "key")]), "value")
+    assert found == list(zip(strays))
