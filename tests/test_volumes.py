@@ -7,12 +7,17 @@ import pytest
 
 from tests.support import frame, rows_of, settings
 from tillhouse.defaults import RUN_TIME
+from tillhouse.functions.readers import Kind
 from tillhouse.ingest import load
 from tillhouse.models.snapshots import extend_snapshot
+from tillhouse.models.star import DIMENSIONS, WarehouseModels
 from tillhouse.operators import sifting
+from tillhouse.plans import publish
 from tillhouse.quality.checks import failing_values, relationships, run_checks, unique
+from tillhouse.session import concurrently
+from tillhouse.sources.entities import ENTITIES
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import FACT_DATE_KEYS, Warehouse
 
 ROWS = 20_000
 # 128 characters that a shuffle cannot compress.
@@ -102,3 +107,39 @@ def test_references_are_shuffled_as_bytes_and_reported_as_they_were_written(spar
     with shuffling_less_than(spark, 60):
         found = rows_of(failing_values(tables, [relationships("child", "key", "parent", "key")]), "value")
     assert found == list(zip(strays))
+
+
+@pytest.fixture(scope="module")
+def stored_star(spark):
+    """A warehouse of raw tables, in which every row has parents of its own, and of the dimensions that facts read."""
+    warehouse, day = Warehouse(spark), "concat(date_add('2024-01-01', int(id % 300)), ' 12:00:00')"
+
+    def store(entity: str) -> None:
+        kinds = ENTITIES[entity].kinds.items()
+        columns = (f"{day if kind is Kind.TIME else 'string(id + 1)'} AS {name}" for name, kind in kinds)
+        rows, name = spark.range(0, ROWS, numPartitions=2).selectExpr(*columns), entity.removesuffix("s")
+        if f"dim_{name}" in DIMENSIONS:
+            keys = (f"id AS {name}_id", f"md5('{name}' || id) AS {name}_sk", "true AS is_current")
+            warehouse.mart(f"dim_{name}").replace(rows.selectExpr(*keys))
+        else:
+            warehouse.raw(entity).replace(rows)
+
+    concurrently(spark, store, ENTITIES)
+    return warehouse
+
+
+FACT_BYTES = {
+    "fct_sales": 650,
+}
+
+
+@pytest.mark.parametrize("fact", FACT_BYTES)
+def test_a_fact_is_joined_and_sorted_while_its_rows_are_narrow(spark, stored_star, monkeypatch, fact):
+    for names in ("MARTS", "FACTS"):
+        monkeypatch.setattr(publish, names, [fact])
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, unmerged), shuffling_less_than(spark, FACT_BYTES[fact]):
+        rows = publish.rebuild_marts(WarehouseModels(stored_star), stored_star, RUN_TIME)[fact]
+    assert rows.join(stored_star.mart("dim_store").read(), "store_sk").count() == ROWS
+    days = rows_of(rows.selectExpr("input_file_name()", FACT_DATE_KEYS[fact]).distinct())
+    assert len(rows.inputFiles()) > 1 and [day for _, day in days] == sorted(day for _, day in days)
