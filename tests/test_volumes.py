@@ -130,6 +130,8 @@ def stored_star(spark):
 
 FACT_BYTES = {
     "fct_sales": 650,
+    "fct_payments": 270,
+    "fct_order_lifecycle": 360,
 }
 
 
