@@ -132,6 +132,7 @@ FACT_BYTES = {
     "fct_sales": 650,
     "fct_payments": 270,
     "fct_order_lifecycle": 360,
+    "fct_inventory_daily": 255,
 }
 
 
