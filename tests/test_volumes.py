@@ -146,3 +146,11 @@ def test_a_fact_is_joined_and_sorted_while_its_rows_are_narrow(spark, stored_sta
     assert rows.join(stored_star.mart("dim_store").read(), "store_sk").count() == ROWS
     days = rows_of(rows.selectExpr("input_file_name()", FACT_DATE_KEYS[fact]).distinct())
     assert len(rows.inputFiles()) > 1 and [day for _, day in days] == sorted(day for _, day in days)
+
+
+def test_a_later_load_shuffles_its_records_once(spark):
+    table = Warehouse(spark).lake("orders").upsert(wide_rows(spark, 1)).upsert(wide_rows(spark, 2, step=50))
+    table.upsert(wide_rows(spark, 3, step=100))
+    with shuffling_less_than(spark, 250):
+        _, written = table.upsert_newer(wide_rows(spark, 2), "version").last_write()
+    assert versions_in(written) == [(2, 128, ROWS - 400)]

@@ -46,10 +46,13 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
 
 
 def outranking(batch: DataFrame, stored: DataFrame, key: Sequence[str], rank_by: Sequence[str]) -> DataFrame:
-    """The batch's rows whose key is new, or that are above the stored row in ``rank_by``, null being the lowest."""
-    rank, held = F.struct(*rank_by), F.col("_held")
-    compared = _join_by_key(batch, stored, key, "left", rank.alias("_held"))
-    return compared.where(held.isNull() | (rank > held)).select(*batch.columns)
+    """Each key's highest batch row in ``rank_by``, null being the lowest, unless a stored row is at least as high.
+
+    The stored ranks compete with the batch's rows in one shuffle.
+    """
+    held = stored.select(*dict.fromkeys([*key, *rank_by]), F.lit(True).alias("_held"))
+    best = first_per_key(union_all([batch, held], fill_missing=True), key, [*map(F.desc, [*rank_by, "_held"])])
+    return best.where("_held IS NULL").drop("_held")
 
 
 def changed_rows(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
